@@ -8,7 +8,7 @@ indicator. Count and magnitude never enter: they would give the label away.
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,15 +67,20 @@ def frequency_index(clean: DataFrame, grain: Grain) -> DataFrame:
 
 def encoding_stages(levels: Sequence[str]) -> list:
     """The MLlib stages that build `features` for levels listed in index order."""
-    stages = []
+    # MLlib refuses a category whose name is empty, which a level may be.
+    stages = [
+        SQLTransformer(statement="SELECT *, concat('is_', level) AS category FROM __THIS__"),
+        StringIndexerModel.from_labels(
+            [f"is_{level}" for level in levels],
+            inputCol="category",
+            outputCol="level_index",
+            handleInvalid="skip",
+        ),
+    ]
+    inputs = list(NUMERIC_FEATURES)
     if len(levels) > 1:
-        stages = [
-            StringIndexerModel.from_labels(
-                list(levels), inputCol="level", outputCol="level_index", handleInvalid="skip"
-            ),
-            OneHotEncoder(inputCol="level_index", outputCol="indicators", dropLast=True),
-        ]
-    inputs = ["indicators", *NUMERIC_FEATURES] if stages else list(NUMERIC_FEATURES)
+        stages.append(OneHotEncoder(inputCol="level_index", outputCol="indicators", dropLast=True))
+        inputs.insert(0, "indicators")
     return [*stages, VectorAssembler(inputCols=inputs, outputCol="features")]
 
 

@@ -19,8 +19,8 @@ BROADCAST_ROWS = 200_000
 HOT_ROWS = 50_000
 
 _SAMPLED_SHARE = 0.01
-# Hot keys are cut into pieces this many times smaller than a task's fair share.
-_PIECES_PER_TASK = 4
+# Pieces land on tasks by hash, so they only even out if each task gets a good many.
+_PIECES_PER_TASK = 16
 
 
 def skew_join(

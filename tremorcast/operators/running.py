@@ -70,7 +70,9 @@ def _running(
         .where(F.col("_slices") > 1)
     )
     # Only the first and the last group of a slice can reach into another: two rows per slice.
-    joined = sliced.join(F.broadcast(carried), piece == F.col("_piece"), "left")
+    joined = sliced.repartitionById(sliced.rdd.getNumPartitions() or 1, "_slice").join(
+        F.broadcast(carried), piece == F.col("_piece"), "left"
+    )
 
     inside = Window.partitionBy("_slice", *by).orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -74,15 +74,16 @@ class Refresh:
         self._once("roll_up", roll_up)
         return self.from_history(table("history"))
 
-    def and_answer(self, history_table: str, requests: DataFrame, rules: SearchRules) -> DataFrame:
-        """Run `from_history`, then answer searches from the new table. Returns the answers."""
-        serving, answers = self.from_history(history_table), self.workspace.table("answers")
+    def answer(self, requests: DataFrame, rules: SearchRules) -> DataFrame:
+        """Answer searches from the published serving table alone. Returns the stored answers."""
+        spark, table = self.workspace.spark, self.workspace.table
 
         def respond(_: str) -> None:
-            replace_table(answer_briefly(requests, serving, rules), answers)
+            serving = spark.table(table("serving"))
+            replace_table(answer_briefly(requests, serving, rules), table("answers"))
 
         self._once("answer", respond)
-        return self.workspace.spark.table(answers)
+        return spark.table(table("answers"))
 
     def report(self) -> RunReport:
         """The figures of this run's training and scoring, once that stage has finished."""
@@ -98,6 +99,14 @@ class Refresh:
         log.info("run %s has finished the stage %s", self.run_id, stage)
 
 
+def run_service(
+    refresh: Refresh, history_table: str, requests: DataFrame, rules: SearchRules
+) -> DataFrame:
+    """All three stages in order: train and score, publish, then answer the searches."""
+    refresh.from_history(history_table)
+    return refresh.answer(requests, rules)
+
+
 def forecast_from_reports(
     reports: DataFrame, history_table: str, scored_table: str, model_folder: str
 ) -> None:

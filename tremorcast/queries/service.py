@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorcast.plans.service import Refresh, forecast_from_reports
+from tremorcast.plans.service import Refresh, forecast_from_reports, run_service
 from tremorcast.queries import inputs
 from tremorcast.sources.catalog import Workspace
 from tremorcast.sources.dataset import read_table
@@ -11,7 +11,8 @@ from tremorcast.sources.dataset import read_table
 def refresh_and_answer(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the history, score, publish, and answer all searches from the new table."""
     workspace = Workspace.scratch(spark)
-    answers = Refresh(workspace, run_id="first").and_answer(
+    answers = run_service(
+        Refresh(workspace, run_id="first"),
         inputs.history_table(workspace, folder),
         read_table(spark, folder, "search_requests"),
         inputs.rules(spark, folder),

@@ -15,7 +15,7 @@ from tremorcast.operators.panel import fill_months
 from tremorcast.operators.rows import latest
 from tremorcast.plans.publishing import replace_serving_table
 from tremorcast.plans.training import TrainingSettings, train, write_scored
-from tremorcast.schema import HORIZON, KEY, MEASURES, QUAKE_REPORTS
+from tremorcast.schema import HORIZON, KEY, MEASURES, QUAKE_REPORTS, SERVING
 from tremorcast.sources.batched import BatchedTable
 from tremorcast.sources.catalog import Workspace, replace_table
 from tremorcast.sources.landing import Landing
@@ -70,8 +70,11 @@ class ContinuousRelease:
         self._log().write(local_table(self.workspace.spark, [decision], _DECISIONS), batch)
 
     def read(self) -> DataFrame:
-        """The serving table of the release in force."""
-        return self.workspace.spark.table(self.workspace.table("serving"))
+        """The serving table of the release in force, which is empty until a month has closed."""
+        spark, serving = self.workspace.spark, self.workspace.table("serving")
+        if not spark.catalog.tableExists(serving):
+            return local_table(spark, [], SERVING)
+        return spark.table(serving)
 
     def decisions(self) -> DataFrame:
         """A row per retraining: both AUCs, and the batch whose `release` is in force after it."""
