@@ -2,12 +2,17 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tremorcast.sources.commits import CommitFolder
 from tremorcast.sources.local import local_table
 
 
@@ -62,6 +67,24 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stop_at_commit(part: str):
+    """Expect the enclosed job to die after it wrote a part's files, but before committing it."""
+    commit = CommitFolder.commit
+
+    def dying(folder, name, write):
+        def write_and_die(path):
+            write(path)
+            raise InterruptedError("stopped by the test")
+
+        is_doomed = f"/{part}" in f"{folder.path}/{name}"
+        return commit(folder, name, write_and_die if is_doomed else write)
+
+    errors = (InterruptedError, StreamingQueryException)
+    with patch.object(CommitFolder, "commit", dying), pytest.raises(errors, match="by the test"):
+        yield
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, (float, int)):
         both_nan = math.isnan(got) and math.isnan(wanted)
