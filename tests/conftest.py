@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.helpers import cluster_conditions
 from tests.odd_tables import write_tables
 from tremorcast.session import build_session
 from tremorcast.sources.catalog import Workspace
@@ -14,6 +15,9 @@ from tremorcast.sources.local import local_table
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # The jobs here end before the JVM's optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC and with daylight saving, to expose any dependence on the zone.
@@ -58,13 +62,6 @@ def workspace(spark):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Keep small data in many partitions, and never broadcast it unasked."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    """Make small data take the paths that large data takes."""
+    with cluster_conditions(spark):
+        yield

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tremorcast.operators import joins
 from tremorcast.sources.commits import CommitFolder
 from tremorcast.sources.local import local_table
 
@@ -68,8 +69,32 @@ def plan_of(frame: DataFrame) -> str:
 
 
 @contextmanager
-def stop_at_commit(part: str):
-    """Expect the enclosed job to die after it wrote a part's files, but before committing it."""
+def many_partitions(spark: SparkSession):
+    """Keep small data in many partitions, and never broadcast it unasked."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def cluster_conditions(spark: SparkSession):
+    """As `many_partitions`; joins also take any table for large and any frequent key for hot."""
+    limits = {"BROADCAST_ROWS": 0, "HOT_ROWS": 0, "_SAMPLED_SHARE": 1.0}
+    with many_partitions(spark), patch.multiple(joins, **limits):
+        yield
+
+
+@contextmanager
+def stop_at_commit(part: str, committed: bool = False):
+    """Expect the enclosed job to die after it wrote a part's files, before or after the commit."""
     commit = CommitFolder.commit
 
     def dying(folder, name, write):
@@ -77,8 +102,10 @@ def stop_at_commit(part: str):
             write(path)
             raise InterruptedError("stopped by the test")
 
-        is_doomed = f"/{part}" in f"{folder.path}/{name}"
-        return commit(folder, name, write_and_die if is_doomed else write)
+        if f"/{part}" not in f"{folder.path}/{name}":
+            return commit(folder, name, write)
+        commit(folder, name, write if committed else write_and_die)
+        raise InterruptedError("stopped by the test")
 
     errors = (InterruptedError, StreamingQueryException)
     with patch.object(CommitFolder, "commit", dying), pytest.raises(errors, match="by the test"):

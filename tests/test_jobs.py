@@ -13,7 +13,7 @@ from tests.brute_force import RiskOptimum, state
 from tests.helpers import assert_rows, rows_of, sql_rows, stop_at_commit
 from tremorcast import cli, schema
 from tremorcast.models.risk import RiskModel
-from tremorcast.operators.cells import Decoding, cell_number
+from tremorcast.operators.cells import Decoding, cell_number, current_cells
 from tremorcast.plans import ingestion, publishing, service, training
 from tremorcast.plans.service import Refresh
 from tremorcast.queries import cells, feeds, history, inputs, modelling
@@ -22,6 +22,7 @@ from tremorcast.queries import shared_sql as sql
 from tremorcast.schema import KEY, LABEL, MEASURES, PROB
 from tremorcast.sources.catalog import Workspace, replace_table
 from tremorcast.sources.dataset import read_table
+from tremorcast.streaming.replica import CellReplica
 
 
 def optimum_of(rows):
@@ -330,3 +331,13 @@ def test_the_command_line_refreshes_and_looks_up(spark, small_data, tmp_path, ca
     assert "test_auc=0." in shown and "CA#2030#03" in shown and "quiet_spells" in shown
     assert not spark.table("command_line.answers").isEmpty()
     assert spark.read.parquet(str(tmp_path / "sizes")).count() == 3
+
+
+def test_the_command_line_follows_a_folder_across_restarts(spark, odd_data, tmp_path, capsys):
+    log, landing = read_table(spark, odd_data, "serving_cells"), str(tmp_path / "landing")
+    for arrived in ("seq >= 1000", "seq < 1000"):
+        log.where(arrived).write.mode("append").parquet(landing)
+        cli.main(["follow", str(tmp_path), odd_data, "replica", landing, "--database", "following"])
+    assert "cell_name" in capsys.readouterr().out
+    replica = CellReplica(spark, tmp_path / "streams" / "replica" / "output")
+    assert_rows(replica.read(), current_cells(log).select(*log.columns))

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.helpers import assert_rows, rows_of, sql_rows
 from tremorcast import schema
-from tremorcast.operators import demand, search, spatial
+from tremorcast.operators import demand, search, seismicity, spatial
+from tremorcast.operators.cells import Decoding, cell_changes, current_cells, decoded_rows
 from tremorcast.operators.history import clean_history, extend_history, with_split
 from tremorcast.operators.panel import event_panel, quake_panel, zero_fill
 from tremorcast.operators.ranking import binned_auc
@@ -19,6 +20,7 @@ from tremorcast.operators.serving import fetch
 from tremorcast.queries import evaluation, feeds, history, inputs, searches
 from tremorcast.queries import shared_sql as sql
 from tremorcast.schema import KEY, LABEL, MAX_MAG, PROB
+from tremorcast.sources.dataset import read_table
 
 NAN = float("nan")
 
@@ -140,6 +142,59 @@ def test_fetch_normalises_the_area_and_never_cuts_the_month(table):
     assert fetch(serving, "WA", 2022, 123).isEmpty()
 
 
+def test_a_visit_ends_after_half_an_hour_without_a_search(table):
+    start = datetime(2025, 3, 9, 1, 50)
+    first, second, third, fourth = (start + timedelta(minutes=n) for n in (0, 29, 58, 88))
+    asked = [(first, 7, "CA"), (second, 7, "TX"), (third, 7, "CA"), (fourth, 7, "TX")]
+    asked += [(first, 8, None), (first, None, "CA")]
+    rows = [(place, *fields, "2022", "1") for place, fields in enumerate(asked)]
+    requests, serving = table(rows, schema.SEARCH_REQUESTS), table(SERVING, schema.SERVING)
+    assert_rows(
+        demand.visits(requests, serving, RULES),
+        [(7, first, third, 3, 2), (7, fourth, fourth, 1, 0), (8, first, first, 1, 0)],
+    )
+
+
+def test_a_store_reads_as_the_release_once_the_changes_are_applied(spark, odd_data):
+    release, log = inputs.serving(spark, odd_data), read_table(spark, odd_data, "serving_cells")
+    changes = cell_changes(release, log).withColumn("seq", F.lit(2**62)).checkpoint()
+    written = current_cells(log.unionByName(changes, allowMissingColumns=True))
+    kept = written.join(changes.where("action = 'delete_row'"), "rowkey", "left_anti")
+    store = kept.where(~F.col("action").eqNullSafe("delete")).checkpoint()
+    expected = release.select("rowkey", *map(F.zeroifnull, schema.MEASURES))
+    assert_rows(decoded_rows(store, Decoding.LENIENT), expected)
+    assert cell_changes(release, store).isEmpty()
+
+
+def test_the_magnitude_law_recovers_a_planted_slope(spark):
+    # Evenly spaced quantiles of a catalog with slope 1.2 that misses most quakes below 2.5.
+    mag = 2 - F.log10((F.col("id") + 0.5) / 100_000) / 1.2
+    quakes = spark.range(100_000).select(F.lit("CA-1").alias("area"), mag.alias("mag"), "id")
+    law = seismicity.magnitude_law(quakes.where("mag >= 2.5 OR id % 10 = 0")).first()
+    assert (law.state, law.complete_from) == ("CA", 2.5)
+    assert law.b_value == pytest.approx(1.2, abs=0.001)
+    assert law.expected_reaching == pytest.approx(law.observed_reaching, rel=0.01)
+
+
+def test_only_a_stronger_quake_nearby_in_space_and_time_makes_an_aftershock(table):
+    cases = {
+        (0, 0.01, 6.0): True,
+        (15, -0.1, 4.0): False,
+        (-15, 0.2, 4.0): False,
+        (0, 0.02, 6.0): True,
+        (31, 0.01, 3.0): True,
+        (5, 0.26, 3.0): True,
+        (0, NAN, 9.0): None,
+    }
+    rows = [
+        (event_id, datetime(2025, 1, 1) + timedelta(days), longitude, 30.0, mag)
+        for event_id, (days, longitude, mag) in enumerate(cases)
+    ]
+    layout = "event_id int, event_time timestamp_ntz, longitude double, latitude double, mag double"
+    flagged = seismicity.with_mainshocks(table(rows, layout))
+    assert_rows(flagged.select("event_id", "is_mainshock"), enumerate(cases.values()))
+
+
 def test_outlines_of_any_size_hold_their_points(table):
     def square(half):
         return [{"lon": x * half, "lat": y * half} for x, y in [(-1, -1), (1, -1), (1, 1), (-1, 1)]]

@@ -1,10 +1,15 @@
-"""Every ready-made query against its SQL, and properties that all their plans must have."""
+"""Every ready-made query against its SQL, and properties that all their plans must have.
+
+Queries this small leave most cores idle, so each class runs its queries side by side and its tests
+report the outcomes.
+"""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import assert_matches_sql, plan_of
+from tests.helpers import assert_matches_sql, cluster_conditions, plan_of
 from tremorcast.cli import available_queries
 
 QUERIES = available_queries()
@@ -16,23 +21,59 @@ SQL = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_agrees_with_sql(spark, medium_data, name):
-    assert_matches_sql(QUERIES[name](spark, medium_data), medium_data, SQL[name])
+def side_by_side(request, check):
+    """The finished future of `check` for each query that the class's selected tests name."""
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+class TestOnOrdinaryData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, medium_data):
+        def check(name):
+            assert_matches_sql(QUERIES[name](spark, medium_data), medium_data, SQL[name])
+
+        return side_by_side(request, check)
+
+    @pytest.mark.parametrize("name", SQL)
+    def test_agrees_with_sql(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestOnOddRowsAsOnACluster:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, odd_data):
+        def check(name):
+            result = QUERIES[name](spark, odd_data)
+            plan = plan_of(result)
+            assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+            assert_matches_sql(result, odd_data, SQL[name])
+
+        with cluster_conditions(spark):
+            return side_by_side(request, check)
+
+    @pytest.mark.parametrize("name", SQL)
+    def test_agrees_with_sql(self, outcomes, name):
+        outcomes[name].result()
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_agrees_with_sql_on_odd_rows_in_many_partitions(spark, odd_data, as_on_a_cluster, name):
-    result = QUERIES[name](spark, odd_data)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-    assert_matches_sql(result, odd_data, SQL[name])
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, empty_data):
+        def check(name):
+            result = QUERIES[name](spark, empty_data)
+            if name in SQL:
+                assert_matches_sql(result, empty_data, SQL[name])
+            else:
+                assert result.isEmpty()
 
+        return side_by_side(request, check)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty_data, name):
-    result = QUERIES[name](spark, empty_data)
-    if name in SQL:
-        assert_matches_sql(result, empty_data, SQL[name])
-    else:
-        assert result.isEmpty()
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_copes(self, outcomes, name):
+        outcomes[name].result()

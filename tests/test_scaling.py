@@ -6,17 +6,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, plan_of
+from tests.helpers import assert_rows, many_partitions, plan_of
 from tremorcast.operators.components import connected_components
-from tremorcast.operators.joins import BROADCAST_ROWS, skew_join
+from tremorcast.operators.joins import BROADCAST_ROWS, concerning, lookup_join, skew_join
 from tremorcast.operators.running import running_maxima, running_sums, with_place
-from tremorcast.queries import feeds, searches, serving
-
-pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
+from tremorcast.queries import cells, feeds, searches, serving
+from tremorcast.sources.catalog import replace_table
 
 ROWS = 300_000
 
 
+@pytest.fixture(autouse=True)
+def in_many_partitions(spark):
+    with many_partitions(spark):
+        yield
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 0, another third a null key."""
@@ -31,6 +36,10 @@ def lookup(spark):
     return spark.range(4000).select((F.col("id") % 2000).alias("key"), F.col("id").alias("value"))
 
 
+def with_text_key(rows):
+    return rows.withColumn("key", F.col("key").cast("string"))
+
+
 def largest_partition(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -53,6 +62,12 @@ def test_skew_join_spreads_hot_and_null_keys(skewed, lookup):
     assert largest_partition(salted) < ROWS / 4 < ROWS / 3 < largest_partition(plain)
 
 
+def test_skew_join_spreads_exact_copies(spark, lookup):
+    copies = spark.range(ROWS, numPartitions=64).select((F.col("id") * 0).alias("key"))
+    joined = skew_join(copies, lookup, ["key"], "left_semi", spread_by=["key"]).checkpoint()
+    assert joined.count() == ROWS and largest_partition(joined) < ROWS / 3
+
+
 def test_skew_join_broadcasts_only_a_table_known_to_be_small(skewed, lookup):
     def plan(table_rows):
         return plan_of(skew_join(skewed, lookup, ["key"], spread_by=["id"], table_rows=table_rows))
@@ -68,6 +83,31 @@ def test_skew_join_refuses_what_salting_would_get_wrong(skewed, lookup):
         skew_join(skewed, lookup.select(F.col("key").cast("int")), ["key"], spread_by=["id"])
 
 
+@pytest.mark.parametrize("size", [1000, ROWS])
+def test_lookup_join_equals_a_plain_join_for_few_and_many_rows(skewed, lookup, size):
+    # The ids spell the same texts as the keys, so a row that is routed by its id must not match.
+    rows, unique = skewed.where(F.col("id") < size), with_text_key(lookup.where("value < 2000"))
+    found = lookup_join(rows, unique, "key", spread_by="id", prepare=with_text_key)
+    plain = with_text_key(rows).join(unique, "key", "left").select("id", "key", "value")
+    assert fingerprint(found) == fingerprint(plain)
+
+
+def test_lookup_join_stays_balanced_and_never_moves_a_bucketed_table(skewed, lookup, workspace):
+    name = workspace.table("stored")
+    replace_table(with_text_key(lookup.where("value < 2000")), name, bucketed_by="key")
+    stored = workspace.spark.table(name)
+    found = lookup_join(skewed, stored, "key", spread_by="id", prepare=with_text_key)
+    assert plan_of(found).count("Exchange hashpartitioning") == 1
+    assert largest_partition(found.checkpoint()) < ROWS / 6
+
+
+def test_a_small_batch_narrows_a_table_to_its_keys_and_a_large_one_to_its_range(spark):
+    stored = spark.range(10 * ROWS)
+    assert_rows(concerning(stored, spark.range(5, 10, 2), ["id"]), [(5,), (7,), (9,)])
+    assert concerning(stored, spark.range(0, 2 * ROWS, 2), ["id"]).count() == 2 * ROWS - 1
+    assert concerning(stored, spark.range(0), ["id"]).isEmpty()
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 @pytest.mark.parametrize("running, aggregate", [(running_sums, F.sum), (running_maxima, F.max)])
 def test_running_aggregates_equal_a_window_but_stay_balanced(skewed, by, running, aggregate):
@@ -101,8 +141,14 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(table):
     assert all(component in members for component, members in found.items())
 
 
-def test_a_fetch_pushes_its_key_into_the_scan(spark, small_data):
-    assert "EqualTo(rowkey,CA#2030#03)" in plan_of(serving.point_lookup(spark, small_data))
+def test_a_fetch_pushes_its_key_into_the_scan_of_one_bucket(spark, small_data):
+    found = serving.point_lookup(spark, small_data)
+    assert "EqualTo(rowkey,CA#2030#03)" in plan_of(found)
+    assert found.rdd.getNumPartitions() == 1 < len(found.inputFiles())
+
+
+def test_a_release_meets_the_store_after_one_shuffle_each(spark, small_data):
+    assert plan_of(cells.release_changes(spark, small_data)).count("Exchange") == 2
 
 
 def test_previews_and_rankings_never_sort_everything(spark, small_data):
@@ -112,6 +158,7 @@ def test_previews_and_rankings_never_sort_everything(spark, small_data):
 
 def test_scans_read_only_the_columns_in_use(spark, small_data):
     assert "remark" not in plan_of(feeds.restate_late_months(spark, small_data))
+    assert "remark" not in plan_of(feeds.exceedance_by_threshold(spark, small_data))
     assert "visitor_id" not in plan_of(searches.search_validated(spark, small_data))
 
 

@@ -1,7 +1,10 @@
 """Writes that may stop at any point, and where intermediate results go."""
 
+import shutil
 from datetime import datetime
 from functools import reduce
+from itertools import chain
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,10 +16,10 @@ from pyspark.sql.types import StructType
 from tests.helpers import assert_rows
 from tremorcast.operators.rows import latest
 from tremorcast.sources.batched import BatchedTable, KeyedTable
-from tremorcast.sources.catalog import conform, replace_table
+from tremorcast.sources.catalog import bucket_count, conform, replace_table
 from tremorcast.sources.commits import CommitFolder
-from tremorcast.sources.landing import in_batches
-from tremorcast.sources.scratch import fresh_folder, shared_folder
+from tremorcast.sources.landing import backfill, in_batches
+from tremorcast.sources.scratch import cached, checkpoint_with_totals, fresh_folder, shared_folder
 
 
 def test_scratch_space_is_in_the_folder_that_the_session_names(spark):
@@ -30,6 +33,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("rows, totals", [(4, [4, 3]), (0, [0, None])])
+def test_totals_come_with_a_checkpoint(spark, rows, totals):
+    numbers = spark.range(10).where(F.col("id") < rows).repartition(3)
+    kept, *seen = checkpoint_with_totals(numbers, F.count("*"), F.max("id"))
+    assert (kept.count(), seen) == (rows, totals)
+
+
+def test_a_cache_is_released_even_if_its_block_fails(spark):
+    with pytest.raises(InterruptedError), cached(spark.range(7)) as numbers:
+        assert numbers.storageLevel.useDisk
+        raise InterruptedError
+    assert not numbers.storageLevel.useDisk
+
+
 def test_a_part_counts_only_once_it_is_complete(spark, tmp_path):
     def stopped(path):
         spark.range(1).write.parquet(path)
@@ -44,7 +61,17 @@ def test_a_part_counts_only_once_it_is_complete(spark, tmp_path):
     assert folder.current() == first
 
     second = folder.replace(spark.range(3).write.parquet)
-    assert (folder.current(), folder.superseded()) == (second, [first])
+    assert (folder.current(), folder.superseded()) == (second, [str(Path(first).parent)])
+
+
+def test_versions_go_on_after_the_superseded_ones_have_expired(spark, tmp_path):
+    folder = CommitFolder(spark, tmp_path)
+    for rows in (1, 2, 3):
+        folder.replace(spark.range(rows).write.parquet)
+        for expired in folder.superseded():
+            shutil.rmtree(expired)
+    assert len(folder.parts()) == 1
+    assert spark.read.parquet(folder.current()).count() == 3
 
 
 def test_a_table_can_be_replaced_from_itself_and_survives_a_failed_write(spark, workspace):
@@ -56,6 +83,15 @@ def test_a_table_can_be_replaced_from_itself_and_survives_a_failed_write(spark,
     assert_rows(spark.table(name), [(0,), (2,), (4,)])
 
 
+def test_a_bucketed_table_has_one_file_per_bucket(spark, workspace):
+    name = workspace.table("numbers")
+    replace_table(spark.range(1000, numPartitions=5), name, bucketed_by="id")
+    assert bucket_count(spark, name) == len(spark.table(name).inputFiles()) == 8
+    replace_table(spark.table(name), name)
+    assert bucket_count(spark, name) == 0
+    assert len(spark.catalog.listTables(workspace.database, "numbers*")) == 1
+
+
 def test_columns_are_matched_by_name_and_only_widened(table):
     target = StructType.fromDDL("a bigint, b double")
     assert conform(table([(1.5, 2)], "b double, a int"), target).schema == target
@@ -102,3 +138,19 @@ def test_a_keyed_table_merges_alike_before_and_after_compaction(spark, table, tm
 def test_every_row_of_a_log_is_in_exactly_one_batch(table, data_type, values):
     log = table([(value,) for value in values], f"arrival {data_type}")
     assert_rows(reduce(DataFrame.union, in_batches(log, "arrival")), log)
+
+
+@pytest.mark.parametrize("files, is_copied", [(1, True), (6, False)])
+def test_a_backfill_copies_only_a_log_with_too_few_files(spark, tmp_path, files, is_copied):
+    log_path, batches = str(tmp_path / "log"), []
+    spark.range(60, numPartitions=files).write.parquet(log_path)
+
+    def follow(landing):
+        stream = landing.read("id bigint")
+        return landing.start(stream, lambda rows, _: batches.append(rows.collect()))
+
+    job = SimpleNamespace(follow=follow)
+    backfill(job, spark.read.parquet(log_path), log_path, str(tmp_path / "run"))
+    assert len(batches) == 3
+    assert_rows(chain(*batches), spark.range(60))
+    assert (tmp_path / "run" / "landing").exists() == is_copied

@@ -1,6 +1,7 @@
 """The streaming jobs when they are stopped mid-batch and when input arrives out of order."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,14 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, rows_of, sql_rows, stop_at_commit
 from tremorcast import schema
 from tremorcast.operators.cells import current_cells
+from tremorcast.operators.requests import SearchRules
+from tremorcast.plans.publishing import replace_serving_table
 from tremorcast.queries import inputs, streams
 from tremorcast.queries import shared_sql as sql
+from tremorcast.sources.batched import BatchedTable, KeyedTable
 from tremorcast.sources.dataset import read_table
 from tremorcast.sources.landing import Landing
+from tremorcast.streaming import quakes
 from tremorcast.streaming.quakes import DownloadedQuakes, LivePanel, ThresholdAlerts
 from tremorcast.streaming.releases import ContinuousRelease
 from tremorcast.streaming.replica import CellReplica
@@ -22,14 +27,14 @@ from tremorcast.streaming.searches import SearchAnswers, SearchDemand
 def feed_roughly(spark, odd_data, tmp_path):
     """Run a job on a log that arrives shuffled, stopping it once while it commits `part`."""
 
-    def feed(job, log_name, part="batches"):
+    def feed(job, log_name, part="batches", committed=False):
         log = read_table(spark, odd_data, log_name).withColumn("lot", F.floor(F.rand(1) * 2))
         first, second = (log.where(F.col("lot") == lot).drop("lot") for lot in range(2))
         landing = Landing(spark, str(tmp_path / "landing"), str(tmp_path / "progress"))
         landing.deliver(first)
         job.follow(landing).awaitTermination()
         landing.deliver(second)
-        with stop_at_commit(part):
+        with stop_at_commit(part, committed):
             job.follow(landing).awaitTermination()
         job.follow(landing).awaitTermination()
         return job.read()
@@ -55,13 +60,13 @@ def reports(table):
 
 def test_downloaded_quakes(spark, odd_data, feed_roughly, output):
     job = DownloadedQuakes(spark, output)
-    quakes = feed_roughly(job, "feed_lines", part="quakes/batches")
-    assert_rows(quakes, sql_rows(odd_data, streams.STREAM_FEED_INGEST_SQL))
+    downloaded = feed_roughly(job, "feed_lines", part="quakes/batches")
+    assert_rows(downloaded, sql_rows(odd_data, streams.STREAM_FEED_INGEST_SQL))
     bad = f"WITH {sql.PARSED_LINES} SELECT line_id, problem FROM parsed_lines WHERE problem > ''"
     assert_rows(job.quarantine().select("line_id", "problem"), sql_rows(odd_data, bad))
 
 
-@pytest.mark.parametrize("part", ["months/batches", "reports/batches"])
+@pytest.mark.parametrize("part", ["months/batches", "ledger/batches"])
 def test_live_panel(spark, odd_data, feed_roughly, output, part):
     panel = feed_roughly(LivePanel(spark, output), "quake_reports", part)
     assert_rows(panel, sql_rows(odd_data, streams.STREAM_MONTHLY_PANEL_SQL))
@@ -78,20 +83,58 @@ def test_revisions_take_back_what_a_quake_had_added(spark, reports, output):
     assert_rows(panel.read(), [("NV", 2025, 2, 1, 4.5, 1)])
 
 
+def test_the_live_panel_through_compaction_and_replays(spark, odd_data, output, monkeypatch):
+    monkeypatch.setattr(quakes, "BatchedTable", partial(BatchedTable, compact_every=2))
+    monkeypatch.setattr(quakes, "KeyedTable", partial(KeyedTable, compact_every=2))
+    panel, log = LivePanel(spark, output), read_table(spark, odd_data, "quake_reports")
+    for batch in (0, 1, 0, 2, 3, 3):
+        panel.apply(log.where(F.pmod(F.hash("report_id"), F.lit(4)).isin(0, batch)), batch)
+    assert_rows(panel.read(), sql_rows(odd_data, streams.STREAM_MONTHLY_PANEL_SQL))
+
+
 def test_threshold_alerts(spark, odd_data, feed_roughly, output):
-    alerts = feed_roughly(ThresholdAlerts(inputs.serving(spark, odd_data), output), "quake_reports")
+    job = ThresholdAlerts(spark, output, inputs.serving_table(spark, odd_data))
+    alerts = feed_roughly(job, "quake_reports")
     assert_rows(alerts, sql_rows(odd_data, streams.STREAM_THRESHOLD_ALERTS_SQL))
 
 
-def test_search_answers(spark, odd_data, feed_roughly, output):
-    job = SearchAnswers(inputs.serving(spark, odd_data), inputs.rules(spark, odd_data), output)
-    assert_rows(feed_roughly(job, "search_requests"), sql_rows(odd_data, streams.STREAM_SEARCH_SQL))
+@pytest.mark.parametrize("committed", [False, True])
+def test_search_answers(spark, odd_data, feed_roughly, output, committed):
+    serving, rules = inputs.serving_table(spark, odd_data), inputs.rules(spark, odd_data)
+    job = SearchAnswers(spark, output, serving, rules)
+    answers = feed_roughly(job, "search_requests", committed=committed)
+    assert_rows(answers, sql_rows(odd_data, streams.STREAM_SEARCH_SQL))
+
+
+def test_a_running_stream_answers_from_a_new_release(spark, workspace, table, tmp_path, output):
+    serving = workspace.table("serving")
+    folders = str(tmp_path / "landing"), str(tmp_path / "progress")
+    landing = Landing(spark, *folders, interval="100 milliseconds")
+
+    def release_and_search(number):
+        scored = table([("CA", 2030, 3, number, 0.0, 0, 0.5)], schema.SCORED_MONTHS)
+        replace_serving_table(scored, serving)
+        search = (number, datetime(2025, 1, 1), None, "CA", "2030", "3")
+        landing.deliver(table([search], schema.SEARCH_REQUESTS))
+
+    job = SearchAnswers(spark, output, serving, SearchRules())
+    release_and_search(1)
+    stream = job.follow(landing)
+    try:
+        stream.processAllAvailable()
+        release_and_search(2)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(job.read().select("request_id", "quake_count"), [(1, 1), (2, 2)])
 
 
-def test_search_demand(spark, odd_data, feed_roughly, output):
-    job = SearchDemand(spark, inputs.rules(spark, odd_data), output)
-    counts = feed_roughly(job, "search_requests")
+@pytest.mark.parametrize("committed", [False, True])
+def test_search_demand(spark, odd_data, feed_roughly, output, committed):
+    job = SearchDemand(spark, output, inputs.rules(spark, odd_data))
+    counts = feed_roughly(job, "search_requests", committed=committed)
     assert_rows(counts, sql_rows(odd_data, streams.STREAM_SEARCH_DEMAND_SQL))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_cell_replica(spark, odd_data, feed_roughly, output):

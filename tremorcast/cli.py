@@ -13,10 +13,18 @@ from tremorcast import queries
 from tremorcast.operators.requests import SearchRules
 from tremorcast.operators.serving import fetch
 from tremorcast.plans.service import Refresh
+from tremorcast.queries import inputs
 from tremorcast.schema import HORIZON
 from tremorcast.session import build_session
 from tremorcast.sources.catalog import Workspace
 from tremorcast.sources.dataset import read_table
+from tremorcast.sources.landing import Landing, StreamingJob
+from tremorcast.streaming.quakes import DownloadedQuakes, LivePanel, ThresholdAlerts
+from tremorcast.streaming.releases import ContinuousRelease
+from tremorcast.streaming.replica import CellReplica
+from tremorcast.streaming.searches import SearchAnswers, SearchDemand
+
+_STREAMING_JOBS = ("downloads", "panel", "alerts", "answers", "demand", "replica", "releases")
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -79,6 +87,36 @@ def _lookup(options: argparse.Namespace) -> None:
     fetch(serving, options.area, options.year, options.month).show()
 
 
+def _follow(options: argparse.Namespace) -> None:
+    """Run a streaming job on the files that arrive in a folder; repeat the command to resume."""
+    workspace = _workspace(options)
+    folder = workspace.path(f"streams/{options.job}")
+    job = _streaming_job(options.job, workspace, f"{folder}/output", options.data)
+    landing = Landing(workspace.spark, options.landing, f"{folder}/progress", options.interval)
+    job.follow(landing).awaitTermination()
+    job.read().show(truncate=60)
+
+
+def _streaming_job(name: str, workspace: Workspace, output: str, data: str) -> StreamingJob:
+    spark, serving = workspace.spark, workspace.table("serving")
+    match name:
+        case "downloads":
+            return DownloadedQuakes(spark, output)
+        case "panel":
+            return LivePanel(spark, output)
+        case "alerts":
+            return ThresholdAlerts(spark, output, serving)
+        case "answers":
+            return SearchAnswers(spark, output, serving, inputs.rules(spark, data))
+        case "demand":
+            return SearchDemand(spark, output, inputs.rules(spark, data))
+        case "replica":
+            return CellReplica(spark, output)
+        case "releases":
+            return ContinuousRelease(workspace, inputs.panel(spark, data))
+    raise ValueError(f"unknown streaming job {name!r}")
+
+
 def _workspace(options: argparse.Namespace) -> Workspace:
     return Workspace.open(build_session(options.master), options.workspace, options.database)
 
@@ -112,6 +150,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--horizon", type=int, default=HORIZON, help="the last year to forecast")
     refresh.add_argument("--answer", action="store_true", help="also answer the logged searches")
 
+    follow = in_workspace(command("follow", _follow))
+    follow.add_argument("data", help="the folder of input tables")
+    follow.add_argument("job", choices=_STREAMING_JOBS)
+    follow.add_argument("landing", help="the folder in which Parquet files arrive")
+    follow.add_argument("--interval", help='keep running and look this often, such as "1 minute"')
+
     lookup = in_workspace(command("lookup", _lookup))
     lookup.add_argument("area")
     lookup.add_argument("year", type=int)

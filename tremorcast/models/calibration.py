@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorcast.schema import PROB
-from tremorcast.sources.scratch import checkpoint
+from tremorcast.sources.scratch import checkpoint_with_totals
 
 CALIBRATED = "calibrated_prob"
 
@@ -17,10 +17,9 @@ def recalibrate(forecast: DataFrame, pairs: DataFrame) -> DataFrame:
     one weighted point. The fitted steps must all have different shares of positives, which keeps
     their number, and so the model that tasks receive, below about `pairs ** (2 / 3)`.
     """
-    points = checkpoint(
-        pairs.groupBy(PROB).agg(F.avg("outcome").alias("rate"), F.count("*").alias("pairs"))
-    )
-    if points.isEmpty():
+    pooled = pairs.groupBy(PROB).agg(F.avg("outcome").alias("rate"), F.count("*").alias("pairs"))
+    points, point_count = checkpoint_with_totals(pooled, F.count("*"))
+    if not point_count:
         return forecast.withColumn(CALIBRATED, F.lit(None).cast("double"))
     regression = IsotonicRegression(
         featuresCol=PROB, labelCol="rate", weightCol="pairs", predictionCol=CALIBRATED

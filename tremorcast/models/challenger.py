@@ -19,7 +19,7 @@ from tremorcast.operators.activity import area_timeline
 from tremorcast.operators.joins import skew_join
 from tremorcast.schema import COUNT, KEY, LABEL, PROB
 from tremorcast.sources.commits import CommitFolder
-from tremorcast.sources.scratch import checkpoint
+from tremorcast.sources.scratch import checkpoint_with_totals
 
 BASELINE = "baseline_prob"
 
@@ -61,12 +61,10 @@ class Challenger:
     @classmethod
     def fit(cls, training: DataFrame) -> "Challenger":
         """Fit on rows from `with_past`, of which there must be some."""
-        states = checkpoint(
-            training.groupBy("state").agg(
-                F.count("*").alias("state_rows"), F.count_if(is_positive()).alias("state_positives")
-            )
+        counted = training.groupBy("state").agg(
+            F.count("*").alias("state_rows"), F.count_if(is_positive()).alias("state_positives")
         )
-        rows = states.agg(F.sum("state_rows")).first()[0]
+        states, rows = checkpoint_with_totals(counted, F.sum("state_rows"))
         if not rows:
             raise ValueError("there are no rows to train the challenger on")
         examples = _with_features(training, states).withColumn("label", is_positive().cast("int"))

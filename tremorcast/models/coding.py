@@ -17,7 +17,7 @@ from tremorcast.functions.probability import is_positive
 from tremorcast.operators.joins import skew_join
 from tremorcast.operators.running import with_place
 from tremorcast.schema import KEY
-from tremorcast.sources.scratch import checkpoint
+from tremorcast.sources.scratch import checkpoint_with_totals
 
 NUMERIC_FEATURES = ("month", "year")
 
@@ -49,6 +49,13 @@ def tallied_rows() -> Column:
     return F.col("positives") + F.col("negatives")
 
 
+def weighted_examples(tallies: DataFrame) -> DataFrame:
+    """Tallies as MLlib reads them: a row per `label` that occurs, with its count as `weight`."""
+    classes = F.create_map(F.lit(1.0), "positives", F.lit(0.0), "negatives")
+    examples = tallies.select("*", F.explode(classes).alias("label", "weight"))
+    return examples.where(F.col("weight") > 0)
+
+
 def level_sizes(tallies: DataFrame) -> DataFrame:
     """Each level's `row_count`."""
     return tallies.groupBy("level").agg(F.sum(tallied_rows()).alias("row_count"))
@@ -90,8 +97,7 @@ def sparse_features(months: DataFrame, index: DataFrame, grain: Grain) -> DataFr
     `slots` lists the non-zero positions and `slot_values` their values. Months whose level is not
     in the `frequency_index` are dropped.
     """
-    index = checkpoint(index)
-    levels = index.count()
+    index, levels = checkpoint_with_totals(index, F.count("*"))
     indexed = skew_join(
         months.select(*KEY, grain.level()),
         index,

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorcast.functions.probability import sigmoid
-from tremorcast.models.coding import NUMERIC_FEATURES, Grain, encoding_stages, level_sizes, tally
+from tremorcast.models.coding import (
+    NUMERIC_FEATURES,
+    Grain,
+    encoding_stages,
+    level_sizes,
+    tally,
+    weighted_examples,
+)
 from tremorcast.models.effects import fit_effects
 from tremorcast.models.moments import Moments
 from tremorcast.operators.joins import skew_join
@@ -176,10 +183,6 @@ def fit_tallies(
 def _fit_mllib(
     tallies: DataFrame, levels: list[str], moments: Moments, settings: FitSettings
 ) -> PipelineModel:
-    classes = F.create_map(F.lit(1.0), "positives", F.lit(0.0), "negatives")
-    weighted = tallies.select(
-        "level", *NUMERIC_FEATURES, F.explode(classes).alias("label", "weight")
-    ).where(F.col("weight") > 0)
     # MLlib takes weights for reliabilities rather than counts, which inflates every feature's
     # variance by one factor. Undoing it in the penalty gives the optimum of the unweighted rows.
     inflation = (moments.rows - 1) / (moments.rows - moments.squared_counts / moments.rows)
@@ -189,4 +192,4 @@ def _fit_mllib(
         regParam=settings.penalty / inflation,
         maxIter=settings.max_iterations,
     )
-    return Pipeline(stages=[*encoding_stages(levels), regression]).fit(weighted)
+    return Pipeline(stages=[*encoding_stages(levels), regression]).fit(weighted_examples(tallies))

@@ -11,16 +11,17 @@ from functools import reduce
 from statistics import fmean
 
 from pyspark import inheritable_thread_target
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorcast.functions.probability import surprise
-from tremorcast.models.coding import tallied_rows, tally
+from tremorcast.models.coding import tallied_rows, tally, weighted_examples
 from tremorcast.models.risk import FitSettings, RiskModel, fit_tallies
 from tremorcast.operators.ranking import area_under_roc, merge_tallies
 from tremorcast.schema import PROB
 from tremorcast.sources.local import local_table
-from tremorcast.sources.scratch import checkpoint
+from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals
 
 _CONCURRENT_FITS = 8
 _FOLD_RESULTS = "penalty double, fold int, test_rows bigint, log_loss double, chosen boolean"
@@ -31,9 +32,14 @@ _YEAR_RESULTS = (
 
 
 def held_out_auc(model: RiskModel, tallies: DataFrame) -> float | None:
-    """The exact area under the ROC curve over the rows that the model can score."""
-    scored = model.score_levels(tallies).where(F.isnotnull(PROB))
-    return area_under_roc(merge_tallies(scored)).first().auc
+    """The exact area under the ROC curve over the scorable rows; None without both classes."""
+    scored, positives, negatives = checkpoint_with_totals(
+        model.score_levels(tallies).where(F.isnotnull(PROB)), F.sum("positives"), F.sum("negatives")
+    )
+    if not (positives and negatives):
+        return None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=PROB, weightCol="weight", numBins=0)
+    return evaluator.evaluate(weighted_examples(scored))
 
 
 def cross_validate(
@@ -47,8 +53,9 @@ def cross_validate(
     Returns the log loss per penalty and fold, and the model refitted on all rows with the chosen
     penalty. Ties go to the larger penalty.
     """
-    tallies = checkpoint(tally(clean).withColumn("fold", F.pmod("year", F.lit(folds))))
-    present = sorted(tallies.agg(F.collect_set("fold")).first()[0])
+    tallies, present = checkpoint_with_totals(
+        tally(clean).withColumn("fold", F.pmod("year", F.lit(folds))), F.collect_set("fold")
+    )
 
     def trial(penalty: float, fold: int) -> tuple:
         held_out = F.col("fold") == fold

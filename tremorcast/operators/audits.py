@@ -1,5 +1,7 @@
 """Checks on the key-value store: what searches cannot reach, and what a release would change."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from tremorcast.functions.codecs import readable_number
 from tremorcast.functions.keys import SEPARATOR, key_area, row_key, state_of
 from tremorcast.functions.probability import has_probability
 from tremorcast.functions.text import parse_integer, strip
-from tremorcast.operators.cells import raw_rows
-from tremorcast.operators.joins import skew_join
+from tremorcast.operators.cells import current_value
+from tremorcast.operators.joins import lookup_join
 from tremorcast.operators.requests import SearchRules, read_as_parsed, read_as_text
 from tremorcast.operators.rows import with_parsed
 from tremorcast.schema import KEY, PROB
@@ -44,23 +46,11 @@ def unreachable_rows(log: DataFrame, rules: SearchRules) -> DataFrame:
 
 def one_sided_answers(requests: DataFrame, log: DataFrame, rules: SearchRules) -> DataFrame:
     """The searches that exactly one of the text and the parsed front end finds in the store."""
-    typed = requests.select("request_id", *KEY, F.struct(*KEY).alias("typed"))
-    as_text = read_as_text(typed, rules).select(
-        "request_id", F.col("rowkey").alias("text_key"), "typed.*"
-    )
-    both = read_as_parsed(as_text).select(
-        "request_id", "text_key", F.col("rowkey").alias("parsed_key")
-    )
-    # Equal keys hit or miss together, which spares most requests the join.
-    keys = F.create_map(F.lit("text"), "text_key", F.lit("parsed"), "parsed_key")
-    probes = (
-        both.where(~F.col("text_key").eqNullSafe(F.col("parsed_key")))
-        .select("*", F.explode(keys).alias("front_end", "rowkey"))
-        .where(F.isnotnull("rowkey"))
-    )
-    stored = log.select("rowkey").distinct()
+    stored = log.select("rowkey").distinct().withColumn("stored", F.lit(True))
+    probes = partial(_differing_keys, rules=rules)
     return (
-        skew_join(probes, stored, ["rowkey"], "inner", spread_by=["request_id"])
+        lookup_join(requests, stored, "rowkey", spread_by="request_id", prepare=probes)
+        .where("stored")
         .groupBy("request_id", "text_key", "parsed_key")
         .agg(F.count("*").alias("hits"), F.min("front_end").alias("answered_by"))
         .where(F.col("hits") == 1)
@@ -70,8 +60,9 @@ def one_sided_answers(requests: DataFrame, log: DataFrame, rules: SearchRules) -
 
 def drift(release: DataFrame, log: DataFrame) -> DataFrame:
     """Per state, the keys a release adds, shares or leaves stale, and how probabilities move."""
-    live = raw_rows(log).select(
-        "rowkey", readable_number(F.col(PROB)).alias("live_prob"), F.lit(True).alias("live")
+    live = log.groupBy("rowkey").agg(
+        current_value(PROB, readable_number(F.col("cell_value"))).alias("live_prob"),
+        F.lit(True).alias("live"),
     )
     released = release.select("rowkey", PROB, F.lit(True).alias("released"))
     comparable = has_probability() & F.col("live_prob").between(0, 1)
@@ -88,3 +79,22 @@ def drift(release: DataFrame, log: DataFrame) -> DataFrame:
             F.max(change).alias("max_abs_change"),
         )
     )
+
+
+def _differing_keys(requests: DataFrame, rules: SearchRules) -> DataFrame:
+    """A row per `front_end` and `rowkey`, for the requests whose two keys are not the same.
+
+    Equal keys hit or miss together, so most requests need no lookup at all.
+    """
+    typed = requests.select("request_id", *KEY, F.struct(*KEY).alias("typed"))
+    as_text = read_as_text(typed, rules).select(
+        "request_id", F.col("rowkey").alias("text_key"), "typed.*"
+    )
+    keys = F.create_map(F.lit("text"), "text_key", F.lit("parsed"), "parsed_key")
+    return (
+        read_as_parsed(as_text)
+        .select("request_id", "text_key", F.col("rowkey").alias("parsed_key"))
+        .where(~F.col("text_key").eqNullSafe(F.col("parsed_key")))
+        .select("*", F.explode(keys).alias("front_end", "rowkey"))
+        .where(F.isnotnull("rowkey"))
+    )

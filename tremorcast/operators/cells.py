@@ -41,33 +41,62 @@ def current_cells(log: DataFrame) -> DataFrame:
     return latest(log, ["rowkey", "cell_name"], "seq")
 
 
+def current_value(measure: str, value: Column, family: str = FAMILY) -> Column:
+    """Aggregate: `value` at the winning write of a measure's cell, or null if there is none."""
+    return F.max_by(value, _seq_of(measure, family))
+
+
 def raw_rows(log: DataFrame, family: str = FAMILY) -> DataFrame:
     """One row per key with each measure's current bytes, which are null for an absent cell."""
     return log.groupBy("rowkey").agg(*_current_bytes(family))
 
 
 def raw_rows_with_traffic(log: DataFrame, family: str = FAMILY) -> DataFrame:
-    """As `raw_rows`, with the key's number of `other_cells` and of distinct `writes`."""
-    is_measure = F.col("cell_name").isin([cell_name(name, family) for name in MEASURES])
-    cells = log.groupBy("rowkey", "cell_name").agg(
-        F.max_by(F.when(is_measure, F.col("cell_value")), "seq").alias("cell_value"),
-        F.max("seq").alias("seq"),
-        F.count_distinct("seq").alias("writes"),
+    """As `raw_rows`, with the key's number of `other_cells` and of distinct `writes`.
+
+    Distinct counts beside the bytes would drag those through two more shuffles. Replays and other
+    cells are both rare, so they are counted by themselves and joined on.
+    """
+    replays = (
+        log.groupBy("rowkey", "seq")
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy("rowkey")
+        .agg(F.sum(F.col("count") - 1).alias("replays"))
+    )
+    others = (
+        log.where(~F.col("cell_name").isin([cell_name(name, family) for name in MEASURES]))
+        .groupBy("rowkey")
+        .agg(F.count_distinct("cell_name").alias("others"))
     )
-    return cells.groupBy("rowkey").agg(
-        *_current_bytes(family),
-        F.count_if(~is_measure).alias("other_cells"),
-        F.sum("writes").alias("writes"),
+    return (
+        log.groupBy("rowkey")
+        .agg(*_current_bytes(family), F.count("*").alias("logged"))
+        .join(others, "rowkey", "left")
+        .join(replays, "rowkey", "left")
+        .select(
+            "rowkey",
+            *MEASURES,
+            F.zeroifnull("others").alias("other_cells"),
+            (F.col("logged") - F.zeroifnull("replays")).alias("writes"),
+        )
     )
 
 
 def decoded_rows(
     log: DataFrame, decoding: Decoding = Decoding.DECLARED, family: str = FAMILY
 ) -> DataFrame:
-    """One typed row per key in the log."""
-    return raw_rows(log, family).select(
-        "rowkey", *(decoding.decode(name, F.col(name)).alias(name) for name in MEASURES)
-    )
+    """One typed row per key in the log. An absent cell reads as 0.
+
+    Cells are decoded on their way into the aggregate. Its buffer then holds numbers rather than
+    bytes, which lets Spark hash the log instead of sorting it.
+    """
+
+    def decoded(name: str) -> Column:
+        value = current_value(name, decoding.decode(name, F.col("cell_value")), family)
+        return F.when(F.count(_seq_of(name, family)) > 0, value).otherwise(0).alias(name)
+
+    return log.groupBy("rowkey").agg(*map(decoded, MEASURES))
 
 
 def cell_number(decoding: Decoding, family: str = FAMILY) -> Column:
@@ -95,21 +124,52 @@ def ambiguous_cells(log: DataFrame, family: str = FAMILY) -> DataFrame:
 
 def encoded_cells(serving: DataFrame, family: str = FAMILY) -> DataFrame:
     """A cell for each non-null measure, encoded so that both decodings read it back exactly."""
+    return _as_cells(serving.withColumns({name: _encode(name) for name in MEASURES}), family)
+
+
+def cell_changes(release: DataFrame, log: DataFrame, family: str = FAMILY) -> DataFrame:
+    """The fewest writes after which the store answers every search as the release does.
+
+    A cell's `action` is `put` if it is absent or either decoding reads another number, and
+    `delete` if its measure is null in the release. A key that the release lacks gets a single
+    `delete_row` without a cell name: were any cell left, the key would be served as zeros.
+    """
+
+    def write(name: str | None, action: Column, value: Column | None) -> Column:
+        fields = {"cell_name": F.lit(name), "action": action, "cell_value": F.lit(value)}
+        return F.struct(*(column.alias(field) for field, column in fields.items()))
+
+    def change(name: str) -> Column:
+        wanted, cell = F.col(name), F.col("stored")[name]
+        is_right = cell.isNotNull()
+        for decoding in Decoding:
+            is_right &= decoding.decode(name, cell).eqNullSafe(wanted)
+        action = F.when(wanted.isNull(), F.when(cell.isNotNull(), "delete")).when(~is_right, "put")
+        return write(cell_name(name, family), action, _encode(name))
+
+    stored = raw_rows(log, family).select("rowkey", F.struct(*MEASURES).alias("stored"))
+    stale = F.array(write(None, F.lit("delete_row"), None))
+    writes = F.when(F.col("released"), F.array(*map(change, MEASURES))).otherwise(stale)
+    return (
+        release.withColumn("released", F.lit(True))
+        .join(stored, "rowkey", "full")
+        .select("rowkey", F.inline(writes))
+        .where(F.isnotnull("action"))
+    )
 
-    def encode(name: str) -> Column:
-        if name == COUNT:
-            return codecs.encode_count(F.col(name))
-        return codecs.encode_number(F.col(name), "int" if name == LABEL else "double")
 
-    return _as_cells(serving.withColumns({name: encode(name) for name in MEASURES}), family)
+def _encode(measure: str) -> Column:
+    if measure == COUNT:
+        return codecs.encode_count(F.col(measure))
+    return codecs.encode_number(F.col(measure), "int" if measure == LABEL else "double")
 
 
-def _current_bytes(family: str) -> list[Column]:
-    def current(measure: str) -> Column:
-        seq = F.when(F.col("cell_name") == cell_name(measure, family), F.col("seq"))
-        return F.max_by("cell_value", seq).alias(measure)
+def _seq_of(measure: str, family: str) -> Column:
+    return F.when(F.col("cell_name") == cell_name(measure, family), F.col("seq"))
+
 
-    return [current(measure) for measure in MEASURES]
+def _current_bytes(family: str) -> list[Column]:
+    return [current_value(name, F.col("cell_value"), family).alias(name) for name in MEASURES]
 
 
 def _as_cells(rows: DataFrame, family: str) -> DataFrame:

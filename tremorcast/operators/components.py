@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorcast.operators.joins import skew_join
-from tremorcast.sources.scratch import checkpoint
+from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges have no direction. Loops are ignored, so a node with nothing else gets no row.
     """
     merges = []
-    edges = _distinct_edges(edges)
-    while edge_count := edges.count():
-        leaders, edges = _contract(edges, 2 * edge_count, seed=len(merges))
+    edges, edge_count = _distinct_edges(edges)
+    while edge_count:
+        leaders, moved = _contract(edges, 2 * edge_count, seed=len(merges))
         merges.append((leaders, 2 * edge_count))
+        edges, edge_count = _distinct_edges(moved)
     if not merges:
         return edges.toDF("node", "component")
 
@@ -51,12 +52,12 @@ def _contract(edges: DataFrame, most_nodes: int, seed: int) -> tuple[DataFrame,
         .groupBy(F.col("a").alias("old_a"), F.col("b").alias("old_b"))
         .agg(F.min("leader").alias("a"), F.max("leader").alias("b"))
     )
-    return leaders, _distinct_edges(moved)
+    return leaders, moved
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return checkpoint(
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without loops and repeats, and how many there are."""
+    ordered = edges.where(F.col("a") != F.col("b")).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
+    return checkpoint_with_totals(ordered.distinct(), F.count("*"))

@@ -1,10 +1,13 @@
 """What people search for, and how well the published table serves them."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorcast.functions.keys import row_key, state_of
 from tremorcast.functions.months import month_number, month_number_at
+from tremorcast.operators.requests import SearchRules, validate
 from tremorcast.operators.search import MISSING, OK, look_up
 from tremorcast.schema import KEY
 
@@ -12,11 +15,11 @@ from tremorcast.schema import KEY
 _SKETCH_BITS = 14
 
 
-def daily_outcomes(checked: DataFrame, serving: DataFrame) -> DataFrame:
-    """Per day, how many checked requests were invalid, missed or were answered."""
+def daily_outcomes(requests: DataFrame, serving: DataFrame, rules: SearchRules) -> DataFrame:
+    """Per day, how many requests were invalid, missed or were answered."""
     status, answered, missing = F.col("status"), F.col("answered"), F.col("missing")
     return (
-        look_up(checked, serving.select("rowkey"))
+        look_up(requests, partial(validate, rules=rules), serving.select("rowkey"))
         .groupBy(F.col("requested_at").cast("date").alias("request_date"))
         .agg(
             F.count("*").alias("requests"),
@@ -29,6 +32,41 @@ def daily_outcomes(checked: DataFrame, serving: DataFrame) -> DataFrame:
     )
 
 
+def visits(
+    requests: DataFrame, serving: DataFrame, rules: SearchRules, pause_minutes: int = 30
+) -> DataFrame:
+    """Each known visitor's runs of searches without a pause that long, and how many were answered.
+
+    Searches in the same clock slot of that length cannot have such a pause between them, so they
+    are summed up first. The calendar then bounds a visitor's rows, even a crawler's.
+    """
+    known = requests.where(F.isnotnull("visitor_id"))
+    slots = (
+        look_up(known, partial(validate, rules=rules), serving.select("rowkey"))
+        .groupBy("visitor_id", F.window("requested_at", f"{pause_minutes} minutes"))
+        .agg(
+            F.min("requested_at").alias("started_at"),
+            F.max("requested_at").alias("ended_at"),
+            F.count("*").alias("searches"),
+            F.count_if(F.col("status") == OK).alias("answered"),
+        )
+    )
+    in_time = Window.partitionBy("visitor_id").orderBy("started_at")
+    pause = F.col("started_at") - F.lag("ended_at").over(in_time)
+    return (
+        slots.withColumn("resumed", pause >= F.make_dt_interval(mins=F.lit(pause_minutes)))
+        .withColumn("visit", F.count_if("resumed").over(in_time))
+        .groupBy("visitor_id", "visit")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("searches").alias("searches"),
+            F.sum("answered").alias("answered"),
+        )
+        .drop("visit")
+    )
+
+
 def missing_keys(valid: DataFrame, months: DataFrame) -> DataFrame:
     """The keys that valid requests ask for but the served `months` lack, and why they do."""
     demand = valid.groupBy(*KEY).agg(

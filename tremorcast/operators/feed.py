@@ -18,7 +18,7 @@ _TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed columns to each line, or else the first `problem` that it has.
+    """Each line as typed columns, or else as it was downloaded and with its first `problem`.
 
     Headers and empty lines are skipped. Every line is parsed by itself, so an unclosed quote
     cannot swallow the next one, and it is reported where Spark's CSV reader would let it pass.
@@ -53,9 +53,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         }
     )
     sound = F.isnull("problem")
-    return typed.select(
-        *lines.columns, "problem", *(F.when(sound, F.col(name)).alias(name) for name in TYPED)
-    )
+    evidence = (F.when(~sound, F.col(name)).alias(name) for name in ("file_name", "line"))
+    values = (F.when(sound, F.col(name)).alias(name) for name in TYPED)
+    return typed.select("line_id", *evidence, "problem", *values)
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

@@ -4,30 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorcast.functions.months import each_integer, in_period
-from tremorcast.functions.text import is_decimal, parse_decimal, strip
-from tremorcast.operators.rows import with_parsed
+from tremorcast.functions.text import is_decimal, strip
 from tremorcast.schema import COUNT, HORIZON, KEY, LABEL, MAX_MAG, OBSERVED, THRESHOLD
 from tremorcast.session import shuffle_width
-from tremorcast.sources.scratch import checkpoint
+from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals
 
 TRAIN_SHARE = 0.8
 SEED = 42
 
 
-def magnitude_text() -> Column:
-    """`max_mag` as trimmed text, whether the history stores it as text or as a number."""
-    return strip(F.col(MAX_MAG).cast("string"))
-
-
 def is_clean() -> Column:
-    """Whether a history row has no null and a decimal magnitude."""
-    return _is_complete() & is_decimal(magnitude_text())
+    """Whether a history row has no null and a decimal magnitude, which may be padded."""
+    text = _magnitude_text()
+    # Padding is rare, so trying the text as it is spares nearly every row the trimming.
+    return _is_complete() & (is_decimal(text) | is_decimal(strip(text)))
 
 
 def clean_history(history: DataFrame) -> DataFrame:
     """The clean rows, repeats included, with `max_mag` as a number."""
-    magnitude = magnitude_text().try_cast("double")
-    return history.where(is_clean()).select(*KEY, COUNT, magnitude.alias(MAX_MAG), LABEL)
+    return with_numeric_magnitude(history.where(is_clean()))
+
+
+def with_numeric_magnitude(clean: DataFrame) -> DataFrame:
+    """The six history columns of rows that are known to be clean, with `max_mag` as a number."""
+    return clean.select(*KEY, COUNT, _magnitude().alias(MAX_MAG), LABEL)
 
 
 def history_panel(history: DataFrame) -> DataFrame:
@@ -44,16 +44,14 @@ def history_panel(history: DataFrame) -> DataFrame:
 
 def judge_history(history: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add the first `reason` why a row cannot be trusted, which is null for a sound row."""
-    magnitude = F.col("_magnitude")
     reason = (
         F.when(~_is_complete(), "null_field")
-        .when(magnitude.isNull(), "bad_mag")
+        .when(~is_clean(), "bad_mag")
         .when(~in_period(), "bad_period")
         .when(F.col(COUNT) < 0, "negative_count")
-        .when(F.col(LABEL) != (magnitude >= threshold).cast("int"), "label_mismatch")
+        .when(F.col(LABEL) != (_magnitude() >= threshold).cast("int"), "label_mismatch")
     )
-    parsed = with_parsed(history, _magnitude=parse_decimal(magnitude_text()))
-    return parsed.select(*history.columns, reason.alias("reason"))
+    return history.withColumn("reason", reason)
 
 
 def zero_measures() -> dict[str, Column]:
@@ -80,9 +78,10 @@ def future_grid(
     Without a horizon it is that one year. The grid is empty if the history is, or if it already
     reaches the horizon. A preview can ask for the `first_areas` in code point order only.
     """
-    areas = checkpoint(clean.groupBy("area").agg(F.max("year").alias("last_year")))
-    next_year = areas.agg(F.try_add(F.max("last_year"), F.lit(1))).first()[0]
-    first_year = F.lit(next_year).cast("int")
+    areas, last_year = checkpoint_with_totals(
+        clean.groupBy("area").agg(F.max("year").alias("year")), F.max("year")
+    )
+    first_year = F.try_add(F.lit(last_year).cast("int"), F.lit(1))
     if first_areas is not None:
         areas = areas.orderBy("area").limit(first_areas)
     return month_grid(areas, first_year, first_year if horizon is None else F.lit(horizon))
@@ -119,3 +118,13 @@ def _is_complete() -> Column:
     for name in (*KEY, *OBSERVED):
         complete &= F.col(name).isNotNull()
     return complete
+
+
+def _magnitude_text() -> Column:
+    # A history may store the magnitude as text or as a number.
+    return F.col(MAX_MAG).cast("string")
+
+
+def _magnitude() -> Column:
+    text = _magnitude_text()
+    return F.coalesce(text.try_cast("double"), strip(text).try_cast("double"))

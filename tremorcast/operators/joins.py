@@ -1,13 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed partition only when both sides come straight from a shuffle.
-Here the looked-up side is usually an aggregate on the join key, so hot keys are salted instead.
+Here the looked-up side is usually bucketed or aggregated on the join key, so hot keys are handled
+explicitly. A sample decides which keys are hot; it affects speed, never the result.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorcast.session import shuffle_width
@@ -32,12 +33,12 @@ def skew_join(
     spread_by: Sequence[str],
     table_rows: int | None = None,
 ) -> DataFrame:
-    """`rows.join(table, on, how)`, with the hot keys of `rows` spread over many tasks.
+    """`rows.join(table, on, how)`, with the hot keys of `rows` salted over many tasks.
 
-    Rows of a hot key, the null key included, are dealt out by a hash of `spread_by`, which a
-    retried task repeats exactly, and only those keys are replicated in `table`. A sample decides
-    which keys are hot; it affects speed, never the result. A caller that has counted the table
-    passes `table_rows`, and a small one is then broadcast.
+    Rows of a hot key, the null key included, are dealt out by a hash of `spread_by` and of the
+    partition they come from, which also parts exact copies and which a retried task repeats. Only
+    those keys are replicated in `table`. A caller that has counted the table passes `table_rows`,
+    and a small one is then broadcast.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the replicated rows of the table")
@@ -47,12 +48,12 @@ def skew_join(
     if rows.select(on).dtypes != table.select(on).dtypes:
         raise TypeError(f"the key columns {on} must have the same types on both sides")
 
-    hot = _hot_keys(rows, on)
+    hot = _hot_keys(_sample(rows), F.xxhash64(*on))
     if not hot:
         return rows.join(table, on, how)
     pieces_by_key = local_table(rows.sparkSession, hot.items(), "_key bigint, _pieces bigint")
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         return (
             side.join(F.broadcast(pieces_by_key), F.xxhash64(*on) == F.col("_key"), "left")
             .withColumn("_salt", salt)
@@ -60,17 +61,70 @@ def skew_join(
         )
 
     pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), pieces))
+    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), pieces))
     replicated = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The number of pieces for each hot key's hash; a few entries per task at most."""
-    most_pieces = _PIECES_PER_TASK * shuffle_width(rows.sparkSession)
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    spread_by: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Left-join `prepare(rows)` with a large table that has one row per text `key`.
+
+    Salting would shuffle the table even if it is bucketed on the key; this leaves it where it is.
+    The keys of a few rows are broadcast to filter it. Among many rows, the hot keys are answered
+    from a broadcast of their one table row each, and rows with a hot or null key pass through the
+    main join under their `spread_by` value, matching nothing. `prepare` derives the key and is
+    applied after counting and sampling, so that those don't pay for it.
+    """
+    keyed = prepare(rows)
+    added = [name for name in table.columns if name != key]
+    if rows.count() <= BROADCAST_ROWS:
+        wanted = table.join(F.broadcast(keyed.select(key)), key, "left_semi")
+        return keyed.join(wanted, key, "left").select(*keyed.columns, *added)
+
+    sample = prepare(_sample(rows)).where(F.isnotnull(key))
+    is_hot = F.col(key).isin(list(_hot_keys(sample, F.col(key))))
+    is_cold = F.isnotnull(key) & ~is_hot
+    hot = table.where(is_hot).toDF(*(f"_hot_{name}" for name in table.columns))
+    cold = table.where(is_cold).toDF(*(f"_cold_{name}" for name in table.columns))
+
+    route = F.when(is_cold, F.col(key)).otherwise(F.col(spread_by).cast("string"))
+    return (
+        keyed.join(cold, (route == F.col(f"_cold_{key}")) & is_cold, "left")
+        .join(F.broadcast(hot), F.col(key) == F.col(f"_hot_{key}"), "left")
+        .withColumns({name: F.coalesce(f"_cold_{name}", f"_hot_{name}") for name in added})
+        .select(*keyed.columns, *added)
+    )
+
+
+def concerning(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Narrow a large table down to the rows that may share their `on` columns with a batch.
+
+    No such row is lost, but others may remain. The first column should be a number that rises
+    with time: its range in the batch then lets the scan skip most files.
+    """
+    size, lowest, highest = batch.agg(F.count("*"), F.min(on[0]), F.max(on[0])).first()
+    in_range = stored.where(F.col(on[0]).between(lowest, highest))
+    if size > BROADCAST_ROWS:
+        return in_range
+    return in_range.join(F.broadcast(batch.select(*on)), list(on), "left_semi")
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(fraction=_SAMPLED_SHARE, seed=0)
+
+
+def _hot_keys(sample: DataFrame, key: Column) -> dict:
+    """The number of pieces for each hot value of a non-null key; a few entries per task at most."""
+    most_pieces = _PIECES_PER_TASK * shuffle_width(sample.sparkSession)
     counts = dict(
-        rows.sample(fraction=_SAMPLED_SHARE, seed=0)
-        .select(F.xxhash64(*on).alias("key"))
+        sample.select(key.alias("key"))
         .rollup("key")
         .count()
         .where(F.col("count") >= HOT_ROWS * _SAMPLED_SHARE)
@@ -78,4 +132,4 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
         .take(most_pieces + 1)
     )
     piece = counts.pop(None, 0) / most_pieces
-    return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
+    return {value: math.ceil(count / piece) for value, count in counts.items() if count > piece}

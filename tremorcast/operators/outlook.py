@@ -1,13 +1,14 @@
 """Combining monthly probabilities over time and over areas, treating them as independent."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorcast.functions.keys import row_key, state_of
+from tremorcast.functions.keys import SEPARATOR, row_key, state_of
 from tremorcast.functions.months import in_period, month_number, year_and_month
 from tremorcast.functions.probability import chance_of_any, has_probability, log_chance_of_none
-from tremorcast.operators.activity import area_timeline
-from tremorcast.operators.joins import skew_join
+from tremorcast.operators.joins import lookup_join
 from tremorcast.operators.requests import SearchRules, valid_requests
 from tremorcast.operators.serving import servable_months
 from tremorcast.schema import KEY, PROB
@@ -63,35 +64,48 @@ def riskiest_areas(forecast: DataFrame, size: int = 10) -> DataFrame:
 def year_ahead(requests: DataFrame, scored: DataFrame, rules: SearchRules) -> DataFrame:
     """For each valid search, the risk over the twelve months that begin with the requested one.
 
-    The outlook is worked out once per distinct key, by sliding a window along the area's
-    timeline, and only then joined to the many requests for it.
+    A search is joined to a single row that lists its area's probabilities for that year and the
+    next, and takes its twelve from there. Neither side is multiplied by the months.
     """
-    start = ["area", "month_number"]
-    asked = valid_requests(requests, rules).select(
-        "request_id", "area", month_number().alias("month_number")
-    )
-    served = (
-        servable_months(scored.where(in_period(rules.first_year, rules.last_year + 1)))
-        .where(has_probability())
-        .select("area", month_number().alias("month_number"), PROB)
+    area_year = F.concat_ws(SEPARATOR, "area", "year").alias("area_year")
+
+    def keyed(searches: DataFrame) -> DataFrame:
+        return valid_requests(searches, rules).select("request_id", *KEY, area_year)
+
+    served = servable_months(scored.where(in_period(rules.first_year, rules.last_year + 1)))
+    lists = _two_year_lists(served.where(has_probability())).select(area_year, "probabilities")
+    joined = lookup_join(requests, lists, "area_year", spread_by="request_id", prepare=keyed)
+
+    ahead, found = F.col("ahead"), F.col("found")
+    peak = month_number() + F.array_position(ahead, F.array_max(ahead)) - 1
+
+    def combined(add: Callable[[Column, Column], Column]) -> Column:
+        return F.when(F.array_size(found) > 0, F.aggregate(found, F.lit(0.0), add))
+
+    return (
+        joined.withColumn("ahead", F.slice("probabilities", F.col("month"), 12))
+        .withColumn("found", F.array_compact(ahead))
+        .select(
+            "request_id",
+            F.zeroifnull(F.array_size(found)).alias("months_found"),
+            combined(lambda total, chance: total + chance).alias("expected_positives"),
+            combined(lambda so_far, chance: so_far + (1 - so_far) * chance).alias("any_prob"),
+            row_key("area", *year_and_month(peak)).alias("peak_rowkey"),
+        )
     )
-    # The requested months enter the timeline as rows without a probability.
-    timeline = served.unionByName(asked.select(start).distinct(), allowMissingColumns=True)
-    ahead = area_timeline().rangeBetween(0, 11)
-    probability = F.col(PROB)
-    rank = F.struct(probability, (-F.col("month_number")).alias("earliness"))
-    outlooks = timeline.withColumns(
-        {
-            "months_found": F.count(probability).over(ahead).cast("int"),
-            "expected_positives": F.sum(probability).over(ahead),
-            "log_none": log_chance_of_none(probability).over(ahead),
-            "peak": F.max(F.when(probability.isNotNull(), rank)).over(ahead),
-        }
-    ).where(probability.isNull())
-    return skew_join(asked, outlooks, start, spread_by=["request_id"]).select(
-        "request_id",
-        "months_found",
-        "expected_positives",
-        chance_of_any(F.col("log_none")).alias("any_prob"),
-        row_key("area", *year_and_month(-F.col("peak.earliness"))).alias("peak_rowkey"),
+
+
+def _two_year_lists(months: DataFrame) -> DataFrame:
+    """Per area and year, the `probabilities` of the 24 months from its January; null in gaps."""
+    years_back = F.col("years_back")
+    slots = [F.max(F.when(F.col("month") == slot, F.col(PROB))) for slot in range(1, 25)]
+    # The narrow rows are shuffled rather than the wide lists. The calendar bounds an area's rows.
+    return (
+        months.select(*KEY, PROB)
+        .repartition("area")
+        .withColumn("years_back", F.explode(F.lit([0, 1])))
+        .withColumn("year", F.col("year") - years_back)
+        .withColumn("month", F.col("month") + 12 * years_back)
+        .groupBy("area", "year")
+        .agg(F.array(*slots).alias("probabilities"))
     )

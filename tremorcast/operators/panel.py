@@ -11,7 +11,7 @@ from tremorcast.functions.months import (
 )
 from tremorcast.operators.history import zero_measures
 from tremorcast.schema import OBSERVED, THRESHOLD
-from tremorcast.sources.scratch import checkpoint
+from tremorcast.sources.scratch import checkpoint_with_totals
 
 
 def event_panel(
@@ -43,8 +43,7 @@ def zero_fill(panel: DataFrame, entity: str = "area") -> DataFrame:
 
     A model trained on a sparse panel would only ever see months that had a quake.
     """
-    panel = checkpoint(panel)
-    first, last = panel.agg(F.min(month_number()), F.max(month_number())).first()
+    panel, first, last = checkpoint_with_totals(panel, F.min(month_number()), F.max(month_number()))
     return fill_months(panel, entity, F.lit(first), F.lit(last)).drop("observed")
 
 

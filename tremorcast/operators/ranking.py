@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tremorcast.functions.keys import state_of
 from tremorcast.functions.probability import has_probability, is_positive
+from tremorcast.operators.joins import skew_join
 from tremorcast.operators.running import running_sums
 from tremorcast.schema import LABEL, PROB
 from tremorcast.sources.local import local_table
-from tremorcast.sources.scratch import checkpoint
+from tremorcast.sources.scratch import checkpoint_with_totals
 
 CLASSES = ("positives", "negatives")
 DEFAULT_CUTOFF = 0.5
@@ -69,13 +70,18 @@ def binned_auc(
     unordered = F.when(F.col("mixed"), F.col("positives") * (F.col("negatives") / 2))
     is_rough = F.zeroifnull(F.try_divide(F.sum(unordered), _pairs())) > tolerance
     cumulated = binned.withColumn("running_negatives", F.sum("negatives").over(so_far))
-    estimates = checkpoint(_auc(cumulated, by, is_rough.alias("rough")))
+    estimates, rough_groups = checkpoint_with_totals(
+        _auc(cumulated, by, is_rough.alias("rough")), F.count_if("rough")
+    )
 
-    rough = estimates.where("rough").select(F.struct(*by).alias("group"))
     close = estimates.where(~F.col("rough")).drop("rough")
-    if rough.isEmpty():
+    if not rough_groups:
         return close
-    crowded = rows.join(rough, F.struct(*by) == F.col("group"), "left_semi")
+    group = F.struct(*by).alias("group")
+    grouped, rough = rows.select("*", group), estimates.where("rough").select(group)
+    crowded = skew_join(
+        grouped, rough, ["group"], "left_semi", spread_by=[PROB], table_rows=rough_groups
+    )
     return close.unionByName(area_under_roc(tally_scores(crowded, by), by))
 
 

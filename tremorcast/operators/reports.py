@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tremorcast.functions.keys import state_of
 from tremorcast.functions.months import month_number_at, year_and_month_at
 from tremorcast.operators.rows import latest
+from tremorcast.operators.running import running_sums
 from tremorcast.schema import KEY, THRESHOLD
 
 WITHDRAWN = "deleted"
@@ -28,8 +29,7 @@ def is_countable() -> Column:
 
 def current_quakes(reports: DataFrame) -> DataFrame:
     """Each quake as its newest report has it. An older report never stands in for that one."""
-    claims = reports.select("event_id", "report_id", *CLAIM)
-    return latest(claims, ["event_id"], "report_id").where(is_countable())
+    return latest(reports, ["event_id"], "report_id").where(is_countable())
 
 
 def exceedances(quakes: DataFrame, thresholds: Sequence[float]) -> DataFrame:
@@ -83,6 +83,18 @@ def restated_months(reports: DataFrame, threshold: float = THRESHOLD) -> DataFra
     return months.where(changed).withColumn("label_flipped", was_positive != is_positive)
 
 
+def settling_times(quakes: DataFrame) -> DataFrame:
+    """How many quakes had their final report after each number of days past their month's end.
+
+    Day 0 stands for all that were final within the month. Days on which none settled get no row.
+    """
+    month_end = F.last_day(F.col("event_time").cast("date"))
+    waited = F.greatest(F.datediff(F.col("received_at").cast("date"), month_end), F.lit(0))
+    by_day = quakes.groupBy(waited.alias("days_waited")).agg(F.count("*").alias("quakes"))
+    settled_share = (F.col("running_quakes") / F.col("total_quakes")).alias("settled_share")
+    return running_sums(by_day, ["quakes"], ["days_waited"]).select(*by_day.columns, settled_share)
+
+
 def magnitude_quantiles(
     quakes: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 5000
 ) -> DataFrame:

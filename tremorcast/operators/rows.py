@@ -23,17 +23,22 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     )
 
 
-def latest(rows: DataFrame, keys: Sequence[str], by: Column | str, **totals: Column) -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[str], by: str, **totals: Column) -> DataFrame:
     """The row with the highest `by` for each key, with `totals` aggregated over all its rows.
 
-    It is an aggregate rather than a window, so a hot key shrinks before the shuffle.
+    It is an aggregate rather than a window, so a hot key shrinks before the shuffle. Rows that tie
+    in `by` should be copies of each other.
     """
-    return _one_per_key(rows, keys, F.max_by, by, totals)
+    newest = {name: F.max_by(name, by) for name in rows.columns if name not in keys}
+    columns = newest | {by: F.max(by)} | totals
+    return rows.groupBy(*keys).agg(*(column.alias(name) for name, column in columns.items()))
 
 
-def earliest(rows: DataFrame, keys: Sequence[str], by: Column | str) -> DataFrame:
-    """The row with the lowest `by` for each key."""
-    return _one_per_key(rows, keys, F.min_by, by, {})
+def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row in that order for each key."""
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    first = F.min(F.struct(*order, *others)).alias("_first")
+    return rows.groupBy(*keys).agg(first).select(*keys, "_first.*")
 
 
 def preview(rows: DataFrame, order: Sequence[str], size: int = PREVIEW_ROWS) -> DataFrame:
@@ -45,15 +50,3 @@ def preview(rows: DataFrame, order: Sequence[str], size: int = PREVIEW_ROWS) ->
         .select(F.posexplode(F.sort_array(F.collect_list(sortable))))
         .select((F.col("pos") + 1).alias("ordinal"), *(f"col.{name}" for name in rows.columns))
     )
-
-
-def _one_per_key(rows, keys, choose, by, totals) -> DataFrame:
-    carried = [name for name in rows.columns if name not in keys and name not in totals]
-    return (
-        rows.groupBy(*keys)
-        .agg(
-            choose(F.struct(*carried), by).alias("_chosen"),
-            *(total.alias(name) for name, total in totals.items()),
-        )
-        .select(*keys, "_chosen.*", *totals)
-    )

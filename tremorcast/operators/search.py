@@ -1,5 +1,8 @@
 """Answering a whole table of searches with one join. Every request gets exactly one answer."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from tremorcast.functions.codecs import declared_count
 from tremorcast.functions.display import percent, two_decimals, yes_no
 from tremorcast.operators import requests as forms
 from tremorcast.operators.cells import Decoding, cell_name, decoded_rows
-from tremorcast.operators.joins import skew_join
+from tremorcast.operators.joins import lookup_join
 from tremorcast.operators.requests import SearchRules
 from tremorcast.operators.running import running_maxima
 from tremorcast.schema import COUNT, KEY, LABEL, MAX_MAG, MEASURES, PROB
@@ -17,21 +20,23 @@ MISSING = "missing"
 INVALID = "invalid"
 
 
-def look_up(checked: DataFrame, serving: DataFrame) -> DataFrame:
-    """Add the serving row of each checked request; status `valid` becomes `ok` or `missing`."""
+def look_up(
+    requests: DataFrame, read: Callable[[DataFrame], DataFrame], serving: DataFrame
+) -> DataFrame:
+    """Check requests with `read` and add their serving rows; `valid` becomes `ok` or `missing`."""
     stored = serving.withColumn("_stored", F.lit(True))
+    joined = lookup_join(requests, stored, "rowkey", spread_by="request_id", prepare=read)
     status = (
         F.when(F.col("status") != forms.VALID, F.col("status"))
         .when(F.col("_stored"), OK)
         .otherwise(MISSING)
     )
-    joined = skew_join(checked, stored, ["rowkey"], spread_by=["request_id"])
     return joined.withColumn("status", status).drop("_stored")
 
 
 def answer(requests: DataFrame, serving: DataFrame, rules: SearchRules) -> DataFrame:
     """Answer searches from a serving table, with a `status` and a `message` for the visitor."""
-    found = look_up(forms.validate(requests, rules), serving)
+    found = look_up(requests, partial(forms.validate, rules=rules), serving)
     return found.select("request_id", "status", "rowkey", *MEASURES, _message(rules))
 
 
@@ -43,13 +48,14 @@ def answer_briefly(requests: DataFrame, serving: DataFrame, rules: SearchRules)
 
 def unanswered(requests: DataFrame, serving: DataFrame, rules: SearchRules) -> DataFrame:
     """The valid requests whose key is not in the serving table."""
-    valid = forms.valid_requests(requests, rules)
-    return skew_join(valid, serving, ["rowkey"], "left_anti", spread_by=["request_id"])
+    found = look_up(requests, partial(forms.validate, rules=rules), serving.select("rowkey"))
+    return found.where(F.col("status") == MISSING).drop("status")
 
 
 def answer_as_text(requests: DataFrame, log: DataFrame, rules: SearchRules) -> DataFrame:
     """What the text front end displays for each search, given the store's write log."""
-    found = look_up(forms.read_as_text(requests, rules), decoded_rows(log, Decoding.DECLARED))
+    stored = decoded_rows(log, Decoding.DECLARED)
+    found = look_up(requests, partial(forms.read_as_text, rules=rules), stored)
     return found.select(
         "request_id",
         "status",
@@ -62,7 +68,7 @@ def answer_as_text(requests: DataFrame, log: DataFrame, rules: SearchRules) -> D
 
 def answer_as_records(requests: DataFrame, log: DataFrame) -> DataFrame:
     """The typed record that the parsed front end returns for each search."""
-    found = look_up(forms.read_as_parsed(requests), decoded_rows(log, Decoding.LENIENT))
+    found = look_up(requests, forms.read_as_parsed, decoded_rows(log, Decoding.LENIENT))
     understood = F.col("status") != forms.BAD_REQUEST
     asked = [F.when(understood, F.col(name)).alias(name) for name in KEY]
     return found.select("request_id", "status", *asked, *MEASURES)

@@ -8,7 +8,6 @@ from tremorcast.functions.keys import row_key
 from tremorcast.functions.text import strip
 from tremorcast.operators.joins import skew_join
 from tremorcast.schema import KEY, LABEL, MAX_MAG, MEASURES, PROB
-from tremorcast.sources.scratch import checkpoint
 
 
 def servable_months(scored: DataFrame) -> DataFrame:
@@ -17,36 +16,50 @@ def servable_months(scored: DataFrame) -> DataFrame:
     Identical rows count once. A month whose rows differ is left out, because nothing says which
     is right, and so are rows without a full key or with a month outside 1-12.
     """
-    return _merged_months(scored).where("agreed").drop("agreed")
+    return agreed_rows(_merge(scored, *KEY))
 
 
 def serving_rows(scored: DataFrame) -> DataFrame:
     """The servable months as the five columns of the serving table."""
-    return servable_months(scored).select(row_key().alias("rowkey"), *MEASURES)
+    return agreed_rows(merge_by_key(scored))
 
 
-def refused_rows(scored: DataFrame) -> DataFrame:
-    """The scored rows that cannot be served, each with its `reason`."""
-    conflicts = checkpoint(_merged_months(scored).where(~F.col("agreed")).select(*KEY, "agreed"))
+def merge_by_key(scored: DataFrame) -> DataFrame:
+    """One row per usable `rowkey`, with `agreed` telling whether all its rows are identical.
+
+    The result is partitioned by key, so a join or a bucketed write needs no further shuffle.
+    """
+    return _merge(scored.withColumn("rowkey", row_key()), "rowkey")
+
+
+def agreed_rows(merged: DataFrame) -> DataFrame:
+    """The merged rows that may be served."""
+    return merged.where("agreed").drop("agreed")
+
+
+def refused_rows(scored: DataFrame, merged: DataFrame) -> DataFrame:
+    """The scored rows that cannot be served, each with its `reason`, given their `merge_by_key`."""
+    conflicts = merged.where(~F.col("agreed")).select("rowkey", "agreed")
     reason = (
         F.when(~_has_key(), "null_key")
         .when(~F.col("month").between(1, 12), "bad_month")
         .when(~F.col("agreed"), "conflicting_rows")
     )
+    keyed = scored.withColumn("rowkey", row_key())
     return (
-        skew_join(scored, conflicts, KEY, spread_by=MEASURES, table_rows=conflicts.count())
+        skew_join(keyed, conflicts, ["rowkey"], spread_by=MEASURES, table_rows=conflicts.count())
         .select(*KEY, *MEASURES, reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )
 
 
 def in_key_order(rows: DataFrame) -> DataFrame:
-    """Lay rows out in sorted, disjoint key ranges, so that a fetch can skip all files but one."""
+    """Lay rows out in sorted, disjoint key ranges."""
     return rows.repartitionByRange("rowkey").sortWithinPartitions("rowkey")
 
 
 def fetch(serving: DataFrame, area: str, year: int, month: int) -> DataFrame:
-    """The serving row for one area and month, if there is one. The key reaches the scan."""
+    """The serving row for one area and month, if there is one. Only its bucket is read."""
     code, year_value, month_value = F.upper(strip(F.lit(area))), F.lit(year), F.lit(month)
     return serving.where(F.col("rowkey") == row_key(code, year_value, month_value)).select(
         "rowkey",
@@ -73,18 +86,15 @@ def _has_key() -> Column:
     return F.isnotnull("area") & F.isnotnull("year") & F.isnotnull("month")
 
 
-def _merged_months(scored: DataFrame) -> DataFrame:
-    """One row per usable key, with `agreed` telling whether all its rows are identical.
-
-    Comparing extremes and null counts needs one shuffle and a fixed-size buffer per key, where
-    counting distinct rows would need two.
-    """
-    agreed = F.lit(True)
+def _merge(scored: DataFrame, *key: str) -> DataFrame:
+    # Comparing extremes needs one shuffle and a fixed-size buffer per key, where counting distinct
+    # rows would need two. Extremes ignore nulls, so the pattern of nulls is compared as well.
+    nulls = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(MEASURES))
+    agreed = F.min(nulls) == F.max(nulls)
     for name in MEASURES:
-        same_value = (F.min(name) == F.max(name)) & (F.count(name) == F.count("*"))
-        agreed &= (F.count(name) == 0) | same_value
+        agreed &= F.min(name).eqNullSafe(F.max(name))
     return (
         scored.where(_has_key() & F.col("month").between(1, 12))
-        .groupBy(*KEY)
+        .groupBy(*key)
         .agg(*(F.max(name).alias(name) for name in MEASURES), agreed.alias("agreed"))
     )

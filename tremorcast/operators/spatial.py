@@ -8,7 +8,7 @@ from tremorcast.functions.months import each_integer
 from tremorcast.functions.probability import is_positive
 from tremorcast.operators.components import connected_components
 from tremorcast.operators.joins import skew_join
-from tremorcast.sources.scratch import checkpoint
+from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals
 
 # A grid of level n has square cells of 2**n degrees. Doubles allow no coarser one than this.
 _FINEST_LEVEL = -30
@@ -28,13 +28,12 @@ def locate(points: DataFrame, areas: DataFrame) -> DataFrame:
     identity = [name for name in points.columns if name not in ("longitude", "latitude")]
     lon, lat = F.col("longitude"), F.col("latitude")
 
-    polygons = checkpoint(_boxed_polygons(areas))
-    levels = polygons.agg(F.collect_set("level")).first()[0] or [0]
+    polygons, levels = checkpoint_with_totals(_boxed_polygons(areas), F.collect_set("level"))
     filed = polygons.withColumn("column", _cells("west", "east")).withColumn(
         "row", _cells("south", "north")
     )
     placed = is_finite(lon) & is_finite(lat)
-    probes = points.withColumn("level", F.explode(F.lit(sorted(levels)))).withColumns(
+    probes = points.withColumn("level", F.explode(F.lit(sorted(levels) or [0]))).withColumns(
         {"column": F.when(placed, _cell(lon)), "row": F.when(placed, _cell(lat))}
     )
     candidates = skew_join(probes, filed, ["level", "column", "row"], spread_by=identity)

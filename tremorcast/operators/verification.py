@@ -28,6 +28,33 @@ def forecast_errors(pairs: DataFrame) -> DataFrame:
     )
 
 
+def skill_over_base_rates(pairs: DataFrame, base_rates: DataFrame) -> DataFrame:
+    """Per state, the pairs' Brier score beside that of always quoting the seasonal `base_rate`.
+
+    `skill` is the share of the baseline's error that the forecast removes; below 0 it does harm.
+    Only months with a base rate are judged. Pairs are summed up before they meet the rates.
+    """
+    error, rate = F.col(PROB) - F.col("outcome"), F.col("base_rate")
+    summed = pairs.groupBy(state_of().alias("state"), "month").agg(
+        F.count("*").alias("pairs"),
+        F.sum("outcome").alias("positives"),
+        F.sum(error * error).alias("squared_error"),
+    )
+    positives, negatives = F.col("positives"), F.col("pairs") - F.col("positives")
+    forecast_error = F.sum("squared_error")
+    baseline_error = F.sum(positives * (1 - rate) ** 2 + negatives * rate**2)
+    return (
+        summed.join(base_rates.select("state", "month", "base_rate"), ["state", "month"])
+        .groupBy("state")
+        .agg(
+            F.sum("pairs").alias("pairs"),
+            (forecast_error / F.sum("pairs")).alias("brier"),
+            (baseline_error / F.sum("pairs")).alias("baseline_brier"),
+            (1 - F.try_divide(forecast_error, baseline_error)).alias("skill"),
+        )
+    )
+
+
 def reliability_deciles(pairs: DataFrame) -> DataFrame:
     """Forecast against observed rates in ten equally large groups, from lowest risk to highest."""
     keyed = pairs.select(PROB, row_key().alias("rowkey"), "outcome", F.lit(1).alias("pairs"))

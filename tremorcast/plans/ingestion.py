@@ -4,21 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorcast.operators import feed
-from tremorcast.operators.history import clean_history, judge_history
+from tremorcast.operators.history import judge_history, with_numeric_magnitude
+from tremorcast.operators.joins import concerning
 from tremorcast.operators.panel import quake_panel, zero_fill
 from tremorcast.operators.reports import CLAIM, is_withdrawal
 from tremorcast.operators.rows import latest
-from tremorcast.schema import KEY, OBSERVED, PANEL
+from tremorcast.schema import FEED_LINES, KEY, OBSERVED, PANEL
 from tremorcast.sources.batched import BatchedTable, KeyedTable
 from tremorcast.sources.catalog import replace_table
-from tremorcast.sources.scratch import checkpoint
+from tremorcast.sources.scratch import cached
+
+
+def ingest_files(
+    spark: SparkSession, lines_folder: str, quake_table: str, quarantine_table: str
+) -> None:
+    """As `ingest_lines`, for a folder of Parquet files that hold the lines with their ids."""
+    lines = spark.read.schema(FEED_LINES).parquet(lines_folder)
+    ingest_lines(lines, quake_table, quarantine_table)
 
 
 def ingest_lines(lines: DataFrame, quake_table: str, quarantine_table: str) -> None:
-    """Parse catalog lines into a typed table and a quarantine, replacing both."""
-    parsed = feed.parse_lines(lines)
-    replace_table(feed.bad_lines(parsed), quarantine_table)
-    replace_table(feed.good_lines(parsed), quake_table)
+    """Parse catalog lines into a typed table and a quarantine. Both are replaced, not added to."""
+    with cached(feed.parse_lines(lines)) as parsed:
+        replace_table(feed.bad_lines(parsed), quarantine_table)
+        replace_table(feed.good_lines(parsed), quake_table)
 
 
 def build_state_history(
@@ -28,17 +37,17 @@ def build_state_history(
     quakes = feed.distinct_quakes(
         good_lines.select("quake_id", "line_id", "event_time", "mag", "place")
     )
-    placed = checkpoint(feed.with_state(quakes, states))
-    replace_table(placed.where(F.isnull("state")).drop("state"), unplaced_table)
-    panel = quake_panel(placed.withColumnRenamed("state", "area"))
-    replace_table(zero_fill(panel), history_table)
+    with cached(feed.with_state(quakes, states)) as placed:
+        replace_table(placed.where(F.isnull("state")).drop("state"), unplaced_table)
+        panel = quake_panel(placed.withColumnRenamed("state", "area"))
+        replace_table(zero_fill(panel), history_table)
 
 
 def screen_history(history: DataFrame, passed_table: str, quarantine_table: str) -> None:
     """Divide a history into its sound rows, with a numeric magnitude, and all the others."""
     judged = judge_history(history)
     replace_table(judged.where(F.isnotnull("reason")), quarantine_table)
-    replace_table(clean_history(judged.where(F.isnull("reason"))), passed_table)
+    replace_table(with_numeric_magnitude(judged.where(F.isnull("reason"))), passed_table)
 
 
 class QuakeCatalog:
@@ -52,28 +61,31 @@ class QuakeCatalog:
         "event_id bigint, report_id bigint, area string, event_time timestamp_ntz, mag double, "
         "status string, versions bigint, first_received_at timestamp_ntz"
     )
+    _LEDGER = "report_id bigint, event_id bigint, batch bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         self._quakes = KeyedTable(spark, f"{folder}/quakes", self._QUAKES, self._merge)
-        self._ledger = BatchedTable(spark, f"{folder}/ledger", "report_id bigint, batch bigint")
+        self._ledger = BatchedTable(spark, f"{folder}/ledger", self._LEDGER)
 
     def merge(self, reports: DataFrame, batch: int) -> None:
         """Apply a batch, numbered from 0. Repeating one, finished or not, is safe."""
         if self._quakes.has(batch):
             return
-        # Ids rise with time, so this range lets the scan skip most of the ledger.
-        lowest, highest = reports.agg(F.min("report_id"), F.max("report_id")).first()
-        known = self._ledger.read().where(
-            F.col("report_id").between(lowest, highest) & (F.col("batch") != batch)
-        )
-        fresh = (
-            reports.select("report_id", "event_id", *CLAIM, "received_at")
-            .dropDuplicates(["report_id"])
+        known = concerning(self._ledger.read(), reports, ["report_id"])
+        unseen = (
+            reports.groupBy("report_id")
+            .agg(F.max("event_id").alias("event_id"), F.lit(batch).alias("batch"))
             .join(known, "report_id", "left_anti")
         )
-        self._ledger.write(fresh.select("report_id", F.lit(batch).alias("batch")), batch)
-        counted = {"versions": F.lit(1), "first_received_at": F.col("received_at")}
-        self._quakes.write(fresh.withColumns(counted), batch)
+        self._ledger.write(unseen, batch)
+
+        # Any delivery may supply the quake's current claim, but only a first one adds a version.
+        entered = self._ledger.read().where(F.col("batch") == batch)
+        versions = entered.select("event_id", F.lit(1).alias("versions"))
+        claims = reports.select(
+            "event_id", "report_id", *CLAIM, F.col("received_at").alias("first_received_at")
+        )
+        self._quakes.write(claims.unionByName(versions, allowMissingColumns=True), batch)
 
     def read(self) -> DataFrame:
         """The quakes that stand, with their number of `versions` and first delivery."""

@@ -4,18 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorcast.operators.cells import Decoding, decoded_rows, encoded_cells
-from tremorcast.operators.serving import in_key_order, refused_rows, serving_rows
+from tremorcast.operators.serving import (
+    agreed_rows,
+    in_key_order,
+    merge_by_key,
+    refused_rows,
+    serving_rows,
+)
 from tremorcast.schema import COUNT, EXPORTED_CELLS, KEY, LABEL, MAX_MAG, MEASURES, PROB, SERVING
 from tremorcast.sources.batched import KeyedTable
-from tremorcast.sources.catalog import conform, replace_table
+from tremorcast.sources.catalog import bucket_count, conform, replace_table
 from tremorcast.sources.commits import CommitFolder
 from tremorcast.sources.local import local_table
+from tremorcast.sources.scratch import cached
 
 
 def create_serving_table(spark: SparkSession, table: str) -> None:
-    """Create an empty five-column serving table, unless there is one."""
+    """Create an empty five-column serving table, unless there is one.
+
+    It is bucketed by key: a fetch reads one file, and a join with searches leaves it where it is.
+    """
     if not spark.catalog.tableExists(table):
-        replace_table(local_table(spark, [], SERVING), table)
+        replace_table(local_table(spark, [], SERVING), table, bucketed_by="rowkey")
 
 
 def publish(
@@ -30,15 +40,17 @@ def publish(
     scored = spark.table(scored_table)
     if absent := [name for name in (*KEY, *MEASURES) if name not in scored.columns]:
         raise ValueError(f"{scored_table} lacks the columns {absent}")
-    rows = conform(serving_rows(scored), spark.table(serving_table).schema)
-    replace_table(refused_rows(scored), quarantine_table)
-    in_key_order(rows).write.insertInto(serving_table, overwrite=True)
+    with cached(merge_by_key(scored)) as merged:
+        rows = conform(agreed_rows(merged), spark.table(serving_table).schema)
+        replace_table(refused_rows(scored, merged), quarantine_table)
+        buckets = bucket_count(spark, serving_table)
+        laid_out = rows.repartition(buckets, "rowkey") if buckets else in_key_order(rows)
+        laid_out.write.insertInto(serving_table, overwrite=True)
 
 
-def replace_serving_table(scored: DataFrame, serving_table: str) -> DataFrame:
+def replace_serving_table(scored: DataFrame, serving_table: str) -> None:
     """Create or replace a Parquet serving table, switching readers over only when it is whole."""
-    replace_table(in_key_order(serving_rows(scored)), serving_table)
-    return scored.sparkSession.table(serving_table)
+    replace_table(serving_rows(scored), serving_table, bucketed_by="rowkey")
 
 
 def write_cells(serving: DataFrame, folder: str) -> None:

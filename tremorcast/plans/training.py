@@ -20,7 +20,7 @@ from tremorcast.operators.ranking import DEFAULT_CUTOFF
 from tremorcast.operators.rows import PREVIEW_ROWS
 from tremorcast.schema import HORIZON, KEY, LABEL, MEASURES, PROB
 from tremorcast.sources.catalog import replace_table
-from tremorcast.sources.scratch import checkpoint
+from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals
 
 log = logging.getLogger(__name__)
 
@@ -71,10 +71,13 @@ class RunReport:
 def train(clean: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Training:
     """Split, fit on the training side and test on the other, all from one scan of the history."""
     history = with_split(clean, settings.train_share, settings.seed, settings.split_method)
-    tallies = checkpoint(tally(history, settings.grain, by=["split"]))
-    testing = tallies.where(F.col("split") == "test")
-    model = fit_tallies(tallies.where(F.col("split") == "train"), settings.grain, settings.fit)
-    test_rows = testing.agg(F.zeroifnull(F.sum(tallied_rows()))).first()[0]
+    held_out = F.col("split") == "test"
+    tallies, test_rows = checkpoint_with_totals(
+        tally(history, settings.grain, by=["split"]),
+        F.zeroifnull(F.sum(F.when(held_out, tallied_rows()))),
+    )
+    testing = tallies.where(held_out)
+    model = fit_tallies(tallies.where(~held_out), settings.grain, settings.fit)
     training = Training(model, history, testing, test_rows, held_out_auc(model, testing))
     log.info("trained on %d rows; AUC %s on %d test rows", model.rows, training.test_auc, test_rows)
     return training

@@ -155,3 +155,26 @@ SELECT state, count(*) FILTER (NOT live) AS new_keys, count(*) FILTER (NOT relea
 FROM matched
 GROUP BY state
 """
+
+
+def release_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The puts and deletes that bring the store in line with the scores, in place of a reload."""
+    log = read_table(spark, folder, "serving_cells")
+    changes = cells.cell_changes(inputs.serving(spark, folder), log)
+    new_value = F.when(F.isnotnull("cell_value"), cells.cell_number(Decoding.DECLARED))
+    return changes.select("rowkey", "cell_name", "action", new_value.alias("new_value"))
+
+
+RELEASE_CHANGES_SQL = f"""
+WITH {sql.SERVING}, {sql.RAW_ROWS}, {sql.DECLARED}, {sql.LENIENT},
+wanted AS ({sql.cells_of("serving")}),
+stored AS (FROM ({sql.cells_of("lenient")}) SEMI JOIN serving_cells USING (rowkey, cell_name)),
+unambiguous AS (FROM stored INTERSECT {sql.cells_of("declared")})
+SELECT rowkey, cell_name, 'put' AS action, value AS new_value
+FROM (FROM wanted EXCEPT FROM unambiguous)
+UNION ALL
+SELECT rowkey, cell_name, 'delete', NULL
+FROM stored SEMI JOIN serving USING (rowkey) ANTI JOIN wanted USING (rowkey, cell_name)
+UNION ALL
+SELECT rowkey, NULL, 'delete_row', NULL FROM raw_rows ANTI JOIN serving USING (rowkey)
+"""

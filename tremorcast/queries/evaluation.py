@@ -1,10 +1,12 @@
 """Judging the stored scores, on their own history and on the months observed since."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorcast.functions.keys import row_key
 from tremorcast.models.calibration import recalibrate
 from tremorcast.operators import ranking, verification
+from tremorcast.operators.activity import seasonal_rates
 from tremorcast.queries import inputs
 from tremorcast.queries import shared_sql as sql
 from tremorcast.schema import PROB
@@ -109,6 +111,28 @@ GROUP BY ALL
 """
 
 
+def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the stored forecast beat the seasonal base rates known at the time, per state."""
+    known = inputs.panel(spark, folder).where(F.col("year") <= inputs.LAST_OBSERVED_YEAR)
+    return verification.skill_over_base_rates(_pairs(spark, folder), seasonal_rates(known))
+
+
+FORECAST_SKILL_SQL = f"""
+WITH {_PAIRED},
+rates AS (
+    SELECT {sql.STATE} AS state, month, avg((label_quake_ge_4 = 1)::INTEGER) AS rate
+    FROM panel
+    WHERE year <= 2020
+    GROUP BY ALL
+)
+SELECT state, count(*) AS pairs, avg(pow(p - outcome, 2)) AS brier,
+       avg(pow(rate - outcome, 2)) AS baseline_brier,
+       1 - brier / nullif(baseline_brier, 0) AS skill
+FROM paired JOIN rates ON state = {sql.STATE} AND rates.month = paired.month
+GROUP BY state
+"""
+
+
 def calibration_deciles(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the forecast percentages came true, in ten equally large groups."""
     return verification.reliability_deciles(_pairs(spark, folder))

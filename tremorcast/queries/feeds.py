@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorcast.operators import reports, spatial
+from tremorcast.operators import reports, seismicity, spatial
 from tremorcast.operators.panel import event_panel, quake_panel
-from tremorcast.plans.ingestion import HistoryStore, QuakeCatalog, build_state_history, ingest_lines
+from tremorcast.plans.ingestion import HistoryStore, QuakeCatalog, build_state_history, ingest_files
 from tremorcast.queries import inputs
 from tremorcast.queries import shared_sql as sql
 from tremorcast.sources.catalog import Workspace, replace_table
-from tremorcast.sources.dataset import read_table
+from tremorcast.sources.dataset import read_table, table_path
 from tremorcast.sources.landing import in_batches
-from tremorcast.sources.scratch import fresh_folder
+from tremorcast.sources.scratch import checkpoint, fresh_folder
 
 
 def ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load catalog lines into a typed table and a quarantine; returns what became of each."""
     workspace = Workspace.scratch(spark)
     quakes, bad_lines = workspace.table("quakes"), workspace.table("bad_lines")
-    ingest_lines(read_table(spark, folder, "feed_lines"), quakes, bad_lines)
+    ingest_files(spark, table_path(folder, "feed_lines"), quakes, bad_lines)
     problems = spark.table(bad_lines).select("line_id", "problem")
     return problems.unionByName(spark.table(quakes), allowMissingColumns=True)
 
@@ -35,7 +35,7 @@ def feed_state_months(spark: SparkSession, folder: str) -> DataFrame:
     """The dense state-by-month history of the downloaded catalog."""
     table = Workspace.scratch(spark).table
     quakes, history = table("quakes"), table("history")
-    ingest_lines(read_table(spark, folder, "feed_lines"), quakes, table("bad_lines"))
+    ingest_files(spark, table_path(folder, "feed_lines"), quakes, table("bad_lines"))
     states = read_table(spark, folder, "us_states")
     build_state_history(spark.table(quakes), states, history, table("unplaced_quakes"))
     return spark.table(history).withColumnRenamed("area", "state")
@@ -90,7 +90,7 @@ def locate_unassigned_reports(spark: SparkSession, folder: str) -> DataFrame:
         .select("report_id", "event_id", "longitude", "latitude")
         .distinct()
     )
-    return spatial.locate(unassigned, read_table(spark, folder, "areas"))
+    return spatial.locate(checkpoint(unassigned), read_table(spark, folder, "areas"))
 
 
 LOCATE_UNASSIGNED_REPORTS_SQL = """
@@ -172,6 +172,20 @@ WHERE closed_count <> final_count OR closed_max_mag IS DISTINCT FROM final_max_m
 """
 
 
+def closing_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of quakes that are final some days after their month, to time its closing."""
+    return reports.settling_times(inputs.quakes(spark, folder))
+
+
+CLOSING_DELAY_SQL = f"""
+SELECT greatest(received_at::DATE - last_day(event_time), 0)::INTEGER AS days_waited,
+       count(*) AS quakes,
+       sum(count(*)) OVER (ORDER BY days_waited) / sum(count(*)) OVER () AS settled_share
+FROM ({sql.quakes()})
+GROUP BY days_waited
+"""
+
+
 def exceedance_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Every area-month with a quake, labelled at magnitudes 3, 4, 5 and 6."""
     return reports.exceedances(inputs.quakes(spark, folder), (3, 4, 5, 6))
@@ -191,6 +205,52 @@ def approx_magnitude_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.magnitude_quantiles(inputs.quakes(spark, folder))
 
 
+def magnitude_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast quakes get rarer with magnitude in each state, and how many of 4.0 that implies."""
+    return seismicity.magnitude_law(inputs.quakes(spark, folder))
+
+
+MAGNITUDE_FREQUENCY_SQL = f"""
+WITH sized AS (
+    SELECT {sql.STATE} AS state, mag, floor(mag * 10) AS tenth,
+           count(*) OVER (PARTITION BY state, tenth) AS alike
+    FROM ({sql.quakes()})
+    WHERE mag BETWEEN -3 AND 10
+)
+SELECT state, mode / 10 AS complete_from, count(*) FILTER (tenth >= mode) AS complete_quakes,
+       10 * log10(1 + 1 / nullif(avg(tenth - mode) FILTER (tenth >= mode), 0)) AS b_value,
+       CASE WHEN mode <= 40 THEN complete_quakes * pow(10, b_value * (complete_from - 4)) END
+           AS expected_reaching,
+       count(*) FILTER (mag >= 4) AS observed_reaching
+FROM (
+    SELECT *, first(tenth) OVER (PARTITION BY state ORDER BY alike DESC, tenth) AS mode FROM sized
+)
+GROUP BY state, mode
+"""
+
+
+def flag_mainshocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quake told apart as a mainshock or as the fore- or aftershock of a stronger one."""
+    kept = ("event_id", "area", "event_time", "mag")
+    quakes = inputs.quakes(spark, folder).select(*kept, "longitude", "latitude")
+    return seismicity.with_mainshocks(quakes).select(*kept, "strongest_nearby", "is_mainshock")
+
+
+FLAG_MAINSHOCKS_SQL = f"""
+WITH placed AS (
+    SELECT *, CASE WHEN abs(longitude) <= 180 THEN floor(longitude * 8) END AS x,
+           CASE WHEN abs(latitude) <= 90 THEN floor(latitude * 8) END AS y
+    FROM ({sql.quakes()})
+)
+SELECT own.event_id, own.area, own.event_time, own.mag, max(other.mag) AS strongest_nearby,
+       own.mag = strongest_nearby AS is_mainshock
+FROM placed own LEFT JOIN placed other
+  ON other.x BETWEEN own.x - 1 AND own.x + 1 AND other.y BETWEEN own.y - 1 AND own.y + 1
+ AND other.event_time::DATE BETWEEN own.event_time::DATE - 15 AND own.event_time::DATE + 15
+GROUP BY own.event_id, own.area, own.event_time, own.mag
+"""
+
+
 def generic_event_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The same labelled panel from another kind of log: customers' orders against a price."""
     orders = read_table(spark, folder, "orders")

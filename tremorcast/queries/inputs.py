@@ -7,6 +7,7 @@ from tremorcast.operators.outlook import forecast_months
 from tremorcast.operators.reports import current_quakes
 from tremorcast.operators.requests import SearchRules, valid_requests
 from tremorcast.operators.serving import serving_rows
+from tremorcast.plans.publishing import replace_serving_table
 from tremorcast.sources.catalog import Workspace, register_table
 from tremorcast.sources.dataset import read_table, table_path
 
@@ -41,6 +42,13 @@ def serving(spark: SparkSession, folder: str) -> DataFrame:
     return serving_rows(read_table(spark, folder, "scored_months"))
 
 
+def serving_table(spark: SparkSession, folder: str) -> str:
+    """Write the stored scores to a new serving table, and return its name."""
+    table = Workspace.scratch(spark).table("serving")
+    replace_serving_table(read_table(spark, folder, "scored_months"), table)
+    return table
+
+
 def forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The usable forecast among the stored scores."""
     return forecast_months(read_table(spark, folder, "scored_months"), LAST_OBSERVED_YEAR)

@@ -174,8 +174,8 @@ GROUP BY ALL
 
 def search_outcomes_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, how many searches were invalid, missed or were answered."""
-    checked = validate(_requests(spark, folder), inputs.rules(spark, folder))
-    return demand.daily_outcomes(checked, inputs.serving(spark, folder))
+    serving = inputs.serving(spark, folder)
+    return demand.daily_outcomes(_requests(spark, folder), serving, inputs.rules(spark, folder))
 
 
 SEARCH_OUTCOMES_DAILY_SQL = f"""
@@ -189,6 +189,31 @@ GROUP BY 1
 """
 
 
+def search_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's searches grouped into visits, to see who left without any answer."""
+    serving = inputs.serving(spark, folder)
+    return demand.visits(_requests(spark, folder), serving, inputs.rules(spark, folder))
+
+
+SEARCH_VISITS_SQL = f"""
+WITH {sql.CHECKED}, {sql.SERVING},
+marked AS (
+    SELECT visitor_id, requested_at, s.rowkey AS answer,
+           requested_at - lag(requested_at) OVER (PARTITION BY visitor_id ORDER BY requested_at)
+               >= INTERVAL 30 MINUTE AS resumed
+    FROM checked LEFT JOIN serving s USING (rowkey)
+    WHERE visitor_id IS NOT NULL
+)
+SELECT visitor_id, min(requested_at) AS started_at, max(requested_at) AS ended_at,
+       count(*) AS searches, count(answer) AS answered
+FROM (
+    SELECT *, count(*) FILTER (resumed) OVER (PARTITION BY visitor_id ORDER BY requested_at) AS n
+    FROM marked
+)
+GROUP BY visitor_id, n
+"""
+
+
 def front_end_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """The searches that one front end answers and the other does not."""
     rules = inputs.rules(spark, folder)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tremorcast.operators import outlook
 from tremorcast.operators.rows import preview
 from tremorcast.operators.serving import display_texts, fetch
-from tremorcast.plans.publishing import create_serving_table, publish, replace_serving_table
+from tremorcast.plans.publishing import create_serving_table, publish
 from tremorcast.queries import inputs
 from tremorcast.queries import shared_sql as sql
 from tremorcast.schema import KEY, PROB
@@ -31,9 +31,7 @@ def point_lookup(
     spark: SparkSession, folder: str, area: str = "ca", year: int = 2030, month: int = 3
 ) -> DataFrame:
     """Write the serving table and fetch one area-month from it by key."""
-    table = Workspace.scratch(spark).table("serving")
-    serving = replace_serving_table(read_table(spark, folder, "scored_months"), table)
-    return fetch(serving, area, year, month)
+    return fetch(spark.table(inputs.serving_table(spark, folder)), area, year, month)
 
 
 POINT_LOOKUP_SQL = f"""

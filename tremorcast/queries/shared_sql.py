@@ -72,6 +72,14 @@ def _lenient(cell: str, data_type: str, width: int) -> str:
     return f"if(octet_length({cell}) = {width}, {cell}::BIT::{data_type}, {parsed})"
 
 
+def cells_of(rows: str) -> str:
+    """The non-null measures of keyed rows, each as a cell with its `value` as a double."""
+    return f"""
+    SELECT rowkey, 's:' || measure AS cell_name, value
+    FROM (SELECT rowkey, COLUMNS('count|mag|ge_4')::DOUBLE FROM {rows})
+    UNPIVOT (value FOR measure IN ({MEASURES}))"""
+
+
 def quakes(reports: str = "quake_reports") -> str:
     """The standing quakes among some reports."""
     return f"""

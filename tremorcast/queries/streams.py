@@ -3,26 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorcast.plans.publishing import replace_serving_table
 from tremorcast.queries import inputs
 from tremorcast.queries import shared_sql as sql
 from tremorcast.sources.catalog import Workspace
-from tremorcast.sources.dataset import read_table
-from tremorcast.sources.landing import replay
+from tremorcast.sources.dataset import read_table, table_path
+from tremorcast.sources.landing import StreamingJob, backfill, replay
 from tremorcast.sources.scratch import checkpoint, fresh_folder
 from tremorcast.streaming.quakes import DownloadedQuakes, LivePanel, ThresholdAlerts
 from tremorcast.streaming.releases import ContinuousRelease
 from tremorcast.streaming.replica import CellReplica
 from tremorcast.streaming.searches import SearchAnswers, SearchDemand
 
-# The column by which each log is cut into deliveries.
-_ARRIVAL = {
-    "feed_lines": "line_id",
-    "quake_reports": "received_at",
-    "search_requests": "request_id",
-    "serving_cells": "seq",
-}
-
 
 def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """A typed quake table kept current as overlapping catalog downloads land."""
@@ -45,7 +36,7 @@ STREAM_MONTHLY_PANEL_SQL = f"WITH {sql.ROLLED_UP} SELECT * FROM rolled_up"
 
 def stream_threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for the first quake of 4.0 in each area-month, with the forecast probability."""
-    alerts = ThresholdAlerts(_published(spark, folder), fresh_folder(spark))
+    alerts = ThresholdAlerts(spark, fresh_folder(spark), inputs.serving_table(spark, folder))
     return _backfill(spark, folder, "quake_reports", alerts)
 
 
@@ -66,7 +57,7 @@ SELECT alerts.*, pred_prob_ge_4 FROM alerts LEFT JOIN serving USING (area, year,
 def stream_search(spark: SparkSession, folder: str) -> DataFrame:
     """Searches answered from the serving table as they arrive, each exactly once."""
     rules = inputs.rules(spark, folder)
-    answers = SearchAnswers(_published(spark, folder), rules, fresh_folder(spark))
+    answers = SearchAnswers(spark, fresh_folder(spark), inputs.serving_table(spark, folder), rules)
     return _backfill(spark, folder, "search_requests", answers)
 
 
@@ -96,7 +87,7 @@ QUALIFY row_number() OVER (PARTITION BY rowkey, cell_name ORDER BY seq DESC) = 1
 
 def stream_search_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Valid searches per state in hourly windows that start every half hour."""
-    demand = SearchDemand(spark, inputs.rules(spark, folder), fresh_folder(spark))
+    demand = SearchDemand(spark, fresh_folder(spark), inputs.rules(spark, folder))
     return _backfill(spark, folder, "search_requests", demand)
 
 
@@ -113,14 +104,10 @@ GROUP BY ALL
 def stream_retrain_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The serving table in force after retraining whenever the live feed closed further months."""
     release = ContinuousRelease(Workspace.scratch(spark), checkpoint(inputs.panel(spark, folder)))
-    return _backfill(spark, folder, "quake_reports", release)
+    replay(release, read_table(spark, folder, "quake_reports"), "received_at", fresh_folder(spark))
+    return release.read()
 
 
-def _backfill(spark: SparkSession, folder: str, log: str, job) -> DataFrame:
-    replay(read_table(spark, folder, log), _ARRIVAL[log], fresh_folder(spark), job.follow)
+def _backfill(spark: SparkSession, folder: str, name: str, job: StreamingJob) -> DataFrame:
+    backfill(job, read_table(spark, folder, name), table_path(folder, name), fresh_folder(spark))
     return job.read()
-
-
-def _published(spark: SparkSession, folder: str) -> DataFrame:
-    table = Workspace.scratch(spark).table("serving")
-    return replace_serving_table(read_table(spark, folder, "scored_months"), table)

@@ -1,13 +1,17 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.checkpoint.compress": "true",
+    # Without this, a stream that runs for months would keep every checkpoint it ever took.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows plan building several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,7 +29,21 @@ def build_session(
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks to spread work over: the configured shuffle partitions, else the cores."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS, None)
     if configured and configured.isdigit():
         return int(configured)
     return spark.sparkContext.defaultParallelism
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Set the shuffle partitions for a block. A stream started there keeps them for its state."""
+    before = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(partitions))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)

@@ -4,6 +4,7 @@ A batch is stored as a part of its own, so writing costs what the batch costs, h
 table is. Runs of consecutive parts are compacted now and then to keep reads cheap.
 """
 
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,8 @@ class BatchedTable:
 
     def superseded(self) -> list[str]:
         """The directories that compaction has replaced, for a retention policy to expire."""
-        return sorted(set(self._folder.parts().values()) - set(self._live_parts().values()))
+        replaced = set(self._folder.parts().values()) - set(self._live_parts().values())
+        return sorted(map(posixpath.dirname, replaced))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows

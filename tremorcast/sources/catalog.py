@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tremorcast.session import shuffle_width
 from tremorcast.sources.commits import CommitFolder
 from tremorcast.sources.scratch import fresh_folder
 
@@ -57,23 +58,38 @@ class Workspace:
         return f"{self.folder}/{name}"
 
 
-def register_table(
-    spark: SparkSession, table: str, path: str, schema: StructType | None = None
-) -> None:
+def register_table(spark: SparkSession, table: str, path: str) -> None:
     """Give existing Parquet data a name, without copying or owning it."""
-    spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+    spark.catalog.createTable(table, path=path, source="parquet")
 
 
-def replace_table(rows: DataFrame, table: str) -> None:
-    """Create or replace a table.
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """A table as it is now, even if another session has replaced it since this one last read it."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def replace_table(rows: DataFrame, table: str, bucketed_by: str | None = None) -> None:
+    """Create or replace a Parquet table, optionally as one sorted file per bucket of a column.
 
     The name moves to the new files only after they are complete, so a stopped write leaves the
     earlier table in place and `rows` may be read from the table itself.
     """
-    spark = rows.sparkSession
-    path = _versions(spark, table).replace(rows.write.parquet)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": table})
-    register_table(spark, table, path, rows.schema)
+    spark, writer = rows.sparkSession, rows.write
+    if bucketed_by:
+        buckets = shuffle_width(spark)
+        writer = rows.repartition(buckets, bucketed_by).write
+        writer = writer.bucketBy(buckets, bucketed_by).sortBy(bucketed_by)
+    staged = f"{table}_staged_{uuid.uuid4().hex[:12]}"
+    _versions(spark, table).replace(lambda path: writer.saveAsTable(staged, "parquet", path=path))
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table])
+    spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [staged, table])
+
+
+def bucket_count(spark: SparkSession, table: str) -> int:
+    """The number of buckets in a table's definition, or 0 if it has none."""
+    definition = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table]).collect()
+    return next((int(line.data_type) for line in definition if line.col_name == "Num Buckets"), 0)
 
 
 def conform(rows: DataFrame, target: StructType) -> DataFrame:

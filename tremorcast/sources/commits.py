@@ -1,44 +1,47 @@
 """All-or-nothing writes on any file system that Spark can reach."""
 
+import posixpath
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+_DATA = "data"
+_MARKER = "_COMMITTED"
+
 
 class CommitFolder:
     """A folder of named parts, each visible only once it is completely written.
 
-    Every attempt writes to a directory of its own and then leaves an empty marker file. Nothing
-    is renamed, overwritten or removed, so a job may stop at any point, readers never see half a
-    part, and object stores behave like any other file system.
+    Every attempt writes to a directory of its own and then leaves an empty marker file there.
+    Nothing is renamed, overwritten or removed, so a job may stop at any point, readers never see
+    half a part, and object stores behave like any other file system. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._markers = self._hadoop_path(f"{self.path}/_commits")
-        self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def parts(self) -> dict[str, str]:
-        """The directory of every committed part, in order of name."""
-        if not self._files.exists(self._markers):
-            return {}
-        attempts = sorted(m.getPath().getName() for m in self._files.listStatus(self._markers))
-        return {attempt.rpartition(".")[0]: f"{self.path}/{attempt}" for attempt in attempts}
+        """The data directory of every committed part, in order of name."""
+        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/*/{_MARKER}"))
+        attempts = sorted(marker.getPath().getParent().getName() for marker in markers)
+        return {name.rpartition(".")[0]: f"{self.path}/{name}/{_DATA}" for name in attempts}
 
     def commit(self, name: str, write: Callable[[str], object]) -> str:
         """Call `write` with a new directory, unless the part exists. Returns its directory."""
         if committed := self.parts().get(name):
             return committed
-        attempt = f"{name}.{uuid.uuid4().hex[:12]}"
-        write(f"{self.path}/{attempt}")
-        self._files.create(self._hadoop_path(self._markers, attempt)).close()
-        return f"{self.path}/{attempt}"
+        attempt = f"{self.path}/{name}.{uuid.uuid4().hex[:12]}"
+        write(f"{attempt}/{_DATA}")
+        self._files.create(self._hadoop_path(f"{attempt}/{_MARKER}")).close()
+        return f"{attempt}/{_DATA}"
 
     def replace(self, write: Callable[[str], object]) -> str:
         """Commit the next version of the folder's content. Returns its directory."""
-        return self.commit(f"version-{len(self.parts()):08d}", write)
+        last = max((int(name.removeprefix("version-")) for name in self.parts()), default=-1)
+        return self.commit(f"version-{last + 1:08d}", write)
 
     def current(self) -> str:
         """The directory of the version committed last."""
@@ -48,5 +51,5 @@ class CommitFolder:
         return versions[-1]
 
     def superseded(self) -> list[str]:
-        """The directories of earlier versions, for a retention policy to expire."""
-        return list(self.parts().values())[:-1]
+        """The directories of earlier versions, marker and all, for a retention policy to expire."""
+        return [posixpath.dirname(data) for data in self.parts().values()][:-1]

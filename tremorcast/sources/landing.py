@@ -1,12 +1,17 @@
 """Folders in which files arrive, followed as streams."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+# A log that comes as one file is cut into files of at most this many rows.
+_ROWS_PER_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -23,15 +28,21 @@ class Landing:
     interval: str | None = None
     files_per_batch: int | None = None
 
-    def follow(self, schema: str, on_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start calling `on_batch` with each batch of new rows and its number."""
+    def read(self, schema: str) -> DataFrame:
+        """The arriving rows as a stream."""
         reader = self.spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.folder)
+
+    def start(
+        self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Start calling `on_batch` with each batch of new or updated rows and its number."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            reader.parquet(self.folder)
-            .writeStream.foreachBatch(on_batch)
+            stream.writeStream.outputMode("update")
+            .foreachBatch(on_batch)
             .option("checkpointLocation", self.progress_folder)
             .trigger(**trigger)
             .start()
@@ -42,6 +53,47 @@ class Landing:
         rows.write.mode("append").parquet(self.folder)
 
 
+class StreamingJob(Protocol):
+    """A job that keeps a stored table current from a landing folder."""
+
+    def follow(self, landing: Landing) -> StreamingQuery:
+        """Start, or resume after a stop."""
+
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+
+
+def backfill(
+    job: StreamingJob, log: DataFrame, log_path: str, folder: str, batches: int = 3
+) -> None:
+    """Run a job over the `log` that is stored at `log_path`, in about that many batches of files.
+
+    The files are read where they lie, so a large log is never copied. Only a log with too few
+    files is first cut into more. Those and the job's progress go under `folder`, which must be new.
+    """
+    spark = log.sparkSession
+    if len(log.inputFiles()) < batches:
+        log_path = f"{folder}/landing"
+        rows_per_file = min(math.ceil(log.count() / batches), _ROWS_PER_FILE)
+        log.write.option("maxRecordsPerFile", rows_per_file).parquet(log_path)
+        log = spark.read.schema(log.schema).parquet(log_path)
+    files_per_batch = round(len(log.inputFiles()) / batches)
+    landing = Landing(spark, log_path, f"{folder}/progress", files_per_batch=files_per_batch)
+    job.follow(landing).awaitTermination()
+
+
+def replay(job: StreamingJob, log: DataFrame, arrival: str, folder: str, batches: int = 3) -> None:
+    """As `backfill`, for a job that must see the rows in order of their `arrival` column.
+
+    The rows pass unchanged through a landing folder, and the job is restarted for each delivery
+    as a scheduled run would be.
+    """
+    landing = Landing(log.sparkSession, f"{folder}/landing", f"{folder}/progress")
+    for rows in in_batches(log, arrival, batches):
+        landing.deliver(rows)
+        job.follow(landing).awaitTermination()
+
+
 def in_batches(log: DataFrame, arrival: str, batches: int = 3) -> Iterator[DataFrame]:
     """Cut a stored log into consecutive, equally long stretches of its `arrival` column.
 
@@ -62,21 +114,3 @@ def in_batches(log: DataFrame, arrival: str, batches: int = 3) -> Iterator[DataF
     for after, through in zip(cuts, cuts[1:]):
         yield log.where((column > after) & (column <= through))
     yield log.where(column > cuts[-1])
-
-
-def replay(
-    log: DataFrame,
-    arrival: str,
-    folder: str,
-    follow: Callable[[Landing], StreamingQuery],
-    batches: int = 3,
-) -> None:
-    """Backfill a streaming job from a stored log, in order of `arrival`.
-
-    The rows pass unchanged through a landing folder under `folder`, which must be new. The job
-    is restarted for each delivery, as a scheduled run would be.
-    """
-    landing = Landing(log.sparkSession, f"{folder}/landing", f"{folder}/progress")
-    for rows in in_batches(log, arrival, batches):
-        landing.deliver(rows)
-        follow(landing).awaitTermination()

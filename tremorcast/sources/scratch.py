@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,3 +35,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, keep them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_with_totals(rows: DataFrame, *totals: Column) -> tuple:
+    """The checkpointed rows, followed by the values of some aggregates over them."""
+    # An `Observation` would save this job, but in Spark 4.1 it makes the session unserialisable,
+    # after which no freshly fitted MLlib model with a training summary can score in it.
+    kept = checkpoint(rows)
+    return kept, *kept.agg(*totals).first()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while a block writes them to several places.
+
+    The lineage stays, so whatever a lost executor held is computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Each job is a class with `follow(landing)` to start it and `read()` for its result. No input is
-ever too late for these results, so a watermark could never release any state. The state therefore
-lives in the output tables, which take each numbered batch exactly once, and not in the stream.
+ever too late for these results, so a watermark could never release any state. State that grows
+with the data therefore lives in the output tables, which take each numbered batch exactly once.
 """

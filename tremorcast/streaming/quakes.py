@@ -5,16 +5,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorcast.functions.keys import row_key
-from tremorcast.functions.months import year_and_month_at
+from tremorcast.functions.months import month_number_at, year_and_month, year_and_month_at
 from tremorcast.operators import feed
-from tremorcast.operators.joins import skew_join
-from tremorcast.operators.panel import quake_panel
-from tremorcast.operators.reports import CLAIM, current_quakes, is_countable
+from tremorcast.operators.joins import concerning, lookup_join
+from tremorcast.operators.reports import CLAIM, is_countable
 from tremorcast.operators.rows import earliest, latest
-from tremorcast.schema import COUNT, FEED_LINES, KEY, PANEL, PROB, QUAKE_REPORTS, THRESHOLD
+from tremorcast.schema import (
+    COUNT,
+    FEED_LINES,
+    KEY,
+    LABEL,
+    MAX_MAG,
+    PANEL,
+    PROB,
+    QUAKE_REPORTS,
+    THRESHOLD,
+)
 from tremorcast.sources.batched import BatchedTable, KeyedTable
+from tremorcast.sources.catalog import current_table
 from tremorcast.sources.landing import Landing
-from tremorcast.sources.scratch import checkpoint
+from tremorcast.sources.scratch import cached
 
 
 class DownloadedQuakes:
@@ -38,13 +48,7 @@ class DownloadedQuakes:
 
     def follow(self, landing: Landing) -> StreamingQuery:
         """Start following a folder of catalog lines."""
-        return landing.follow(FEED_LINES, self.apply)
-
-    def apply(self, lines: DataFrame, batch: int) -> None:
-        """Take in one batch."""
-        parsed = feed.parse_lines(lines)
-        self._bad_lines.write(feed.bad_lines(parsed), batch)
-        self._quakes.write(feed.good_lines(parsed).withColumn("times_seen", F.lit(1)), batch)
+        return landing.start(feed.parse_lines(landing.read(FEED_LINES)), self._store)
 
     def read(self) -> DataFrame:
         """Each quake as its last line has it, and how many good lines mention it."""
@@ -54,26 +58,28 @@ class DownloadedQuakes:
         """The bad lines, each with its `problem`."""
         return self._bad_lines.read()
 
+    def _store(self, parsed: DataFrame, batch: int) -> None:
+        with cached(parsed):
+            self._bad_lines.write(feed.bad_lines(parsed), batch)
+            self._quakes.write(feed.good_lines(parsed).withColumn("times_seen", F.lit(1)), batch)
+
 
 class LivePanel:
     """The monthly panel of the live feed, kept right through revisions and withdrawals.
 
-    A maximum cannot be taken back by arithmetic, so each batch recomputes the months that its
-    quakes are or were in, and no others.
+    When a quake gets a newer report, a ledger records the new claim with weight 1 and takes the
+    old one back with weight -1. A maximum cannot be taken back by arithmetic, so each batch then
+    recomputes the months that it touched, and no others, from the magnitudes that still stand.
     """
 
-    _REPORTS = (
-        "event_id bigint, report_id bigint, area string, event_time timestamp_ntz, mag double, "
-        "status string"
+    _LEDGER = (
+        "event_id bigint, report_id bigint, area string, month_number bigint, mag double, "
+        "weight int, batch bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._reports = KeyedTable(
-            spark,
-            f"{folder}/reports",
-            self._REPORTS,
-            lambda rows: latest(rows, ["event_id"], "report_id"),
-        )
+    def __init__(self, spark: SparkSession, folder: str, threshold: float = THRESHOLD):
+        self._threshold = threshold
+        self._ledger = BatchedTable(spark, f"{folder}/ledger", self._LEDGER)
         self._months = KeyedTable(
             spark,
             f"{folder}/months",
@@ -83,32 +89,64 @@ class LivePanel:
 
     def follow(self, landing: Landing) -> StreamingQuery:
         """Start following a folder of reports."""
-        return landing.follow(QUAKE_REPORTS, self.apply)
+        reports = landing.read(QUAKE_REPORTS).select("event_id", "report_id", *CLAIM)
+        return landing.start(reports, self.apply)
 
     def apply(self, reports: DataFrame, batch: int) -> None:
-        """Take in one batch."""
-        claims = reports.select("event_id", "report_id", *CLAIM)
-        # Months go first: storing the reports may compact away where their quakes used to be.
+        """Take in the next batch. Repeating one, finished or not, is safe."""
+        if not self._ledger.has(batch):
+            self._ledger.write(self._entries(reports).withColumn("batch", F.lit(batch)), batch)
         if not self._months.has(batch):
-            self._months.write(self._restate(claims).withColumn("batch", F.lit(batch)), batch)
-        self._reports.write(claims, batch)
+            self._months.write(self._restated_months(batch), batch)
 
     def read(self) -> DataFrame:
         """The six-column panel of the months that have a quake."""
-        return self._months.read().where(F.isnotnull(COUNT)).drop("batch")
-
-    def _restate(self, claims: DataFrame) -> DataFrame:
-        """The figures of every month that the claims touch; null for one they have emptied."""
-        known = self._reports.stored_rows().unionByName(claims)
-        placed = known.where(is_countable()).select(
-            "event_id", "area", *year_and_month_at("event_time")
+        return self._months.read().where(F.col(COUNT) > 0).drop("batch")
+
+    def _entries(self, reports: DataFrame) -> DataFrame:
+        """The ledger entries for the quakes whose newest report is among these."""
+        # A report that counts for nothing is entered without an area: it still outranks older ones.
+        claims = reports.select(
+            "event_id",
+            "report_id",
+            F.when(is_countable(), F.col("area")).alias("area"),
+            month_number_at("event_time").alias("month_number"),
+            "mag",
         )
-        touched = checkpoint(_of_quakes(placed, claims).select(*KEY).distinct())
-        residents = skew_join(
-            placed, touched, KEY, "left_semi", spread_by=["event_id"], table_rows=touched.count()
+        entered = concerning(self._ledger.read(), claims, ["event_id"])
+        claim, report_id = F.struct("report_id", "area", "month_number", "mag"), F.col("report_id")
+        by_weight = F.create_map(F.lit(1), "newest", F.lit(-1), "standing")
+        return (
+            claims.unionByName(entered, allowMissingColumns=True)
+            .groupBy("event_id")
+            .agg(
+                F.max_by(claim, report_id).alias("newest"),
+                F.max_by(claim, F.when(F.col("weight") == 1, report_id)).alias("standing"),
+            )
+            .where(~F.col("newest.report_id").eqNullSafe(F.col("standing.report_id")))
+            .select("event_id", F.explode(by_weight).alias("weight", "claim"))
+            .where(F.isnotnull("claim"))
+            .select("event_id", "claim.*", "weight")
+        )
+
+    def _restated_months(self, batch: int) -> DataFrame:
+        """The figures of every month with an entry from that batch, emptied months included."""
+        entries = self._ledger.read().where(F.isnotnull("area"))
+        touched = F.col("batch") == batch
+        largest = F.max(F.when(F.col("quakes") > 0, F.col("mag")))
+        return (
+            concerning(entries, entries.where(touched), ["month_number", "area"])
+            .groupBy("area", "month_number", "mag")
+            .agg(F.sum("weight").alias("quakes"), F.max("batch").alias("batch"))
+            .groupBy("area", *year_and_month(F.col("month_number")))
+            .agg(
+                F.sum("quakes").alias(COUNT),
+                largest.alias(MAX_MAG),
+                (largest >= self._threshold).cast("int").alias(LABEL),
+                F.max("batch").alias("batch"),
+            )
+            .where(touched)
         )
-        figures = quake_panel(current_quakes(_of_quakes(known, residents)))
-        return touched.join(figures, list(KEY), "left")
 
 
 class ThresholdAlerts:
@@ -116,34 +154,36 @@ class ThresholdAlerts:
 
     _ALERTS = (
         "area string, year int, month int, report_id bigint, mag double, "
-        f"received_at timestamp_ntz, {PROB} double"
+        f"received_at timestamp_ntz, {PROB} double, rowkey string"
     )
 
-    def __init__(self, serving: DataFrame, folder: str, threshold: float = THRESHOLD):
-        self._forecast = serving.select("rowkey", PROB)
+    def __init__(
+        self, spark: SparkSession, folder: str, serving_table: str, threshold: float = THRESHOLD
+    ):
+        self._serving_table = serving_table
         self._threshold = threshold
-        self._alerts = KeyedTable(serving.sparkSession, folder, self._ALERTS, self._first_reports)
+        self._alerts = KeyedTable(spark, folder, self._ALERTS, self._first_reports)
 
     def follow(self, landing: Landing) -> StreamingQuery:
         """Start following a folder of reports."""
-        return landing.follow(QUAKE_REPORTS, self.apply)
-
-    def apply(self, reports: DataFrame, batch: int) -> None:
-        """Take in one batch."""
-        strong = reports.where(is_countable() & (F.col("mag") >= self._threshold)).select(
-            "area", *year_and_month_at("event_time"), "report_id", "mag", "received_at"
+        strong = (
+            landing.read(QUAKE_REPORTS)
+            .where(is_countable() & (F.col("mag") >= self._threshold))
+            .select("area", *year_and_month_at("event_time"), "report_id", "mag", "received_at")
         )
-        alerts = self._first_reports(strong).withColumn("rowkey", row_key())
-        self._alerts.write(alerts.join(self._forecast, "rowkey", "left"), batch)
+        return landing.start(strong.withColumn("rowkey", row_key()), self._store)
 
     def read(self) -> DataFrame:
-        """The alerts, each with the probability that had been published for its month."""
-        return self._alerts.read()
+        """The alerts, each with the probability that was published when its report came in."""
+        return self._alerts.read().drop("rowkey")
+
+    def _store(self, strong: DataFrame, batch: int) -> None:
+        forecast = current_table(strong.sparkSession, self._serving_table).select("rowkey", PROB)
+        alerts = lookup_join(
+            strong, forecast, "rowkey", spread_by="report_id", prepare=self._first_reports
+        )
+        self._alerts.write(alerts, batch)
 
     @staticmethod
     def _first_reports(rows: DataFrame) -> DataFrame:
-        return earliest(rows, KEY, F.struct("received_at", "report_id"))
-
-
-def _of_quakes(rows: DataFrame, quakes: DataFrame) -> DataFrame:
-    return rows.join(quakes.select("event_id").distinct(), "event_id", "left_semi")
+        return earliest(rows, ["rowkey"], ["received_at", "report_id"])

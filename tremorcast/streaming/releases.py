@@ -12,6 +12,7 @@ from tremorcast.models.risk import RiskModel
 from tremorcast.models.selection import held_out_auc
 from tremorcast.operators.history import extend_history
 from tremorcast.operators.panel import fill_months
+from tremorcast.operators.reports import CLAIM
 from tremorcast.operators.rows import latest
 from tremorcast.plans.publishing import replace_serving_table
 from tremorcast.plans.training import TrainingSettings, train, write_scored
@@ -52,7 +53,8 @@ class ContinuousRelease:
 
     def follow(self, landing: Landing) -> StreamingQuery:
         """Start following a folder of reports."""
-        return landing.follow(QUAKE_REPORTS, self.apply)
+        reports = landing.read(QUAKE_REPORTS).select("event_id", "report_id", *CLAIM, "received_at")
+        return landing.start(reports, self.apply)
 
     def apply(self, reports: DataFrame, batch: int) -> None:
         """Take in one batch. The decision is recorded last, so a stopped batch is redone whole."""

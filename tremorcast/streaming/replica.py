@@ -17,7 +17,7 @@ class CellReplica:
 
     def follow(self, landing: Landing) -> StreamingQuery:
         """Start following a folder of logged writes."""
-        return landing.follow(SERVING_CELLS, self._cells.write)
+        return landing.start(landing.read(SERVING_CELLS), self._cells.write)
 
     def read(self) -> DataFrame:
         """The current cells. They are a write log themselves, so every cell operator takes them."""

@@ -6,66 +6,80 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorcast.operators.demand import windowed_demand
 from tremorcast.operators.requests import SearchRules, valid_requests
+from tremorcast.operators.rows import latest
 from tremorcast.operators.search import answer_briefly
-from tremorcast.schema import SEARCH_REQUESTS, SERVING
+from tremorcast.schema import KEY, SEARCH_REQUESTS, SERVING
+from tremorcast.session import shuffling_into
 from tremorcast.sources.batched import BatchedTable, KeyedTable
+from tremorcast.sources.catalog import current_table
 from tremorcast.sources.landing import Landing
 
 
 class SearchAnswers:
-    """An answer from the serving table for every search, each given exactly once."""
+    """An answer for every search, given exactly once from the release in force when it arrives."""
 
-    def __init__(self, serving: DataFrame, rules: SearchRules, folder: str):
-        self._serving = serving
+    def __init__(self, spark: SparkSession, folder: str, serving_table: str, rules: SearchRules):
+        self._serving_table = serving_table
         self._rules = rules
-        self._answers = BatchedTable(
-            serving.sparkSession, folder, f"request_id bigint, status string, {SERVING}"
-        )
+        self._answers = BatchedTable(spark, folder, f"request_id bigint, status string, {SERVING}")
 
     def follow(self, landing: Landing) -> StreamingQuery:
         """Start following a folder of requests."""
-        return landing.follow(SEARCH_REQUESTS, self.apply)
-
-    def apply(self, requests: DataFrame, batch: int) -> None:
-        """Take in one batch."""
-        self._answers.write(answer_briefly(requests, self._serving, self._rules), batch)
+        return landing.start(landing.read(SEARCH_REQUESTS).select("request_id", *KEY), self._store)
 
     def read(self) -> DataFrame:
         """All answers so far."""
         return self._answers.read()
 
+    def _store(self, requests: DataFrame, batch: int) -> None:
+        serving = current_table(requests.sparkSession, self._serving_table)
+        self._answers.write(answer_briefly(requests, serving, self._rules), batch)
+
 
 class SearchDemand:
-    """Valid searches per state in sliding windows. A late search is added to its own windows."""
+    """Valid searches per state in sliding windows.
+
+    There is no watermark, so a search counts in its own windows however late it is logged. The
+    stream keeps a row per state and window, whatever the number of searches, so a few partitions
+    hold it.
+    """
 
-    _WINDOWS = "window_start timestamp_ntz, state string, requests bigint, future_requests bigint"
+    _STATE_PARTITIONS = 4
+    _WINDOWS = (
+        "window_start timestamp_ntz, state string, requests bigint, future_requests bigint, "
+        "batch bigint"
+    )
 
     def __init__(
         self,
         spark: SparkSession,
-        rules: SearchRules,
         folder: str,
+        rules: SearchRules,
         length: str = "60 minutes",
         slide: str = "30 minutes",
     ):
         self._rules = rules
         self._window = (length, slide)
-        self._counts = KeyedTable(spark, folder, self._WINDOWS, self._add_up)
+        self._counts = KeyedTable(
+            spark,
+            folder,
+            self._WINDOWS,
+            lambda rows: latest(rows, ["window_start", "state"], "batch"),
+        )
 
     def follow(self, landing: Landing) -> StreamingQuery:
         """Start following a folder of requests."""
-        return landing.follow(SEARCH_REQUESTS, self.apply)
-
-    def apply(self, requests: DataFrame, batch: int) -> None:
-        """Take in one batch."""
-        valid = valid_requests(requests, self._rules)
-        self._counts.write(windowed_demand(valid, *self._window), batch)
+        valid = valid_requests(landing.read(SEARCH_REQUESTS), self._rules)
+        counts = windowed_demand(valid, *self._window)
+        with shuffling_into(landing.spark, self._STATE_PARTITIONS):
+            return landing.start(counts, self._store)
 
     def read(self) -> DataFrame:
         """The counts of every window and state so far."""
-        return self._counts.read()
+        return self._counts.read().drop("batch")
 
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("requests", "future_requests"))
-        return rows.groupBy("window_start", "state").agg(*sums)
+    def _store(self, updated: DataFrame, batch: int) -> None:
+        if self._counts.has(batch):
+            # The stream's state only advances when a batch is computed, stored already or not.
+            updated.write.format("noop").mode("overwrite").save()
+        self._counts.write(updated.withColumn("batch", F.lit(batch)), batch)
