@@ -1,5 +1,6 @@
 """The streaming jobs when they are stopped mid-batch and when input arrives out of order."""
 
+import os
 from datetime import datetime
 from functools import partial
 
@@ -143,6 +144,20 @@ def test_cell_replica(spark, odd_data, feed_roughly, output):
     assert_rows(replica, current_cells(log).select(*log.columns))
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, odd_data, tmp_path, output):
+    log = read_table(spark, odd_data, "serving_cells")
+    landing = Landing(spark, str(tmp_path / "landing"), str(tmp_path / "progress"))
+    replica = CellReplica(spark, output)
+    landing.deliver(log.where("seq < 1000"))
+    replica.follow(landing).awaitTermination()
+    landing.deliver(log.where("seq >= 1000"))
+    long_ago = datetime(2001, 1, 1).timestamp()
+    for path in (tmp_path / "landing").iterdir():
+        os.utime(path, (long_ago, long_ago))
+    replica.follow(landing).awaitTermination()
+    assert_rows(replica.read(), current_cells(log).select(*log.columns))
+
+
 def test_a_stream_with_an_interval_keeps_following(spark, odd_data, tmp_path, output):
     log = read_table(spark, odd_data, "serving_cells")
     folders = str(tmp_path / "landing"), str(tmp_path / "progress")
@@ -174,8 +189,8 @@ def test_a_release_is_replaced_only_by_a_model_that_tests_as_well(
         claims = [(day.toordinal(), day.toordinal(), "NV", day, 5.0, None) for day in days]
         job.apply(reports(*claims), batch)
 
-    def served(year):
-        rows = job.read().where(F.col("rowkey").startswith(f"NV#{year}"))
+    def served(year, area="NV"):
+        rows = job.read().where(F.col("rowkey").startswith(f"{area}#{year}"))
         return [count for _, count in sorted(rows_of(rows.select("rowkey", "quake_count")))]
 
     def incumbent_scores(auc):
@@ -183,7 +198,8 @@ def test_a_release_is_replaced_only_by_a_model_that_tests_as_well(
 
     assert job.read().isEmpty()
     send(0, datetime(2025, 1, 5), datetime(2025, 3, 5))
-    assert (served(2024), served(2025), served(2027)) == ([1] * 12, [1, 0], [0] * 12)
+    assert (served(2024), served(2025), served(2027)) == ([1] * 12, [1] + [0] * 11, [0] * 12)
+    assert (served(2025, "CA"), served(2028)) == ([0] * 12, [])
     first_release = rows_of(job.read())
 
     send(1, datetime(2025, 3, 20))
@@ -196,6 +212,6 @@ def test_a_release_is_replaced_only_by_a_model_that_tests_as_well(
         send(3, datetime(2025, 5, 1))
     send(3, datetime(2025, 5, 1))
     send(3, datetime(2025, 5, 1))
-    assert served(2025) == [1, 0, 2, 1]
+    assert served(2025) == [1, 0, 2, 1] + [0] * 8
     decisions = job.decisions().select("batch", "published", "release")
     assert_rows(decisions, [(0, True, 0), (2, False, 0), (3, True, 3)])

@@ -6,10 +6,13 @@ writers and guesses from the length: a cell exactly as wide as its type is binar
 text. The encoders write cells that read the same both ways.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorcast.functions.text import is_empty, parse_decimal, parse_integer, strip
+from tremorcast.functions.text import UNICODE_SPACE, is_empty, parse_decimal, parse_integer, strip
 
 _CONTROLS_AND_SPACE = "".join(map(chr, range(0x21)))
 _BYTES = {"int": 4, "bigint": 8, "double": 8}
@@ -35,7 +38,7 @@ def declared_number(cell: Column) -> Column:
 
 def readable_number(cell: Column) -> Column:
     """Decimal text as a double, and null for anything else."""
-    return parse_decimal(strip(_text(cell)))
+    return _parse(cell, parse_decimal, UNICODE_SPACE)
 
 
 def lenient_integer(cell: Column, data_type: str) -> Column:
@@ -43,22 +46,20 @@ def lenient_integer(cell: Column, data_type: str) -> Column:
 
     Fractions are truncated, numbers beyond the type saturate, and anything unreadable is 0.
     """
-    text = strip(_text(cell), _CONTROLS_AND_SPACE)
     return F.coalesce(
         F.when(F.length(cell) == _BYTES[data_type], _big_endian(cell, data_type)),
-        parse_integer(text, data_type),
-        _saturate(parse_decimal(text), data_type),
+        _parse(cell, partial(parse_integer, data_type=data_type), _CONTROLS_AND_SPACE),
+        _saturate(parse_decimal(strip(_text(cell), _CONTROLS_AND_SPACE)), data_type),
         F.lit(0),
     )
 
 
 def lenient_double(cell: Column) -> Column:
     """Binary or text (`NaN` included) as a double; anything unreadable is 0."""
-    text = strip(_text(cell), _CONTROLS_AND_SPACE)
     return F.coalesce(
         F.when(F.length(cell) == _BYTES["double"], _double_from_bits(_big_endian(cell, "bigint"))),
-        parse_decimal(text),
-        F.when(text == "NaN", float("nan")).otherwise(0.0),
+        _parse(cell, parse_decimal, _CONTROLS_AND_SPACE),
+        F.when(strip(_text(cell), _CONTROLS_AND_SPACE) == "NaN", float("nan")).otherwise(0.0),
     )
 
 
@@ -83,6 +84,11 @@ def _text(cell: Column) -> Column:
     return F.decode(cell, "ISO-8859-1")
 
 
+def _parse(cell: Column, parse: Callable[[Column], Column], padding: str) -> Column:
+    # Most cells are bare ASCII, which needs neither transcoding nor trimming.
+    return F.coalesce(parse(cell.cast("string")), parse(strip(_text(cell), padding)))
+
+
 def _big_endian(cell: Column, data_type: str) -> Column:
     # Moving the bytes to the top of a 64-bit word and shifting them back extends the sign.
     word = F.conv(F.rpad(F.hex(F.substring(cell, 1, _BYTES[data_type])), 16, "0"), 16, -10)

@@ -78,4 +78,4 @@ def _huge_digits(size: Column) -> Column:
     start = F.array_append(F.array_repeat(F.lit(0).cast("bigint"), _LIMBS - 1), scaled)
     limbs = F.aggregate(F.sequence(F.lit(1), doublings), start, doubled)
     padded = F.transform(limbs, lambda limb: F.lpad(limb.cast("string"), _LIMB_DIGITS, "0"))
-    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
+    return F.regexp_replace(F.array_join(padded, ""), "^0+", "")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorcast.functions import codecs
-from tremorcast.operators.rows import latest, with_parsed
+from tremorcast.operators.rows import latest
 from tremorcast.schema import COUNT, LABEL, MEASURES
 
 FAMILY = "s"
@@ -47,16 +47,12 @@ def current_value(measure: str, value: Column, family: str = FAMILY) -> Column:
 
 
 def raw_rows(log: DataFrame, family: str = FAMILY) -> DataFrame:
-    """One row per key with each measure's current bytes, which are null for an absent cell."""
-    return log.groupBy("rowkey").agg(*_current_bytes(family))
+    """Per key, each measure's current bytes and the number of `other_cells` and of `writes`.
 
-
-def raw_rows_with_traffic(log: DataFrame, family: str = FAMILY) -> DataFrame:
-    """As `raw_rows`, with the key's number of `other_cells` and of distinct `writes`.
-
-    Distinct counts beside the bytes would drag those through two more shuffles. Replays and other
-    cells are both rare, so they are counted by themselves and joined on.
+    The bytes are null for an absent cell. Distinct counts beside them would drag them through two
+    more shuffles; replays and other cells are rare, so those are counted apart and joined on.
     """
+    current = (current_value(name, F.col("cell_value"), family).alias(name) for name in MEASURES)
     replays = (
         log.groupBy("rowkey", "seq")
         .count()
@@ -71,7 +67,7 @@ def raw_rows_with_traffic(log: DataFrame, family: str = FAMILY) -> DataFrame:
     )
     return (
         log.groupBy("rowkey")
-        .agg(*_current_bytes(family), F.count("*").alias("logged"))
+        .agg(*current, F.count("*").alias("logged"))
         .join(others, "rowkey", "left")
         .join(replays, "rowkey", "left")
         .select(
@@ -113,18 +109,31 @@ def cell_number(decoding: Decoding, family: str = FAMILY) -> Column:
 
 def ambiguous_cells(log: DataFrame, family: str = FAMILY) -> DataFrame:
     """The current measure cells that the two decodings read as different numbers."""
-    decoded = with_parsed(
-        _as_cells(raw_rows(log, family), family),
-        declared_value=cell_number(Decoding.DECLARED, family),
-        lenient_value=cell_number(Decoding.LENIENT, family),
+    cells = [
+        F.struct(
+            F.lit(cell_name(name, family)).alias("cell_name"),
+            F.col(f"{name}.declared").cast("double").alias("declared_value"),
+            F.col(f"{name}.lenient").cast("double").alias("lenient_value"),
+        )
+        for name in MEASURES
+    ]
+    return (
+        _read_both_ways(log, family)
+        .select("rowkey", F.inline(F.array(*cells)))
+        .where(~F.col("declared_value").eqNullSafe(F.col("lenient_value")))
     )
-    differs = ~F.col("declared_value").eqNullSafe(F.col("lenient_value"))
-    return decoded.where(differs).drop("cell_value")
 
 
 def encoded_cells(serving: DataFrame, family: str = FAMILY) -> DataFrame:
-    """A cell for each non-null measure, encoded so that both decodings read it back exactly."""
-    return _as_cells(serving.withColumns({name: _encode(name) for name in MEASURES}), family)
+    """A cell for each non-null measure, encoded so that both decodings read it back exactly.
+
+    A row's cells come in order of name, and no row moves.
+    """
+    cells = [
+        F.struct(F.lit(cell_name(name, family)).alias("cell_name"), _encode(name))
+        for name in sorted(MEASURES)
+    ]
+    return serving.select("rowkey", F.inline(F.array(*cells))).where(F.isnotnull("cell_value"))
 
 
 def cell_changes(release: DataFrame, log: DataFrame, family: str = FAMILY) -> DataFrame:
@@ -140,14 +149,12 @@ def cell_changes(release: DataFrame, log: DataFrame, family: str = FAMILY) -> Da
         return F.struct(*(column.alias(field) for field, column in fields.items()))
 
     def change(name: str) -> Column:
-        wanted, cell = F.col(name), F.col("stored")[name]
-        is_right = cell.isNotNull()
-        for decoding in Decoding:
-            is_right &= decoding.decode(name, cell).eqNullSafe(wanted)
-        action = F.when(wanted.isNull(), F.when(cell.isNotNull(), "delete")).when(~is_right, "put")
+        wanted, read = F.col(name), F.col("stored")[name]
+        is_right = read["declared"].eqNullSafe(wanted) & read["lenient"].eqNullSafe(wanted)
+        action = F.when(~is_right, F.when(wanted.isNull(), "delete").otherwise("put"))
         return write(cell_name(name, family), action, _encode(name))
 
-    stored = raw_rows(log, family).select("rowkey", F.struct(*MEASURES).alias("stored"))
+    stored = _read_both_ways(log, family).select("rowkey", F.struct(*MEASURES).alias("stored"))
     stale = F.array(write(None, F.lit("delete_row"), None))
     writes = F.when(F.col("released"), F.array(*map(change, MEASURES))).otherwise(stale)
     return (
@@ -158,24 +165,23 @@ def cell_changes(release: DataFrame, log: DataFrame, family: str = FAMILY) -> Da
     )
 
 
-def _encode(measure: str) -> Column:
-    if measure == COUNT:
-        return codecs.encode_count(F.col(measure))
-    return codecs.encode_number(F.col(measure), "int" if measure == LABEL else "double")
+def _read_both_ways(log: DataFrame, family: str) -> DataFrame:
+    """One row per key with each measure's `declared` and `lenient` value, both null if absent."""
 
+    def reading(name: str, decoding: Decoding) -> Column:
+        value = decoding.decode(name, F.col("cell_value"))
+        return current_value(name, value, family).alias(decoding.value)
 
-def _seq_of(measure: str, family: str) -> Column:
-    return F.when(F.col("cell_name") == cell_name(measure, family), F.col("seq"))
+    both = (F.struct(*(reading(name, way) for way in Decoding)).alias(name) for name in MEASURES)
+    return log.groupBy("rowkey").agg(*both)
 
 
-def _current_bytes(family: str) -> list[Column]:
-    return [current_value(name, F.col("cell_value"), family).alias(name) for name in MEASURES]
+def _encode(measure: str) -> Column:
+    if measure == COUNT:
+        return codecs.encode_count(F.col(measure)).alias("cell_value")
+    data_type = "int" if measure == LABEL else "double"
+    return codecs.encode_number(F.col(measure), data_type).alias("cell_value")
 
 
-def _as_cells(rows: DataFrame, family: str) -> DataFrame:
-    """Turn rows of bytes into their cells, in order of name and without moving any row."""
-    cells = [
-        F.struct(F.lit(cell_name(name, family)).alias("cell_name"), F.col(name).alias("cell_value"))
-        for name in sorted(MEASURES)
-    ]
-    return rows.select("rowkey", F.inline(F.array(*cells))).where(F.isnotnull("cell_value"))
+def _seq_of(measure: str, family: str) -> Column:
+    return F.when(F.col("cell_name") == cell_name(measure, family), F.col("seq"))

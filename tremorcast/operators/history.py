@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorcast.functions.months import each_integer, in_period
+from tremorcast.functions.months import each_integer, in_period, month_number
 from tremorcast.functions.text import is_decimal, strip
 from tremorcast.schema import COUNT, HORIZON, KEY, LABEL, MAX_MAG, OBSERVED, THRESHOLD
 from tremorcast.session import shuffle_width
@@ -70,6 +70,12 @@ def month_grid(areas: DataFrame, first_year: Column, last_year: Column) -> DataF
     )
 
 
+def months_between(areas: DataFrame, first: int, last: int) -> DataFrame:
+    """As `month_grid`, from one month number through another."""
+    years = month_grid(areas, F.lit(first // 12), F.lit(last // 12))
+    return years.where(month_number().between(first, last))
+
+
 def future_grid(
     clean: DataFrame, horizon: int | None = HORIZON, first_areas: int | None = None
 ) -> DataFrame:

@@ -44,7 +44,7 @@ def zero_fill(panel: DataFrame, entity: str = "area") -> DataFrame:
     A model trained on a sparse panel would only ever see months that had a quake.
     """
     panel, first, last = checkpoint_with_totals(panel, F.min(month_number()), F.max(month_number()))
-    return fill_months(panel, entity, F.lit(first), F.lit(last)).drop("observed")
+    return _fill_months(panel, entity, F.lit(first), F.lit(last)).drop("observed")
 
 
 def fill_gaps(panel: DataFrame) -> DataFrame:
@@ -60,11 +60,11 @@ def fill_gaps(panel: DataFrame) -> DataFrame:
         .when(month_number() > latest, "pending")
         .otherwise("gap")
     )
-    filled = fill_months(marked, "area", month_number(), december)
+    filled = _fill_months(marked, "area", month_number(), december)
     return filled.withColumn("origin", origin).drop("observed", "_latest")
 
 
-def fill_months(panel: DataFrame, entity: str, first: Column, last: Column) -> DataFrame:
+def _fill_months(panel: DataFrame, entity: str, first: Column, last: Column) -> DataFrame:
     """Add zero rows until each entity runs from month number `first` through `last`.
 
     The panel must lie within those months. `observed` tells its rows from the added ones. Each

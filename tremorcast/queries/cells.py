@@ -29,7 +29,7 @@ def export_cells(spark: SparkSession, folder: str) -> DataFrame:
 def fold_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The write log as one row per key, with the current bytes of each measure in hexadecimal."""
     names = {COUNT: "count_hex", MAX_MAG: "mag_hex", LABEL: "label_hex", PROB: "prob_hex"}
-    rows = cells.raw_rows_with_traffic(read_table(spark, folder, "serving_cells"))
+    rows = cells.raw_rows(read_table(spark, folder, "serving_cells"))
     return rows.withColumns({name: F.hex(name) for name in names}).withColumnsRenamed(names)
 
 

@@ -14,6 +14,10 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows plan building several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fits and streams run the same plans again and again. With room for their generated classes,
+    # and one class loader for all streams, each is compiled and warmed up only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

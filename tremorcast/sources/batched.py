@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tremorcast.sources.commits import CommitFolder
+from tremorcast.sources.local import local_table
 
 
 class BatchedTable:
@@ -57,6 +58,8 @@ class BatchedTable:
         return rows
 
     def _read_parts(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return local_table(self._spark, [], self._schema.toDDL())
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _commit(self, rows: DataFrame, span: range) -> None:

@@ -30,7 +30,8 @@ class Landing:
 
     def read(self, schema: str) -> DataFrame:
         """The arriving rows as a stream."""
-        reader = self.spark.readStream.schema(schema)
+        # By default Spark silently skips a file that is dated a week before the newest it has seen.
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)

@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tremorcast.functions.months import in_period, month_number, month_number_at
 from tremorcast.models.risk import RiskModel
 from tremorcast.models.selection import held_out_auc
-from tremorcast.operators.history import extend_history
-from tremorcast.operators.panel import fill_months
+from tremorcast.operators.history import months_between
 from tremorcast.operators.reports import CLAIM
 from tremorcast.operators.rows import latest
 from tremorcast.plans.publishing import replace_serving_table
@@ -88,12 +87,11 @@ class ContinuousRelease:
     def _merge_history(self, live: DataFrame, live_from: int, closed_through: int) -> DataFrame:
         # The feed speaks only for the months it was running, and there silence means no quake.
         closed = live.where(in_period() & month_number().between(live_from, closed_through))
-        dense = fill_months(closed, "area", F.lit(live_from), F.lit(closed_through))
-        merged = (
-            dense.withColumn("rank", F.when(F.col("observed"), 2).otherwise(0))
-            .drop("observed")
-            .unionByName(self.archive.withColumn("rank", F.lit(1)))
+        recorded = closed.withColumn("rank", F.lit(2)).unionByName(
+            self.archive.withColumn("rank", F.lit(1))
         )
+        silent = months_between(recorded.select("area").distinct(), live_from, closed_through)
+        merged = recorded.unionByName(silent.where(in_period()).withColumn("rank", F.lit(0)))
         table = self.workspace.table("history")
         replace_table(latest(merged, KEY, "rank").drop("rank"), table)
         return self.workspace.spark.table(table)
@@ -114,7 +112,11 @@ class ContinuousRelease:
 
     def _publish(self, model: RiskModel, history: DataFrame, batch: int) -> None:
         model.save(self._model_folder(batch))
-        months = model.score(extend_history(history, self.horizon))
+        # Unlike a batch run's, this forecast starts with the next month and not the next year.
+        last = history.agg(F.max(month_number())).first()[0] or 0
+        areas = history.select("area").distinct()
+        upcoming = months_between(areas, last + 1, self.horizon * 12 + 11)
+        months = model.score(history.unionByName(upcoming))
         scored = write_scored(months.select(*KEY, *MEASURES), self.workspace.table("scored"))
         replace_serving_table(scored, self.workspace.table("serving"))
 
