@@ -14,9 +14,10 @@ from tests.helpers import assert_rows, rows_of, sql_rows, stop_at_commit
 from tremorcast import cli, schema
 from tremorcast.models.risk import RiskModel
 from tremorcast.operators.cells import Decoding, cell_number, current_cells
+from tremorcast.operators.history import extend_history, with_split
 from tremorcast.plans import ingestion, publishing, service, training
 from tremorcast.plans.service import Refresh
-from tremorcast.queries import cells, feeds, history, inputs, modelling
+from tremorcast.queries import cells, feeds, history, inputs, modelling, streams
 from tremorcast.queries import service as service_queries
 from tremorcast.queries import shared_sql as sql
 from tremorcast.schema import KEY, LABEL, MEASURES, PROB
@@ -30,6 +31,18 @@ def optimum_of(rows):
     return RiskOptimum([(state(area), *rest) for area, *rest in rows])
 
 
+def optimum_of_training_side(months):
+    """The exact model of the months that the default split trains on."""
+    return optimum_of(rows_of(with_split(months).where("split = 'train'").select(*KEY, LABEL)))
+
+
+def with_key_parts(serving):
+    """Serving rows as scored months."""
+    area, year, month = (F.regexp_extract("rowkey", r"^(.*)#(\d+)#(\d+)$", n) for n in (1, 2, 3))
+    months = serving.select(area, year.cast("int"), month.cast("int"), *MEASURES)
+    return months.toDF(*KEY, *MEASURES)
+
+
 def assert_scored_by(exact, scored, tolerance=1e-4):
     """Assert that the probabilities are the model's, and null just where it has none."""
     rows = [(state(area), *rest) for area, *rest in rows_of(scored.select(*KEY, PROB))]
@@ -123,6 +136,29 @@ def test_the_forecast_from_reports_learns_from_quiet_months_too(spark, odd_data)
     assert_scored_by(optimum_of(rows), forecast)
 
 
+def test_odd_downloads_are_served_under_the_model_of_their_training_months(spark, table, odd_data):
+    observed = table(sql_rows(odd_data, feeds.FEED_STATE_MONTHS_SQL), schema.PANEL)
+    served = with_key_parts(service_queries.feed_to_serving_table(spark, odd_data))
+    assert_rows(served.select(*observed.columns), extend_history(observed).drop("is_future"))
+    assert_scored_by(optimum_of_training_side(observed), served)
+
+
+def test_a_replayed_feed_ends_in_a_whole_release_of_the_months_it_knew(spark, odd_data):
+    served = with_key_parts(streams.stream_retrain_and_publish(spark, odd_data))
+    before_the_feed = "year * 100 + month < 202411"
+    archive = f"WITH {sql.PANEL} SELECT * EXCLUDE (first_day) FROM panel WHERE {before_the_feed}"
+    assert_rows(served.where(before_the_feed).drop(PROB), sql_rows(odd_data, archive))
+    areas = served.select("area").distinct().count()
+    assert served.where(f"NOT ({before_the_feed})").count() == areas * (2 + 12 * (2040 - 2024))
+
+    def gap_if_closed_through(month):
+        exact = optimum_of_training_side(served.where(f"year * 100 + month <= {month}"))
+        rows = [(state(area), *rest) for area, *rest in rows_of(served.select(*KEY, PROB))]
+        return abs(exact.predict(rows) - [row[-1] for row in rows]).max()
+
+    assert min(map(gap_if_closed_through, (202412, 202502))) < 1e-4
+
+
 def test_downloads_become_a_serving_table(spark, small_data):
     observed = sql_rows(small_data, feeds.FEED_STATE_MONTHS_SQL)
     future = {

@@ -159,15 +159,17 @@ def test_listed_coefficients_minimise_the_objective(spark, odd_data):
     assert reached == pytest.approx(best, abs=1e-8)
 
 
-def test_area_effects_forecast_the_coming_year(spark, medium_data):
-    rows = labelled(medium_data, level=str)
-    forecast = rows_of(modelling.area_effect_model(spark, medium_data))
+@pytest.mark.parametrize("data", ["odd_data", "medium_data"])
+def test_area_effects_forecast_the_coming_year(spark, request, data):
+    folder = request.getfixturevalue(data)
+    rows = labelled(folder, level=str)
+    forecast = rows_of(modelling.area_effect_model(spark, folder))
     areas = {row[0] for row in rows}
     assert_rows([row[:3] for row in forecast], [(a, 2025, m) for a in areas for m in range(1, 13)])
     exact = RiskOptimum(rows)
     assert [row[3] for row in forecast] == pytest.approx(exact.predict(forecast), abs=1e-4)
 
-    clean = inputs.clean(spark, medium_data)
+    clean = inputs.clean(spark, folder)
     distributed = risk.fit(clean, Grain.AREA, FitSettings(mllib_levels=10))
     assert distributed.mllib is None and distributed.levels == len(areas)
     assert distributed.weights == pytest.approx(exact.weights[-2:], abs=1e-7)

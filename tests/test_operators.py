@@ -59,10 +59,11 @@ def test_the_grid_starts_after_the_last_clean_year(table, stored_as, horizon):
     assert_rows(extend_history(clean_history(raw), horizon), observed + future)
 
 
-def test_the_hash_split_is_fair_keeps_keys_whole_and_ignores_layout(spark, medium_data):
-    split = history.train_test_split(spark, medium_data)
-    clean = inputs.clean(spark, medium_data)
-    assert_rows(split.drop("split"), sql_rows(medium_data, f"WITH {sql.CLEAN} FROM clean"))
+@pytest.mark.parametrize("data", ["odd_data", "medium_data"])
+def test_the_hash_split_is_fair_keeps_keys_whole_and_ignores_layout(spark, request, data):
+    folder = request.getfixturevalue(data)
+    split, clean = history.train_test_split(spark, folder), inputs.clean(spark, folder)
+    assert_rows(split.drop("split"), sql_rows(folder, f"WITH {sql.CLEAN} FROM clean"))
     assert_rows(split, with_split(clean.repartition(5)))
 
     sides = defaultdict(set)

@@ -83,6 +83,23 @@ def test_a_table_can_be_replaced_from_itself_and_survives_a_failed_write(spark,
     assert_rows(spark.table(name), [(0,), (2,), (4,)])
 
 
+def test_a_table_with_the_same_layout_is_never_missing_while_it_is_replaced(
+    spark, workspace, monkeypatch
+):
+    name, run_sql, sizes = workspace.table("numbers"), spark.sql, []
+    replace_table(spark.range(1), name, bucketed_by="id")
+
+    def run_and_read(*statement):
+        result = run_sql(*statement)
+        sizes.append(spark.table(name).count())
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    replace_table(spark.range(2), name, bucketed_by="id")
+    assert sizes == sorted(sizes) and set(sizes) == {1, 2}
+    assert len(spark.catalog.listTables(workspace.database, "numbers*")) == 1
+
+
 def test_a_bucketed_table_has_one_file_per_bucket(spark, workspace):
     name = workspace.table("numbers")
     replace_table(spark.range(1000, numPartitions=5), name, bucketed_by="id")

@@ -45,8 +45,7 @@ def skew_join(
     on = list(on)
     if table_rows is not None and table_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), on, how)
-    if rows.select(on).dtypes != table.select(on).dtypes:
-        raise TypeError(f"the key columns {on} must have the same types on both sides")
+    _check_key_types(rows, table, on)
 
     hot = _hot_keys(_sample(rows), F.xxhash64(*on))
     if not hot:
@@ -85,7 +84,7 @@ def lookup_join(
     keyed = prepare(rows)
     added = [name for name in table.columns if name != key]
     if rows.count() <= BROADCAST_ROWS:
-        wanted = table.join(F.broadcast(keyed.select(key)), key, "left_semi")
+        wanted = _filtered_by(table, keyed, [key])
         return keyed.join(wanted, key, "left").select(*keyed.columns, *added)
 
     sample = prepare(_sample(rows)).where(F.isnotnull(key))
@@ -111,9 +110,20 @@ def concerning(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFr
     """
     size, lowest, highest = batch.agg(F.count("*"), F.min(on[0]), F.max(on[0])).first()
     in_range = stored.where(F.col(on[0]).between(lowest, highest))
-    if size > BROADCAST_ROWS:
-        return in_range
-    return in_range.join(F.broadcast(batch.select(*on)), list(on), "left_semi")
+    return _filtered_by(in_range, batch, on) if size <= BROADCAST_ROWS else in_range
+
+
+def _filtered_by(table: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key hashes like one of a few. Hashes are small however long keys are."""
+    _check_key_types(table, few, on)
+    hashes = F.broadcast(few.select(F.xxhash64(*on).alias("_hash")))
+    return table.join(hashes, F.xxhash64(*on) == F.col("_hash"), "left_semi")
+
+
+def _check_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
+    # Equal numbers of different types have different hashes.
+    if left.select(*on).dtypes != right.select(*on).dtypes:
+        raise TypeError(f"the key columns {on} must have the same types on both sides")
 
 
 def _sample(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Loading scored months into the serving table, and moving them to and from key-value cells."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,17 +43,20 @@ def publish(
     scored = spark.table(scored_table)
     if absent := [name for name in (*KEY, *MEASURES) if name not in scored.columns]:
         raise ValueError(f"{scored_table} lacks the columns {absent}")
-    with cached(merge_by_key(scored)) as merged:
-        rows = conform(agreed_rows(merged), spark.table(serving_table).schema)
-        replace_table(refused_rows(scored, merged), quarantine_table)
-        buckets = bucket_count(spark, serving_table)
+    target = spark.table(serving_table).schema
+    conform(serving_rows(scored), target)
+    buckets = bucket_count(spark, serving_table)
+    with _screened(scored, quarantine_table) as rows:
         laid_out = rows.repartition(buckets, "rowkey") if buckets else in_key_order(rows)
-        laid_out.write.insertInto(serving_table, overwrite=True)
+        conform(laid_out, target).write.insertInto(serving_table, overwrite=True)
 
 
-def replace_serving_table(scored: DataFrame, serving_table: str) -> None:
+def replace_serving_table(
+    scored: DataFrame, serving_table: str, quarantine_table: str | None = None
+) -> None:
     """Create or replace a Parquet serving table, switching readers over only when it is whole."""
-    replace_table(serving_rows(scored), serving_table, bucketed_by="rowkey")
+    with _screened(scored, quarantine_table) as rows:
+        replace_table(rows, serving_table, bucketed_by="rowkey")
 
 
 def write_cells(serving: DataFrame, folder: str) -> None:
@@ -124,3 +130,14 @@ class ReleaseStore:
             F.min("first_release").alias("first_release"),
             F.max("last_release").alias("last_release"),
         )
+
+
+@contextmanager
+def _screened(scored: DataFrame, quarantine_table: str | None) -> Iterator[DataFrame]:
+    """The serving rows, after the refused ones have gone to the quarantine if there is one."""
+    if quarantine_table is None:
+        yield serving_rows(scored)
+        return
+    with cached(merge_by_key(scored)) as merged:
+        replace_table(refused_rows(scored, merged), quarantine_table)
+        yield agreed_rows(merged)

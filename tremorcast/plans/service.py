@@ -14,7 +14,7 @@ from tremorcast.operators.requests import SearchRules
 from tremorcast.operators.search import answer_briefly
 from tremorcast.plans.experiments import forecast_next_year
 from tremorcast.plans.ingestion import build_state_history, ingest_lines
-from tremorcast.plans.publishing import create_serving_table, publish
+from tremorcast.plans.publishing import replace_serving_table
 from tremorcast.plans.training import RunReport, TrainingSettings, run_batch
 from tremorcast.schema import FIRST_YEAR, HORIZON
 from tremorcast.sources.catalog import Workspace, replace_table
@@ -55,8 +55,8 @@ class Refresh:
             local_table(spark, [astuple(report)], _REPORT).write.parquet(record)
 
         def load(_: str) -> None:
-            create_serving_table(spark, table("serving"))
-            publish(spark, table("scored"), table("serving"), table("refused_months"))
+            scored = spark.table(table("scored"))
+            replace_serving_table(scored, table("serving"), table("refused_months"))
 
         self._once("score", score)
         self._once("publish", load)

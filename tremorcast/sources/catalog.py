@@ -16,6 +16,7 @@ _WIDENS = {
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"tinyint", "smallint", "int", "float"},
 }
+_STORAGE_DETAILS = ("Type", "Provider", "Num Buckets", "Bucket Columns", "Sort Columns")
 
 
 @dataclass(frozen=True)
@@ -29,11 +30,8 @@ class Workspace:
     @classmethod
     def open(cls, spark: SparkSession, folder: str, database: str) -> "Workspace":
         """Use `folder`, creating the database inside it if the catalog lacks it."""
-        location = f"{folder}/tables".replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'",
-            args={"name": database},
-        )
+        create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?"
+        spark.sql(create, [database, f"{folder}/tables"])
         return cls(spark, str(folder), database)
 
     @classmethod
@@ -73,7 +71,8 @@ def replace_table(rows: DataFrame, table: str, bucketed_by: str | None = None) -
     """Create or replace a Parquet table, optionally as one sorted file per bucket of a column.
 
     The name moves to the new files only after they are complete, so a stopped write leaves the
-    earlier table in place and `rows` may be read from the table itself.
+    earlier table in place and `rows` may be read from the table itself. Unless the layout changes,
+    it moves in one step and readers never find the table missing.
     """
     spark, writer = rows.sparkSession, rows.write
     if bucketed_by:
@@ -81,15 +80,19 @@ def replace_table(rows: DataFrame, table: str, bucketed_by: str | None = None) -
         writer = rows.repartition(buckets, bucketed_by).write
         writer = writer.bucketBy(buckets, bucketed_by).sortBy(bucketed_by)
     staged = f"{table}_staged_{uuid.uuid4().hex[:12]}"
-    _versions(spark, table).replace(lambda path: writer.saveAsTable(staged, "parquet", path=path))
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table])
-    spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [staged, table])
+    versions = _versions(spark, table)
+    path = versions.replace(lambda path: writer.saveAsTable(staged, "parquet", path=path))
+    if spark.catalog.tableExists(table) and _layout(spark, table) == _layout(spark, staged):
+        spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, path])
+        spark.sql("DROP TABLE IDENTIFIER(?)", [staged])
+    else:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table])
+        spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [staged, table])
 
 
 def bucket_count(spark: SparkSession, table: str) -> int:
     """The number of buckets in a table's definition, or 0 if it has none."""
-    definition = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table]).collect()
-    return next((int(line.data_type) for line in definition if line.col_name == "Num Buckets"), 0)
+    return int(dict(_layout(spark, table)).get("Num Buckets", 0))
 
 
 def conform(rows: DataFrame, target: StructType) -> DataFrame:
@@ -107,6 +110,14 @@ def conform(rows: DataFrame, target: StructType) -> DataFrame:
     return rows.select(*(rows[name].cast(kind) for name, kind in wanted.items()))
 
 
+def _layout(spark: SparkSession, table: str) -> list[tuple[str, str]]:
+    """A table's columns and partitions, followed by the details that say how to read its files."""
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table]).collect()
+    lines = [(line.col_name, line.data_type) for line in described]
+    details = lines.index(("", ""))
+    return lines[:details] + [line for line in lines[details:] if line[0] in _STORAGE_DETAILS]
+
+
 def _versions(spark: SparkSession, table: str) -> CommitFolder:
     database, _, name = table.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
