@@ -3,6 +3,7 @@
 import logging
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -377,3 +378,14 @@ def test_the_command_line_follows_a_folder_across_restarts(spark, odd_data, tmp_
     assert "cell_name" in capsys.readouterr().out
     replica = CellReplica(spark, tmp_path / "streams" / "replica" / "output")
     assert_rows(replica.read(), current_cells(log).select(*log.columns))
+
+
+def test_the_readme_example_runs_and_every_query_is_listed(spark, small_data, tmp_path, capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.available_queries() if f"| `{name}` |" not in readme] == []
+
+    for name in ("area_months", "us_states", "search_requests"):
+        read_table(spark, small_data, name).createOrReplaceTempView(name)
+    example = readme.split("```python")[1].split("```")[0]
+    exec(example, {"spark": spark, "model_folder": str(tmp_path)})
+    assert "Activity and risk" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Writes that may stop at any point, and where intermediate results go."""
 
+import os
 import shutil
 from datetime import datetime
 from functools import reduce
@@ -16,7 +17,13 @@ from pyspark.sql.types import StructType
 from tests.helpers import assert_rows
 from tremorcast.operators.rows import latest
 from tremorcast.sources.batched import BatchedTable, KeyedTable
-from tremorcast.sources.catalog import bucket_count, conform, replace_table
+from tremorcast.sources.catalog import (
+    Workspace,
+    bucket_count,
+    conform,
+    register_table,
+    replace_table,
+)
 from tremorcast.sources.commits import CommitFolder
 from tremorcast.sources.landing import backfill, in_batches
 from tremorcast.sources.scratch import cached, checkpoint_with_totals, fresh_folder, shared_folder
@@ -74,6 +81,20 @@ def test_versions_go_on_after_the_superseded_ones_have_expired(spark, tmp_path):
     assert spark.read.parquet(folder.current()).count() == 3
 
 
+def test_a_workspace_with_a_relative_and_awkward_path_holds_all_its_tables(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "it's 100% here")
+    workspace = Workspace.open(spark, folder, "awkward_path")
+    for rows in (1, 2):
+        replace_table(spark.range(rows), workspace.table("written"))
+    spark.range(3).write.parquet(f"{folder}/loose")
+    register_table(spark, workspace.table("registered"), f"{folder}/loose")
+
+    sizes = [spark.table(workspace.table(name)).count() for name in ("written", "registered")]
+    assert sizes == [2, 3]
+    assert [found.name for found in tmp_path.iterdir()] == ["it's 100% here"]
+    assert Path(folder, "tables", "written.versions").is_dir()
+
+
 def test_a_table_can_be_replaced_from_itself_and_survives_a_failed_write(spark, workspace):
     name = workspace.table("numbers")
     replace_table(spark.range(3), name)

@@ -90,8 +90,10 @@ def _boxed_polygons(areas: DataFrame) -> DataFrame:
     level = F.least(F.ceil(F.log2(extent)) - 1, F.lit(_COARSEST_LEVEL))
     return (
         areas.where(is_polygon(F.col("outline")))
-        .groupBy("outline")
-        .agg(F.min("area").alias("located_area"))
+        # Spark compares texts many times faster than arrays of doubles.
+        .groupBy(F.col("outline").cast("string").alias("text"))
+        .agg(F.min("area").alias("located_area"), F.first("outline").alias("outline"))
+        .drop("text")
         .withColumns(
             {
                 "west": F.array_min(lons),

@@ -2,12 +2,13 @@
 
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tremorcast.session import shuffle_width
-from tremorcast.sources.commits import CommitFolder
+from tremorcast.sources.commits import CommitFolder, absolute
 from tremorcast.sources.scratch import fresh_folder
 
 # The types that a target column accepts besides its own, because they convert without loss.
@@ -30,9 +31,11 @@ class Workspace:
     @classmethod
     def open(cls, spark: SparkSession, folder: str, database: str) -> "Workspace":
         """Use `folder`, creating the database inside it if the catalog lacks it."""
+        # The catalog would take a relative path to lie in its warehouse.
+        folder = absolute(spark, folder)
         create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?"
         spark.sql(create, [database, f"{folder}/tables"])
-        return cls(spark, str(folder), database)
+        return cls(spark, folder, database)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -58,7 +61,7 @@ class Workspace:
 
 def register_table(spark: SparkSession, table: str, path: str) -> None:
     """Give existing Parquet data a name, without copying or owning it."""
-    spark.catalog.createTable(table, path=path, source="parquet")
+    spark.catalog.createTable(table, path=absolute(spark, path), source="parquet")
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
@@ -121,4 +124,4 @@ def _layout(spark: SparkSession, table: str) -> list[tuple[str, str]]:
 def _versions(spark: SparkSession, table: str) -> CommitFolder:
     database, _, name = table.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return CommitFolder(spark, f"{home}/{name.lower()}.versions")
+    return CommitFolder(spark, f"{unquote(home)}/{name.lower()}.versions")

@@ -10,6 +10,12 @@ _DATA = "data"
 _MARKER = "_COMMITTED"
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full form of a path, as Spark's readers and writers would resolve it."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toString()
+
+
 class CommitFolder:
     """A folder of named parts, each visible only once it is completely written.
 
