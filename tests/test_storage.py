@@ -95,6 +95,12 @@ def test_a_workspace_with_a_relative_and_awkward_path_holds_all_its_tables(spark
     assert Path(folder, "tables", "written.versions").is_dir()
 
 
+def test_two_workspaces_cannot_share_a_database(spark, workspace, tmp_path):
+    assert Workspace.open(spark, f"{workspace.folder}/", workspace.database)
+    with pytest.raises(ValueError, match="another workspace"):
+        Workspace.open(spark, tmp_path, workspace.database)
+
+
 def test_a_table_can_be_replaced_from_itself_and_survives_a_failed_write(spark, workspace):
     name = workspace.table("numbers")
     replace_table(spark.range(3), name)

@@ -76,10 +76,12 @@ def lookup_join(
     """Left-join `prepare(rows)` with a large table that has one row per text `key`.
 
     Salting would shuffle the table even if it is bucketed on the key; this leaves it where it is.
-    The keys of a few rows are broadcast to filter it. Among many rows, the hot keys are answered
-    from a broadcast of their one table row each, and rows with a hot or null key pass through the
-    main join under their `spread_by` value, matching nothing. `prepare` derives the key and is
-    applied after counting and sampling, so that those don't pay for it.
+    If the rows are few, their keys are broadcast to filter it. If they are many, the hot keys are
+    answered from a broadcast of their one table row each, and rows with a hot or null key pass
+    through the main join under their `spread_by` value, matching nothing.
+
+    `prepare` derives the key, yielding a few rows per row at most. It is applied after counting
+    and sampling, so that those don't pay for it.
     """
     keyed = prepare(rows)
     added = [name for name in table.columns if name != key]

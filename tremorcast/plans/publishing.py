@@ -16,7 +16,7 @@ from tremorcast.operators.serving import (
 )
 from tremorcast.schema import COUNT, EXPORTED_CELLS, KEY, LABEL, MAX_MAG, MEASURES, PROB, SERVING
 from tremorcast.sources.batched import KeyedTable
-from tremorcast.sources.catalog import bucket_count, conform, replace_table
+from tremorcast.sources.catalog import bucket_count, check_columns, conform, replace_table
 from tremorcast.sources.commits import CommitFolder
 from tremorcast.sources.local import local_table
 from tremorcast.sources.scratch import cached
@@ -44,7 +44,7 @@ def publish(
     if absent := [name for name in (*KEY, *MEASURES) if name not in scored.columns]:
         raise ValueError(f"{scored_table} lacks the columns {absent}")
     target = spark.table(serving_table).schema
-    conform(serving_rows(scored), target)
+    check_columns(serving_rows(scored), target)
     buckets = bucket_count(spark, serving_table)
     with _screened(scored, quarantine_table) as rows:
         laid_out = rows.repartition(buckets, "rowkey") if buckets else in_key_order(rows)

@@ -32,10 +32,11 @@ class Workspace:
     def open(cls, spark: SparkSession, folder: str, database: str) -> "Workspace":
         """Use `folder`, creating the database inside it if the catalog lacks it."""
         # The catalog would take a relative path to lie in its warehouse.
-        folder = absolute(spark, folder)
-        create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?"
-        spark.sql(create, [database, f"{folder}/tables"])
-        return cls(spark, folder, database)
+        tables = absolute(spark, f"{folder}/tables")
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, tables])
+        if (home := _home(spark, database)) != tables:
+            raise ValueError(f"the database {database} belongs to another workspace, in {home}")
+        return cls(spark, str(folder), database)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -103,6 +104,12 @@ def conform(rows: DataFrame, target: StructType) -> DataFrame:
 
     An insert matches columns by position and would load swapped measures without complaint.
     """
+    check_columns(rows, target)
+    return rows.to(target)
+
+
+def check_columns(rows: DataFrame, target: StructType) -> None:
+    """Fail unless `rows` has just the columns of `target`, in types that convert without loss."""
     given = dict(rows.dtypes)
     wanted = {field.name: field.dataType.simpleString() for field in target}
     fits = given.keys() == wanted.keys() and all(
@@ -110,7 +117,6 @@ def conform(rows: DataFrame, target: StructType) -> DataFrame:
     )
     if not fits:
         raise ValueError(f"the columns {given} do not fit the target's columns {wanted}")
-    return rows.select(*(rows[name].cast(kind) for name, kind in wanted.items()))
 
 
 def _layout(spark: SparkSession, table: str) -> list[tuple[str, str]]:
@@ -121,7 +127,11 @@ def _layout(spark: SparkSession, table: str) -> list[tuple[str, str]]:
     return lines[:details] + [line for line in lines[details:] if line[0] in _STORAGE_DETAILS]
 
 
+def _home(spark: SparkSession, database: str) -> str:
+    return absolute(spark, unquote(spark.catalog.getDatabase(database).locationUri))
+
+
 def _versions(spark: SparkSession, table: str) -> CommitFolder:
     database, _, name = table.rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return CommitFolder(spark, f"{unquote(home)}/{name.lower()}.versions")
+    home = _home(spark, database or spark.catalog.currentDatabase())
+    return CommitFolder(spark, f"{home}/{name.lower()}.versions")

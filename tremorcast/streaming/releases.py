@@ -2,8 +2,9 @@
 
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +31,20 @@ _DECISIONS = (
 )
 
 
+class Decision(NamedTuple):
+    """One retraining. Months are month numbers; `release` is the batch whose model is in force."""
+
+    batch: int
+    live_from: int
+    closed_through: int
+    train_rows: int
+    test_rows: int
+    candidate_auc: float | None
+    incumbent_auc: float | None
+    published: bool
+    release: int
+
+
 @dataclass(frozen=True)
 class ContinuousRelease:
     """Keeps a workspace's `history`, `scored` and `serving` tables in step with the live feed.
@@ -62,28 +77,59 @@ class ContinuousRelease:
 
         received = month_number_at("received_at")
         first_month, open_month = reports.agg(F.min(received), F.max(received)).first()
-        previous = self.decisions().orderBy(F.desc("batch")).first()
+        last = self.decisions().orderBy(F.desc("batch")).first()
+        previous = Decision(*last) if last else None
         if open_month is None or (previous and open_month - 1 <= previous.closed_through):
             return
-        months = (previous.live_from if previous else first_month, open_month - 1)
-        history = self._merge_history(panel.read(), *months)
-        decision = (batch, *months, *self._contest(history, batch, previous))
+        live_from = previous.live_from if previous else first_month
+        decision = self._retrain(panel.read(), batch, live_from, open_month - 1, previous)
+        log.info("%s", decision)
         self._log().write(local_table(self.workspace.spark, [decision], _DECISIONS), batch)
 
     def read(self) -> DataFrame:
-        """The serving table of the release in force, which is empty until a month has closed."""
+        """The serving table of the release in force, which is empty before the first report."""
         spark, serving = self.workspace.spark, self.workspace.table("serving")
         if not spark.catalog.tableExists(serving):
             return local_table(spark, [], SERVING)
         return spark.table(serving)
 
     def decisions(self) -> DataFrame:
-        """A row per retraining: both AUCs, and the batch whose `release` is in force after it."""
+        """The `Decision` of every retraining so far."""
         return self._log().read()
 
     def _log(self) -> BatchedTable:
         return BatchedTable(self.workspace.spark, self.workspace.path("decisions"), _DECISIONS)
 
+    def _retrain(
+        self,
+        live: DataFrame,
+        batch: int,
+        live_from: int,
+        closed_through: int,
+        previous: Decision | None,
+    ) -> Decision:
+        """Train a candidate on the history so far, and publish it if it holds up."""
+        history = self._merge_history(live, live_from, closed_through)
+        candidate = train(history, self.settings)
+        incumbent_auc = None
+        if previous:
+            incumbent = RiskModel.load(self.workspace.spark, self._model_folder(previous.release))
+            incumbent_auc = held_out_auc(incumbent, candidate.test_tallies)
+        wins = incumbent_auc is None or (candidate.test_auc or 0) >= incumbent_auc - self.tolerance
+        if wins:
+            self._publish(candidate.model, history, batch)
+        return Decision(
+            batch=batch,
+            live_from=live_from,
+            closed_through=closed_through,
+            train_rows=candidate.model.rows,
+            test_rows=candidate.test_rows,
+            candidate_auc=candidate.test_auc,
+            incumbent_auc=incumbent_auc,
+            published=wins,
+            release=batch if wins else previous.release,
+        )
+
     def _merge_history(self, live: DataFrame, live_from: int, closed_through: int) -> DataFrame:
         # The feed speaks only for the months it was running, and there silence means no quake.
         closed = live.where(in_period() & month_number().between(live_from, closed_through))
@@ -96,20 +142,6 @@ class ContinuousRelease:
         replace_table(latest(merged, KEY, "rank").drop("rank"), table)
         return self.workspace.spark.table(table)
 
-    def _contest(self, history: DataFrame, batch: int, previous: Row | None) -> tuple:
-        """Train a candidate and publish it if it holds up; returns the figures of the decision."""
-        candidate = train(history, self.settings)
-        incumbent_auc = None
-        if previous:
-            incumbent = RiskModel.load(self.workspace.spark, self._model_folder(previous.release))
-            incumbent_auc = held_out_auc(incumbent, candidate.test_tallies)
-        wins = incumbent_auc is None or (candidate.test_auc or 0) >= incumbent_auc - self.tolerance
-        log.info("AUC %s against %s; publishing: %s", candidate.test_auc, incumbent_auc, wins)
-        if wins:
-            self._publish(candidate.model, history, batch)
-        sizes = (candidate.model.rows, candidate.test_rows)
-        return *sizes, candidate.test_auc, incumbent_auc, wins, batch if wins else previous.release
-
     def _publish(self, model: RiskModel, history: DataFrame, batch: int) -> None:
         model.save(self._model_folder(batch))
         # Unlike a batch run's, this forecast starts with the next month and not the next year.
