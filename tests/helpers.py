@@ -92,6 +92,27 @@ def cluster_conditions(spark: SparkSession):
         yield
 
 
+@contextmanager
+def losing_executors(spark: SparkSession):
+    """Forget all cached blocks and shuffle files after every checkpoint and every commit."""
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def then_lose(owner: type, name: str):
+        step = getattr(owner, name)
+
+        def forgetful(*arguments):
+            result = step(*arguments)
+            for cached in spark.sparkContext._jsc.getPersistentRDDs():
+                executor.blockManager().master().removeRdd(cached, True)
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+            return result
+
+        return patch.object(owner, name, forgetful)
+
+    with then_lose(type(spark.range(0)), "checkpoint"), then_lose(CommitFolder, "commit"):
+        yield
+
+
 @contextmanager
 def stop_at_commit(part: str, committed: bool = False):
     """Expect the enclosed job to die after it wrote a part's files, before or after the commit."""

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import assert_matches_sql, cluster_conditions, plan_of
+from tests.helpers import assert_matches_sql, cluster_conditions, losing_executors, plan_of
 from tremorcast.cli import available_queries
 
 QUERIES = available_queries()
@@ -77,3 +77,12 @@ class TestOnEmptyTables:
     @pytest.mark.parametrize("name", QUERIES)
     def test_copes(self, outcomes, name):
         outcomes[name].result()
+
+
+@pytest.mark.parametrize(
+    "name", ["publish_serving_table", "feed_state_months", "high_risk_regions", "lookup_as_of"]
+)
+def test_results_survive_the_loss_of_what_executors_hold(spark, odd_data, as_on_a_cluster, name):
+    with losing_executors(spark):
+        result = QUERIES[name](spark, odd_data)
+    assert_matches_sql(result, odd_data, SQL[name])

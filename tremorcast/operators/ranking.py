@@ -47,12 +47,10 @@ def area_under_roc(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def auc_by_state(rows: DataFrame) -> DataFrame:
     """The exact `auc` of each state, and one over all rows even if there are none."""
     scopes = F.create_map(F.lit("state"), F.col("state"), F.lit("all"), F.lit(""))
-    scoped = tally_scores(rows, ["state"]).select(
-        F.explode(scopes).alias("scope", "state"), PROB, *CLASSES
-    )
-    nothing = local_table(rows.sparkSession, [("all", "", 0.0, 0, 0)], scoped.schema.toDDL())
     by = ["scope", "state"]
-    return area_under_roc(merge_tallies(scoped.unionByName(nothing), by), by)
+    tallies = tally_scores(rows.select(F.explode(scopes).alias(*by), PROB, LABEL), by)
+    nothing = local_table(rows.sparkSession, [("all", "", 0.0, 0, 0)], tallies.schema.toDDL())
+    return area_under_roc(tallies.unionByName(nothing), by)
 
 
 def binned_auc(

@@ -53,13 +53,18 @@ def _running(
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
     labels = {"_slice": F.spark_partition_id(), "_table": F.lit(True)}
     sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumns(labels))
+    reaching = sliced
+    if by:
+        # A group can only reach into a slice by being its first, so all others need no summary.
+        firsts = sliced.groupBy("_slice").agg(F.min(F.struct(*by)).alias("_first")).drop("_slice")
+        reaching = sliced.join(F.broadcast(firsts), F.struct(*by) == F.col("_first"), "left_semi")
     by = by or ["_table"]
     piece = F.struct("_slice", *by)
 
     across = Window.partitionBy(*by)
     earlier = across.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy("_slice", *by)
+        reaching.groupBy("_slice", *by)
         .agg(*(aggregate(name).alias(name) for name in columns))
         .select(
             piece.alias("_piece"),

@@ -12,7 +12,7 @@ from tremorcast.operators.rows import latest
 from tremorcast.schema import FEED_LINES, KEY, OBSERVED, PANEL
 from tremorcast.sources.batched import BatchedTable, KeyedTable
 from tremorcast.sources.catalog import replace_table
-from tremorcast.sources.scratch import cached
+from tremorcast.sources.scratch import cached, checkpoint
 
 
 def ingest_files(
@@ -37,10 +37,10 @@ def build_state_history(
     quakes = feed.distinct_quakes(
         good_lines.select("quake_id", "line_id", "event_time", "mag", "place")
     )
-    with cached(feed.with_state(quakes, states)) as placed:
-        replace_table(placed.where(F.isnull("state")).drop("state"), unplaced_table)
-        panel = quake_panel(placed.withColumnRenamed("state", "area"))
-        replace_table(zero_fill(panel), history_table)
+    placed = checkpoint(feed.with_state(quakes, states))
+    replace_table(placed.where(F.isnull("state")).drop("state"), unplaced_table)
+    panel = quake_panel(placed.withColumnRenamed("state", "area"))
+    replace_table(zero_fill(panel), history_table)
 
 
 def screen_history(history: DataFrame, passed_table: str, quarantine_table: str) -> None:
