@@ -6,17 +6,17 @@ once with NumPy, and only sums over the few shared parameters leave the executor
 a rollup by month, so the calendar bounds a row however many records the area has.
 """
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorcast.session import ship_with_tasks
+
 _GROUPS_PER_BLOCK = 1024
 _MOST_PASSES = 100
 
@@ -56,11 +56,6 @@ class Slope(NamedTuple):
     hessian: np.ndarray
 
 
-def ship_with_tasks(module: str) -> None:
-    """Send a module's code along with each task, so that executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[module])
-
-
 def pack(months: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per `key` with the list of its `months`, of which it may have one row each."""
     fields = F.struct(*(F.col(name).cast("double").alias(name) for name in columns))

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremorcast.session import shuffle_width
 from tremorcast.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -75,7 +76,7 @@ def _running(
         .where(F.col("_slices") > 1)
     )
     # Only the first and the last group of a slice can reach into another: two rows per slice.
-    joined = sliced.repartitionById(sliced.rdd.getNumPartitions() or 1, "_slice").join(
+    joined = sliced.repartitionById(shuffle_width(rows.sparkSession), "_slice").join(
         F.broadcast(carried), piece == F.col("_piece"), "left"
     )
 
