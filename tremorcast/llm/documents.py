@@ -45,3 +45,28 @@ def repeat_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     decided = skew_join(rows, changes, ["key"], spread_by=["key"], table_rows=change_count)
     repeats = F.explode(F.array_repeat(F.lit(True), F.coalesce("copies", F.lit(1))))
     return decided.select("row", repeats).select("row.*")
+
+
+def keep_rows(documents: DataFrame, fates: DataFrame, mark: Column) -> DataFrame:
+    """The rows that stay, once each, with all their columns.
+
+    `fates` has one row per document: its `doc_id` and, only if it stays, its `kept_mark`. That is
+    its value of `mark`, a digest of its content, which is consulted only where an id repeats.
+    """
+    affected, disputes = checkpoint_with_totals(
+        fates.groupBy("doc_id")
+        .agg(F.count("kept_mark").alias("kept"), F.count("*").alias("rows"))
+        .where((F.col("kept") == 0) | (F.col("rows") > 1)),
+        F.count_if(F.col("kept") > 0),
+    )
+    undisputed = repeat_documents(documents, affected.withColumn("copies", F.lit(0)))
+    if not disputes:
+        return undisputed
+    key = F.struct("doc_id").alias("key")
+    winners = (
+        documents.select(key, mark.alias("kept_mark"), F.struct("*").alias("row"))
+        .join(affected.where(F.col("kept") > 0).select(key), "key", "left_semi")
+        .join(fates.select(key, "kept_mark"), ["key", "kept_mark"], "left_semi")
+        .dropDuplicates(["key", "kept_mark"])
+    )
+    return undisputed.union(winners.select("row.*"))

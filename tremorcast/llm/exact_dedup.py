@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorcast.llm.documents import ascii_lower, repeat_documents, whole_text
+from tremorcast.llm.documents import ascii_lower, keep_rows, whole_text
 from tremorcast.sources.scratch import checkpoint
 
 Normaliser = Callable[[Column], Column]
@@ -65,31 +65,9 @@ def drop_exact_duplicates(
     documents: DataFrame, normalise: Normaliser = ascii_lower, keep_largest_id: bool = True
 ) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns."""
-    fates = checkpoint(
-        exact_duplicates(documents, normalise, keep_largest_id)
-        .select("doc_id", F.when(F.col("kept"), F.col("text_sha256")).alias("kept_digest"))
-    )
-    losing = checkpoint(
-        fates.groupBy("doc_id")
-        .agg(F.count("kept_digest").alias("kept"), F.count("*").alias("rows"))
-        .where(F.col("kept") < F.col("rows"))
-    )
-    undisputed = repeat_documents(documents, losing.withColumn("copies", F.lit(0)))
-    key = F.struct("doc_id").alias("key")
-    disputed = losing.where(F.col("kept") > 0).select(key)
-    if disputed.isEmpty():
-        return undisputed
-
-    # These ids stand for both kept and dropped rows, which only their content tells apart.
-    content = normalise(whole_text())
-    winners = (
-        documents.select(key, content.alias("content"), F.struct("*").alias("row"))
-        .join(disputed, "key", "left_semi")
-        .withColumn("kept_digest", _digest(F.col("content")))
-        .join(fates.select(key, "kept_digest"), ["key", "kept_digest"], "left_semi")
-        .dropDuplicates(["key", "content"])
-    )
-    return undisputed.union(winners.select("row.*"))
+    kept_mark = F.when(F.col("kept"), F.col("text_sha256")).alias("kept_mark")
+    fates = exact_duplicates(documents, normalise, keep_largest_id).select("doc_id", kept_mark)
+    return keep_rows(documents, fates, _digest(normalise(whole_text())))
 
 
 def _digest(content: Column) -> Column:

@@ -3,17 +3,43 @@
 Where SQL can state a result, the DuckDB SQL for it stands beside the query.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorcast.llm import mixing
+from tremorcast.llm import mixing, packing, quality, token_files
 from tremorcast.llm.exact_dedup import exact_duplicates
 from tremorcast.llm.licenses import scan_licenses
+from tremorcast.llm.simhash import near_duplicates
 from tremorcast.sources.dataset import read_table
+from tremorcast.sources.scratch import fresh_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 2
+TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+
+
+def standard_packing(documents: DataFrame) -> DataFrame:
+    """The place and the checksum of every piece in sequences of 2,048 tokens."""
+    pieces = packing.cut_pieces(documents, TOKENIZER, SEQUENCE_TOKENS, end_id=0)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.best_fit(digests, SEQUENCE_TOKENS)
+
+
+def standard_quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+    """The classifier learned from the quality labels of the documents that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~_held_out())
+    return quality.train(
+        read_table(spark, folder, "documents"),
+        labels.select("doc_id", F.col("quality").alias("label")),
+    )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
 def standard_mix(documents: DataFrame) -> DataFrame:
@@ -62,3 +88,31 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.get(found, 0)["dice"].alias("dice"),
         F.array_join(F.sort_array(F.array_distinct(found["license"])), ",").alias("licenses"),
     )
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into as few training sequences as best fit finds; one row per piece."""
+    return standard_packing(read_table(spark, folder, "documents"))
+
+
+def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and the smallest id among its near copies and theirs."""
+    return near_duplicates(read_table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, from a model that never saw the held-out third's labels."""
+    score = standard_quality_model(spark, folder).score()
+    return (
+        read_table(spark, folder, "documents")
+        .select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    )
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as coded token ids; returns each document as it is read back."""
+    files = fresh_folder(spark)
+    token_files.write_token_files(read_table(spark, folder, "documents"), files, TOKENIZER, end_id=2)
+    stored = token_files.read_documents(spark, files)
+    return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
