@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from tremorcast.llm import mixing, packing, quality, token_files
 from tremorcast.llm.exact_dedup import exact_duplicates
+from tremorcast.llm.graph_search import search
 from tremorcast.llm.licenses import scan_licenses
+from tremorcast.llm.lm_scoring import cross_entropy_difference
+from tremorcast.llm.nn_descent import build_graph
+from tremorcast.llm.pii import pseudonymise
 from tremorcast.llm.simhash import near_duplicates
 from tremorcast.sources.dataset import read_table
 from tremorcast.sources.scratch import fresh_folder
@@ -38,6 +42,10 @@ def standard_quality_model(spark: SparkSession, folder: str) -> quality.QualityM
     )
 
 
+def _listed(names: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(names)), ",")
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
@@ -86,7 +94,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         F.get(found, 0)["license"].alias("license"),
         F.get(found, 0)["dice"].alias("dice"),
-        F.array_join(F.sort_array(F.array_distinct(found["license"])), ",").alias("licenses"),
+        _listed(found["license"]).alias("licenses"),
     )
 
 
@@ -116,3 +124,27 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, folder, "documents"), files, TOKENIZER, end_id=2)
     stored = token_files.read_documents(spark, files)
     return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    asking = embeddings.where(F.col("vec_id") % 20 == 0)
+    asking = asking.select(F.col("vec_id").alias("query_id"), "embedding")
+    return search(build_graph(embeddings, max_results=20), asking, k=20)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much less each document resembles those labelled good than the corpus as a whole."""
+    trusted = read_table(spark, folder, "labels").where(F.col("quality") == 1)
+    return cross_entropy_difference(read_table(spark, folder, "documents"), trusted)
+
+
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text with surrogates for its personal data, and how many of which kinds it got."""
+    return pseudonymise(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "text",
+        F.size("spans").alias("n_replaced"),
+        _listed(F.col("spans.kind")).alias("kinds"),
+    )
