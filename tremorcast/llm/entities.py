@@ -10,6 +10,9 @@ import regex
 
 from tremorcast.llm.names import CLASS_OF_GIVEN_NAME, TITLES
 
+# Addresses that mean the same on every machine.
+_NOBODY = ("0.0.0.0", "127.0.0.1", "255.255.255.0", "255.255.255.255", "::", "::1")
+
 
 class Mention(NamedTuple):
     """A span of a text. Its `value` is the same for all spellings of the same entity."""
@@ -53,7 +56,7 @@ def _address(text: str) -> str | None:
         address = ipaddress.ip_address(text)
     except ValueError:
         return None
-    return None if address.is_loopback or address.is_unspecified else str(address)
+    return None if str(address) in _NOBODY else str(address)
 
 
 def _credential(text: str) -> str | None:
