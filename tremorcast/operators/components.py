@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorcast.operators.joins import skew_join
-from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals
+from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals, without_estimates
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, edge_count = _distinct_edges(edges)
     while edge_count:
-        leaders, moved = _contract(edges, 2 * edge_count, seed=len(merges))
+        leaders, moved = _contract(without_estimates(edges), 2 * edge_count, seed=len(merges))
         merges.append((leaders, 2 * edge_count))
         edges, edge_count = _distinct_edges(moved)
     if not merges:
