@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tremorcast.llm.arrays import scramble
 from tremorcast.session import shuffle_width
 
 _SAMPLE_ROWS = 1_000_000
@@ -26,7 +27,7 @@ _LEAST_SAMPLE_TO_SPLIT = 32
 _SHARD_ROWS = 1_000_000
 _MOST_SHARDS = 1 << 21
 _LEAF_ROWS = 256
-_VANTAGE_TRIALS = 6
+_VANTAGE_TRIALS = 3
 
 
 class _Split(NamedTuple):
@@ -86,13 +87,15 @@ def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _best_split(points: np.ndarray, reach: int) -> _Split:
-    """Of a few vantage points and all radii, the one whose larger branch is smallest."""
-    trials = []
-    for vantage in points[:: -(-len(points) // _VANTAGE_TRIALS)]:
+    """Of a few vantage points and all radii, the one whose larger branch is smallest.
+
+    Some are members and some lie anywhere, since a dense cluster is split best from afar.
+    """
+    members, trials = points[:: -(-len(points) // _VANTAGE_TRIALS)], []
+    for vantage in (*members, *scramble(members)):
         within = np.bincount(np.bitwise_count(points ^ vantage), minlength=65 + reach).cumsum()
         inner, outer = within[reach:], len(points) - within[:65]
-        cost = 2 * np.maximum(inner, outer) + np.minimum(inner, outer)
-        cost[np.maximum(inner, outer) == len(points)] = 4 * len(points)
+        cost = np.maximum(inner, outer) + np.minimum(inner, outer) / (len(points) + 1)
         trials.append((cost.min(), vantage, int(cost.argmin())))
     _, vantage, radius = min(trials)
     distance = np.bitwise_count(points ^ vantage)
