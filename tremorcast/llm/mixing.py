@@ -129,7 +129,8 @@ def _solve_duals(
     expected = F.col("words") * rate
     reachable = F.least(F.col("target"), F.sum("words") * max_copies)
     gradient = F.sum(expected) - F.greatest(reachable, F.lit(0))
-    curvature = F.sum(F.when(rate < max_copies, expected * F.pow("size", size_power)))
+    lever = F.pow("size", size_power)
+    curvature = F.sum(F.when(F.exp(F.col("tilt") * lever) <= max_copies, expected * lever))
 
     for _ in range(_MOST_STEPS):
         slopes = (
@@ -151,7 +152,7 @@ def _newton_step(slopes: DataFrame) -> DataFrame:
     solved = F.abs(gradient) <= F.greatest(_TOLERANCE * F.col("target"), F.lit(0.5))
     below = F.when(gradient < 0, tilt).otherwise(F.col("below"))
     above = F.when(gradient > 0, tilt).otherwise(F.col("above"))
-    newton = tilt - F.try_divide(gradient, F.coalesce("curvature", F.pow("source_size", 2)))
+    newton = tilt - F.try_divide(gradient, "curvature")
     moved = F.when((below < newton) & (newton < above), newton).otherwise((below + above) / 2)
     return slopes.withColumns(
         {
