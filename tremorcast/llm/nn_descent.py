@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tremorcast.llm import parcels
 from tremorcast.llm.arrays import places_within
 from tremorcast.operators.running import with_place
-from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals
+from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals, without_estimates
 
 _log = logging.getLogger(__name__)
 
@@ -118,7 +118,7 @@ def store(rows: DataFrame) -> DataFrame:
     """Checkpoint one pass and release its shuffle files, which would pile up over the passes."""
     stored = checkpoint(rows)
     rows.rdd.cleanShuffleDependencies(blocking=True)
-    return stored
+    return without_estimates(stored)
 
 
 def build_graph(
