@@ -30,13 +30,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_data(data_folder):
+    return os.path.join(data_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_folder):
+    return os.path.join(data_folder, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data(data_folder):
+    return os.path.join(data_folder, "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """The models against brute-force optima."""
 
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tests.brute_force import RiskOptimum, state
 from tests.helpers import assert_rows, rows_of, sql_rows
 from tremorcast.functions.probability import positive_probability
 from tremorcast.models import risk
+from tremorcast.models.blocks import steps_until_settled
 from tremorcast.models.challenger import Challenger, with_past
 from tremorcast.models.coding import (
     Grain,
@@ -24,19 +26,18 @@ from tremorcast.models.coding import (
     tally,
 )
 from tremorcast.models.counts import expected_counts
+from tremorcast.models.portable import as_pipeline, export
 from tremorcast.models.risk import FitSettings, RiskModel
 from tremorcast.models.selection import backtest, cross_validate, held_out_auc
 from tremorcast.models.trends import area_trends
+from tremorcast.models.uncertainty import forecast_with_errors
 from tremorcast.plans.experiments import challenge
 from tremorcast.queries import evaluation, inputs, modelling
 from tremorcast.queries import shared_sql as sql
 from tremorcast.schema import KEY, LABEL, PANEL, PROB
+from tremorcast.sources.commits import CommitFolder
 from tremorcast.sources.dataset import read_table
 
-SOLVERS = pytest.mark.parametrize(
-    "settings", [FitSettings(), FitSettings(mllib_levels=0)], ids=["mllib", "distributed"]
-)
-
 
 @pytest.fixture
 def history(table):
@@ -65,16 +66,14 @@ def assert_optimal(model, frame, rows):
     assert [row[-1] for row in scored] == pytest.approx(exact, abs=1e-4)
 
 
-@SOLVERS
-def test_fit_reaches_the_optimum_when_one_row_has_most_copies(history, settings):
+def test_fit_reaches_the_optimum_when_one_row_has_most_copies(history):
     rows = planted_rows() + [("NV", 2001, 123, 1)] * 2000 + [("", 2005, 0, 2), ("VT", 1, 1, 1)]
-    assert_optimal(risk.fit(history(rows), settings=settings), history(rows), rows)
+    assert_optimal(risk.fit(history(rows)), history(rows), rows)
 
 
-@SOLVERS
-def test_one_state_and_a_constant_year_can_be_fitted(history, settings):
+def test_one_state_and_a_constant_year_can_be_fitted(history):
     rows = [("CA", 2020, month, int(month > 8)) for month in range(1, 13)]
-    model = risk.fit(history(rows), settings=settings)
+    model = risk.fit(history(rows))
     assert_optimal(model, history(rows), rows)
     assert ("year", 0.0, 0.0) in rows_of(model.terms())
 
@@ -94,12 +93,12 @@ def test_fit_and_auc_equal_plain_mllib_on_the_raw_rows(history):
         StringIndexer(inputCol="area", outputCol="code"),
         OneHotEncoder(inputCol="code", outputCol="indicators"),
         VectorAssembler(inputCols=["indicators", "month", "year"], outputCol="features"),
-        LogisticRegression(labelCol=LABEL, regParam=0.01),
+        LogisticRegression(labelCol=LABEL, regParam=0.01, tol=1e-12),
     ]
     plain = Pipeline(stages=stages).fit(frame)
     model = risk.fit(frame)
     assert model.intercept == pytest.approx(plain.stages[-1].intercept, abs=1e-3)
-    assert model.mllib.stages[-1].coefficients.toArray() == pytest.approx(
+    assert as_pipeline(model).stages[-1].coefficients.toArray() == pytest.approx(
         plain.stages[-1].coefficients.toArray(), abs=1e-5
     )
     evaluator = BinaryClassificationEvaluator(labelCol=LABEL, numBins=0)
@@ -118,24 +117,70 @@ def test_saving_replaces_the_earlier_model_and_changes_no_probability(spark, his
     assert [row[0] for row in reloaded if row[-1] is None] == ["VT"]
 
 
-def test_the_exported_mllib_model_scores_alike(history, tmp_path):
-    frame = history(planted_rows())
+def test_a_loaded_model_is_exported_in_place_of_the_last_and_scores_alike(spark, history, tmp_path):
+    frame = history([*planted_rows(), ("CA-7", 2001, 2, 1), ("", 2001, 2, 0)])
+    export(risk.fit(frame.where("area = 'WA'")), tmp_path / "export")
     model = risk.fit(frame)
-    exported = PipelineModel.load(model.export_mllib(tmp_path))
-    predicted = exported.transform(frame.select(*KEY, Grain.STATE.level()))
+    model.save(tmp_path / "model")
+    path = export(RiskModel.load(spark, tmp_path / "model"), tmp_path / "export")
+
+    assert path == CommitFolder(spark, tmp_path / "export").current()
+    exported = PipelineModel.load(path)
+    assert all(type(stage).__module__.startswith("pyspark.ml") for stage in exported.stages)
+    predicted = exported.transform(frame.select(*KEY))
     assert_rows(
         predicted.select(*KEY, positive_probability(F.col("probability"))),
         model.score(frame.select(*KEY)),
     )
 
 
+def test_the_portable_area_model_scores_as_the_optimum(spark, odd_data):
+    rows = labelled(odd_data, level=str)
+    result = rows_of(modelling.export_portable_model(spark, odd_data))
+    assert_rows([row[:3] for row in result], {row[:3] for row in rows})
+    fitted, exported, margin, prediction = np.array([row[3:] for row in result]).T
+    assert fitted == pytest.approx(RiskOptimum(rows).predict(result), abs=1e-6)
+    assert exported == pytest.approx(fitted, abs=1e-10)
+    assert brute_force.sigmoid(margin) == pytest.approx(fitted)
+    assert list(prediction) == list(exported > 0.5)
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(history, caplog):
+    risk.fit(history(planted_rows()))
+    assert "not converged" not in caplog.text
+    risk.fit(history(planted_rows()), settings=FitSettings(max_iterations=1))
+    assert "not converged after 1 iterations" in caplog.text
+    with pytest.raises(ArithmeticError, match="not converged"):
+        list(steps_until_settled(3))
+
+
+def test_standard_errors_are_the_jackknife_over_years(history):
+    rows = [row for row in planted_rows() if row[1] > 2015]
+    rows += [("VT", 2017, 1, 1), ("VT", 2017, 2, 0)]
+    refits = [RiskOptimum([row for row in rows if row[1] != year]) for year in range(2016, 2020)]
+    whole, expected = RiskOptimum(rows), []
+    for month in product(whole.levels, (2020, 2021), range(1, 13)):
+        chances = np.array([fit.predict([month])[0] for fit in refits if month[0] in fit.levels])
+        error = np.sqrt((len(chances) - 1) * chances.var())
+        expected.append((*month, whole.predict([month])[0], len(chances), error))
+
+    result = sorted(rows_of(forecast_with_errors(history(rows), horizon=2021)))
+    assert result == [pytest.approx(row, abs=1e-6) for row in sorted(expected)]
+
+
+def test_refits_with_one_class_give_no_standard_error(history):
+    rows = [("CA", 2019, 1, 0), ("CA", 2020, 1, 0), ("CA", 2020, 2, 1)]
+    result = forecast_with_errors(history(rows), horizon=2021)
+    assert_rows(result.select("refits", "std_error"), [(1, None)] * 12)
+    assert forecast_with_errors(history(rows[:2])).isEmpty()
+
+
 def test_sparse_features_are_the_vectors_that_the_fit_uses(history):
     index = frequency_index(history([(area, 2022, 3, 0) for area in "bbca"]), Grain.STATE)
     assert_rows(index, [("b", 2, 0, False), ("a", 1, 1, False), ("c", 1, 2, True)])
 
     months = history([("a", 2022, 3, 0), ("b", 2022, 0, 0), ("c", 0, 5, 0), ("z", 2022, 1, 0)])
-    levelled = months.select(*KEY, Grain.STATE.level())
-    vectors = Pipeline(stages=encoding_stages("bac")).fit(levelled).transform(levelled)
+    vectors = Pipeline(stages=encoding_stages("bac")).fit(months).transform(months)
     dense = {row.area: row.features.toArray().tolist() for row in vectors.collect()}
     assert dense == {"a": [0, 1, 3, 2022], "b": [1, 0, 0, 2022], "c": [0, 0, 5, 0]}
     assert dense == {
@@ -169,10 +214,27 @@ def test_area_effects_forecast_the_coming_year(spark, request, data):
     exact = RiskOptimum(rows)
     assert [row[3] for row in forecast] == pytest.approx(exact.predict(forecast), abs=1e-4)
 
-    clean = inputs.clean(spark, folder)
-    distributed = risk.fit(clean, Grain.AREA, FitSettings(mllib_levels=10))
-    assert distributed.mllib is None and distributed.levels == len(areas)
-    assert distributed.weights == pytest.approx(exact.weights[-2:], abs=1e-7)
+
+def test_a_thousand_area_effects_are_optimal_and_saved(spark, large_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(modelling, "fresh_folder", lambda _: tmp_path)
+    forecast = modelling.area_effect_model(spark, large_data)
+    saved = RiskModel.load(spark, tmp_path)
+    assert saved.levels > 900
+    assert_rows(saved.score(forecast.select(*KEY)), forecast)
+
+    # The objective is strictly convex, so a vanishing gradient proves the optimum.
+    area, year, month, label = zip(*labelled(large_data, level=str))
+    names, level, sizes = np.unique(area, return_inverse=True, return_counts=True)
+    effect_of = dict(rows_of(saved.effects.select("level", "effect")))
+    effects, numeric = np.array([effect_of[name] for name in names]), np.array([month, year]).T
+    margin = saved.intercept + effects[level] + numeric @ saved.weights
+    residual = (brute_force.sigmoid(margin) - np.equal(label, 1)) / len(label)
+    variances = sizes * (len(label) - sizes) / len(label) / (len(label) - 1)
+    by_effect = np.bincount(level, residual) + 0.01 * variances * effects
+    by_weight = residual @ numeric + 0.01 * numeric.var(axis=0, ddof=1) * saved.weights
+    rarest = np.flatnonzero(sizes == sizes.min())[-1]
+    assert effects[rarest] == 0
+    assert np.abs([residual.sum(), *by_weight, *np.delete(by_effect, rarest)]).max() < 1e-8
 
 
 def test_every_area_trend_is_optimal(spark, odd_data, history):
@@ -205,9 +267,10 @@ def test_more_areas_than_one_block_holds(spark):
     assert tuple(trends) == (2500, pytest.approx(0, abs=1e-9))
 
 
-def test_cross_validation(spark, odd_data):
+def test_cross_validation_saves_the_best_refit(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(modelling, "fresh_folder", lambda _: tmp_path)
     rows = labelled(odd_data)
-    trials, refitted = cross_validate(inputs.clean(spark, odd_data), (0.001, 0.1))
+    trials, refitted = modelling.tune_penalty(spark, odd_data), RiskModel.load(spark, tmp_path)
     losses = defaultdict(list)
     for trial in trials.collect():
         exact = RiskOptimum([row for row in rows if row[1] % 5 != trial.fold], trial.penalty)

@@ -6,6 +6,8 @@ once with NumPy, and only sums over the few shared parameters leave the executor
 a rollup by month, so the calendar bounds a row however many records the area has.
 """
 
+import logging
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tremorcast.session import ship_with_tasks
 
+log = logging.getLogger(__name__)
+
 _GROUPS_PER_BLOCK = 1024
 _MOST_PASSES = 100
 
@@ -49,7 +53,10 @@ class Block:
 
 
 class Slope(NamedTuple):
-    """An objective and its first two derivatives at some point."""
+    """An objective and its first two derivatives at some point.
+
+    For a sum of independent objectives, the derivatives have one more axis in front.
+    """
 
     value: float
     gradient: np.ndarray
@@ -73,8 +80,8 @@ def map_blocks(packed: DataFrame, solve: Callable[[Block], Sequence], schema: st
     return packed.mapInArrow(solve_partition, schema)
 
 
-def summed_slope(packed: DataFrame, slope_of: Callable[[Block], Slope], size: int) -> Slope:
-    """The slope of an objective with `size` parameters that is a sum over the groups."""
+def summed_slope(packed: DataFrame, slope_of: Callable[[Block], Slope], *shape: int) -> Slope:
+    """The slope of an objective that is a sum over the groups; its parameters have that `shape`."""
 
     def flat(block: Block) -> Sequence:
         values = np.concatenate([np.ravel(part) for part in slope_of(block)])
@@ -82,7 +89,8 @@ def summed_slope(packed: DataFrame, slope_of: Callable[[Block], Slope], size: in
 
     parts = map_blocks(packed, flat, "slot bigint, value double")
     sums = np.array([value for _, value in sorted(parts.groupBy("slot").sum("value").collect())])
-    return Slope(sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size))
+    gradient, hessian = np.split(sums[1:], [math.prod(shape)])
+    return Slope(sums[0], gradient.reshape(shape), hessian.reshape(*shape, -1))
 
 
 def minimise(
@@ -94,21 +102,30 @@ def minimise(
     """Newton's method with step halving on a convex objective; one pass over the data per try.
 
     It stops when the next step promises less than `tolerance`, and returns the point reached and
-    the last slope seen. Directions in which the objective is flat are left alone.
+    the last slope seen. Directions in which the objective is flat are left alone. A fit that
+    runs out of passes first is returned with a warning.
     """
     point, slope, share = start, slope_at(start), 1.0
     for _ in range(most_passes):
-        step = np.linalg.pinv(slope.hessian, 1e-12, hermitian=True) @ slope.gradient
-        if slope.gradient @ step < 2 * max(tolerance, 1e-14 * abs(slope.value)):
+        inverse = np.linalg.pinv(slope.hessian, 1e-12, hermitian=True)
+        step = np.einsum("...ij,...j->...i", inverse, slope.gradient)
+        if np.vdot(slope.gradient, step) < 2 * max(tolerance, 1e-14 * abs(slope.value)):
             return point - step, slope
         tried = slope_at(point - share * step)
         if tried.value <= slope.value:
             point, slope, share = point - share * step, tried, 1.0
         else:
             share /= 2
+    log.warning("the fit had not converged after %d iterations", most_passes)
     return point, slope
 
 
+def steps_until_settled(most: int) -> Iterator[int]:
+    """Count the steps of a loop inside a task, and fail the task if the loop uses them all up."""
+    yield from range(most)
+    raise ArithmeticError(f"the fit had not converged after {most} steps")
+
+
 def expit(margin: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(margin / 2)

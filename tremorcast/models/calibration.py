@@ -1,27 +1,86 @@
-"""Correcting forecast probabilities with observed outcomes, without changing their order."""
+"""Correcting forecast probabilities with observed outcomes, without changing their order.
 
-from pyspark.ml.regression import IsotonicRegression
+The fit pools adjacent violators. They may be pooled in any order, so ordered slices are pooled side
+by side and then merged, several at a time, until one is left. The pools of a slice all have
+different shares of positives, which keeps their number below about `pairs ** (2 / 3)`.
+"""
+
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorcast.operators.running import running_maxima
 from tremorcast.schema import PROB
-from tremorcast.sources.scratch import checkpoint_with_totals
+from tremorcast.session import ship_with_tasks, shuffle_width
+from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals
 
 CALIBRATED = "calibrated_prob"
 
+_SLICES_PER_MERGE = 16
+_POOLS = "low double, high double, positives long, pairs long, next_low double, next_rate double"
+
+
+class _Pool(NamedTuple):
+    low: float
+    high: float
+    positives: int
+    pairs: int
+
 
 def recalibrate(forecast: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add `calibrated_prob`: the isotonic regression of the pairs' `outcome` on probability.
 
-    It is null if there are no pairs. Ties are pooled before the fit, so a popular probability is
-    one weighted point. The fitted steps must all have different shares of positives, which keeps
-    their number, and so the model that tasks receive, below about `pairs ** (2 / 3)`.
+    It is linear between paired probabilities, constant beyond both ends, and null if there are no
+    pairs. The steps stay in a table, and each is carried along the sorted forecast to the next.
     """
-    pooled = pairs.groupBy(PROB).agg(F.avg("outcome").alias("rate"), F.count("*").alias("pairs"))
-    points, point_count = checkpoint_with_totals(pooled, F.count("*"))
-    if not point_count:
-        return forecast.withColumn(CALIBRATED, F.lit(None).cast("double"))
-    regression = IsotonicRegression(
-        featuresCol=PROB, labelCol="rate", weightCol="pairs", predictionCol=CALIBRATED
+    rate = (F.col("positives") / F.col("pairs")).alias("rate")
+    pools, lowest_rate = checkpoint_with_totals(_isotonic_pools(pairs), F.min(rate))
+    step = F.struct("high", rate, "next_low", "next_rate").alias("step")
+    timeline = pools.select(F.col("low").alias(PROB), step).unionByName(forecast, True)
+    order = [PROB, F.isnull("step"), F.xxhash64(*forecast.columns)]
+
+    step = F.col("running_step")
+    progress = F.try_divide(F.col(PROB) - step["high"], step["next_low"] - step["high"])
+    value = step["rate"] + F.greatest(progress, F.lit(0)) * (step["next_rate"] - step["rate"])
+    return (
+        running_maxima(timeline, ["step"], order)
+        .where(F.isnull("step"))
+        .select(*forecast.columns, F.coalesce(value, F.lit(lowest_rate)).alias(CALIBRATED))
     )
-    return regression.fit(points).transform(forecast)
+
+
+def _isotonic_pools(pairs: DataFrame) -> DataFrame:
+    """The fitted pools. Ties are counted first, so a popular probability is a single row."""
+    pools = pairs.groupBy(F.col(PROB).alias("low")).agg(
+        F.max(PROB).alias("high"), F.sum("outcome").alias("positives"), F.count("*").alias("pairs")
+    )
+    slices = shuffle_width(pairs.sparkSession)
+    while True:
+        ordered = pools.repartitionByRange(slices, "low").sortWithinPartitions("low")
+        pools = ordered.select(*_Pool._fields).mapInArrow(_pool_slice, _POOLS)
+        if slices == 1:
+            return pools
+        pools, slices = checkpoint(pools), -(-slices // _SLICES_PER_MERGE)
+
+
+def _pool_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rising: list[_Pool] = []
+    for batch in batches:
+        for low, high, positives, pairs in zip(*batch.to_pydict().values()):
+            while rising and rising[-1].positives * pairs >= positives * rising[-1].pairs:
+                last = rising.pop()
+                low, positives, pairs = last.low, last.positives + positives, last.pairs + pairs
+            rising.append(_Pool(low, high, positives, pairs))
+    if rising:
+        linked = (
+            (*pool, following.low, following.positives / following.pairs)
+            for pool, following in pairwise([*rising, rising[-1]])
+        )
+        yield pa.record_batch(list(zip(*linked)), names=[*_Pool._fields, "next_low", "next_rate"])
+
+
+ship_with_tasks(__name__)

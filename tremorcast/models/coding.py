@@ -56,11 +56,6 @@ def weighted_examples(tallies: DataFrame) -> DataFrame:
     return examples.where(F.col("weight") > 0)
 
 
-def level_sizes(tallies: DataFrame) -> DataFrame:
-    """Each level's `row_count`."""
-    return tallies.groupBy("level").agg(F.sum(tallied_rows()).alias("row_count"))
-
-
 def frequency_index(clean: DataFrame, grain: Grain) -> DataFrame:
     """Number any number of levels from 0 by falling `row_count`, ties in code point order."""
     sizes = clean.groupBy(grain.level()).agg(F.count("*").alias("row_count"))
@@ -72,11 +67,12 @@ def frequency_index(clean: DataFrame, grain: Grain) -> DataFrame:
     )
 
 
-def encoding_stages(levels: Sequence[str]) -> list:
-    """The MLlib stages that build `features` for levels listed in index order."""
+def encoding_stages(levels: Sequence[str], grain: Grain = Grain.STATE) -> list:
+    """The MLlib stages that build `features` from area-months, for levels listed in index order."""
+    level = "substring_index(area, '-', 1)" if grain is Grain.STATE else "area"
     # MLlib refuses a category whose name is empty, which a level may be.
     stages = [
-        SQLTransformer(statement="SELECT *, concat('is_', level) AS category FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, concat('is_', {level}) AS category FROM __THIS__"),
         StringIndexerModel.from_labels(
             [f"is_{level}" for level in levels],
             inputCol="category",

@@ -1,113 +1,141 @@
-"""The risk model's logistic regression for more levels than fit into one coefficient vector.
+"""The risk model's logistic regression, for any number of levels and of fits at once.
 
 Given the intercept and the weights of month and year, each level's best effect depends on that
 level's rows alone. Tasks solve those one-dimensional problems, which leaves a convex problem in
-three shared parameters. Each of its Newton steps is one scan, and the tallies never move again.
+three shared parameters per fit. A Newton step of all the fits together is one scan, and the tallies
+never move again.
 """
 
 import math
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tremorcast.models import blocks
 from tremorcast.models.blocks import Block, Slope, expit, safe_share
 from tremorcast.models.coding import NUMERIC_FEATURES
 from tremorcast.models.moments import Moments
+from tremorcast.session import ship_with_tasks
 from tremorcast.sources.scratch import checkpoint
 
+EFFECTS = "level string, row_count bigint, is_baseline boolean, effect double"
+
 _TOLERANCE = 1e-9
 _MOST_STEPS = 100
 _SETTLED = 1e-10
 
 
 def fit_effects(
-    tallies: DataFrame, moments: Moments, baseline: str, penalty: float, most_passes: int
-) -> tuple[float, list[float], DataFrame]:
-    """The intercept, the weights of month and year, and a table with each level's `effect`."""
-    packed = checkpoint(
-        blocks.pack(tallies, "level", [*NUMERIC_FEATURES, "positives", "negatives"])
-    )
-    means, deviations = np.array(moments.means), np.array(moments.deviations)
-    scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
-    objective = _Objective(moments.rows, means, scales, baseline, penalty)
+    tallies: DataFrame, moments: Sequence[Moments], penalties: Sequence[float], most_passes: int
+) -> tuple[np.ndarray, DataFrame]:
+    """Each `fit`'s intercept and weights of month and year, and a table of its levels' effects.
+
+    A fit with one class only gets an infinite intercept, and zeros for all else.
+    """
+    keyed = tallies.withColumn("group", F.struct("fit", "level"))
+    packed = checkpoint(blocks.pack(keyed, "group", [*NUMERIC_FEATURES, "positives", "negatives"]))
+    objective = _Objective(moments, penalties)
+
+    best = np.zeros((len(moments), 1 + len(NUMERIC_FEATURES)))
+    for fit in np.flatnonzero(objective.learnable):
+        best[fit, 0] = math.log(
+            moments[fit].positives / (moments[fit].rows - moments[fit].positives)
+        )
 
     def slope_at(shared: np.ndarray) -> Slope:
-        return blocks.summed_slope(packed, partial(objective.slope, shared=shared), len(shared))
+        return blocks.summed_slope(packed, partial(objective.slope, shared=shared), *shared.shape)
+
+    if objective.learnable.any():
+        best, _ = blocks.minimise(slope_at, best, _TOLERANCE, most_passes)
+    solve = partial(objective.effect_rows, shared=best)
+    effects = checkpoint(blocks.map_blocks(packed, solve, f"fit int, {EFFECTS}"))
+
+    weights = best[:, 1:] * objective.scales
+    certain = [math.inf if each.positives else -math.inf for each in moments]
+    intercepts = best[:, 0] - (weights * objective.means).sum(axis=1)
+    return np.column_stack([np.where(objective.learnable, intercepts, certain), weights]), effects
 
-    overall_log_odds = math.log(moments.positives / (moments.rows - moments.positives))
-    start = np.array([overall_log_odds, 0.0, 0.0])
-    best, _ = blocks.minimise(slope_at, start, _TOLERANCE, most_passes)
 
-    effects = blocks.map_blocks(
-        packed,
-        partial(objective.effect_rows, shared=best),
-        "level string, row_count bigint, is_baseline boolean, effect double",
-    )
-    weights = best[1:] * scales
-    return float(best[0] - weights @ means), weights.tolist(), checkpoint(effects)
+class _Solved(NamedTuple):
+    """A block under given shared parameters: two arrays by month, then four by level."""
+
+    design: np.ndarray
+    margin: np.ndarray
+    sizes: np.ndarray
+    effects: np.ndarray
+    ridge: np.ndarray
+    is_baseline: np.ndarray
 
 
 class _Objective:
-    """Mean log loss plus the ridge penalty, with month and year standardised."""
+    """Each fit's mean log loss plus its ridge penalty, with month and year standardised."""
 
-    def __init__(
-        self, rows: int, means: np.ndarray, scales: np.ndarray, baseline: str, penalty: float
-    ):
-        self._rows = rows
-        self._means = means
-        self._scales = scales
-        self._baseline = baseline
-        self._penalty = penalty
+    def __init__(self, moments: Sequence[Moments], penalties: Sequence[float]):
+        deviations = np.array([each.deviations for each in moments])
+        self.scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+        self.means = np.array([each.means for each in moments])
+        self.learnable = np.array([each.has_both_classes for each in moments])
+        self._rows = np.array([each.rows for each in moments], float)
+        self._baselines = np.array([each.baseline for each in moments], object)
+        self._penalties = np.array(penalties, float)
 
     def slope(self, block: Block, shared: np.ndarray) -> Slope:
-        """The block's share of the objective when each of its levels takes its best effect."""
-        design, counts = self._design(block), block["positives"] + block["negatives"]
-        effects, ridge, free = self._best_effects(block, design @ shared)
-        margin = design @ shared + block.spread(effects)
+        """The block's share of each objective when each of its levels takes its best effect."""
+        fit, counts = block.keys.field("fit").to_numpy(), block["positives"] + block["negatives"]
+        design, margin, sizes, effects, ridge, is_baseline = self._solve(block, shared)
         chance = expit(margin)
-
         weighted = design * (counts * chance * (1 - chance))[:, None]
-        coupling = block.total(weighted)[free]
-        # The effects follow the shared parameters, which flattens the curvature by this much.
-        following = coupling.T @ (coupling / (coupling[:, 0] + ridge[free])[:, None])
-        shared_ridge = self._penalty * counts.sum() * np.array([0.0, 1.0, 1.0])
-
-        loss = counts @ np.logaddexp(0, margin) - block["positives"] @ margin
-        value = loss + (ridge @ effects**2 + shared_ridge @ shared**2) / 2
-        gradient = design.T @ (counts * chance - block["positives"]) + shared_ridge * shared
-        hessian = design.T @ weighted - following + np.diag(shared_ridge)
-        return Slope(value / self._rows, gradient / self._rows, hessian / self._rows)
+        shared_ridge = np.outer(self._penalties[fit] * sizes, [0.0, 1.0, 1.0])
+
+        value = block.total(counts * np.logaddexp(0, margin) - block["positives"] * margin)
+        value += (ridge * effects**2 + (shared_ridge * shared[fit] ** 2).sum(axis=1)) / 2
+        gradient = block.total(design * (counts * chance - block["positives"])[:, None])
+        gradient += shared_ridge * shared[fit]
+        hessian = block.total(weighted[:, :, None] * design[:, None])
+        # The effects follow the shared parameters, which flattens the curvature.
+        free, coupling = ~is_baseline, hessian[~is_baseline, 0]
+        following = coupling / (coupling[:, 0] + ridge[free])[:, None]
+        hessian[free] -= coupling[:, :, None] * following[:, None]
+        hessian += shared_ridge[:, None] * np.eye(3)
+
+        share = np.zeros((len(shared), len(fit)))
+        share[fit, np.arange(len(fit))] = self.learnable[fit] / self._rows[fit]
+        return Slope((share @ value).sum(), share @ gradient, np.tensordot(share, hessian, 1))
 
     def effect_rows(self, block: Block, shared: np.ndarray) -> Sequence:
-        """Level, row count, whether it is the baseline, and best effect."""
-        effects, _, free = self._best_effects(block, self._design(block) @ shared)
-        sizes = block.total(block["positives"] + block["negatives"])
-        return block.keys, sizes.astype(np.int64), ~free, effects
+        """Fit, level, row count, whether it is the baseline, and best effect."""
+        solved = self._solve(block, shared)
+        sizes = solved.sizes.astype(np.int64)
+        return *block.keys.flatten(), sizes, solved.is_baseline, solved.effects
 
-    def _design(self, block: Block) -> np.ndarray:
+    def _solve(self, block: Block, shared: np.ndarray) -> _Solved:
+        fit, level = (part.to_numpy(zero_copy_only=False) for part in block.keys.flatten())
         features = np.column_stack([block[name] for name in NUMERIC_FEATURES])
-        return np.column_stack([np.ones(len(features)), (features - self._means) * self._scales])
+        standardised = (features - block.spread(self.means[fit])) * block.spread(self.scales[fit])
+        design = np.column_stack([np.ones(len(features)), standardised])
+        offset = np.einsum("ij,ij->i", design, block.spread(shared[fit]))
 
-    def _best_effects(self, block: Block, offset: np.ndarray) -> tuple[np.ndarray, ...]:
         counts = block["positives"] + block["negatives"]
-        sizes = block.total(counts)
+        sizes, rows = block.total(counts), self._rows[fit]
         # An indicator is penalised in proportion to its sample variance.
-        ridge = self._penalty * sizes * (self._rows - sizes) / (self._rows - 1)
-        free = block.keys.to_numpy(zero_copy_only=False) != self._baseline
+        ridge = self._penalties[fit] * sizes * (rows - sizes) / np.maximum(rows - 1, 1)
+        is_baseline = level == self._baselines[fit]
+        moves = ~is_baseline & self.learnable[fit]
 
         effects = np.zeros(len(sizes))
-        for _ in range(_MOST_STEPS):
+        for _ in blocks.steps_until_settled(_MOST_STEPS):
             chance = expit(offset + block.spread(effects))
             gradient = block.total(counts * chance - block["positives"]) + ridge * effects
             curvature = block.total(counts * chance * (1 - chance)) + ridge
-            step = np.divide(gradient, curvature, out=np.zeros_like(gradient), where=free)
+            step = np.divide(gradient, curvature, out=np.zeros_like(gradient), where=moves)
             effects -= step * safe_share(np.abs(step))
             if np.abs(step).max() < _SETTLED:
                 break
-        return effects, ridge, free
+        return _Solved(design, offset + block.spread(effects), sizes, effects, ridge, is_baseline)
 
 
-blocks.ship_with_tasks(__name__)
+ship_with_tasks(__name__)

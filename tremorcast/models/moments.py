@@ -11,13 +11,14 @@ from tremorcast.models.coding import NUMERIC_FEATURES, tallied_rows
 
 @dataclass(frozen=True)
 class Moments:
-    """Row counts, and the mean and sample standard deviation of each numeric feature."""
+    """Counts, the rarest level, and each numeric feature's mean and sample standard deviation."""
 
-    rows: int
-    positives: int
-    squared_counts: int
-    means: tuple[float, ...]
-    deviations: tuple[float, ...]
+    levels: int = 0
+    baseline: str | None = None
+    rows: int = 0
+    positives: int = 0
+    means: tuple[float, ...] = (0.0, 0.0)
+    deviations: tuple[float, ...] = (0.0, 0.0)
 
     @property
     def has_both_classes(self) -> bool:
@@ -25,26 +26,28 @@ class Moments:
         return 0 < self.positives < self.rows
 
     @classmethod
-    def of(cls, tallies: DataFrame) -> "Moments":
-        """Sum up in exact integers, so that a constant feature has a deviation of exactly 0."""
-
-        def exact(column):
-            return column.cast("decimal(38, 0)")
-
-        weight = exact(tallied_rows())
-        positives, negatives = exact(F.col("positives")), exact(F.col("negatives"))
-        terms = [weight, positives, positives * positives + negatives * negatives]
+    def per_fit(cls, tallies: DataFrame, fits: int) -> list["Moments"]:
+        """The moments of each `fit`, in exact integers so that a constant has no deviation."""
+        weight = tallied_rows().cast("decimal(38, 0)")
+        terms = [weight, F.col("positives")]
         for name in NUMERIC_FEATURES:
             terms += [weight * F.col(name), weight * F.col(name) * F.col(name)]
-        totals = [int(total or 0) for total in tallies.agg(*map(F.sum, terms)).first()]
+        names = [f"sum_{place}" for place in range(len(terms))]
+        rarest = F.max(F.struct(-F.col(names[0]), "level"))["level"]
+        totals = (
+            tallies.groupBy("fit", "level")
+            .agg(*(F.sum(term).alias(name) for term, name in zip(terms, names)))
+            .groupBy("fit")
+            .agg(F.count("*"), rarest, *map(F.sum, names))
+        )
+        found = {fit: cls._from_sums(*sums) for fit, *sums in totals.collect()}
+        return [found.get(fit, cls()) for fit in range(fits)]
 
-        rows, sums, squares = totals[0], totals[3::2], totals[4::2]
+    @classmethod
+    def _from_sums(cls, levels: int, baseline: str, *totals) -> "Moments":
+        rows, positives, *powers = map(int, totals)
+        sums, squares = powers[::2], powers[1::2]
         pairs = max(rows * (rows - 1), 1)
-        return cls(
-            *totals[:3],
-            means=tuple(total / max(rows, 1) for total in sums),
-            deviations=tuple(
-                math.sqrt((rows * square - total**2) / pairs)
-                for total, square in zip(sums, squares)
-            ),
-        )
+        variances = ((rows * square - total**2) / pairs for total, square in zip(sums, squares))
+        means = tuple(total / rows for total in sums)
+        return cls(levels, baseline, rows, positives, means, tuple(map(math.sqrt, variances)))

@@ -6,23 +6,15 @@ its feature's standard deviation. The intercept is not penalised.
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorcast.functions.probability import sigmoid
-from tremorcast.models.coding import (
-    NUMERIC_FEATURES,
-    Grain,
-    encoding_stages,
-    level_sizes,
-    tally,
-    weighted_examples,
-)
-from tremorcast.models.effects import fit_effects
+from tremorcast.models.coding import NUMERIC_FEATURES, Grain, tally
+from tremorcast.models.effects import EFFECTS, fit_effects
 from tremorcast.models.moments import Moments
 from tremorcast.operators.joins import skew_join
 from tremorcast.schema import PROB
@@ -32,7 +24,6 @@ from tremorcast.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-_EFFECTS = "level string, row_count bigint, is_baseline boolean, effect double"
 _SHARED = (
     "grain string, levels bigint, rows bigint, intercept double, "
     "weights array<double>, deviations array<double>"
@@ -41,15 +32,10 @@ _SHARED = (
 
 @dataclass(frozen=True)
 class FitSettings:
-    """How to fit.
-
-    MLlib does the work for up to `mllib_levels` levels. It gathers the levels and sends their
-    weights to every task on each iteration, so beyond that they stay distributed instead.
-    """
+    """The ridge penalty, and the most passes over the tallies that a fit may take."""
 
     penalty: float = 0.01
     max_iterations: int = 50
-    mllib_levels: int = 500
 
     def __post_init__(self):
         if not self.penalty > 0:
@@ -61,8 +47,7 @@ class RiskModel:
     """A fitted model. Its per-level `effects` are a table, and scoring is a join with it.
 
     `weights` and `deviations` belong to month and year. If the training rows held one class only,
-    the intercept is infinite and every probability is 0 or 1. `mllib` is the equivalent MLlib
-    model of a fresh fit, where there is one; it reads `level`, `month` and `year`.
+    the intercept is infinite and every probability is 0 or 1.
     """
 
     grain: Grain
@@ -72,7 +57,6 @@ class RiskModel:
     weights: list[float]
     deviations: list[float]
     effects: DataFrame
-    mllib: PipelineModel | None = None
 
     @property
     def saw_both_classes(self) -> bool:
@@ -85,12 +69,9 @@ class RiskModel:
 
     def score_levels(self, rows: DataFrame) -> DataFrame:
         """As `score`, for rows such as tallies that have a `level` in place of an area."""
-        margin = F.lit(self.intercept) + F.col("effect")
-        for name, weight in zip(NUMERIC_FEATURES, self.weights):
-            margin += weight * F.col(name)
         effects = self.effects.select("level", "effect")
         joined = skew_join(rows, effects, ["level"], spread_by=rows.columns, table_rows=self.levels)
-        return joined.select(*rows.columns, sigmoid(margin).alias(PROB))
+        return joined.select(*rows.columns, _probability(self.intercept, self.weights))
 
     def terms(self) -> DataFrame:
         """Every `term` with its `feature_sd` and its `weight` on the unscaled feature."""
@@ -116,18 +97,12 @@ class RiskModel:
         """Make this the folder's model. A stopped save leaves the earlier one in force."""
         CommitFolder(self.effects.sparkSession, folder).replace(self._write)
 
-    def export_mllib(self, folder: str) -> str:
-        """Save the MLlib form as the folder's next version; returns what `PipelineModel` loads."""
-        if self.mllib is None:
-            raise ValueError("only a model that MLlib has just fitted can be exported")
-        return CommitFolder(self.effects.sparkSession, folder).replace(self.mllib.save)
-
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
         """The model that was saved in the folder last."""
         path = CommitFolder(spark, folder).current()
         grain, *shared = spark.read.schema(_SHARED).parquet(f"{path}/shared").first()
-        return cls(Grain(grain), *shared, spark.read.schema(_EFFECTS).parquet(f"{path}/effects"))
+        return cls(Grain(grain), *shared, spark.read.schema(EFFECTS).parquet(f"{path}/effects"))
 
     def _write(self, path: str) -> None:
         sizes = (self.grain.value, self.levels, self.rows)
@@ -136,6 +111,49 @@ class RiskModel:
         self.effects.write.parquet(f"{path}/effects")
 
 
+@dataclass(frozen=True)
+class Fits:
+    """Models that were fitted together. `effects` holds those of all, by their number `fit`."""
+
+    moments: list[Moments]
+    shared: list[list[float]]
+    effects: DataFrame
+
+    def model(self, number: int, grain: Grain = Grain.STATE) -> RiskModel:
+        """One of them, whose levels are of that grain."""
+        moments, (intercept, *weights) = self.moments[number], self.shared[number]
+        effects = self.effects.where(F.col("fit") == number).drop("fit")
+        sizes = moments.levels, moments.rows
+        return RiskModel(grain, *sizes, intercept, weights, list(moments.deviations), effects)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the probability under the model that each row's `fit` names, as `score_levels` does.
+
+        Also adds that model's `train_rows`, and whether it `learned` from both classes.
+        """
+        listed = [
+            (number, moments.rows, moments.has_both_classes, *shared)
+            for number, (moments, shared) in enumerate(zip(self.moments, self.shared))
+        ]
+        models = local_table(
+            rows.sparkSession,
+            listed,
+            "fit int, train_rows bigint, learned boolean, "
+            "intercept double, month_weight double, year_weight double",
+        )
+        levels = sum(moments.levels for moments in self.moments)
+        probability = _probability(
+            F.col("intercept"), [F.col("month_weight"), F.col("year_weight")]
+        )
+        return (
+            skew_join(
+                rows, self.effects, ["fit", "level"], spread_by=rows.columns, table_rows=levels
+            )
+            .join(F.broadcast(models), "fit")
+            .select(*rows.columns, "train_rows", "learned", probability)
+        )
+
+
 def fit(
     clean: DataFrame, grain: Grain = Grain.STATE, settings: FitSettings = FitSettings()
 ) -> RiskModel:
@@ -147,49 +165,26 @@ def fit_tallies(
     tallies: DataFrame, grain: Grain = Grain.STATE, settings: FitSettings = FitSettings()
 ) -> RiskModel:
     """Fit on tallies, which are read several times and should be checkpointed."""
-    moments = Moments.of(tallies)
-    sizes = level_sizes(tallies)
-    rarest_first = sizes.orderBy("row_count", F.desc("level")).take(settings.mllib_levels + 1)
-    baseline = rarest_first[0].level if rarest_first else None
-    is_small = len(rarest_first) <= settings.mllib_levels
-
-    mllib = None
-    if not moments.has_both_classes:
-        log.warning("the %d training rows do not hold both classes", moments.rows)
-        intercept, weights = math.inf if moments.positives else -math.inf, [0.0, 0.0]
-        effects = sizes.withColumns(
-            {"is_baseline": F.col("level") == baseline, "effect": F.lit(0.0)}
-        )
-    elif is_small:
-        indexed = rarest_first[::-1]
-        mllib = _fit_mllib(tallies, [row.level for row in indexed], moments, settings)
-        intercept = mllib.stages[-1].intercept
-        *indicators, month_weight, year_weight = mllib.stages[-1].coefficients.toArray().tolist()
-        weights = [month_weight, year_weight]
-        listed = [
-            (*row, row.level == baseline, effect)
-            for row, effect in zip(indexed, [*indicators, 0.0])
-        ]
-        effects = local_table(tallies.sparkSession, listed, _EFFECTS)
-    else:
-        intercept, weights, effects = fit_effects(
-            tallies, moments, baseline, settings.penalty, settings.max_iterations
-        )
-    levels = len(rarest_first) if is_small else effects.count()
-    deviations = list(moments.deviations)
-    return RiskModel(grain, levels, moments.rows, intercept, weights, deviations, effects, mllib)
-
-
-def _fit_mllib(
-    tallies: DataFrame, levels: list[str], moments: Moments, settings: FitSettings
-) -> PipelineModel:
-    # MLlib takes weights for reliabilities rather than counts, which inflates every feature's
-    # variance by one factor. Undoing it in the penalty gives the optimum of the unweighted rows.
-    inflation = (moments.rows - 1) / (moments.rows - moments.squared_counts / moments.rows)
-    regression = LogisticRegression(
-        weightCol="weight",
-        family="binomial",
-        regParam=settings.penalty / inflation,
-        maxIter=settings.max_iterations,
-    )
-    return Pipeline(stages=[*encoding_stages(levels), regression]).fit(weighted_examples(tallies))
+    return fit_together(tallies.withColumn("fit", F.lit(0)), [settings]).model(0, grain)
+
+
+def fit_together(tallies: DataFrame, settings: Sequence[FitSettings]) -> Fits:
+    """Fit one model per entry of `settings`, each on the tallies whose `fit` is its number.
+
+    They share their passes over the tallies, so many fits take no more jobs than one.
+    """
+    moments = Moments.per_fit(tallies, len(settings))
+    for each in moments:
+        if not each.has_both_classes:
+            log.warning("the %d training rows do not hold both classes", each.rows)
+    penalties = [each.penalty for each in settings]
+    most_passes = max(each.max_iterations for each in settings)
+    shared, effects = fit_effects(tallies, moments, penalties, most_passes)
+    return Fits(moments, shared.tolist(), effects)
+
+
+def _probability(intercept: Column | float, weights: Sequence[Column | float]) -> Column:
+    margin = F.col("effect") + intercept
+    for name, weight in zip(NUMERIC_FEATURES, weights):
+        margin += F.col(name) * weight
+    return sigmoid(margin).alias(PROB)

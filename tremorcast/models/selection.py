@@ -1,29 +1,26 @@
 """Judging the risk model on rows that it was not fitted on.
 
-The history is scanned once. Every fit and every test then runs on its tallies, and independent
-fits run side by side, since each is too small to occupy a cluster.
+The history is scanned once. Every fit and every test then runs on its tallies, and all the fits of
+one comparison share their passes.
 """
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from functools import reduce
+from itertools import product
 from statistics import fmean
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorcast.functions.probability import surprise
 from tremorcast.models.coding import tallied_rows, tally, weighted_examples
-from tremorcast.models.risk import FitSettings, RiskModel, fit_tallies
+from tremorcast.models.risk import FitSettings, RiskModel, fit_together
 from tremorcast.operators.ranking import area_under_roc, merge_tallies
 from tremorcast.schema import PROB
 from tremorcast.sources.local import local_table
 from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals
 
-_CONCURRENT_FITS = 8
 _FOLD_RESULTS = "penalty double, fold int, test_rows bigint, log_loss double, chosen boolean"
 _YEAR_RESULTS = (
     "test_year int, train_rows bigint, test_rows bigint, skipped_rows bigint, "
@@ -53,18 +50,19 @@ def cross_validate(
     Returns the log loss per penalty and fold, and the model refitted on all rows with the chosen
     penalty. Ties go to the larger penalty.
     """
-    tallies, present = checkpoint_with_totals(
-        tally(clean).withColumn("fold", F.pmod("year", F.lit(folds))), F.collect_set("fold")
+    # The last fold of each penalty holds nothing out, which gives its refit in the same passes.
+    trials = list(product(penalties, range(folds + 1)))
+    tallies = checkpoint(tally(clean)).withColumn("fit", F.explode(F.lit(list(range(len(trials))))))
+    held_out = F.pmod("year", F.lit(folds)) == F.col("fit") % (folds + 1)
+    fits = fit_together(
+        tallies.where(~held_out), [replace(settings, penalty=penalty) for penalty, _ in trials]
     )
-
-    def trial(penalty: float, fold: int) -> tuple:
-        held_out = F.col("fold") == fold
-        model = fit_tallies(tallies.where(~held_out), settings=replace(settings, penalty=penalty))
-        tested = model.score_levels(tallies.where(held_out))
-        test_rows, log_loss = tested.agg(_scored_rows(), _mean_error(surprise)).first()
-        return penalty, fold, test_rows, log_loss if model.saw_both_classes else None
-
-    results = _side_by_side(tallies, trial, [(p, fold) for p in penalties for fold in present])
+    tested = (
+        fits.score(tallies.where(held_out))
+        .groupBy("fit")
+        .agg(_scored_rows(), F.when(F.first("learned"), _mean_error(surprise)))
+    )
+    results = [(*trials[fit], test_rows, loss) for fit, test_rows, loss in sorted(tested.collect())]
 
     def standing(penalty: float) -> tuple[float, float]:
         losses = [loss for tried, _, _, loss in results if tried == penalty and loss is not None]
@@ -72,7 +70,7 @@ def cross_validate(
 
     chosen = min(penalties, key=standing)
     rows = [(*result, result[0] == chosen) for result in results]
-    refitted = fit_tallies(tallies, settings=replace(settings, penalty=chosen))
+    refitted = fits.model(trials.index((chosen, folds)))
     return local_table(clean.sparkSession, rows, _FOLD_RESULTS), refitted
 
 
@@ -83,16 +81,10 @@ def backtest(clean: DataFrame, years: int = 5, settings: FitSettings = FitSettin
     if not latest:
         return local_table(clean.sparkSession, [], _YEAR_RESULTS)
 
-    def forecast(year: int) -> DataFrame:
-        model = fit_tallies(tallies.where(F.col("year") < year), settings=settings)
-        return model.score_levels(tallies.where(F.col("year") == year)).withColumns(
-            {
-                "train_rows": F.lit(model.rows).cast("bigint"),
-                "learned": F.lit(model.saw_both_classes),
-            }
-        )
-
-    tested = checkpoint(reduce(DataFrame.unionByName, _side_by_side(tallies, forecast, latest)))
+    each_fit = F.posexplode(F.lit([row.year for row in latest])).alias("fit", "test_year")
+    tallies, test_year = tallies.select("*", each_fit), F.col("test_year")
+    fits = fit_together(tallies.where(F.col("year") < test_year), [settings] * len(latest))
+    tested = checkpoint(fits.score(tallies.where(F.col("year") == test_year)))
     judged = tested.where(F.col("learned") & F.isnotnull(PROB))
     ranking = area_under_roc(merge_tallies(judged, ["year"]), ["year"])
     errors = tested.groupBy("year", "train_rows", "learned").agg(
@@ -113,11 +105,3 @@ def _mean_error(error: Callable[[Column], Column]) -> Column:
     """The mean over scored rows of `error`, a function of the probability given to the outcome."""
     summed = F.col("positives") * error(F.col(PROB)) + F.col("negatives") * error(1 - F.col(PROB))
     return F.try_divide(F.sum(summed), _scored_rows())
-
-
-def _side_by_side(tallies: DataFrame, work: Callable, arguments: Sequence[Sequence]) -> list:
-    """Call `work` with each of the argument lists, keeping the caller's job group and tags."""
-    inheriting = inheritable_thread_target(tallies.sparkSession)
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        pending = [pool.submit(inheriting(work), *each) for each in arguments]
-        return [future.result() for future in pending]

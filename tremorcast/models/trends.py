@@ -10,6 +10,7 @@ from tremorcast.models import blocks
 from tremorcast.models.blocks import Block, expit, safe_share
 from tremorcast.models.coding import NUMERIC_FEATURES, Grain, tally
 from tremorcast.models.risk import FitSettings
+from tremorcast.session import ship_with_tasks
 
 _TRENDS = (
     "area string, row_count bigint, positives bigint, "
@@ -40,7 +41,7 @@ def _fit_block(block: Block, penalty: float) -> Sequence:
 
     weights = np.zeros_like(ridge)
     weights[fitted, 0] = np.log(positives[fitted] / (sizes - positives)[fitted])
-    for _ in range(_MOST_STEPS):
+    for _ in blocks.steps_until_settled(_MOST_STEPS):
         chance = expit(_margins(block, design, weights))
         residuals = (counts * chance - block["positives"])[:, None]
         weighted = design * (counts * chance * (1 - chance))[:, None]
@@ -75,4 +76,4 @@ def _margins(block: Block, design: np.ndarray, weights: np.ndarray) -> np.ndarra
     return np.einsum("ij,ij->i", design, block.spread(weights))
 
 
-blocks.ship_with_tasks(__name__)
+ship_with_tasks(__name__)

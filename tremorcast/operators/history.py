@@ -87,9 +87,14 @@ def future_grid(
     areas, last_year = checkpoint_with_totals(
         clean.groupBy("area").agg(F.max("year").alias("year")), F.max("year")
     )
-    first_year = F.try_add(F.lit(last_year).cast("int"), F.lit(1))
     if first_areas is not None:
         areas = areas.orderBy("area").limit(first_areas)
+    return grid_after(areas, last_year, horizon)
+
+
+def grid_after(areas: DataFrame, last_year: int | None, horizon: int | None = HORIZON) -> DataFrame:
+    """As `future_grid`, for a caller that knows the distinct areas and the last year already."""
+    first_year = F.try_add(F.lit(last_year).cast("int"), F.lit(1))
     return month_grid(areas, first_year, first_year if horizon is None else F.lit(horizon))
 
 

@@ -3,28 +3,68 @@
 import logging
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorcast.models import risk
 from tremorcast.models.challenger import BASELINE, Challenger, with_past
-from tremorcast.models.coding import Grain
+from tremorcast.models.coding import Grain, tally
+from tremorcast.models.portable import export
 from tremorcast.models.selection import cross_validate
-from tremorcast.operators.history import clean_history, future_grid, history_panel
-from tremorcast.operators.ranking import area_under_roc, tally_scores
+from tremorcast.operators.history import clean_history, grid_after, history_panel
+from tremorcast.operators.ranking import DEFAULT_CUTOFF, area_under_roc, tally_scores
 from tremorcast.schema import KEY, LABEL, PROB
-from tremorcast.sources.scratch import checkpoint
+from tremorcast.sources.local import local_table
+from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals
 
 log = logging.getLogger(__name__)
 
 PENALTIES = (0.001, 0.01, 0.1)
 
+_VERIFIED = (
+    f"area string, year int, month int, fitted_prob double, {PROB} double, margin double, "
+    "prediction int"
+)
+
 
 def forecast_next_year(clean: DataFrame, model_folder: str, grain: Grain) -> DataFrame:
     """Fit on all clean rows, save the model and score every area's coming year."""
-    model = risk.fit(clean, grain)
+    tallies, last_year = checkpoint_with_totals(tally(clean, grain), F.max("year"))
+    model = risk.fit_tallies(tallies, grain)
     model.save(model_folder)
-    return model.score(future_grid(clean, horizon=None).select(*KEY))
+    if grain is Grain.AREA:
+        areas = model.effects.select(F.col("level").alias("area"))
+    else:
+        areas = clean.select("area").distinct()
+    return model.score(grid_after(areas, last_year, horizon=None).select(*KEY))
+
+
+def export_and_verify(clean: DataFrame, model_folder: str, export_folder: str) -> DataFrame:
+    """Fit one effect per area, save it, export what was saved, and score with the export alone.
+
+    Returns each distinct month with its `fitted_prob` from before saving, beside the export's
+    probability, `margin` and `prediction`. Without both classes and two areas there is nothing
+    worth exporting, and no rows.
+    """
+    spark = clean.sparkSession
+    tallies = checkpoint(tally(clean, Grain.AREA))
+    model = risk.fit_tallies(tallies, Grain.AREA)
+    if not model.saw_both_classes or model.levels < 2:
+        return local_table(spark, [], _VERIFIED)
+    model.save(model_folder)
+    exported = PipelineModel.load(export(risk.RiskModel.load(spark, model_folder), export_folder))
+
+    months = tallies.select(F.col("level").alias("area"), "year", "month")
+    probability = vector_to_array(F.col("probability"))[1]
+    return exported.transform(model.score(months).withColumnRenamed(PROB, "fitted_prob")).select(
+        *KEY,
+        "fitted_prob",
+        probability.alias(PROB),
+        vector_to_array(F.col("rawPrediction"))[1].alias("margin"),
+        (probability > DEFAULT_CUTOFF).cast("int").alias("prediction"),
+    )
 
 
 def tune(

@@ -14,6 +14,8 @@ from tremorcast.operators.history import (
     TRAIN_SHARE,
     clean_history,
     future_grid,
+    grid_after,
+    is_clean,
     with_split,
 )
 from tremorcast.operators.ranking import DEFAULT_CUTOFF
@@ -108,15 +110,24 @@ def run_batch(
     Months of a state without training rows have no probability and stay out of the table.
     """
     history = spark.table(history_table)
-    first_year, last_year = history.agg(F.min("year"), F.max("year")).first()
+    spans = history.groupBy("area").agg(
+        F.min("year").alias("first"),
+        F.max("year").alias("last"),
+        F.max(F.when(is_clean(), F.col("year"))).alias("last_clean"),
+    )
+    spans, first_year, last_year, last_clean_year, clean_areas = checkpoint_with_totals(
+        spans, F.min("first"), F.max("last"), F.max("last_clean"), F.count("last_clean")
+    )
     training = train(clean_history(history), settings)
     training.model.save(model_folder)
 
-    future = future_grid(training.history, horizon).withColumn("split", F.lit("future"))
+    future = grid_after(spans.where(F.isnotnull("last_clean")), last_clean_year, horizon)
+    future = future.withColumn("split", F.lit("future"))
     months = training.model.score(training.history.unionByName(future))
     scored_rows = write_scored(months.select(*KEY, *MEASURES), scored_table).count()
 
-    history_rows, future_rows = training.model.rows + training.test_rows, future.count()
+    history_rows = training.model.rows + training.test_rows
+    future_rows = clean_areas * max(horizon - last_clean_year, 0) * 12 if clean_areas else 0
     report = RunReport(
         history_schema=history.schema.toDDL(),
         first_year=first_year,

@@ -8,6 +8,7 @@ from tremorcast.models.coding import Grain, frequency_index, sparse_features
 from tremorcast.models.counts import expected_counts
 from tremorcast.models.selection import backtest
 from tremorcast.models.trends import area_trends
+from tremorcast.models.uncertainty import forecast_with_errors
 from tremorcast.plans import experiments, training
 from tremorcast.queries import inputs
 from tremorcast.queries import shared_sql as sql
@@ -109,6 +110,17 @@ def area_effect_model(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.forecast_next_year(clean, fresh_folder(spark), Grain.AREA)
 
 
+def export_portable_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the saved area model as a plain MLlib pipeline; returns how alike the two score."""
+    clean = inputs.clean(spark, folder)
+    return experiments.export_and_verify(clean, fresh_folder(spark), fresh_folder(spark))
+
+
+def forecast_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's forecast through 2040 with a standard error, from refits that omit one year."""
+    return forecast_with_errors(inputs.clean(spark, folder))
+
+
 def tune_penalty(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold cross-validation of the penalty over years; the best model is saved."""
     return experiments.tune(read_table(spark, folder, "area_months"), fresh_folder(spark))
