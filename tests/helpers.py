@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 from unittest.mock import patch
 
@@ -68,6 +69,23 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording_plans(spark: SparkSession):
+    """A list that gets the plan of all that the block ran, writes and checkpoints included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+        executions = store.executionsList().reverseIterator()
+        while executions.hasNext():
+            yield executions.next()
+
+    last_seen, plans = next((each.executionId() for each in newest_first()), -1), []
+    yield plans
+    later = takewhile(lambda each: each.executionId() > last_seen, newest_first())
+    plans += [each.physicalPlanDescription() for each in later]
+
+
 @contextmanager
 def many_partitions(spark: SparkSession):
     """Keep small data in many partitions, and never broadcast it unasked."""
@@ -87,7 +105,7 @@ def many_partitions(spark: SparkSession):
 @contextmanager
 def cluster_conditions(spark: SparkSession):
     """As `many_partitions`; joins also take any table for large and any frequent key for hot."""
-    limits = {"BROADCAST_ROWS": 0, "HOT_ROWS": 0, "_SAMPLED_SHARE": 1.0}
+    limits = {"BROADCAST_ROWS": 0, "LISTED_ROWS": 0, "HOT_ROWS": 0, "_SAMPLED_SHARE": 1.0}
     with many_partitions(spark), patch.multiple(joins, **limits):
         yield
 

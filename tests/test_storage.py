@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 from tremorcast.operators.rows import latest
 from tremorcast.sources.batched import BatchedTable, KeyedTable
 from tremorcast.sources.catalog import (
@@ -168,6 +168,11 @@ def test_a_keyed_table_merges_alike_before_and_after_compaction(spark, table, tm
     assert_rows(before, [("a", 5, 2), ("b", 1, 1)])
     assert_rows(keyed.read(), [("a", 5, 3), ("b", 3, 3)])
     assert keyed.stored_rows().count() == 3
+    keyed.compact()
+    assert_rows(keyed.read(), [("a", 5, 3), ("b", 3, 3)])
+    assert "Exchange" not in plan_of(keyed.read())
+    keyed.write(table([("c", 1, 1)], layout), 3)
+    assert_rows(keyed.read(), [("a", 5, 3), ("b", 3, 3), ("c", 1, 1)])
 
 
 @pytest.mark.parametrize(

@@ -16,7 +16,7 @@ from tremorcast.plans.service import Refresh
 from tremorcast.queries import inputs
 from tremorcast.schema import HORIZON
 from tremorcast.session import build_session
-from tremorcast.sources.catalog import Workspace
+from tremorcast.sources.catalog import Workspace, superseded_versions
 from tremorcast.sources.dataset import read_table
 from tremorcast.sources.landing import Landing, StreamingJob
 from tremorcast.streaming.quakes import DownloadedQuakes, LivePanel, ThresholdAlerts
@@ -87,6 +87,14 @@ def _lookup(options: argparse.Namespace) -> None:
     fetch(serving, options.area, options.year, options.month).show()
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """List the folders of some tables' earlier versions, for a retention policy to expire."""
+    workspace = _workspace(options)
+    for name in options.tables:
+        for folder in superseded_versions(workspace.spark, workspace.table(name)):
+            print(folder)
+
+
 def _follow(options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder; repeat the command to resume."""
     workspace = _workspace(options)
@@ -160,4 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("area")
     lookup.add_argument("year", type=int)
     lookup.add_argument("month", type=int)
+
+    superseded = in_workspace(command("superseded", _superseded))
+    superseded.add_argument("tables", nargs="+", help="such as serving and scored")
     return parser

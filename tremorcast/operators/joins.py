@@ -7,6 +7,8 @@ explicitly. A sample decides which keys are hot; it affects speed, never the res
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +20,13 @@ from tremorcast.sources.local import local_table
 BROADCAST_ROWS = 200_000
 # A key with fewer rows than this is no burden for one task, whatever its share.
 HOT_ROWS = 50_000
+# The keys of at most this many rows are written into a filter, which a scan can skip data by.
+LISTED_ROWS = 1_000
 
 _SAMPLED_SHARE = 0.01
 # Pieces land on tasks by hash, so they only even out if each task gets a good many.
 _PIECES_PER_TASK = 16
+_MOST_RANGES = 256
 
 
 def skew_join(
@@ -76,21 +81,26 @@ def lookup_join(
     """Left-join `prepare(rows)` with a large table that has one row per text `key`.
 
     Salting would shuffle the table even if it is bucketed on the key; this leaves it where it is.
-    If the rows are few, their keys are broadcast to filter it. If they are many, the hot keys are
-    answered from a broadcast of their one table row each, and rows with a hot or null key pass
-    through the main join under their `spread_by` value, matching nothing.
+    The keys of a few rows are pushed into its scan, which then skips the other buckets and row
+    groups, and those of somewhat more are broadcast to filter it. If the rows are many, the hot
+    keys are answered from a broadcast of their one table row each, and rows with a hot or null key
+    pass through the main join under their `spread_by` value, matching nothing.
 
     `prepare` derives the key, yielding a few rows per row at most. It is applied after counting
     and sampling, so that those don't pay for it.
     """
     keyed = prepare(rows)
     added = [name for name in table.columns if name != key]
-    if rows.count() <= BROADCAST_ROWS:
-        wanted = _filtered_by(table, keyed, [key])
+    size = rows.count()
+    if size <= BROADCAST_ROWS:
+        if size <= LISTED_ROWS:
+            keys = {value for (value,) in keyed.select(key).dropna().collect()}
+            wanted = F.broadcast(table.where(F.col(key).isin(sorted(keys))))
+        else:
+            wanted = _filtered_by(table, keyed, [key])
         return keyed.join(wanted, key, "left").select(*keyed.columns, *added)
 
-    sample = prepare(_sample(rows)).where(F.isnotnull(key))
-    is_hot = F.col(key).isin(list(_hot_keys(sample, F.col(key))))
+    is_hot = F.col(key).isin(hot_values(rows, key, prepare))
     is_cold = F.isnotnull(key) & ~is_hot
     hot = table.where(is_hot).toDF(*(f"_hot_{name}" for name in table.columns))
     cold = table.where(is_cold).toDF(*(f"_cold_{name}" for name in table.columns))
@@ -104,15 +114,36 @@ def lookup_join(
     )
 
 
+def hot_values(
+    rows: DataFrame, key: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> list:
+    """The values of `key` in `prepare(rows)` that are too frequent for one task; a few per task."""
+    return list(_hot_keys(prepare(_sample(rows)).where(F.isnotnull(key)), F.col(key)))
+
+
 def concerning(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Narrow a large table down to the rows that may share their `on` columns with a batch.
+    """The rows of a large table that share their `on` columns with a stored batch.
 
-    No such row is lost, but others may remain. The first column should be a number that rises
-    with time: its range in the batch then lets the scan skip most files.
+    The first column must be an integer by which the table is sorted or partitioned. The stretches
+    of it that the batch occupies are pushed into the scan, so one old key in a batch of new ones
+    costs a look at its own place, and not at everything in between.
     """
-    size, lowest, highest = batch.agg(F.count("*"), F.min(on[0]), F.max(on[0])).first()
-    in_range = stored.where(F.col(on[0]).between(lowest, highest))
-    return _filtered_by(in_range, batch, on) if size <= BROADCAST_ROWS else in_range
+    number = F.col(on[0])
+    size, lowest, highest = batch.agg(F.count(number), F.min(number), F.max(number)).first()
+    if not size:
+        return stored.limit(0)
+    width = (highest - lowest) // _MOST_RANGES + 1
+    cells = batch.groupBy(F.floor(number / width)).agg(F.min(number), F.max(number)).dropna()
+    stretches = []
+    for _, first, last in sorted(cells.collect()):
+        if stretches and first - stretches[-1][1] <= width:
+            first = stretches.pop()[0]
+        stretches.append((first, last))
+    occupied = reduce(or_, (number.between(*stretch) for stretch in stretches))
+    keys = batch.select(*on).distinct()
+    return skew_join(
+        stored.where(occupied), keys, on, "left_semi", spread_by=stored.columns, table_rows=size
+    )
 
 
 def _filtered_by(table: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:

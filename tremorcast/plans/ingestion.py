@@ -65,7 +65,7 @@ class QuakeCatalog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._quakes = KeyedTable(spark, f"{folder}/quakes", self._QUAKES, self._merge)
-        self._ledger = BatchedTable(spark, f"{folder}/ledger", self._LEDGER)
+        self._ledger = BatchedTable(spark, f"{folder}/ledger", self._LEDGER, sorted_by="report_id")
 
     def merge(self, reports: DataFrame, batch: int) -> None:
         """Apply a batch, numbered from 0. Repeating one, finished or not, is safe."""

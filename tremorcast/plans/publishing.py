@@ -16,7 +16,13 @@ from tremorcast.operators.serving import (
 )
 from tremorcast.schema import COUNT, EXPORTED_CELLS, KEY, LABEL, MAX_MAG, MEASURES, PROB, SERVING
 from tremorcast.sources.batched import KeyedTable
-from tremorcast.sources.catalog import bucket_count, check_columns, conform, replace_table
+from tremorcast.sources.catalog import (
+    bucket_count,
+    check_columns,
+    conform,
+    current_version,
+    replace_table,
+)
 from tremorcast.sources.commits import CommitFolder
 from tremorcast.sources.local import local_table
 from tremorcast.sources.scratch import cached
@@ -38,7 +44,8 @@ def publish(
 
     The target keeps its definition, so it may be of any format that Spark can insert into. Its
     columns are checked before anything is written. Rows that cannot be served go to the
-    quarantine table. A stopped load is completed by running it again.
+    quarantine table. A table that this library wrote keeps its old rows until the new ones are all
+    there; any other is overwritten in place. A stopped load is completed by running it again.
     """
     scored = spark.table(scored_table)
     if absent := [name for name in (*KEY, *MEASURES) if name not in scored.columns]:
@@ -48,7 +55,11 @@ def publish(
     buckets = bucket_count(spark, serving_table)
     with _screened(scored, quarantine_table) as rows:
         laid_out = rows.repartition(buckets, "rowkey") if buckets else in_key_order(rows)
-        conform(laid_out, target).write.insertInto(serving_table, overwrite=True)
+        fitted = conform(laid_out, target)
+        if current_version(spark, serving_table):
+            replace_table(fitted, serving_table, "rowkey" if buckets else None, buckets)
+        else:
+            fitted.write.insertInto(serving_table, overwrite=True)
 
 
 def replace_serving_table(

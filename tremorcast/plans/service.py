@@ -1,6 +1,7 @@
 """The whole service from one entry point: history, model, scored table, serving table, answers."""
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
 
@@ -17,7 +18,7 @@ from tremorcast.plans.ingestion import build_state_history, ingest_lines
 from tremorcast.plans.publishing import replace_serving_table
 from tremorcast.plans.training import RunReport, TrainingSettings, run_batch
 from tremorcast.schema import FIRST_YEAR, HORIZON
-from tremorcast.sources.catalog import Workspace, replace_table
+from tremorcast.sources.catalog import Workspace, current_version, replace_table
 from tremorcast.sources.commits import CommitFolder
 from tremorcast.sources.local import local_table
 
@@ -35,7 +36,9 @@ class Refresh:
     """One run of the service in a workspace.
 
     Each stage is recorded under `run_id` when it finishes. Calling again with the same id, from
-    this session or a new one, resumes after the last finished stage; a new id starts over.
+    this session or a new one, resumes after the last finished stage; a new id starts over. A stage
+    reads the very version of a table that this run wrote, even if another run has replaced it
+    since.
     """
 
     workspace: Workspace
@@ -54,25 +57,28 @@ class Refresh:
             )
             local_table(spark, [astuple(report)], _REPORT).write.parquet(record)
 
-        def load(_: str) -> None:
-            scored = spark.table(table("scored"))
-            replace_serving_table(scored, table("serving"), table("refused_months"))
-
-        self._once("score", score)
-        self._once("publish", load)
-        return spark.table(table("serving"))
+        scored = self._once_into("scored", "score", score)
+        serving, refused = table("serving"), table("refused_months")
+        self._once("publish", lambda _: replace_serving_table(scored, serving, refused))
+        return spark.table(serving)
 
     def from_downloads(self, lines: DataFrame, states: DataFrame) -> DataFrame:
         """Build the state history from catalog lines, then go on as `from_history`."""
-        spark, table = self.workspace.spark, self.workspace.table
+        table = self.workspace.table
+
+        def ingest(_: str) -> None:
+            ingest_lines(lines, table("quakes"), table("bad_lines"))
 
         def roll_up(_: str) -> None:
-            quakes = spark.table(table("quakes"))
             build_state_history(quakes, states, table("history"), table("unplaced_quakes"))
 
-        self._once("ingest", lambda _: ingest_lines(lines, table("quakes"), table("bad_lines")))
-        self._once("roll_up", roll_up)
-        return self.from_history(table("history"))
+        quakes = self._once_into("quakes", "ingest", ingest)
+        view = f"history_{uuid.uuid4().hex}"
+        self._once_into("history", "roll_up", roll_up).createTempView(view)
+        try:
+            return self.from_history(view)
+        finally:
+            self.workspace.spark.catalog.dropTempView(view)
 
     def answer(self, requests: DataFrame, rules: SearchRules) -> DataFrame:
         """Answer searches from the published serving table alone. Returns the stored answers."""
@@ -98,6 +104,22 @@ class Refresh:
         self._stages().commit(stage, work)
         log.info("run %s has finished the stage %s", self.run_id, stage)
 
+    def _once_into(self, name: str, stage: str, work: Callable[[str], None]) -> DataFrame:
+        """As `_once`, for a stage that replaces a table. Returns the version that it wrote."""
+        spark, stages = self.workspace.spark, self._stages()
+
+        def work_and_note(record: str) -> None:
+            work(record)
+            table = self.workspace.table(name)
+            columns = spark.table(table).schema.toDDL()
+            stages.write_note(
+                record, {"version": current_version(spark, table), "columns": columns}
+            )
+
+        self._once(stage, work_and_note)
+        note = stages.read_note(stages.parts()[stage])
+        return spark.read.schema(note["columns"]).parquet(note["version"])
+
 
 def run_service(
     refresh: Refresh, history_table: str, requests: DataFrame, rules: SearchRules

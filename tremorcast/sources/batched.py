@@ -6,6 +6,7 @@ table is. Runs of consecutive parts are compacted now and then to keep reads che
 
 import posixpath
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,15 +16,30 @@ from tremorcast.sources.local import local_table
 
 
 class BatchedTable:
-    """An append-only table. Every `compact_every` parts of equal span become one."""
+    """An append-only table. Every `compact_every` parts of equal span become one.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, compact_every: int = 16):
+    A filter on the column `sorted_by` skips row groups in every part, and one on `partitioned_by`
+    skips whole folders.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        compact_every: int = 16,
+        *,
+        sorted_by: str | None = None,
+        partitioned_by: str | None = None,
+    ):
         if compact_every < 2:
             raise ValueError("compact_every must be at least 2")
         self._spark = spark
         self._folder = CommitFolder(spark, folder)
         self._schema = StructType.fromDDL(schema)
         self._compact_every = compact_every
+        self._sorted_by = sorted_by
+        self._partitioned_by = partitioned_by
 
     def has(self, batch: int) -> bool:
         """Whether that batch has been written."""
@@ -43,7 +59,13 @@ class BatchedTable:
 
     def read(self) -> DataFrame:
         """The table as it stands; later batches don't change the result."""
-        return self._merge(self.stored_rows())
+        paths = list(self._live_parts().values())
+        rows = self._read_parts(paths)
+        return self._merge(rows) if len(paths) > 1 else rows
+
+    def compact(self) -> None:
+        """Merge all parts into one, which reads need not merge again, if no batch is missing."""
+        self._compact(range(self.last_batch() + 1))
 
     def stored_rows(self) -> DataFrame:
         """The rows of all parts before they are merged, for narrowing a read down first."""
@@ -60,11 +82,18 @@ class BatchedTable:
     def _read_parts(self, paths: list[str]) -> DataFrame:
         if not paths:
             return local_table(self._spark, [], self._schema.toDDL())
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        reader = self._spark.read.schema(self._schema)
+        if not self._partitioned_by:
+            return reader.parquet(*paths)
+        # Spark discovers partitions under one root at a time.
+        return reduce(DataFrame.union, map(reader.parquet, paths)).select(*self._schema.names)
 
     def _commit(self, rows: DataFrame, span: range) -> None:
         merged = self._merge(rows.to(self._schema))
-        self._folder.commit(f"batches-{span.start:010d}-{span.stop:010d}", merged.write.parquet)
+        if order := [name for name in (self._partitioned_by, self._sorted_by) if name]:
+            merged = merged.repartitionByRange(*order).sortWithinPartitions(*order)
+        write = partial(merged.write.parquet, partitionBy=self._partitioned_by)
+        self._folder.commit(f"batches-{span.start:010d}-{span.stop:010d}", write)
 
     def _live_parts(self) -> dict[range, str]:
         parts = {
@@ -81,9 +110,10 @@ class BatchedTable:
         length = 1
         while (batch + 1) % (length * self._compact_every) == 0:
             length *= self._compact_every
-        if length == 1:
-            return
-        run = range(batch + 1 - length, batch + 1)
+        if length > 1:
+            self._compact(range(batch + 1 - length, batch + 1))
+
+    def _compact(self, run: range) -> None:
         parts = {span: path for span, path in self._live_parts().items() if span.start in run}
         # A run that still lacks a batch must stay open for it.
         if len(parts) > 1 and sum(map(len, parts)) == length:
@@ -105,8 +135,9 @@ class KeyedTable(BatchedTable):
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 16,
+        **layout: str,
     ):
-        super().__init__(spark, folder, schema, compact_every)
+        super().__init__(spark, folder, schema, compact_every, **layout)
         self._merge_keys = merge
 
     def _merge(self, rows: DataFrame) -> DataFrame:

@@ -41,24 +41,28 @@ class Workspace:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
         """A new, empty workspace in the cluster's shared folder."""
-        return cls.open(spark, fresh_folder(spark), f"tremorcast_{uuid.uuid4().hex}")
+        return cls.open(spark, fresh_folder(spark), _new_database())
 
     def table(self, name: str) -> str:
         """The full name of a table here.
 
         A catalog that does not outlive its session is first told about a table that an earlier
-        session wrote.
+        session wrote, buckets and all.
         """
         table = f"{self.database}.{name}"
         versions = _versions(self.spark, table)
         if versions.parts() and not self.spark.catalog.tableExists(table):
-            register_table(self.spark, table, versions.current())
+            _register_version(self.spark, table, versions)
         return table
 
     def path(self, name: str) -> str:
         """A folder here."""
         return f"{self.folder}/{name}"
 
+    def reopened(self) -> "Workspace":
+        """The same folder under a new database, as a restarted service would find it."""
+        return self.open(self.spark, self.folder, _new_database())
+
 
 def register_table(spark: SparkSession, table: str, path: str) -> None:
     """Give existing Parquet data a name, without copying or owning it."""
@@ -71,7 +75,9 @@ def current_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def replace_table(rows: DataFrame, table: str, bucketed_by: str | None = None) -> None:
+def replace_table(
+    rows: DataFrame, table: str, bucketed_by: str | None = None, buckets: int | None = None
+) -> None:
     """Create or replace a Parquet table, optionally as one sorted file per bucket of a column.
 
     The name moves to the new files only after they are complete, so a stopped write leaves the
@@ -80,12 +86,18 @@ def replace_table(rows: DataFrame, table: str, bucketed_by: str | None = None) -
     """
     spark, writer = rows.sparkSession, rows.write
     if bucketed_by:
-        buckets = shuffle_width(spark)
+        buckets = buckets or shuffle_width(spark)
         writer = rows.repartition(buckets, bucketed_by).write
         writer = writer.bucketBy(buckets, bucketed_by).sortBy(bucketed_by)
     staged = f"{table}_staged_{uuid.uuid4().hex[:12]}"
     versions = _versions(spark, table)
-    path = versions.replace(lambda path: writer.saveAsTable(staged, "parquet", path=path))
+
+    def write(path: str) -> None:
+        writer.saveAsTable(staged, "parquet", path=path)
+        columns = rows.schema.toNullable().toDDL()
+        versions.write_note(path, {"columns": columns, "key": bucketed_by, "buckets": buckets})
+
+    path = versions.replace(write)
     if spark.catalog.tableExists(table) and _layout(spark, table) == _layout(spark, staged):
         spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, path])
         spark.sql("DROP TABLE IDENTIFIER(?)", [staged])
@@ -94,6 +106,19 @@ def replace_table(rows: DataFrame, table: str, bucketed_by: str | None = None) -
         spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [staged, table])
 
 
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """The folder that `replace_table` last gave a table, or None if its name leads elsewhere."""
+    versions = _versions(spark, table)
+    location = dict(_described(spark, table)).get("Location")
+    is_own = location and versions.parts() and absolute(spark, location) == versions.current()
+    return versions.current() if is_own else None
+
+
+def superseded_versions(spark: SparkSession, table: str) -> list[str]:
+    """The folders of a table's earlier versions, for a retention policy to expire."""
+    return _versions(spark, table).superseded()
+
+
 def bucket_count(spark: SparkSession, table: str) -> int:
     """The number of buckets in a table's definition, or 0 if it has none."""
     return int(dict(_layout(spark, table)).get("Num Buckets", 0))
@@ -119,10 +144,27 @@ def check_columns(rows: DataFrame, target: StructType) -> None:
         raise ValueError(f"the columns {given} do not fit the target's columns {wanted}")
 
 
+def _new_database() -> str:
+    return f"tremorcast_{uuid.uuid4().hex}"
+
+
+def _register_version(spark: SparkSession, table: str, versions: CommitFolder) -> None:
+    path = versions.current()
+    note = versions.read_note(path)
+    layout = "({columns}) USING parquet"
+    if note["key"]:
+        layout += " CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE IDENTIFIER(?) {layout.format(**note)} LOCATION ?", [table, path])
+
+
+def _described(spark: SparkSession, table: str) -> list[tuple[str, str]]:
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table]).collect()
+    return [(line.col_name, line.data_type) for line in described]
+
+
 def _layout(spark: SparkSession, table: str) -> list[tuple[str, str]]:
     """A table's columns and partitions, followed by the details that say how to read its files."""
-    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table]).collect()
-    lines = [(line.col_name, line.data_type) for line in described]
+    lines = _described(spark, table)
     details = lines.index(("", ""))
     return lines[:details] + [line for line in lines[details:] if line[0] in _STORAGE_DETAILS]
 

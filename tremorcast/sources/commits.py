@@ -1,13 +1,16 @@
 """All-or-nothing writes on any file system that Spark can reach."""
 
+import json
 import posixpath
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 _DATA = "data"
 _MARKER = "_COMMITTED"
+_NOTE = "_NOTE.json"
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -49,6 +52,17 @@ class CommitFolder:
         last = max((int(name.removeprefix("version-")) for name in self.parts()), default=-1)
         return self.commit(f"version-{last + 1:08d}", write)
 
+    def write_note(self, directory: str, note: dict) -> None:
+        """Keep a few facts with a part that is being written. Readers of its data skip them."""
+        stream = self._files.create(self._hadoop_path(f"{directory}/{_NOTE}"))
+        with closing(stream):
+            stream.write(json.dumps(note).encode())
+
+    def read_note(self, directory: str) -> dict:
+        """What `write_note` kept with a part."""
+        with closing(self._files.open(self._hadoop_path(f"{directory}/{_NOTE}"))) as stream:
+            return json.loads(stream.readAllBytes())
+
     def current(self) -> str:
         """The directory of the version committed last."""
         versions = list(self.parts().values())

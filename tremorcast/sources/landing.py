@@ -20,6 +20,9 @@ class Landing:
     `progress_folder` records which files made up which batch, so that a restarted consumer sees
     an unfinished batch again under the same number. With an `interval` such as "1 minute" the
     stream keeps running; without one it stops when it has read what had arrived.
+
+    The stream remembers the name of every file within `remember_files` of the newest one's date,
+    and skips older ones unseen. The default loses nothing; shorten it if files always arrive fresh.
     """
 
     spark: SparkSession
@@ -27,11 +30,11 @@ class Landing:
     progress_folder: str
     interval: str | None = None
     files_per_batch: int | None = None
+    remember_files: str = "36500d"
 
     def read(self, schema: str) -> DataFrame:
         """The arriving rows as a stream."""
-        # By default Spark silently skips a file that is dated a week before the newest it has seen.
-        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", self.remember_files)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)

@@ -48,12 +48,13 @@ def checkpoint_with_totals(rows: DataFrame, *totals: Column) -> tuple:
 def without_estimates(kept: DataFrame) -> DataFrame:
     """Checkpointed rows without their estimated size, for a loop that joins them with themselves.
 
-    A checkpoint inherits its plan's estimate and a join multiplies those of its sides. The number of
-    digits would thus multiply with every pass, until planning took longer than the work.
+    A checkpoint inherits its plan's estimate and a join multiplies those of its sides. The number
+    of digits would thus multiply with every pass, until planning took longer than the work.
     """
     spark, stored = kept.sparkSession, kept._jdf
     rows = stored.queryExecution().toRdd()
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, stored.schema(), False), spark)
+    fresh = spark._jsparkSession.internalCreateDataFrame(rows, stored.schema(), False)
+    return DataFrame(fresh, spark)
 
 
 @contextmanager
