@@ -7,11 +7,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import RiskOptimum, state
-from tests.helpers import assert_rows, rows_of, sql_rows, stop_at_commit
+from tests.helpers import assert_rows, recording_plans, rows_of, sql_rows, stop_at_commit
 from tremorcast import cli, schema
 from tremorcast.models.risk import RiskModel
 from tremorcast.operators.cells import Decoding, cell_number, current_cells
@@ -22,7 +23,7 @@ from tremorcast.queries import cells, feeds, history, inputs, modelling, streams
 from tremorcast.queries import service as service_queries
 from tremorcast.queries import shared_sql as sql
 from tremorcast.schema import KEY, LABEL, MEASURES, PROB
-from tremorcast.sources.catalog import Workspace, replace_table
+from tremorcast.sources.catalog import Workspace, current_table, replace_table
 from tremorcast.sources.dataset import read_table
 from tremorcast.streaming.replica import CellReplica
 
@@ -144,16 +145,20 @@ def test_odd_downloads_are_served_under_the_model_of_their_training_months(spark
     assert_scored_by(optimum_of_training_side(observed), served)
 
 
-def test_a_replayed_feed_ends_in_a_whole_release_of_the_months_it_knew(spark, odd_data):
+def test_a_replayed_feed_ends_in_a_whole_release_of_the_months_it_knew(spark, table, odd_data):
     served = with_key_parts(streams.stream_retrain_and_publish(spark, odd_data))
     before_the_feed = "year * 100 + month < 202411"
     archive = f"WITH {sql.PANEL} SELECT * EXCLUDE (first_day) FROM panel WHERE {before_the_feed}"
-    assert_rows(served.where(before_the_feed).drop(PROB), sql_rows(odd_data, archive))
-    areas = served.select("area").distinct().count()
-    assert served.where(f"NOT ({before_the_feed})").count() == areas * (2 + 12 * (2040 - 2024))
+    stragglers = f"WITH {sql.ROLLED_UP} FROM rolled_up WHERE year >= 1900 AND {before_the_feed}"
+    known = {row[:3]: row for query in (stragglers, archive) for row in sql_rows(odd_data, query)}
+    areas = {area for (area,) in rows_of(served.select("area"))}
+    between = [(area, 2024, 10, 0, 0.0, 0) for area in areas if (area, 2024, 10) not in known]
+    assert_rows(served.where(before_the_feed).drop(PROB), [*known.values(), *between])
+    assert served.where(f"NOT ({before_the_feed})").count() == len(areas) * (2 + 12 * (2040 - 2024))
+    observed = served.join(table(between, schema.PANEL), list(KEY), "left_anti")
 
     def gap_if_closed_through(month):
-        exact = optimum_of_training_side(served.where(f"year * 100 + month <= {month}"))
+        exact = optimum_of_training_side(observed.where(f"year * 100 + month <= {month}"))
         rows = [(state(area), *rest) for area, *rest in rows_of(served.select(*KEY, PROB))]
         return abs(exact.predict(rows) - [row[-1] for row in rows]).max()
 
@@ -194,6 +199,31 @@ def test_searches_are_answered_from_the_refreshed_table(spark, odd_data):
     has_probability = F.col(PROB).between(0, 1).eqNullSafe(True)
     assert_rows(answers.withColumn(PROB, has_probability), sql_rows(odd_data, expected))
 
+    asked = inputs.valid_searches(spark, odd_data).join(
+        answers.where("status = 'ok'"), "request_id"
+    )
+    clean = inputs.clean(spark, odd_data)
+    assert_scored_by(optimum_of_training_side(clean), asked)
+    rows = [(state(area), *rest) for area, *rest in rows_of(asked.select(*KEY, PROB))]
+    on_all_rows = optimum_of(rows_of(clean.select(*KEY, LABEL)))
+    assert abs(on_all_rows.predict(rows) - [row[-1] for row in rows]).mean() < 0.05
+
+
+def test_a_resumed_run_publishes_its_own_scores_after_another_run(spark, workspace, small_data):
+    raw = inputs.history_table(workspace, small_data)
+    stopped = Refresh(workspace, "far", horizon=2040)
+    with stop_at_commit("publish"):
+        stopped.from_history(raw)
+    Refresh(workspace, "near", horizon=2026).from_history(raw)
+    assert with_key_parts(stopped.from_history(raw)).agg(F.max("year")).first()[0] == 2040
+
+
+def test_the_batch_run_scans_the_history_three_times(spark, workspace, small_data):
+    raw = inputs.history_table(workspace, small_data)
+    with recording_plans(spark) as plans:
+        training.run_batch(spark, raw, workspace.table("scored"), workspace.path("model"))
+    assert sum(f"Scan parquet spark_catalog.{raw}" in plan for plan in plans) == 3
+
 
 def test_a_refresh_resumes_in_a_new_catalog_without_training_again(
     spark, workspace, small_data, monkeypatch
@@ -235,6 +265,22 @@ def test_publishing_replaces_the_table_and_quarantines_the_rest(spark, workspace
         assert_rows(spark.table(names[2]), refused)
 
 
+def test_a_load_that_fails_midway_leaves_the_old_rows_in_service(
+    spark, table, tmp_path, monkeypatch
+):
+    workspace = Workspace.open(spark, tmp_path / "it's 100% here", "failing_load")
+    names = [workspace.table(name) for name in ("scored", "serving", "refused")]
+    replace_table(table([("CA", 2020, 1, 7, 4.5, 1, 0.25)], schema.SCORED_MONTHS), names[0])
+    publishing.create_serving_table(spark, names[1])
+    publishing.publish(spark, *names)
+
+    fails = F.assert_true(F.col("quake_count") < 0).isNull()
+    monkeypatch.setattr(publishing, "conform", lambda rows, _: rows.where(fails))
+    with pytest.raises(SparkRuntimeException):
+        publishing.publish(spark, *names)
+    assert_rows(current_table(spark, names[1]), [("CA#2020#01", 7, 4.5, 1, 0.25)])
+
+
 def test_publishing_checks_the_target_before_touching_it(spark, workspace, table):
     scored, serving, refused = (workspace.table(name) for name in ("scored", "serving", "refused"))
     replace_table(table([("CA", 2020, 1, 7, 4.5, 1, 0.25)], schema.SCORED_MONTHS), scored)
@@ -370,6 +416,14 @@ def test_the_command_line_refreshes_and_looks_up(spark, small_data, tmp_path, ca
     assert spark.read.parquet(str(tmp_path / "sizes")).count() == 3
 
 
+def test_the_command_line_lists_superseded_versions(spark, workspace, capsys):
+    for rows in (1, 2):
+        replace_table(spark.range(rows), workspace.table("numbers"))
+    cli.main(["superseded", workspace.folder, "numbers", "--database", workspace.database])
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert "numbers.versions/version-00000000" in listed
+
+
 def test_the_command_line_follows_a_folder_across_restarts(spark, odd_data, tmp_path, capsys):
     log, landing = read_table(spark, odd_data, "serving_cells"), str(tmp_path / "landing")
     for arrived in ("seq >= 1000", "seq < 1000"):

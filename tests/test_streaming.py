@@ -3,18 +3,19 @@
 import os
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, rows_of, sql_rows, stop_at_commit
+from tests.helpers import assert_rows, recording_plans, rows_of, sql_rows, stop_at_commit
 from tremorcast import schema
 from tremorcast.operators.cells import current_cells
 from tremorcast.operators.requests import SearchRules
 from tremorcast.plans.publishing import replace_serving_table
 from tremorcast.queries import inputs, streams
 from tremorcast.queries import shared_sql as sql
-from tremorcast.sources.batched import BatchedTable, KeyedTable
+from tremorcast.sources.batched import KeyedTable
 from tremorcast.sources.dataset import read_table
 from tremorcast.sources.landing import Landing
 from tremorcast.streaming import quakes
@@ -67,7 +68,7 @@ def test_downloaded_quakes(spark, odd_data, feed_roughly, output):
     assert_rows(job.quarantine().select("line_id", "problem"), sql_rows(odd_data, bad))
 
 
-@pytest.mark.parametrize("part", ["months/batches", "ledger/batches"])
+@pytest.mark.parametrize("part", ["magnitudes/batches", "months/batches", "claims/batches"])
 def test_live_panel(spark, odd_data, feed_roughly, output, part):
     panel = feed_roughly(LivePanel(spark, output), "quake_reports", part)
     assert_rows(panel, sql_rows(odd_data, streams.STREAM_MONTHLY_PANEL_SQL))
@@ -85,7 +86,6 @@ def test_revisions_take_back_what_a_quake_had_added(spark, reports, output):
 
 
 def test_the_live_panel_through_compaction_and_replays(spark, odd_data, output, monkeypatch):
-    monkeypatch.setattr(quakes, "BatchedTable", partial(BatchedTable, compact_every=2))
     monkeypatch.setattr(quakes, "KeyedTable", partial(KeyedTable, compact_every=2))
     panel, log = LivePanel(spark, output), read_table(spark, odd_data, "quake_reports")
     for batch in (0, 1, 0, 2, 3, 3):
@@ -93,6 +93,26 @@ def test_the_live_panel_through_compaction_and_replays(spark, odd_data, output,
     assert_rows(panel.read(), sql_rows(odd_data, streams.STREAM_MONTHLY_PANEL_SQL))
 
 
+def test_a_revision_of_an_old_quake_reads_only_the_months_it_touches(spark, reports, output):
+    panel = LivePanel(spark, output)
+    panel.apply(
+        reports(*((n, n, "CA", datetime(2020, 1 + n // 50, 1), 3.0, None) for n in range(600))), 0
+    )
+    for month in range(1, 11):
+        (stored,) = Path(output).glob(
+            f"magnitudes/*/data/month_number={2020 * 12 + month}/*.parquet"
+        )
+        # Deliberately corrupted for this test: reading any month in between would now fail.
+        stored.write_bytes(b"?" * stored.stat().st_size)
+
+    revised = (700, 0, "CA", datetime(2020, 1, 1), 5.0, None)
+    with recording_plans(spark) as plans:
+        panel.apply(reports(revised, (701, 600, "CA", datetime(2020, 12, 1), 2.0, None)), 1)
+    assert any("LessThanOrEqual(event_id,0)" in plan for plan in plans)
+    changed = panel.read().where("quake_count != 50 OR max_mag != 3")
+    assert_rows(changed, [("CA", 2020, 1, 50, 5.0, 1), ("CA", 2020, 12, 51, 3.0, 0)])
+
+
 def test_threshold_alerts(spark, odd_data, feed_roughly, output):
     job = ThresholdAlerts(spark, output, inputs.serving_table(spark, odd_data))
     alerts = feed_roughly(job, "quake_reports")
@@ -123,11 +143,13 @@ def test_a_running_stream_answers_from_a_new_release(spark, workspace, table, tm
     stream = job.follow(landing)
     try:
         stream.processAllAvailable()
-        release_and_search(2)
-        stream.processAllAvailable()
+        with recording_plans(spark) as plans:
+            release_and_search(2)
+            stream.processAllAvailable()
     finally:
         stream.stop()
     assert_rows(job.read().select("request_id", "quake_count"), [(1, 1), (2, 2)])
+    assert any("EqualTo(rowkey,CA#2030#03)" in plan for plan in plans)
 
 
 @pytest.mark.parametrize("committed", [False, True])
@@ -135,7 +157,7 @@ def test_search_demand(spark, odd_data, feed_roughly, output, committed):
     job = SearchDemand(spark, output, inputs.rules(spark, odd_data))
     counts = feed_roughly(job, "search_requests", committed=committed)
     assert_rows(counts, sql_rows(odd_data, streams.STREAM_SEARCH_DEMAND_SQL))
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert not Path(output).with_name("progress").joinpath("state").exists()
 
 
 def test_cell_replica(spark, odd_data, feed_roughly, output):
@@ -174,16 +196,43 @@ def test_a_stream_with_an_interval_keeps_following(spark, odd_data, tmp_path, ou
     assert_rows(replica.read(), current_cells(log).select(*log.columns))
 
 
-def test_a_release_is_replaced_only_by_a_model_that_tests_as_well(
-    spark, workspace, table, reports, monkeypatch
-):
-    archive = [
+@pytest.fixture
+def archive(table):
+    """Ten years through 2024 with one quake in every month."""
+    months = [
         (area, year, month, 1, 3.0, int((year * 12 + month) % 10 < tenths))
         for area, tenths in {"CA": 8, "NV": 2}.items()
         for year in range(2015, 2025)
         for month in range(1, 13)
     ]
-    job = ContinuousRelease(workspace, table(archive, schema.PANEL), horizon=2027)
+    return table(months, schema.PANEL)
+
+
+def test_a_release_keeps_stragglers_fills_the_gap_and_ignores_a_wrong_clock(
+    spark, workspace, archive, reports, caplog
+):
+    job = ContinuousRelease(workspace, archive.where("year < 2024"), horizon=2026, tolerance=1.0)
+
+    def send(batch, event_time, received_at):
+        report = reports((batch, batch, "CA", event_time, 5.0, None))
+        job.apply(report.withColumn("received_at", F.lit(received_at).cast("timestamp_ntz")), batch)
+
+    send(0, datetime(2024, 12, 30), "2025-01-02")
+    send(1, datetime(2035, 2, 1), "2035-02-01")
+    send(2, datetime(2025, 3, 9), "2025-04-01")
+    served = dict(rows_of(job.read().select("rowkey", "quake_count")))
+    assert [served[f"CA#{month}"] for month in ("2024#06", "2024#12", "2025#03")] == [0, 1, 1]
+    assert len(served) == 2 * 12 * 12 and "1 reports have no credible time" in caplog.text
+
+    trained_on = spark.table(workspace.table("history")).where("area = 'CA' AND year >= 2024")
+    assert_rows(trained_on.select("year", "month"), [(2024, 12), (2025, 1), (2025, 2), (2025, 3)])
+    assert spark.table(workspace.table("refused_months")).isEmpty()
+
+
+def test_a_release_is_replaced_only_by_a_model_that_tests_as_well(
+    workspace, archive, reports, monkeypatch
+):
+    job = ContinuousRelease(workspace, archive, horizon=2027)
 
     def send(batch, *days):
         claims = [(day.toordinal(), day.toordinal(), "NV", day, 5.0, None) for day in days]

@@ -24,7 +24,7 @@ from tremorcast.schema import (
 from tremorcast.sources.batched import BatchedTable, KeyedTable
 from tremorcast.sources.catalog import current_table
 from tremorcast.sources.landing import Landing
-from tremorcast.sources.scratch import cached
+from tremorcast.sources.scratch import cached, checkpoint
 
 
 class DownloadedQuakes:
@@ -67,19 +67,33 @@ class DownloadedQuakes:
 class LivePanel:
     """The monthly panel of the live feed, kept right through revisions and withdrawals.
 
-    When a quake gets a newer report, a ledger records the new claim with weight 1 and takes the
-    old one back with weight -1. A maximum cannot be taken back by arithmetic, so each batch then
-    recomputes the months that it touched, and no others, from the magnitudes that still stand.
+    It keeps each quake's current claim, sorted by quake, and how many quakes stand at each
+    magnitude of an area-month, in a folder per month. A newer report adds its claim to those counts
+    and takes the old one back. A maximum cannot be taken back by arithmetic, so each batch then
+    recomputes the area-months that it touched. It reads only its own quakes' claims and its own
+    months' counts.
     """
 
-    _LEDGER = (
-        "event_id bigint, report_id bigint, area string, month_number bigint, mag double, "
-        "weight int, batch bigint"
-    )
+    _CLAIMS = "event_id bigint, report_id bigint, area string, month_number bigint, mag double"
+    _MAGNITUDES = "area string, month_number bigint, mag double, quakes bigint"
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = THRESHOLD):
         self._threshold = threshold
-        self._ledger = BatchedTable(spark, f"{folder}/ledger", self._LEDGER)
+        self._claims = KeyedTable(
+            spark,
+            f"{folder}/claims",
+            self._CLAIMS,
+            lambda rows: latest(rows, ["event_id"], "report_id"),
+            sorted_by="event_id",
+        )
+        self._magnitudes = KeyedTable(
+            spark,
+            f"{folder}/magnitudes",
+            self._MAGNITUDES,
+            self._still_standing,
+            sorted_by="area",
+            partitioned_by="month_number",
+        )
         self._months = KeyedTable(
             spark,
             f"{folder}/months",
@@ -94,17 +108,21 @@ class LivePanel:
 
     def apply(self, reports: DataFrame, batch: int) -> None:
         """Take in the next batch. Repeating one, finished or not, is safe."""
-        if not self._ledger.has(batch):
-            self._ledger.write(self._entries(reports).withColumn("batch", F.lit(batch)), batch)
-        if not self._months.has(batch):
-            self._months.write(self._restated_months(batch), batch)
+        if self._claims.has(batch):
+            return
+        entries = checkpoint(self._entries(reports))
+        counted = entries.where(F.isnotnull("area"))
+        self._magnitudes.write(counted, batch)
+        self._months.write(self._restated_months(counted).withColumn("batch", F.lit(batch)), batch)
+        # The claims go last: until then a repeated batch finds the very same entries again.
+        self._claims.write(entries.where(F.col("quakes") == 1), batch)
 
     def read(self) -> DataFrame:
         """The six-column panel of the months that have a quake."""
         return self._months.read().where(F.col(COUNT) > 0).drop("batch")
 
     def _entries(self, reports: DataFrame) -> DataFrame:
-        """The ledger entries for the quakes whose newest report is among these."""
+        """For each quake with news, its new claim as 1 `quakes` and the one it ousts as -1."""
         # A report that counts for nothing is entered without an area: it still outranks older ones.
         claims = reports.select(
             "event_id",
@@ -113,7 +131,9 @@ class LivePanel:
             month_number_at("event_time").alias("month_number"),
             "mag",
         )
-        entered = concerning(self._ledger.read(), claims, ["event_id"])
+        claims = checkpoint(claims)
+        entered = concerning(self._claims.stored_rows(), claims, ["event_id"])
+        entered = entered.withColumn("is_entered", F.lit(True))
         claim, report_id = F.struct("report_id", "area", "month_number", "mag"), F.col("report_id")
         by_weight = F.create_map(F.lit(1), "newest", F.lit(-1), "standing")
         return (
@@ -121,33 +141,33 @@ class LivePanel:
             .groupBy("event_id")
             .agg(
                 F.max_by(claim, report_id).alias("newest"),
-                F.max_by(claim, F.when(F.col("weight") == 1, report_id)).alias("standing"),
+                F.max_by(claim, F.when(F.col("is_entered"), report_id)).alias("standing"),
             )
             .where(~F.col("newest.report_id").eqNullSafe(F.col("standing.report_id")))
-            .select("event_id", F.explode(by_weight).alias("weight", "claim"))
+            .select("event_id", F.explode(by_weight).alias("quakes", "claim"))
             .where(F.isnotnull("claim"))
-            .select("event_id", "claim.*", "weight")
+            .select("event_id", "claim.*", "quakes")
         )
 
-    def _restated_months(self, batch: int) -> DataFrame:
-        """The figures of every month with an entry from that batch, emptied months included."""
-        entries = self._ledger.read().where(F.isnotnull("area"))
-        touched = F.col("batch") == batch
-        largest = F.max(F.when(F.col("quakes") > 0, F.col("mag")))
+    def _restated_months(self, entries: DataFrame) -> DataFrame:
+        """The figures of every area-month with an entry, emptied ones included."""
+        month = ["month_number", "area"]
+        standing = self._still_standing(concerning(self._magnitudes.stored_rows(), entries, month))
         return (
-            concerning(entries, entries.where(touched), ["month_number", "area"])
-            .groupBy("area", "month_number", "mag")
-            .agg(F.sum("weight").alias("quakes"), F.max("batch").alias("batch"))
+            standing.unionByName(entries.select(*month), allowMissingColumns=True)
             .groupBy("area", *year_and_month(F.col("month_number")))
             .agg(
-                F.sum("quakes").alias(COUNT),
-                largest.alias(MAX_MAG),
-                (largest >= self._threshold).cast("int").alias(LABEL),
-                F.max("batch").alias("batch"),
+                F.zeroifnull(F.sum("quakes")).alias(COUNT),
+                F.max("mag").alias(MAX_MAG),
+                (F.max("mag") >= self._threshold).cast("int").alias(LABEL),
             )
-            .where(touched)
         )
 
+    @staticmethod
+    def _still_standing(counts: DataFrame) -> DataFrame:
+        summed = counts.groupBy("area", "month_number", "mag").agg(F.sum("quakes").alias("quakes"))
+        return summed.where(F.col("quakes") != 0)
+
 
 class ThresholdAlerts:
     """One alert per area and month, raised by the first report that reaches the threshold."""

@@ -53,12 +53,17 @@ class ContinuousRelease:
     `archive`, the panel from before the feed, and a candidate model is trained. It and the model
     in force are tested on the same held-out months, which the hash split has kept from both. The
     candidate is published unless its AUC is lower by more than `tolerance`.
+
+    A wrong timestamp must not close years at a stroke. The clock therefore ignores a report that
+    arrives over `longest_silence` months after its quake or after all the other reports, and logs
+    it; the quake still counts. After a real outage that long, raise the limit.
     """
 
     workspace: Workspace
     archive: DataFrame
     horizon: int = HORIZON
     tolerance: float = 0.0
+    longest_silence: int = 6
     settings: TrainingSettings = TrainingSettings()
 
     def __post_init__(self):
@@ -75,14 +80,13 @@ class ContinuousRelease:
         panel = LivePanel(self.workspace.spark, self.workspace.path("live_panel"))
         panel.apply(reports, batch)
 
-        received = month_number_at("received_at")
-        first_month, open_month = reports.agg(F.min(received), F.max(received)).first()
         last = self.decisions().orderBy(F.desc("batch")).first()
         previous = Decision(*last) if last else None
-        if open_month is None or (previous and open_month - 1 <= previous.closed_through):
+        running = self._months_running(reports, previous.closed_through + 1 if previous else None)
+        if not running or (previous and running[-1] - 1 <= previous.closed_through):
             return
-        live_from = previous.live_from if previous else first_month
-        decision = self._retrain(panel.read(), batch, live_from, open_month - 1, previous)
+        live_from = previous.live_from if previous else running[0]
+        decision = self._retrain(panel.read(), batch, live_from, running[-1] - 1, previous)
         log.info("%s", decision)
         self._log().write(local_table(self.workspace.spark, [decision], _DECISIONS), batch)
 
@@ -100,6 +104,26 @@ class ContinuousRelease:
     def _log(self) -> BatchedTable:
         return BatchedTable(self.workspace.spark, self.workspace.path("decisions"), _DECISIONS)
 
+    def _months_running(self, reports: DataFrame, open_month: int | None) -> list[int]:
+        """The months of arrival that join up with the open one, or at first with the busiest."""
+        received = month_number_at("received_at")
+        is_timely = received - month_number_at("event_time") <= self.longest_silence
+        arrivals = dict(reports.groupBy(F.when(is_timely, received)).count().collect())
+        ignored = arrivals.pop(None, 0)
+        stretches = []
+        for month in sorted({*arrivals, open_month} - {None}):
+            if not stretches or month - stretches[-1][-1] > self.longest_silence:
+                stretches.append([])
+            stretches[-1].append(month)
+
+        def size(stretch: list[int]) -> int:
+            return sum(arrivals.get(month, 0) for month in stretch)
+
+        running = max(stretches, key=lambda each: (open_month in each, size(each)), default=[])
+        if ignored := ignored + sum(arrivals.values()) - size(running):
+            log.warning("%d reports have no credible time and close no month", ignored)
+        return running
+
     def _retrain(
         self,
         live: DataFrame,
@@ -117,7 +141,7 @@ class ContinuousRelease:
             incumbent_auc = held_out_auc(incumbent, candidate.test_tallies)
         wins = incumbent_auc is None or (candidate.test_auc or 0) >= incumbent_auc - self.tolerance
         if wins:
-            self._publish(candidate.model, history, batch)
+            self._publish(candidate.model, history, batch, live_from)
         return Decision(
             batch=batch,
             live_from=live_from,
@@ -131,26 +155,28 @@ class ContinuousRelease:
         )
 
     def _merge_history(self, live: DataFrame, live_from: int, closed_through: int) -> DataFrame:
-        # The feed speaks only for the months it was running, and there silence means no quake.
-        closed = live.where(in_period() & month_number().between(live_from, closed_through))
-        recorded = closed.withColumn("rank", F.lit(2)).unionByName(
-            self.archive.withColumn("rank", F.lit(1))
-        )
+        # The feed has the last word on the months it was running, and there silence means no quake.
+        # Of earlier months it knows only the stragglers, which count where the archive has nothing.
+        closed = live.where(in_period() & (month_number() <= closed_through))
+        recorded = closed.withColumn("rank", F.when(month_number() >= live_from, 3).otherwise(1))
+        recorded = recorded.unionByName(self.archive.withColumn("rank", F.lit(2)))
         silent = months_between(recorded.select("area").distinct(), live_from, closed_through)
         merged = recorded.unionByName(silent.where(in_period()).withColumn("rank", F.lit(0)))
         table = self.workspace.table("history")
         replace_table(latest(merged, KEY, "rank").drop("rank"), table)
         return self.workspace.spark.table(table)
 
-    def _publish(self, model: RiskModel, history: DataFrame, batch: int) -> None:
+    def _publish(self, model: RiskModel, history: DataFrame, batch: int, live_from: int) -> None:
+        """Serve the history, and a placeholder for every month it lacks since the archive ended."""
         model.save(self._model_folder(batch))
-        # Unlike a batch run's, this forecast starts with the next month and not the next year.
-        last = history.agg(F.max(month_number())).first()[0] or 0
-        areas = history.select("area").distinct()
-        upcoming = months_between(areas, last + 1, self.horizon * 12 + 11)
-        months = model.score(history.unionByName(upcoming))
-        scored = write_scored(months.select(*KEY, *MEASURES), self.workspace.table("scored"))
-        replace_serving_table(scored, self.workspace.table("serving"))
+        before_the_feed = self.archive.where(month_number() < live_from)
+        first = before_the_feed.agg(F.max(month_number()) + 1).first()[0] or live_from
+        calendar = months_between(history.select("area").distinct(), first, self.horizon * 12 + 11)
+        lacking = calendar.join(history.where(month_number() >= first), list(KEY), "left_anti")
+        months = model.score(history.unionByName(lacking))
+        table = self.workspace.table
+        scored = write_scored(months.select(*KEY, *MEASURES), table("scored"))
+        replace_serving_table(scored, table("serving"), table("refused_months"))
 
     def _model_folder(self, release: int) -> str:
         return self.workspace.path(f"models/release-{release}")

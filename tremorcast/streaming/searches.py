@@ -6,10 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorcast.operators.demand import windowed_demand
 from tremorcast.operators.requests import SearchRules, valid_requests
-from tremorcast.operators.rows import latest
 from tremorcast.operators.search import answer_briefly
 from tremorcast.schema import KEY, SEARCH_REQUESTS, SERVING
-from tremorcast.session import shuffling_into
 from tremorcast.sources.batched import BatchedTable, KeyedTable
 from tremorcast.sources.catalog import current_table
 from tremorcast.sources.landing import Landing
@@ -39,16 +37,12 @@ class SearchAnswers:
 class SearchDemand:
     """Valid searches per state in sliding windows.
 
-    There is no watermark, so a search counts in its own windows however late it is logged. The
-    stream keeps a row per state and window, whatever the number of searches, so a few partitions
-    hold it.
+    Each batch is counted by itself and the stored table adds the counts up. The stream thus keeps
+    no state and needs no watermark, and a search counts in its own windows however late it is
+    logged.
     """
 
-    _STATE_PARTITIONS = 4
-    _WINDOWS = (
-        "window_start timestamp_ntz, state string, requests bigint, future_requests bigint, "
-        "batch bigint"
-    )
+    _WINDOWS = "window_start timestamp_ntz, state string, requests bigint, future_requests bigint"
 
     def __init__(
         self,
@@ -60,26 +54,22 @@ class SearchDemand:
     ):
         self._rules = rules
         self._window = (length, slide)
-        self._counts = KeyedTable(
-            spark,
-            folder,
-            self._WINDOWS,
-            lambda rows: latest(rows, ["window_start", "state"], "batch"),
-        )
+        self._counts = KeyedTable(spark, folder, self._WINDOWS, self._added_up)
 
     def follow(self, landing: Landing) -> StreamingQuery:
         """Start following a folder of requests."""
-        valid = valid_requests(landing.read(SEARCH_REQUESTS), self._rules)
-        counts = windowed_demand(valid, *self._window)
-        with shuffling_into(landing.spark, self._STATE_PARTITIONS):
-            return landing.start(counts, self._store)
+        return landing.start(
+            valid_requests(landing.read(SEARCH_REQUESTS), self._rules), self._store
+        )
 
     def read(self) -> DataFrame:
         """The counts of every window and state so far."""
-        return self._counts.read().drop("batch")
+        return self._counts.read()
+
+    def _store(self, valid: DataFrame, batch: int) -> None:
+        self._counts.write(windowed_demand(valid, *self._window), batch)
 
-    def _store(self, updated: DataFrame, batch: int) -> None:
-        if self._counts.has(batch):
-            # The stream's state only advances when a batch is computed, stored already or not.
-            updated.write.format("noop").mode("overwrite").save()
-        self._counts.write(updated.withColumn("batch", F.lit(batch)), batch)
+    @staticmethod
+    def _added_up(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("requests", "future_requests"))
+        return counts.groupBy("window_start", "state").agg(*sums)
