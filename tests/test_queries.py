@@ -6,10 +6,11 @@ report the outcomes.
 
 import sys
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import assert_matches_sql, cluster_conditions, losing_executors, plan_of
+from tests.helpers import assert_matches_sql, cluster_conditions, losing_executors, recording_plans
 from tremorcast.cli import available_queries
 
 QUERIES = available_queries()
@@ -24,7 +25,7 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 def side_by_side(request, check):
     """The finished future of `check` for each query that the class's selected tests name."""
     selected = [item for item in request.session.items if item.cls is request.cls]
-    names = [item.callspec.params["name"] for item in selected]
+    names = filter(None, (item.callspec.params.get("name") for item in selected))
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(check, name) for name in names}
 
@@ -46,19 +47,21 @@ class TestOnOrdinaryData:
 class TestOnOddRowsAsOnACluster:
     @pytest.fixture(scope="class")
     @classmethod
-    def outcomes(cls, request, spark, odd_data):
+    def run(cls, request, spark, odd_data):
         def check(name):
-            result = QUERIES[name](spark, odd_data)
-            plan = plan_of(result)
-            assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-            assert_matches_sql(result, odd_data, SQL[name])
+            assert_matches_sql(QUERIES[name](spark, odd_data), odd_data, SQL[name])
 
-        with cluster_conditions(spark):
-            return side_by_side(request, check)
+        with cluster_conditions(spark), recording_plans(spark) as plans:
+            return SimpleNamespace(outcomes=side_by_side(request, check), plans=plans)
 
     @pytest.mark.parametrize("name", SQL)
-    def test_agrees_with_sql(self, outcomes, name):
-        outcomes[name].result()
+    def test_agrees_with_sql(self, run, name):
+        run.outcomes[name].result()
+
+    @pytest.mark.parametrize("operator", UNSCALABLE_OPERATORS)
+    def test_no_step_of_any_query_uses(self, run, operator):
+        assert len(run.plans) >= len(run.outcomes)
+        assert not [plan for plan in run.plans if operator in plan]
 
 
 class TestOnEmptyTables:

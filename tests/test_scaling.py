@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, many_partitions, plan_of
 from tremorcast.operators.components import connected_components
+from tremorcast.operators.intervals import in_force
 from tremorcast.operators.joins import BROADCAST_ROWS, concerning, lookup_join, skew_join
 from tremorcast.operators.running import running_maxima, running_sums, with_place
+from tremorcast.operators.serving import fetch
+from tremorcast.plans.publishing import replace_serving_table
 from tremorcast.queries import cells, feeds, searches, serving
 from tremorcast.sources.catalog import replace_table
+from tremorcast.sources.dataset import read_table
 
 ROWS = 300_000
 
@@ -83,7 +87,7 @@ def test_skew_join_refuses_what_salting_would_get_wrong(skewed, lookup):
         skew_join(skewed, lookup.select(F.col("key").cast("int")), ["key"], spread_by=["id"])
 
 
-@pytest.mark.parametrize("size", [1000, ROWS])
+@pytest.mark.parametrize("size", [1000, 5000, ROWS])
 def test_lookup_join_equals_a_plain_join_for_few_and_many_rows(skewed, lookup, size):
     # The ids spell the same texts as the keys, so a row that is routed by its id must not match.
     rows, unique = skewed.where(F.col("id") < size), with_text_key(lookup.where("value < 2000"))
@@ -101,13 +105,48 @@ def test_lookup_join_stays_balanced_and_never_moves_a_bucketed_table(skewed, loo
     assert largest_partition(found.checkpoint()) < ROWS / 6
 
 
-def test_a_small_batch_narrows_a_table_to_its_keys_and_a_large_one_to_its_range(spark):
+def test_a_batch_of_any_size_narrows_a_table_to_its_keys(spark):
     stored = spark.range(10 * ROWS)
     assert_rows(concerning(stored, spark.range(5, 10, 2), ["id"]), [(5,), (7,), (9,)])
-    assert concerning(stored, spark.range(0, 2 * ROWS, 2), ["id"]).count() == 2 * ROWS - 1
+    assert concerning(stored, spark.range(0, 2 * ROWS, 2), ["id"]).count() == ROWS
+    assert concerning(stored, spark.range(0, 120_000, 1000), ["id"]).count() == 120
     assert concerning(stored, spark.range(0), ["id"]).isEmpty()
 
 
+@pytest.mark.parametrize("hot", [None, [], [0]])
+def test_exclusive_running_maxima_do_not_depend_on_which_keys_count_as_hot(skewed, hot):
+    rows = skewed.dropna().withColumn("x", F.hash("id"))
+    group = Window.partitionBy("key")
+    before = group.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows.withColumns(
+        {"running_x": F.max("x").over(before), "total_x": F.max("x").over(group)}
+    )
+    result = running_maxima(rows, ["x"], ["id"], ["key"], exclusive=True, hot=hot)
+    assert fingerprint(result) == fingerprint(expected)
+
+
+def test_moments_meet_the_intervals_that_hold_them(table):
+    dice = random.Random(5)
+    moments = [(n, dice.choice("aab"), dice.randrange(200)) for n in range(700)]
+    starts = [dice.randrange(200) for _ in range(300)]
+    intervals = [
+        (n, dice.choice("ac"), start, dice.choice([None, start + 1, start + 37]), dice.random())
+        for n, start in enumerate(starts)
+    ]
+
+    def held(key, at):
+        values = [
+            v for _, k, start, stop, v in intervals if k == key and start <= at < (stop or 999)
+        ]
+        return len(values), max(values, default=None)
+
+    result = in_force(
+        table(moments, "id int, key string, at int"),
+        table(intervals, "id int, key string, start int, stop int, value double"),
+    )
+    assert_rows(result, [(n, key, *held(key, at)) for n, key, at in moments])
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 @pytest.mark.parametrize("running, aggregate", [(running_sums, F.sum), (running_maxima, F.max)])
 def test_running_aggregates_equal_a_window_but_stay_balanced(skewed, by, running, aggregate):
@@ -147,6 +186,26 @@ def test_a_fetch_pushes_its_key_into_the_scan_of_one_bucket(spark, small_data):
     assert found.rdd.getNumPartitions() == 1 < len(found.inputFiles())
 
 
+def test_a_fetch_from_a_reopened_workspace_still_reads_one_bucket(spark, workspace, small_data):
+    replace_serving_table(
+        read_table(spark, small_data, "scored_months"), workspace.table("serving")
+    )
+    found = fetch(spark.table(workspace.reopened().table("serving")), "ca", 2030, 3)
+    assert found.count() == found.rdd.getNumPartitions() == 1 < len(found.inputFiles())
+
+
+def test_an_as_of_lookup_without_hot_keys_is_one_window(spark, small_data):
+    plan = plan_of(searches.lookup_as_of(spark, small_data))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Window ")) == (2, 2, 1)
+
+
+def test_folding_reads_the_values_once_and_the_keys_twice(spark, small_data):
+    scans = [
+        step for step in plan_of(cells.fold_cells(spark, small_data)).split("\n") if "Scan" in step
+    ]
+    assert ["cell_value" in scan for scan in scans] == [True, False]
+
+
 def test_a_release_meets_the_store_after_one_shuffle_each(spark, small_data):
     assert plan_of(cells.release_changes(spark, small_data)).count("Exchange") == 2
 

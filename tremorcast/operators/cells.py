@@ -53,23 +53,18 @@ def raw_rows(log: DataFrame, family: str = FAMILY) -> DataFrame:
     more shuffles; replays and other cells are rare, so those are counted apart and joined on.
     """
     current = (current_value(name, F.col("cell_value"), family).alias(name) for name in MEASURES)
-    replays = (
-        log.groupBy("rowkey", "seq")
+    is_other = ~F.col("cell_name").isin([cell_name(name, family) for name in MEASURES])
+    exceptions = (
+        log.groupBy("rowkey", "seq", F.when(is_other, F.col("cell_name")).alias("other"))
         .count()
-        .where(F.col("count") > 1)
+        .where((F.col("count") > 1) | F.isnotnull("other"))
         .groupBy("rowkey")
-        .agg(F.sum(F.col("count") - 1).alias("replays"))
-    )
-    others = (
-        log.where(~F.col("cell_name").isin([cell_name(name, family) for name in MEASURES]))
-        .groupBy("rowkey")
-        .agg(F.count_distinct("cell_name").alias("others"))
+        .agg(F.sum(F.col("count") - 1).alias("replays"), F.count_distinct("other").alias("others"))
     )
     return (
         log.groupBy("rowkey")
         .agg(*current, F.count("*").alias("logged"))
-        .join(others, "rowkey", "left")
-        .join(replays, "rowkey", "left")
+        .join(exceptions, "rowkey", "left")
         .select(
             "rowkey",
             *MEASURES,

@@ -89,6 +89,17 @@ def missing_keys(valid: DataFrame, months: DataFrame) -> DataFrame:
     )
 
 
+def most_searched(valid: DataFrame) -> DataFrame:
+    """Each state's most requested key and its number of `requests`; ties go to the lowest key."""
+    favourite = F.min(F.struct((-F.col("count")).alias("rank"), "rowkey"))
+    return (
+        valid.groupBy(state_of().alias("state"), "rowkey")
+        .count()
+        .groupBy("state")
+        .agg(favourite["rowkey"].alias("rowkey"), F.max("count").alias("requests"))
+    )
+
+
 def windowed_demand(valid: DataFrame, length: str, slide: str) -> DataFrame:
     """Valid requests per state and sliding window, and how many ask about a month yet to come."""
     asks_ahead = month_number() > month_number_at("requested_at")

@@ -10,10 +10,11 @@ from tremorcast.operators.rows import latest, with_parsed
 FIELDS = ("time", "latitude", "longitude", "depth", "mag", "id", "place", "status")
 TYPED = ("quake_id", "event_time", "latitude", "longitude", "depth_km", "mag", "place", "status")
 
-# A field is quoted, with inner quotes doubled, or holds neither a quote nor a comma. Possessive
-# quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(FIELDS) - 1}}}\z"
+# Only a quote at the start of a field opens a quoted part, in which quotes are doubled; any other
+# is plain text. Possessive quantifiers keep matching linear and off the stack, however long a line
+# is.
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+_NEXT_FIELD = rf'\G((?:{_QUOTED}|(?!"))[^,]*+),'
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 
 
@@ -24,11 +25,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cannot swallow the next one, and it is reported where Spark's CSV reader would let it pass.
     """
     line = F.col("line")
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     records = with_parsed(
         lines.where((line != "") & ~line.startswith(f"{FIELDS[0]},")),
-        fields=F.when(line.rlike(_RECORD), raw_fields),
+        fields=F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD)),
     )
+    # Splitting stops at an unclosed quote, so the fields then fall short of the line.
+    is_whole = F.octet_length(F.concat_ws(",", "fields")) >= F.octet_length(line)
     field = {name: _unquote(F.get("fields", place)) for place, name in enumerate(FIELDS)}
     checked = with_parsed(
         records,
@@ -37,7 +39,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         mag=_parse_number(field["mag"]),
     )
     problem = (
-        F.when(F.isnull("fields"), "malformed")
+        F.when((F.size("fields") != len(FIELDS)) | ~is_whole, "malformed")
         .when(F.isnull("quake_id"), "no_id")
         .when(F.isnull("event_time"), "bad_time")
         .when(F.isnull("mag"), "bad_mag")
@@ -95,9 +97,13 @@ def with_state(quakes: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    inside, after = (F.regexp_extract(field, rf"(?s)\A{_QUOTED}(.*)", group) for group in (1, 2))
+    closes_at_end = F.locate('"', field, 2) == F.length(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(closes_at_end, field.substr(F.lit(2), F.length(field) - 2))
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+    )
 
 
 def _parse_number(field: Column) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tremorcast.functions.keys import state_of
 from tremorcast.functions.months import month_number_at, year_and_month_at
+from tremorcast.operators.joins import hot_values
 from tremorcast.operators.rows import latest
-from tremorcast.operators.running import running_sums
+from tremorcast.operators.running import running_maxima, running_sums
 from tremorcast.schema import KEY, THRESHOLD
 
 WITHDRAWN = "deleted"
@@ -21,15 +22,45 @@ def is_withdrawal() -> Column:
     return F.col("status").eqNullSafe(WITHDRAWN)
 
 
+def is_standing() -> Column:
+    """Whether a report stands and says when and how strong its quake was."""
+    return F.isnotnull("event_time") & F.isnotnull("mag") & ~F.isnan("mag") & ~is_withdrawal()
+
+
 def is_countable() -> Column:
-    """Whether a report stands and says where, when and how strong its quake was."""
-    stated = F.col("area").isNotNull() & F.col("event_time").isNotNull() & F.col("mag").isNotNull()
-    return stated & ~F.isnan("mag") & ~is_withdrawal()
+    """Whether a standing report also names the area to count its quake in."""
+    return F.isnotnull("area") & is_standing()
 
 
-def current_quakes(reports: DataFrame) -> DataFrame:
+def standing_quakes(reports: DataFrame) -> DataFrame:
     """Each quake as its newest report has it. An older report never stands in for that one."""
-    return latest(reports, ["event_id"], "report_id").where(is_countable())
+    return latest(reports, ["event_id"], "report_id").where(is_standing())
+
+
+def current_quakes(reports: DataFrame) -> DataFrame:
+    """The standing quakes that have an area."""
+    return standing_quakes(reports).where(F.isnotnull("area"))
+
+
+def standing_periods(reports: DataFrame) -> DataFrame:
+    """The countable reports that were once their quake's newest: from `received_at` to `until`.
+
+    That is when the first newer report came in, and null if none has.
+    """
+    claims = reports.select("event_id", "report_id", "received_at", *CLAIM)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    # A repeated report is superseded by its copy at the instant it arrives, so it counts once.
+    newer = running_maxima(
+        claims.withColumn("earliness", epoch - F.col("received_at")),
+        ["earliness"],
+        [F.desc("report_id")],
+        by=["event_id"],
+        exclusive=True,
+        hot=hot_values(reports, "event_id"),
+    )
+    periods = newer.select(*claims.columns, (epoch - F.col("running_earliness")).alias("until"))
+    lasted = F.isnull("until") | (F.col("received_at") < F.col("until"))
+    return periods.where(is_countable() & lasted)
 
 
 def exceedances(quakes: DataFrame, thresholds: Sequence[float]) -> DataFrame:
@@ -83,11 +114,18 @@ def restated_months(reports: DataFrame, threshold: float = THRESHOLD) -> DataFra
     return months.where(changed).withColumn("label_flipped", was_positive != is_positive)
 
 
-def settling_times(quakes: DataFrame) -> DataFrame:
+def settling_times(reports: DataFrame) -> DataFrame:
     """How many quakes had their final report after each number of days past their month's end.
 
-    Day 0 stands for all that were final within the month. Days on which none settled get no row.
+    A withdrawal is a final report like any other, and belongs to the last month that was reported
+    for its quake. Day 0 stands for all that were final within the month, or that never had one to
+    change. Days on which none settled get no row.
     """
+    dated = F.when(F.isnotnull("event_time"), F.col("report_id"))
+    quakes = reports.groupBy("event_id").agg(
+        F.max_by("event_time", dated).alias("event_time"),
+        F.max_by("received_at", "report_id").alias("received_at"),
+    )
     month_end = F.last_day(F.col("event_time").cast("date"))
     waited = F.greatest(F.datediff(F.col("received_at").cast("date"), month_end), F.lit(0))
     by_day = quakes.groupBy(waited.alias("days_waited")).agg(F.count("*").alias("quakes"))

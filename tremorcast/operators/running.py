@@ -7,7 +7,7 @@ summary with one row per slice.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tremorcast.session import shuffle_width
@@ -27,10 +27,36 @@ def running_sums(
 
 
 def running_maxima(
-    rows: DataFrame, columns: Sequence[str], order: Order, by: Sequence[str] = ()
+    rows: DataFrame,
+    columns: Sequence[str],
+    order: Order,
+    by: Sequence[str] = (),
+    *,
+    exclusive: bool = False,
+    hot: Sequence | None = None,
 ) -> DataFrame:
-    """As `running_sums`, with the largest non-null value in place of the sum."""
-    return _running(rows, columns, order, by, F.max, F.greatest)
+    """As `running_sums`, with the largest non-null value in place of the sum.
+
+    If `exclusive`, the running value leaves the row itself out. A caller that knows the `hot`
+    values of a single, non-null `by` column names them: only those groups are then sliced, and all
+    others get a plain window.
+    """
+    last = -1 if exclusive else 0
+    if hot is None:
+        return _running(rows, columns, order, by, F.max, F.greatest, last)
+    is_hot = F.col(*by).isin(list(hot))
+    so_far, whole = _frames(Window.partitionBy(*by).orderBy(*order), last)
+    plain = rows.where(~is_hot).withColumns(
+        {
+            f"{prefix}_{name}": F.max(name).over(frame)
+            for name in columns
+            for prefix, frame in (("running", so_far), ("total", whole))
+        }
+    )
+    if not hot:
+        return plain
+    sliced = running_maxima(rows.where(is_hot), columns, order, by, exclusive=exclusive)
+    return plain.unionByName(sliced)
 
 
 def with_place(rows: DataFrame, order: Order) -> DataFrame:
@@ -43,6 +69,12 @@ def with_place(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
+def _frames(ordered: WindowSpec, last: int) -> tuple[WindowSpec, WindowSpec]:
+    """The rows up to the one at the offset `last`, and all rows."""
+    first = Window.unboundedPreceding
+    return ordered.rowsBetween(first, last), ordered.rowsBetween(first, Window.unboundedFollowing)
+
+
 def _running(
     rows: DataFrame,
     columns: Sequence[str],
@@ -50,6 +82,7 @@ def _running(
     by: Sequence[str],
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
+    last: int = 0,
 ) -> DataFrame:
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
     labels = {"_slice": F.spark_partition_id(), "_table": F.lit(True)}
@@ -80,9 +113,7 @@ def _running(
         F.broadcast(carried), piece == F.col("_piece"), "left"
     )
 
-    inside = Window.partitionBy("_slice", *by).orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far, whole = _frames(Window.partitionBy("_slice", *by).orderBy(*order), last)
     added = []
     for name in columns:
         running = combine(F.col(f"_before_{name}"), aggregate(name).over(so_far))

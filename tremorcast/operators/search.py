@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 from tremorcast.functions.codecs import declared_count
 from tremorcast.functions.display import percent, two_decimals, yes_no
+from tremorcast.functions.keys import row_key
+from tremorcast.functions.months import year_and_month_at
 from tremorcast.operators import requests as forms
 from tremorcast.operators.cells import Decoding, cell_name, decoded_rows
-from tremorcast.operators.joins import lookup_join
+from tremorcast.operators.intervals import in_force
+from tremorcast.operators.joins import hot_values, lookup_join
+from tremorcast.operators.reports import standing_periods
 from tremorcast.operators.requests import SearchRules
 from tremorcast.operators.running import running_maxima
-from tremorcast.schema import COUNT, KEY, LABEL, MAX_MAG, MEASURES, PROB
+from tremorcast.schema import COUNT, KEY, LABEL, MAX_MAG, MEASURES, PROB, THRESHOLD
+from tremorcast.sources.scratch import checkpoint
 
 OK = "ok"
 MISSING = "missing"
@@ -81,22 +86,24 @@ def counts_as_of(requests: DataFrame, log: DataFrame, rules: SearchRules) -> Dat
     carried forward. Nothing is paired up, so a key that is both rewritten and searched all the
     time costs the sum of the two, spread over many tasks.
     """
+    counts = log.where(F.col("cell_name") == cell_name(COUNT))
+    valid = partial(forms.valid_requests, rules=rules)
     writes = (
-        log.where(F.col("cell_name") == cell_name(COUNT))
-        .select("rowkey", "written_at", "seq", declared_count(F.col("cell_value")).alias(COUNT))
+        counts.select(
+            "rowkey", "written_at", "seq", declared_count(F.col("cell_value")).alias(COUNT)
+        )
         .groupBy("rowkey", F.col("written_at").alias("at"))
         .agg(F.max("seq").alias("seq"), F.max_by(COUNT, "seq").alias(COUNT))
         .select("rowkey", "at", F.struct("at", "seq", COUNT).alias("write"))
     )
-    searches = forms.valid_requests(requests, rules).select(
-        "rowkey", F.col("requested_at").alias("at"), "request_id"
-    )
+    searches = valid(requests).select("rowkey", F.col("requested_at").alias("at"), "request_id")
     # A write has no request id, so it sorts before the searches of the same instant.
     timeline = running_maxima(
         writes.unionByName(searches, allowMissingColumns=True),
         ["write"],
         order=["at", F.asc_nulls_first("request_id")],
         by=["rowkey"],
+        hot=[*hot_values(counts, "rowkey"), *hot_values(requests, "rowkey", valid)],
     )
     return timeline.where(F.isnotnull("request_id")).select(
         "request_id",
@@ -107,6 +114,29 @@ def counts_as_of(requests: DataFrame, log: DataFrame, rules: SearchRules) -> Dat
     )
 
 
+def answers_against_feed(valid: DataFrame, reports: DataFrame, serving: DataFrame) -> DataFrame:
+    """What the live feed knew of each valid search's month at that moment, and a `verdict`.
+
+    That is `missing` or `yes` as the serving table answers, `false_no` if it says no although a
+    quake of the threshold had been reported by then, and else `no`.
+    """
+    moments = valid.select("request_id", "rowkey", "requested_at").toDF("id", "key", "at")
+    month = row_key("area", *year_and_month_at("event_time"))
+    claims = standing_periods(reports).select("report_id", month, "received_at", "until", "mag")
+    known = in_force(moments, claims.toDF("id", "key", "start", "stop", "value"))
+    known = checkpoint(known.toDF("request_id", "rowkey", "known_quakes", "known_max_mag"))
+
+    answers = serving.select("rowkey", F.col(LABEL).eqNullSafe(1).alias("said_yes"))
+    verdict = (
+        F.when(F.isnull("said_yes"), MISSING)
+        .when(F.col("said_yes"), "yes")
+        .when(F.col("known_max_mag") >= THRESHOLD, "false_no")
+        .otherwise("no")
+    )
+    judged = lookup_join(known, answers, "rowkey", spread_by="request_id")
+    return judged.select(*known.columns, verdict.alias("verdict"))
+
+
 def _message(rules: SearchRules) -> Column:
     status = F.col("status")
     subject = F.concat("area", F.lit(" in "), F.concat_ws("/", "year", "month"))

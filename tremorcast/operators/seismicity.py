@@ -15,24 +15,29 @@ from tremorcast.schema import THRESHOLD
 from tremorcast.sources.scratch import checkpoint
 
 # Anything outside these magnitudes is a transmission error rather than a quake.
-_POSSIBLE_MAGNITUDES = (-3, 10)
+POSSIBLE_MAGNITUDES = (-3, 10)
 
 
-def magnitude_law(quakes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def magnitude_law(
+    quakes: DataFrame,
+    threshold: float = THRESHOLD,
+    possible: tuple[float, float] = POSSIBLE_MAGNITUDES,
+) -> DataFrame:
     """Fit the Gutenberg-Richter law per state: each magnitude is `10 ** b_value` times rarer.
 
     Magnitudes are counted in tenths, and the catalog is taken as complete from the most frequent
     tenth upwards. There the counts are geometric, so the best slope follows from their mean. The
     law's `expected_reaching` of the threshold stands beside the `observed_reaching`; it is null if
-    the catalog is not complete at the threshold or has a single tenth to go by.
+    the catalog is not complete at the threshold or has a single tenth to go by. Quakes outside
+    the `possible` magnitudes are observed but not fitted, and `left_out` counts them.
     """
     tenth, complete_from = F.col("tenth"), F.col("complete_from")
-    counted = (
-        quakes.where(F.col("mag").between(*_POSSIBLE_MAGNITUDES))
-        .groupBy(state_of().alias("state"), F.floor(F.col("mag") * 10).alias("tenth"))
-        .agg(F.count("*").alias("quakes"), F.count_if(F.col("mag") >= threshold).alias("reaching"))
+    fitted = F.floor(F.when(F.col("mag").between(*possible), F.col("mag") * 10))
+    counted = quakes.groupBy(state_of().alias("state"), fitted.alias("tenth")).agg(
+        F.count("*").alias("quakes"), F.count_if(F.col("mag") >= threshold).alias("reaching")
     )
-    commonest = F.max_by(tenth, F.struct("quakes", -tenth)).over(Window.partitionBy("state"))
+    standing = F.when(tenth.isNotNull(), F.struct("quakes", -tenth))
+    commonest = F.max_by(tenth, standing).over(Window.partitionBy("state"))
     complete = F.when(tenth >= complete_from, F.col("quakes"))
     mean_steps = F.sum(complete * (tenth - complete_from)) / F.sum(complete)
     b_value = 10 * F.log1p(F.try_divide(F.lit(1), mean_steps)) / math.log(10)
@@ -42,10 +47,11 @@ def magnitude_law(quakes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         counted.withColumn("complete_from", commonest)
         .groupBy("state", "complete_from")
         .agg(
-            F.sum(complete).alias("complete_quakes"),
+            F.zeroifnull(F.sum(complete)).alias("complete_quakes"),
             b_value.alias("b_value"),
             expected.alias("expected_reaching"),
             F.sum("reaching").alias("observed_reaching"),
+            F.zeroifnull(F.sum(F.when(tenth.isNull(), F.col("quakes")))).alias("left_out"),
         )
         .withColumn("complete_from", complete_from / 10)
     )
@@ -55,7 +61,7 @@ def with_mainshocks(quakes: DataFrame, degrees: float = 0.125, days: int = 15) -
     """Add the `strongest_nearby` magnitude, and `is_mainshock` if that is the quake's own.
 
     Nearby means within `days` calendar days, in the same or an adjacent grid cell of `degrees`.
-    Both columns are null for a quake without a place on the globe.
+    The grid wraps at the date line. Both columns are null for a quake without a place on the globe.
 
     Quakes are never paired: each cell's daily maximum is handed to its neighbours and a window
     slides over the days, so a swarm costs no more than as many scattered quakes.
@@ -68,8 +74,11 @@ def with_mainshocks(quakes: DataFrame, degrees: float = 0.125, days: int = 15) -
     def around(index: str) -> Column:
         return F.explode(F.sequence(F.col(index) - 1, F.col(index) + 1))
 
+    def wrapped(column: Column) -> Column:
+        return F.pmod(column, F.lit(math.ceil(360 / degrees)))
+
     day = F.unix_date(F.col("event_time").cast("date"))
-    place = {"_column": cell("longitude"), "_row": cell("latitude"), "_day": day}
+    place = {"_column": wrapped(cell("longitude")), "_row": cell("latitude"), "_day": day}
     placed = checkpoint(quakes.withColumns(place))
     in_time = Window.partitionBy("_column", "_row").orderBy("_day").rangeBetween(-days, days)
     nearby = (
@@ -77,6 +86,7 @@ def with_mainshocks(quakes: DataFrame, degrees: float = 0.125, days: int = 15) -
         .groupBy(*place)
         .agg(F.max("mag").alias("mag"))
         .withColumn("_column", around("_column"))
+        .withColumn("_column", wrapped(F.col("_column")))
         .withColumn("_row", around("_row"))
         .groupBy(*place)
         .agg(F.max("mag").alias("mag"))

@@ -174,14 +174,19 @@ WHERE closed_count <> final_count OR closed_max_mag IS DISTINCT FROM final_max_m
 
 def closing_delay(spark: SparkSession, folder: str) -> DataFrame:
     """The share of quakes that are final some days after their month, to time its closing."""
-    return reports.settling_times(inputs.quakes(spark, folder))
+    return reports.settling_times(read_table(spark, folder, "quake_reports"))
 
 
-CLOSING_DELAY_SQL = f"""
+CLOSING_DELAY_SQL = """
 SELECT greatest(received_at::DATE - last_day(event_time), 0)::INTEGER AS days_waited,
        count(*) AS quakes,
        sum(count(*)) OVER (ORDER BY days_waited) / sum(count(*)) OVER () AS settled_share
-FROM ({sql.quakes()})
+FROM (
+    SELECT arg_max(event_time, report_id) AS event_time,
+           arg_max(received_at, report_id) AS received_at
+    FROM quake_reports
+    GROUP BY event_id
+)
 GROUP BY days_waited
 """
 
@@ -212,16 +217,16 @@ def magnitude_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 MAGNITUDE_FREQUENCY_SQL = f"""
 WITH sized AS (
-    SELECT {sql.STATE} AS state, mag, floor(mag * 10) AS tenth,
-           count(*) OVER (PARTITION BY state, tenth) AS alike
+    SELECT {sql.STATE} AS state, mag, if(mag BETWEEN -3 AND 10, floor(mag * 10), NULL) AS tenth,
+           count(tenth) OVER (PARTITION BY state, tenth) AS alike
     FROM ({sql.quakes()})
-    WHERE mag BETWEEN -3 AND 10
 )
 SELECT state, mode / 10 AS complete_from, count(*) FILTER (tenth >= mode) AS complete_quakes,
        10 * log10(1 + 1 / nullif(avg(tenth - mode) FILTER (tenth >= mode), 0)) AS b_value,
        CASE WHEN mode <= 40 THEN complete_quakes * pow(10, b_value * (complete_from - 4)) END
            AS expected_reaching,
-       count(*) FILTER (mag >= 4) AS observed_reaching
+       count(*) FILTER (mag >= 4) AS observed_reaching,
+       count(*) FILTER (tenth IS NULL) AS left_out
 FROM (
     SELECT *, first(tenth) OVER (PARTITION BY state ORDER BY alike DESC, tenth) AS mode FROM sized
 )
@@ -232,20 +237,23 @@ GROUP BY state, mode
 def flag_mainshocks(spark: SparkSession, folder: str) -> DataFrame:
     """Each quake told apart as a mainshock or as the fore- or aftershock of a stronger one."""
     kept = ("event_id", "area", "event_time", "mag")
-    quakes = inputs.quakes(spark, folder).select(*kept, "longitude", "latitude")
+    quakes = reports.standing_quakes(read_table(spark, folder, "quake_reports"))
+    quakes = quakes.select(*kept, "longitude", "latitude")
     return seismicity.with_mainshocks(quakes).select(*kept, "strongest_nearby", "is_mainshock")
 
 
-FLAG_MAINSHOCKS_SQL = f"""
+FLAG_MAINSHOCKS_SQL = """
 WITH placed AS (
-    SELECT *, CASE WHEN abs(longitude) <= 180 THEN floor(longitude * 8) END AS x,
+    SELECT *, CASE WHEN abs(longitude) <= 180 THEN (floor(longitude * 8) + 2880) % 2880 END AS x,
            CASE WHEN abs(latitude) <= 90 THEN floor(latitude * 8) END AS y
-    FROM ({sql.quakes()})
+    FROM quake_reports
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY report_id DESC) = 1
+        AND status IS DISTINCT FROM 'deleted' AND event_time IS NOT NULL AND NOT isnan(mag)
 )
 SELECT own.event_id, own.area, own.event_time, own.mag, max(other.mag) AS strongest_nearby,
        own.mag = strongest_nearby AS is_mainshock
-FROM placed own LEFT JOIN placed other
-  ON other.x BETWEEN own.x - 1 AND own.x + 1 AND other.y BETWEEN own.y - 1 AND own.y + 1
+FROM (SELECT *, unnest([2879, 0, 1]) AS eastwards FROM placed) own LEFT JOIN placed other
+  ON other.x = (own.x + eastwards) % 2880 AND other.y BETWEEN own.y - 1 AND own.y + 1
  AND other.event_time::DATE BETWEEN own.event_time::DATE - 15 AND own.event_time::DATE + 15
 GROUP BY own.event_id, own.area, own.event_time, own.mag
 """

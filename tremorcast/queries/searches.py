@@ -132,6 +132,33 @@ FROM valid v ASOF LEFT JOIN writes w ON v.rowkey = w.rowkey AND requested_at >=
 """
 
 
+def audit_answers_against_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid search's answer beside what the live feed knew then, to find every false "No"."""
+    valid, serving = inputs.valid_searches(spark, folder), inputs.serving(spark, folder)
+    return search.answers_against_feed(valid, read_table(spark, folder, "quake_reports"), serving)
+
+
+AUDIT_ANSWERS_AGAINST_FEED_SQL = f"""
+WITH {sql.CHECKED}, {sql.SERVING},
+known AS (
+    SELECT request_id, count(DISTINCT event_id) AS quakes, max(mag) AS known_max_mag
+    FROM valid v JOIN quake_reports r
+      ON r.area = v.area AND year(event_time) = year AND month(event_time) = month
+    WHERE received_at <= requested_at AND NOT isnan(mag) AND r.status IS DISTINCT FROM 'deleted'
+      AND NOT EXISTS (
+          FROM quake_reports newer
+          WHERE newer.event_id = r.event_id AND newer.report_id > r.report_id
+            AND newer.received_at <= requested_at
+      )
+    GROUP BY request_id
+)
+SELECT request_id, v.rowkey, coalesce(quakes, 0) AS known_quakes, known_max_mag,
+       CASE WHEN s.rowkey IS NULL THEN 'missing' WHEN label_quake_ge_4 = 1 THEN 'yes'
+            WHEN known_max_mag >= 4 THEN 'false_no' ELSE 'no' END AS verdict
+FROM valid v LEFT JOIN known USING (request_id) LEFT JOIN serving s USING (rowkey)
+"""
+
+
 def twelve_month_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid search answered with the risk of the year ahead and its riskiest month."""
     scored = read_table(spark, folder, "scored_months")

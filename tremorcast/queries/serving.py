@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorcast.operators import outlook
+from tremorcast.operators.borrowing import completed_forecast
+from tremorcast.operators.demand import most_searched
+from tremorcast.operators.joins import lookup_join
 from tremorcast.operators.rows import preview
+from tremorcast.operators.search import MISSING, OK
 from tremorcast.operators.serving import display_texts, fetch
-from tremorcast.plans.publishing import create_serving_table, publish
+from tremorcast.plans.publishing import create_serving_table, publish, replace_serving_table
 from tremorcast.queries import inputs
 from tremorcast.queries import shared_sql as sql
-from tremorcast.schema import KEY, PROB
-from tremorcast.sources.catalog import Workspace, register_table
+from tremorcast.schema import KEY, MEASURES, PROB
+from tremorcast.sources.catalog import Workspace, register_table, replace_table
 from tremorcast.sources.dataset import read_table, table_path
+from tremorcast.sources.scratch import checkpoint
 
 
 def publish_serving_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +45,65 @@ SELECT rowkey, area, year, month, {sql.MEASURES} FROM serving WHERE rowkey = 'CA
 """
 
 
+def warm_cache_after_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Reopen the published table from its folder, and fetch each state's most searched key."""
+    before = Workspace.scratch(spark)
+    replace_serving_table(read_table(spark, folder, "scored_months"), before.table("serving"))
+    serving = spark.table(before.reopened().table("serving")).withColumn("status", F.lit(OK))
+    wanted = checkpoint(most_searched(inputs.valid_searches(spark, folder)))
+    fetched = lookup_join(wanted, serving, "rowkey", spread_by="state").fillna(MISSING, "status")
+    return fetched.select(*wanted.columns, "status", *MEASURES)
+
+
+WARM_CACHE_AFTER_RESTART_SQL = f"""
+WITH {sql.CHECKED}, {sql.SERVING},
+wanted AS (
+    SELECT {sql.STATE} AS state, rowkey, count(*) AS requests
+    FROM valid
+    GROUP BY state, rowkey
+    QUALIFY row_number() OVER (PARTITION BY state ORDER BY requests DESC, rowkey) = 1
+)
+SELECT wanted.*, if(area IS NULL, 'missing', 'ok') AS status, {sql.MEASURES}
+FROM wanted LEFT JOIN serving USING (rowkey)
+"""
+
+
+def forecast_uncovered_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored forecast for every registered area, borrowed from nearby where it has none."""
+    table = Workspace.scratch(spark).table("completed_forecast")
+    areas = read_table(spark, folder, "areas")
+    replace_table(completed_forecast(inputs.forecast(spark, folder), areas), table)
+    return spark.table(table)
+
+
+FORECAST_UNCOVERED_AREAS_SQL = f"""
+WITH {sql.FORECAST},
+corners AS (SELECT area, unnest(outline, recursive := true) FROM areas),
+touching AS (
+    SELECT DISTINCT a.area AS borrower, b.area FROM corners a JOIN corners b USING (lon, lat)
+),
+offers AS (
+    SELECT area, year, month, 1 AS choice, p AS mean, 1 AS donors
+    FROM forecast SEMI JOIN areas USING (area)
+    UNION ALL
+    SELECT borrower, year, month, 2, avg(p), count(*)
+    FROM forecast JOIN touching USING (area)
+    GROUP BY borrower, year, month
+    UNION ALL
+    SELECT area, year, month, if(state IS NULL, 4, 3), mean, donors
+    FROM areas JOIN (
+        SELECT year, month, {sql.STATE} AS state, avg(p) AS mean, count(*) AS donors
+        FROM forecast
+        GROUP BY year, month, ROLLUP (state)
+    ) ON coalesce(state = {sql.STATE}, true)
+)
+SELECT area, year, month, mean AS pred_prob_ge_4,
+       ['own', 'neighbours', 'state', 'all'][choice] AS basis, donors
+FROM offers
+QUALIFY choice = min(choice) OVER (PARTITION BY area, year, month)
+"""
+
+
 def format_results(spark: SparkSession, folder: str) -> DataFrame:
     """Every serving row as the texts that a result page shows."""
     return display_texts(inputs.serving(spark, folder))

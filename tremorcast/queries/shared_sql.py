@@ -1,7 +1,8 @@
 """Expressions and common table expressions from which the queries' DuckDB checks are built."""
 
 _SPACE = r"[\s\p{Z}\x{0B}\x{85}]"
-_FIELD = '("(?:[^"]|"")*"|[^",]*)'
+_FIELD = '((?:"(?:[^"]|"")*")?(?:[^",][^,]*)?)'
+_QUOTED = '(?s)^"((?:[^"]|"")*)"(.*)'
 
 
 def trimmed(text: str, space: str = _SPACE) -> str:
@@ -201,7 +202,10 @@ LENIENT = f"""lenient AS (
 
 PARSED_LINES = rf"""split_lines AS (
     SELECT line_id, CASE WHEN regexp_full_match(line, '{_FIELD}(,{_FIELD}){{7}}') THEN [
-        if(raw[1] = '"', replace(raw[2:-2], '""', '"'), raw)
+        if(raw[1] = '"',
+           replace(regexp_extract(raw, '{_QUOTED}', 1), '""', '"')
+               || regexp_extract(raw, '{_QUOTED}', 2),
+           raw)
         FOR raw IN regexp_extract_all(line || ',', '{_FIELD},', 1)
     ] END AS f
     FROM feed_lines
