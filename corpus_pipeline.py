@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept and the folder of the tables.
-All but the last return the columns that they were given. A document that the mix takes twice appears
-twice under its id, and is packed twice. Null texts count as empty, and no documents give no rows.
+All but the last return the columns that they were given. A document that the mix takes twice
+appears twice under its id, and is packed twice. Null texts count as empty, and no documents give no
+rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
