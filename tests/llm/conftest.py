@@ -35,7 +35,9 @@ def odd_rows():
     long = prose(dice, 70_000)
     texts += [None, "", " \t\r\n\x0b\x0c", "one", "One two", long, f"{long} more", "x" * 30_000]
     texts += [texts[0], texts[0].upper(), "Éa", "éA", "éa", "a\xa0b\x1cc 🌍 日本語 İǰ é"]
-    rows = [(n - 3, text, dice.choice(["a", "a", "b", "Z", "é", None])) for n, text in enumerate(texts)]
+    rows = [
+        (n - 3, text, dice.choice(["a", "a", "b", "Z", "é", None])) for n, text in enumerate(texts)
+    ]
     return [*rows, rows[1], (rows[2][0], "the same id", "b"), (None, "no id at all", None)]
 
 

@@ -26,7 +26,9 @@ def either_way(request, monkeypatch):
 
 
 def test_the_query_agrees_with_sql(spark, medium_data):
-    assert_matches_sql(queries.exact_dedup(spark, medium_data), medium_data, queries.EXACT_DEDUP_SQL)
+    assert_matches_sql(
+        queries.exact_dedup(spark, medium_data), medium_data, queries.EXACT_DEDUP_SQL
+    )
 
 
 def test_every_odd_row_gets_a_verdict(odd_documents, odd_rows, either_way):
@@ -52,8 +54,12 @@ def test_colliding_digests_merge_nothing(corpus, monkeypatch, either_way):
 
 def test_a_third_of_all_rows_never_meets_in_one_group(spark):
     text = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    documents = spark.range(30_000, numPartitions=32).select(F.col("id").alias("doc_id"), text.alias("text"))
+    documents = spark.range(30_000, numPartitions=32).select(
+        F.col("id").alias("doc_id"), text.alias("text")
+    )
     groups = exact_dedup._salt_groups(documents, F.lower, keep_largest_id=True)
     assert groups.agg(F.max("size")).first()[0] <= 10_000 / 8 + 1
-    hot = exact_duplicates(documents).where("group_size > 1").groupBy("keep_id", "group_size", "kept")
+    hot = exact_duplicates(documents).where("group_size > 1").groupBy(
+        "keep_id", "group_size", "kept"
+    )
     assert_rows(hot.count(), [(29_997, 10_000, True, 1), (29_997, 10_000, False, 9_999)])

@@ -40,7 +40,9 @@ def findings(documents, **options):
 def test_pruning_loses_no_damaged_notice(corpus, threshold):
     dice, texts = random.Random(1), []
     for wording in (text for wordings in TEMPLATES.values() for text in wordings):
-        damaged = (dice.choices([word, "", f"{word} odd"], [20, 1, 1])[0] for word in wording.split(" "))
+        damaged = (
+            dice.choices([word, "", f"{word} odd"], [20, 1, 1])[0] for word in wording.split(" ")
+        )
         texts.append(dice.choice(["", "Some prose. ", "Some prose\n\n"]) + " ".join(damaged))
     found = list(map(set, findings(corpus(texts), threshold=threshold)))
     assert found == [unpruned_findings(text, threshold) for text in texts]

@@ -19,7 +19,9 @@ END, UNKNOWN = "end", "unknown"
 def plain_scores(rows, trusted, order, prior):
     words = [(row[1] or "").replace("İ", "i").lower().encode().split() for row in rows]
     in_target = Counter(word for row, own in zip(rows, words) if row[0] in trusted for word in own)
-    texts = [(END, *(word if in_target[word] > 1 else UNKNOWN for word in own), END) for own in words]
+    texts = [
+        (END, *(word if in_target[word] > 1 else UNKNOWN for word in own), END) for own in words
+    ]
 
     def events(text):
         return [
@@ -45,7 +47,8 @@ def plain_scores(rows, trusted, order, prior):
 
     for row, text in zip(rows, texts):
         own = counted([text])
-        losses = entropy(text, target, own if row[0] in trusted else Counter()), entropy(text, background, own)
+        own_in_target = own if row[0] in trusted else Counter()
+        losses = entropy(text, target, own_in_target), entropy(text, background, own)
         yield row[0], row[0] in trusted, len(text) - 1, *losses
 
 
@@ -68,14 +71,20 @@ def test_without_a_target_every_row_still_gets_a_finite_score(corpus, table):
 
 def test_junk_scores_higher_once_copies_are_gone(spark, medium_data):
     documents = drop_near_duplicates(read_table(spark, medium_data, "documents"))
-    scored = cross_entropy_difference(documents, read_table(spark, medium_data, "labels").where("quality = 1"))
+    scored = cross_entropy_difference(
+        documents, read_table(spark, medium_data, "labels").where("quality = 1")
+    )
     is_junk = dict(sql_rows(medium_data, "SELECT doc_id, 1 - quality FROM labels"))
-    labelled = [(row.score, is_junk[row.doc_id]) for row in scored.collect() if row.doc_id in is_junk]
+    labelled = [
+        (row.score, is_junk[row.doc_id]) for row in scored.collect() if row.doc_id in is_junk
+    ]
     assert brute_force.auc(*zip(*labelled)) > 0.85
 
 
 def test_the_query_scores_every_document_and_shuffles_the_texts_once(spark, small_data):
     scored = queries.language_model_scores(spark, small_data)
-    assert_rows([row[:1] for row in scored.collect()], sql_rows(small_data, "SELECT doc_id FROM documents"))
+    assert_rows(
+        [row[:1] for row in scored.collect()], sql_rows(small_data, "SELECT doc_id FROM documents")
+    )
     steps = plan_of(scored).split("== Initial Plan ==")[0].splitlines()
     assert sum("FileScan" in step and "text" in step for step in steps) == 1

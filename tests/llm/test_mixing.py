@@ -34,7 +34,9 @@ def assert_meets_targets(mixed):
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     for source, target in reshared_targets(sizes).items():
         rows = by_source[source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in rows)
+        assert all(
+            (row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in rows
+        )
         assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 2 for row in rows)
         assert sum(row.rate * row.size for row in rows) == pytest.approx(target, rel=1e-4, abs=0.5)
         missed_by = abs(sum(row.copies * row.size for row in rows) - target)
@@ -63,7 +65,9 @@ def test_the_excess_cascades_and_skips_weightless_sources(table):
 
 @pytest.mark.parametrize("size_power", [0, 1])
 def test_rates_are_one_exponential_tilt_even_for_extreme_targets(spark, table, caplog, size_power):
-    sized = spark.range(3000).selectExpr("id AS doc_id", "string(id % 3) AS source", "1 + id * id % 997 AS size")
+    sized = spark.range(3000).selectExpr(
+        "id AS doc_id", "string(id % 3) AS source", "1 + id * id % 997 AS size"
+    )
     share = F.lit([0.001, 0.8, 1.995])[F.col("source").cast("int")]
     targets = mixing.source_sizes(sized).withColumn("target", share * F.col("source_size"))
     tilt = F.when(F.col("rate").between(1e-200, 1.999), F.log("rate") / F.pow("size", size_power))
@@ -76,6 +80,8 @@ def test_rates_are_one_exponential_tilt_even_for_extreme_targets(spark, table, c
 
 def test_documents_are_taken_as_often_as_decided(corpus, table):
     documents = corpus(["a", "b", "c"])
-    taken = mixing.take_copies(documents, table([(0, 0), (1, 1), (2, 2)], "doc_id long, copies int"))
+    taken = mixing.take_copies(
+        documents, table([(0, 0), (1, 1), (2, 2)], "doc_id long, copies int")
+    )
     assert taken.columns == documents.columns
     assert_rows(taken.select("text", "copies"), [(text, "copies") for text in "bcc"])

@@ -19,7 +19,9 @@ def exact(rows, query_ids, k):
     for query_id in query_ids:
         scores = (matrix * vectors[query_id]).sum(axis=1)
         best = [n for n in np.lexsort((ids, -scores))[: k + 1] if ids[n] != query_id][:k]
-        yield from ((query_id, rank, int(ids[n]), float(scores[n])) for rank, n in enumerate(best, 1))
+        yield from (
+            (query_id, rank, int(ids[n]), float(scores[n])) for rank, n in enumerate(best, 1)
+        )
 
 
 def recall_of(found, expected):
@@ -54,7 +56,9 @@ def test_many_blocks_descend_to_the_true_graph_and_a_narrow_beam_widens(table, m
     assert len(blocks) == 5 and np.mean(hits) > 0.9
 
     with caplog.at_level(logging.INFO, logger="tremorcast"):
-        found = rows_of(search(graph, asking(frame, "vec_id % 25 = 0"), 20, beam=1, min_recall=0.98))
+        found = rows_of(
+            search(graph, asking(frame, "vec_id % 25 = 0"), 20, beam=1, min_recall=0.98)
+        )
     assert "a beam of 42" in caplog.text
     assert recall_of(found, exact(enumerate(matrix), range(0, 2500, 25), 20)) >= 0.98
 
@@ -64,13 +68,22 @@ def test_copies_and_ties_go_to_the_smaller_id(table):
     rows = [(n, [3, 3, 3] if n % 3 == 0 else dice.integers(1, 4, 3).tolist()) for n in range(600)]
     rows += [(600, [-1, 0, 1]), (601, [0, -1, 0])]
     frame = table([(*row, "") for row in rows], VECTORS)
-    found = search(build_graph(frame, max_results=5), asking(frame, "vec_id < 4 OR vec_id > 596"), 5)
+    found = search(
+        build_graph(frame, max_results=5), asking(frame, "vec_id < 4 OR vec_id > 596"), 5
+    )
     assert_rows(found, exact(rows, [*range(4), *range(597, 602)], 5))
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(table):
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1]]
-    rows = [(1, [1, 2]), (1, [1, 2]), (2, [-3]), (3, [0.5, 1, 7]), (None, [9, 9]), *enumerate(unusable, 4)]
+    rows = [
+        (1, [1, 2]),
+        (1, [1, 2]),
+        (2, [-3]),
+        (3, [0.5, 1, 7]),
+        (None, [9, 9]),
+        *enumerate(unusable, 4),
+    ]
     frame = table([(*row, "") for row in rows], VECTORS)
     graph = build_graph(frame)
     found = search(graph, asking(frame, "vec_id IS DISTINCT FROM 3"), 20)

@@ -16,7 +16,9 @@ from tremorcast.llm.packing import assemble, best_fit, cut_pieces
 DICE = random.Random(2)
 LENGTHS = {
     "natural": [int(DICE.lognormvariate(4, 1)) % 256 + 1 for _ in range(4000)],
-    "a third empty": [DICE.choice([1, DICE.randint(1, 256), DICE.randint(1, 99)]) for _ in range(4000)],
+    "a third empty": [
+        DICE.choice([1, DICE.randint(1, 256), DICE.randint(1, 99)]) for _ in range(4000)
+    ],
     "all tiny": [1] * 3000,
     "all just over a third": [86] * 1001,
     "all full": [256] * 3,
@@ -38,7 +40,8 @@ def assert_well_packed(placed, capacity):
     for parts in sequences.values():
         offsets, lengths = zip(*sorted(parts))
         assert offsets == (0, *accumulate(lengths[:-1])) and sum(lengths) <= capacity
-    assert len(sequences) <= 1.005 * sequential_best_fit([row.length for row in placed], capacity) + 1
+    sequential = sequential_best_fit([row.length for row in placed], capacity)
+    assert len(sequences) <= 1.005 * sequential + 1
 
 
 def expected_pieces(rows, capacity):
@@ -83,7 +86,9 @@ def test_odd_documents_are_cut_and_assembled_whole(odd_documents, odd_rows):
     placed = placed.collect()
     assert sum(map(len, sequences.values())) == 4 * sum(row.length for row in placed)
     for row in placed:
-        assert sequences[row.sequence_id][4 * row.offset :].startswith(content[row.doc_id, row.piece])
+        assert sequences[row.sequence_id][4 * row.offset :].startswith(
+            content[row.doc_id, row.piece]
+        )
 
 
 def test_the_query_packs_every_piece(spark, small_data):

@@ -47,7 +47,9 @@ def test_each_stage_acts_on_what_the_last_kept_while_executors_are_lost(
 
     longest = max(len(row[1].split()) for row in near)
     assert set(mixed) < set(near) and set(Counter(mixed).values()) == {1, 2}
-    assert words_by_source(mixed) == pytest.approx(reshared_targets(words_by_source(near)), abs=longest / 2)
+    assert words_by_source(mixed) == pytest.approx(
+        reshared_targets(words_by_source(near)), abs=longest / 2
+    )
     assert_rows([row[:4] for row in packed], [row[:4] for row in expected_pieces(mixed, 2048)])
     assert_well_packed(packed, 2048)
 
@@ -64,17 +66,25 @@ def test_every_query_copes_with_empty_tables(spark, small_data, tmp_path):
         empty = pq.read_schema(f"{small_data}/{name}.parquet").empty_table()
         pq.write_table(empty, tmp_path / f"{name}.parquet")
     with ThreadPoolExecutor(4) as pool:
-        results = pool.map(lambda query: query(spark, str(tmp_path)).collect(), [*QUERIES, corpus_pipeline.run])
+        results = pool.map(
+            lambda query: query(spark, str(tmp_path)).collect(), [*QUERIES, corpus_pipeline.run]
+        )
         assert list(results) == [[]] * 11
 
 
-@pytest.mark.parametrize("query", [queries.exact_dedup, queries.license_scan, queries.source_mixing])
+@pytest.mark.parametrize(
+    "query", [queries.exact_dedup, queries.license_scan, queries.source_mixing]
+)
 def test_no_step_runs_python_on_the_executors(spark, small_data, query):
     with recording_plans(spark) as plans:
         query(spark, small_data).collect()
-    assert plans and not [plan for plan in plans if re.search("EvalPython|InPandas|InArrow|Cartesian", plan)]
+    assert plans and not [
+        plan for plan in plans if re.search("EvalPython|InPandas|InArrow|Cartesian", plan)
+    ]
 
 
 def test_nothing_else_in_the_library_depends_on_the_corpus_operators():
-    others = [path for path in Path(tremorcast.__file__).parent.rglob("*.py") if path.parent.name != "llm"]
+    others = [
+        path for path in Path(tremorcast.__file__).parent.rglob("*.py") if path.parent.name != "llm"
+    ]
     assert not [path for path in others if re.search(r"import.*\bllm\b|\.llm\b", path.read_text())]

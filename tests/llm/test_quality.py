@@ -21,7 +21,11 @@ def test_held_out_documents_of_both_classes_are_told_apart(spark, medium_data):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in scored)
     assert all(row.predicted == (row.score >= 0.5) for row in scored)
     for label in (0, 1):
-        right = [row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        right = [
+            row.predicted == label
+            for row in scored
+            if row.held_out and labels.get(row.doc_id) == label
+        ]
         assert len(right) > 10 and np.mean(right) >= 0.95
 
 
@@ -29,7 +33,9 @@ def test_held_out_labels_shape_nothing(spark, small_data, tmp_path):
     labels = read_table(spark, small_data, "labels")
     flipped = F.when(queries._held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, small_data, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    read_table(spark, small_data, "documents").repartition(3).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     models = [queries.standard_quality_model(spark, folder) for folder in (small_data, tmp_path)]
     assert np.array_equal(models[0].weights, models[1].weights)
 
@@ -37,7 +43,9 @@ def test_held_out_labels_shape_nothing(spark, small_data, tmp_path):
 def test_many_shards_and_a_bounded_sample_still_learn(spark, medium_data, monkeypatch):
     monkeypatch.setattr(quality, "_EXAMPLES_PER_SHARD", 40)
     documents = read_table(spark, medium_data, "documents")
-    labels = read_table(spark, medium_data, "labels").select("doc_id", F.col("quality").alias("label"))
+    labels = read_table(spark, medium_data, "labels").select(
+        "doc_id", F.col("quality").alias("label")
+    )
     assert quality._choose_labels(labels, 160)[1] == 160
     is_right = (train(documents, labels, max_examples=160).score() >= 0.5) == (F.col("label") == 1)
     assert documents.join(labels, "doc_id").select(F.avg(is_right.cast("int"))).first()[0] > 0.97

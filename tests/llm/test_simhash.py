@@ -18,7 +18,9 @@ def plain_fingerprint(text):
     words = re.findall("[^\x20\x09-\x0d]+", lowered)
     shingles = [" ".join(words[n : n + 3]) for n in range(max(len(words) - 2, bool(words)))]
     hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes >> bit & 1) > len(hashes))
+    return sum(
+        1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes >> bit & 1) > len(hashes)
+    )
 
 
 def components(nodes, links):
@@ -63,7 +65,9 @@ def test_the_trees_find_exactly_the_close_pairs(table, points, reach):
     assert sorted(rows_of(vantage.close_pairs(frame, reach))) == pairs
 
     links = rows_of(vantage.spanning_links(frame, reach))
-    assert {*components(points.tolist(), links).values()} == {*components(points.tolist(), pairs).values()}
+    assert {*components(points.tolist(), links).values()} == {
+        *components(points.tolist(), pairs).values()
+    }
 
 
 def test_a_dense_cluster_is_spread_over_shards(points):
@@ -95,4 +99,6 @@ def test_one_row_of_each_component_stays(odd_documents, odd_rows):
     kept = drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
     verdicts = zip(odd_rows, plain_near_duplicates(odd_rows))
-    assert_rows(kept.select(kept.columns[:3]), {row for row, found in verdicts if row[0] == found[2]})
+    assert_rows(
+        kept.select(kept.columns[:3]), {row for row, found in verdicts if row[0] == found[2]}
+    )

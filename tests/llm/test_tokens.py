@@ -67,11 +67,15 @@ def test_words_are_filled_greedily_and_outliers_escape():
     assert (coded.escape_positions.tolist(), coded.escape_values.tolist()) == ([269], [-100])
 
 
-def test_odd_rows_are_written_in_order_and_read_back(spark, odd_documents, odd_rows, tmp_path, monkeypatch):
+def test_odd_rows_are_written_in_order_and_read_back(
+    spark, odd_documents, odd_rows, tmp_path, monkeypatch
+):
     monkeypatch.setattr(token_files, "_CHUNK_IDS", 700)
     with many_partitions(spark):
         token_files.write_token_files(odd_documents, tmp_path, queries.TOKENIZER, end_id=2**31)
-    stored = sorted(token_files.read_documents(spark, tmp_path).collect(), key=lambda row: row.start)
+    stored = sorted(
+        token_files.read_documents(spark, tmp_path).collect(), key=lambda row: row.start
+    )
 
     expected = library_ids([row[1] for row in odd_rows], 2**31)
     assert_rows(
@@ -80,8 +84,11 @@ def test_odd_rows_are_written_in_order_and_read_back(spark, odd_documents, odd_r
     )
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
     files = sorted(tmp_path.glob("chunks/*.parquet"))
-    in_files = [doc_id for path in files for doc_id in chain(*pq.read_table(path)["doc_ids"].to_pylist())]
-    assert len(files) > 1 and in_files == [row.doc_id for row in stored] == [None, *sorted(in_files[1:])]
+    in_files = [
+        doc_id for path in files for doc_id in chain(*pq.read_table(path)["doc_ids"].to_pylist())
+    ]
+    assert len(files) > 1
+    assert in_files == [row.doc_id for row in stored] == [None, *sorted(in_files[1:])]
 
     stream = np.frombuffer(b"".join(row.ids for row in stored), "<u4")
     span = sorted(rows_of(token_files.read_span(spark, tmp_path, 600, 40_000)))

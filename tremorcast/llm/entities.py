@@ -65,6 +65,9 @@ def _credential(text: str) -> str | None:
 
 _OPEN, _CLOSE = r"(?<![\w+]|\d[.-])", r"(?!\w|[.-]\d)"
 _CREDENTIAL = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?"
+_GROUPED_CARD = r"[2-6]\d{3}([ -])(?:\d{4}\2\d{4}\2|\d{6}\2\d)\d{4}"
+_NORTH_AMERICAN = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+_INTERNATIONAL = r"[2-9]\d{0,2}(?:[ .-]?(?:\(\d{1,4}\)|\d)){5,13}"
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-)"
 
 # By precedence: the kind, a pattern whose group 1 is the part to replace, and a function that gives
@@ -77,13 +80,13 @@ _DETECTORS: list[tuple[str, regex.Pattern, Callable[[str], str | None]]] = [
         ("secret", rf"{_CREDENTIAL}([^\s\"']{{5,1023}}[^\s\"'.,;])", _credential),
         ("iban", r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
         ("card", rf"{_OPEN}([2-6]\d{{12,18}}){_CLOSE}", _card),
-        ("card", rf"{_OPEN}([2-6]\d{{3}}([ -])(?:\d{{4}}\2\d{{4}}\2|\d{{6}}\2\d)\d{{4}}){_CLOSE}", _card),
+        ("card", rf"{_OPEN}({_GROUPED_CARD}){_CLOSE}", _card),
         ("ssn", rf"{_OPEN}(\d{{3}}-\d\d-\d{{4}}){_CLOSE}", _bare),
         ("ipv4", rf"{_OPEN}(\d{{1,3}}(?:\.\d{{1,3}}){{3}}){_CLOSE}", _address),
         ("ipv6", r"(?<![\w:])((?:\p{AHex}{1,4}:){2}[\p{AHex}:]{0,28}\p{AHex})(?![\w:])", _address),
-        ("phone", rf"{_OPEN}(?:\+?1[ .-]?)?((?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}){_CLOSE}", _phone),
+        ("phone", rf"{_OPEN}(?:\+?1[ .-]?)?({_NORTH_AMERICAN}){_CLOSE}", _phone),
         ("phone", rf"{_OPEN}\+1 ?(\d{{3}} ?\d{{3}}[ -]?\d{{4}}){_CLOSE}", _phone),
-        ("phone", rf"{_OPEN}\+([2-9]\d{{0,2}}(?:[ .-]?(?:\(\d{{1,4}}\)|\d)){{5,13}}){_CLOSE}", _phone),
+        ("phone", rf"{_OPEN}\+({_INTERNATIONAL}){_CLOSE}", _phone),
     ]
 ]
 

@@ -1,9 +1,9 @@
 """Nearest-neighbour search by greedy walks over a `NeighbourGraph`.
 
 Every query keeps a *beam* of the best nodes that it has seen. In each step it follows the links of
-the best ones that it has not yet followed, scores what they lead to, and keeps the best again, until
-none is left to follow. All queries step together, in blocks, by joins with the graph's blocks, so
-neither the queries nor the graph need fit on one machine.
+the best ones that it has not yet followed, scores what they lead to, and keeps the best again,
+until none is left to follow. All queries step together, in blocks, by joins with the graph's
+blocks, so neither the queries nor the graph need fit on one machine.
 """
 
 import logging
@@ -94,7 +94,8 @@ def search(
 def recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int) -> float:
     """The share of the true `k` nearest in `found`, for the 256 queries whose ids hash lowest."""
     layout = graph.layout
-    sample = _usable(queries, graph).orderBy(F.xxhash64("query_id")).limit(_RECALL_QUERIES).toArrow()
+    shuffled = _usable(queries, graph).orderBy(F.xxhash64("query_id"))
+    sample = shuffled.limit(_RECALL_QUERIES).toArrow()
     query_id, query = sample["query_id"].to_numpy(), layout.matrix(sample["embedding"])
 
     def best_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +103,8 @@ def recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int)
             scores = query @ layout.read(block, "vector")[0].T
             best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
             nodes = layout.nodes_in(parcels.block_of(block))[best]
-            yield from _node_scores(query_id, nodes, np.take_along_axis(scores, best, 1)).to_batches()
+            scores = np.take_along_axis(scores, best, 1)
+            yield from _node_scores(query_id, nodes, scores).to_batches()
 
     exact = _ranked(graph, graph.blocks.mapInArrow(best_in_blocks, _NODE_SCORES), k)
     hits = found.where(F.col("query_id").isin(query_id.tolist())).withColumn("hit", F.lit(1))

@@ -81,7 +81,9 @@ def _bigrams(words: Column) -> Column:
 
 def _passages(text: Column) -> Column:
     parts = F.split(text, _SENTENCE_BREAK), F.split(text, _PARAGRAPH_BREAK), F.array(text)
-    return F.array_distinct(F.transform(F.concat(*parts), lambda part: F.btrim(part, F.lit(" \n.!?"))))
+    return F.array_distinct(
+        F.transform(F.concat(*parts), lambda part: F.btrim(part, F.lit(" \n.!?")))
+    )
 
 
 def _wordings(spark: SparkSession, templates: Templates) -> list[dict]:

@@ -142,7 +142,9 @@ def _solve_duals(
         if not unsolved:
             break
     else:
-        _log.warning("the rates of %d sources had not converged; rounding makes up for it", unsolved)
+        _log.warning(
+            "the rates of %d sources had not converged; rounding makes up for it", unsolved
+        )
     return duals.select("key", "source_size", "target", "tilt"), sources
 
 
@@ -175,9 +177,14 @@ def _round_into_copies(rated: DataFrame, seed: int) -> DataFrame:
     draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**_DRAW_BITS)) + 0.5) / 2**_DRAW_BITS
     odds = F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
     offers = rated.withColumns(
-        {"certain": whole * F.col("size"), "extra": F.when(fraction > 0, F.col("size")).otherwise(0)}
+        {
+            "certain": whole * F.col("size"),
+            "extra": F.when(fraction > 0, F.col("size")).otherwise(0),
+        }
     )
     queued = running_sums(offers, ["certain", "extra"], [odds, "doc_id", "size"], by=["source"])
     midway = F.col("total_certain") + F.col("running_extra") - F.col("extra") / 2
     rounded_up = (F.col("extra") > 0) & (midway <= F.col("target"))
-    return queued.select(*rated.columns, (whole + rounded_up.cast("int")).cast("int").alias("copies"))
+    return queued.select(
+        *rated.columns, (whole + rounded_up.cast("int")).cast("int").alias("copies")
+    )

@@ -64,5 +64,7 @@ def alphabet_of(letter: str) -> Alphabet:
     if script in ALPHABETS:
         return ALPHABETS[script]
     nearby = map(chr, range(max(0, ord(letter) - 64), ord(letter) + 64))
-    letters = "".join(c for c in nearby if c.isalpha() and not c.isupper() and script_of(c) == script)
+    letters = "".join(
+        c for c in nearby if c.isalpha() and not c.isupper() and script_of(c) == script
+    )
     return Alphabet(letters, letters) if len(letters) > 1 else ALPHABETS["LATIN"]

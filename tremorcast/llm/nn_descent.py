@@ -74,9 +74,12 @@ class Layout:
             nodes = parcels.read(asked, "node", np.int64)
             rows = (values[nodes // self.blocks] for values in self.read(block, *names))
             askers = parcels.senders(asked, "node", np.int64)
-            return parcels.send(askers, parcels.block_of(block), **{key: nodes}, **dict(zip(names, rows)))
+            arrays = {key: nodes, **dict(zip(names, rows))}
+            return parcels.send(askers, parcels.block_of(block), **arrays)
 
-        return parcels.join(blocks.select("block", *names), requests, answer, parcels.schema(key, *names))
+        return parcels.join(
+            blocks.select("block", *names), requests, answer, parcels.schema(key, *names)
+        )
 
     def fetched(self, answers: pa.Table, key: str, *names: str) -> list[np.ndarray]:
         """The nodes that `fetch` returned, ascending, followed by their entries."""
@@ -245,7 +248,8 @@ def _neighbourhoods(lists: DataFrame, layout: Layout, seed: int, *carried: str)
         links[filled], untried[filled] = neighbour[filled], fresh[filled]
 
         row = parcels.read(incoming, "node", np.int64) // layout.blocks
-        source, weight = parcels.read(incoming, "source", np.int64), parcels.read(incoming, "weight", float)
+        source = parcels.read(incoming, "source", np.int64)
+        weight = parcels.read(incoming, "weight", float)
         one_way = np.flatnonzero((neighbour[row] != source[:, None]).all(axis=1))
         best, rank = _best_each(row[one_way], source[one_way], weight[one_way], degree)
         best = one_way[best]
@@ -294,7 +298,9 @@ def _descend(lists: DataFrame, layout: Layout, seed: int) -> DataFrame:
     neighbourhoods = store(_neighbourhoods(lists, layout, seed)).coalesce(layout.blocks)
     requests = neighbourhoods.groupBy("block").applyInArrow(ask_for_members, parcels.schema("node"))
     members = layout.fetch(lists, requests, "node", "vector", "worst")
-    offers = parcels.join(neighbourhoods, members, introduce, parcels.schema("node", "other", "weight"))
+    offers = parcels.join(
+        neighbourhoods, members, introduce, parcels.schema("node", "other", "weight")
+    )
     return parcels.join(lists, offers, improve, f"{_LISTS}, replaced long")
 
 

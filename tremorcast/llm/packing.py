@@ -8,8 +8,8 @@ at the same depth, so a pass needs only a running depth, carried from slice to s
 per depth. The gaps then shrink by what they took, and the next pass begins.
 
 No group is larger than twice the capacity, however many pieces have the same length. New sequences
-are opened only as far as a lower bound proves them necessary, and the result stays within a fraction
-of a percent of sequential best-fit-decreasing after fewer than ten passes or so.
+are opened only as far as a lower bound proves them necessary, and the result stays within a
+fraction of a percent of sequential best-fit-decreasing after fewer than ten passes or so.
 """
 
 from collections.abc import Iterator, Sequence

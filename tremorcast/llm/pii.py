@@ -2,8 +2,8 @@
 
 One pass finds the mentions. Their distinct entities then compete for surrogates in a table: a
 proposal stands only if it is no real entity of the corpus and nobody else has it, and the losers
-propose again. So one entity has one surrogate in every document and spelling, and two entities never
-share one. A second pass rewrites just the documents that mention any.
+propose again. So one entity has one surrogate in every document and spelling, and two entities
+never share one. A second pass rewrites just the documents that mention any.
 """
 
 import hashlib
@@ -34,8 +34,8 @@ def pseudonymise(documents: DataFrame, key: bytes | None = None, spans: str = "s
 
     It covers names, e-mail and IP addresses, telephone, card, account and social security numbers,
     and credentials. Each span is `(kind, start, stop)`, in characters of the new text. A text
-    without any, even a null one, is left exactly as it is; equal texts are rewritten alike, whatever
-    their ids. An existing column of the name in `spans` is replaced.
+    without any, even a null one, is left exactly as it is; equal texts are rewritten alike,
+    whatever their ids. An existing column of the name in `spans` is replaced.
 
     The same secret `key` gives the same surrogates in other runs, but for the rare collisions.
     Without one, a key is derived from all the entities of this corpus together.

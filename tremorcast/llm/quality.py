@@ -208,7 +208,9 @@ def _summed_changes(examples: DataFrame, state: np.ndarray, ftrl: Ftrl) -> np.nd
         for _, shard in groupby(rows, key=lambda row: row[0]):
             learned = state.copy()
             for _, label, buckets, values in shard:
-                ftrl.learn(learned, buckets.values.to_numpy(), values.values.to_numpy(), label.as_py())
+                ftrl.learn(
+                    learned, buckets.values.to_numpy(), values.values.to_numpy(), label.as_py()
+                )
             touched = np.flatnonzero((learned != state).any(axis=0))
             z, n = learned[:, touched] - state[:, touched]
             yield pa.record_batch({"bucket": touched, "z": z, "n": n})

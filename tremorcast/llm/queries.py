@@ -120,8 +120,8 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as coded token ids; returns each document as it is read back."""
-    files = fresh_folder(spark)
-    token_files.write_token_files(read_table(spark, folder, "documents"), files, TOKENIZER, end_id=2)
+    documents, files = read_table(spark, folder, "documents"), fresh_folder(spark)
+    token_files.write_token_files(documents, files, TOKENIZER, end_id=2)
     stored = token_files.read_documents(spark, files)
     return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 

@@ -77,7 +77,9 @@ def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
             return f"{area:03}{group:02}{serial:04}"
         case "ipv4":
             by_length = {1: range(1, 10), 2: range(10, 100), 3: range(128, 224)}
-            ranges = (range(1, 255) if growth else by_length[len(part)] for part in value.split("."))
+            ranges = (
+                range(1, 255) if growth else by_length[len(part)] for part in value.split(".")
+            )
             return ".".join(str(dice.pick(octets)) for octets in ranges)
         case "ipv6":
             groups = (f"{dice.pick(range(1, 1 << 16)):x}" for _ in range(6))

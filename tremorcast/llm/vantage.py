@@ -46,7 +46,7 @@ class _Tree(NamedTuple):
 
 
 def close_pairs(fingerprints: DataFrame, reach: int) -> DataFrame:
-    """Every pair `a < b` of the distinct values of `fingerprint` that differ in at most `reach` bits.
+    """Every pair `a < b` of the distinct `fingerprint`s that differ in at most `reach` bits.
 
     The input is read several times, so it should be stored.
     """
@@ -122,7 +122,9 @@ def _fit_tree(sample: np.ndarray, reach: int, least_shards: int, most_per_shard:
     return _Tree(np.array(vantage, np.uint64), np.array(radius), np.array(inner))
 
 
-def _descend(tree: _Tree, points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _descend(
+    tree: _Tree, points: np.ndarray, reach: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Level by level, the leaves reached and the points that reach them."""
     nodes = np.zeros(len(points), np.int64)
     while len(points):
