@@ -116,7 +116,7 @@ class BatchedTable:
     def _compact(self, run: range) -> None:
         parts = {span: path for span, path in self._live_parts().items() if span.start in run}
         # A run that still lacks a batch must stay open for it.
-        if len(parts) > 1 and sum(map(len, parts)) == length:
+        if len(parts) > 1 and sum(map(len, parts)) == len(run):
             self._commit(self._read_parts(list(parts.values())), run)
 
 
