@@ -37,7 +37,7 @@ def repeat_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     `decisions` has at most one row per `doc_id`, the null id included. Only those that change
     something are joined, and the texts are not shuffled if these are counted to be few.
     """
-    key = F.struct("doc_id").alias("key")
+    key = _id_key()
     changes, change_count = checkpoint_with_totals(
         decisions.where(F.col("copies") != 1).select(key, F.col("copies").cast("int")), F.count("*")
     )
@@ -62,7 +62,7 @@ def keep_rows(documents: DataFrame, fates: DataFrame, mark: Column) -> DataFrame
     undisputed = repeat_documents(documents, affected.withColumn("copies", F.lit(0)))
     if not disputes:
         return undisputed
-    key = F.struct("doc_id").alias("key")
+    key = _id_key()
     winners = (
         documents.select(key, mark.alias("kept_mark"), F.struct("*").alias("row"))
         .join(affected.where(F.col("kept") > 0).select(key), "key", "left_semi")
@@ -70,3 +70,8 @@ def keep_rows(documents: DataFrame, fates: DataFrame, mark: Column) -> DataFrame
         .dropDuplicates(["key", "kept_mark"])
     )
     return undisputed.union(winners.select("row.*"))
+
+
+def _id_key() -> Column:
+    """The id as a join key under which null equals null."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
