@@ -1,6 +1,7 @@
 """The Spark session and the data sets that the tests share."""
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -23,7 +24,9 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, to expose any dependence on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the workers cannot import the library, just as on a bare cluster.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

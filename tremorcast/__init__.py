@@ -1,3 +1,10 @@
 """Earthquake risk by area and month on Apache Spark: train, publish and answer searches."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Whatever code a task needs travels with it, so that executors need not install the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

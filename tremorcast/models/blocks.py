@@ -17,8 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorcast.session import ship_with_tasks
-
 log = logging.getLogger(__name__)
 
 _GROUPS_PER_BLOCK = 1024
@@ -148,6 +146,3 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             months = groups["months"].flatten()
             columns = {field.name: months.field(field.name).to_numpy() for field in months.type}
             yield Block(groups["key"], groups["months"].value_lengths().to_numpy(), columns)
-
-
-ship_with_tasks(__name__)

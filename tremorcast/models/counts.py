@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tremorcast.models import blocks
 from tremorcast.models.blocks import Block, Slope
 from tremorcast.schema import COUNT
-from tremorcast.session import ship_with_tasks
 from tremorcast.sources.scratch import checkpoint
 
 _MONTHS = 12
@@ -123,6 +122,3 @@ def _growth_is_pinned(hessian: np.ndarray) -> bool:
     months, coupling = hessian[:_MONTHS, :_MONTHS], hessian[:_MONTHS, _GROWTH]
     made_up = coupling @ np.linalg.pinv(months, 1e-12, hermitian=True) @ coupling
     return hessian[_GROWTH, _GROWTH] * (1 - 1e-10) - made_up > _FLAT
-
-
-ship_with_tasks(__name__)

@@ -19,7 +19,6 @@ from tremorcast.models import blocks
 from tremorcast.models.blocks import Block, Slope, expit, safe_share
 from tremorcast.models.coding import NUMERIC_FEATURES
 from tremorcast.models.moments import Moments
-from tremorcast.session import ship_with_tasks
 from tremorcast.sources.scratch import checkpoint
 
 EFFECTS = "level string, row_count bigint, is_baseline boolean, effect double"
@@ -136,6 +135,3 @@ class _Objective:
             if np.abs(step).max() < _SETTLED:
                 break
         return _Solved(design, offset + block.spread(effects), sizes, effects, ridge, is_baseline)
-
-
-ship_with_tasks(__name__)

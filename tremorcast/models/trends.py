@@ -10,7 +10,6 @@ from tremorcast.models import blocks
 from tremorcast.models.blocks import Block, expit, safe_share
 from tremorcast.models.coding import NUMERIC_FEATURES, Grain, tally
 from tremorcast.models.risk import FitSettings
-from tremorcast.session import ship_with_tasks
 
 _TRENDS = (
     "area string, row_count bigint, positives bigint, "
@@ -74,6 +73,3 @@ def _standardised(block: Block, counts: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _margins(block: Block, design: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", design, block.spread(weights))
-
-
-ship_with_tasks(__name__)
