@@ -4,7 +4,3 @@ Operators take DataFrames of *documents* with an integer `doc_id` and a `text`.
 as empty. Further columns are ignored or passed through untouched, whatever their names, and an
 empty input gives an empty result. Nothing outside this subpackage depends on it.
 """
-
-from tremorcast.session import ship_with_tasks
-
-ship_with_tasks(__name__)
