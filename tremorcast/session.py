@@ -1,9 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-import sys
 from collections.abc import Mapping
 
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -38,8 +36,3 @@ def shuffle_width(spark: SparkSession) -> int:
     if configured and configured.isdigit():
         return int(configured)
     return spark.sparkContext.defaultParallelism
-
-
-def ship_with_tasks(module: str) -> None:
-    """Send a module's code along with each task, so that executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[module])
