@@ -82,7 +82,8 @@ def test_versions_go_on_after_the_superseded_ones_have_expired(spark, tmp_path):
 
 
 def test_a_workspace_with_a_relative_and_awkward_path_holds_all_its_tables(spark, tmp_path):
-    folder = os.path.relpath(tmp_path / "it's 100% here")
+    started_in = spark._jvm.System.getProperty("user.dir")
+    folder = os.path.relpath(tmp_path / "it's 100% here", started_in)
     workspace = Workspace.open(spark, folder, "awkward_path")
     for rows in (1, 2):
         replace_table(spark.range(rows), workspace.table("written"))
