@@ -93,7 +93,7 @@ def test_a_workspace_with_a_relative_and_awkward_path_holds_all_its_tables(spark
     sizes = [spark.table(workspace.table(name)).count() for name in ("written", "registered")]
     assert sizes == [2, 3]
     assert [found.name for found in tmp_path.iterdir()] == ["it's 100% here"]
-    assert Path(folder, "tables", "written.versions").is_dir()
+    assert Path(started_in, folder, "tables", "written.versions").is_dir()
 
 
 def test_two_workspaces_cannot_share_a_database(spark, workspace, tmp_path):

@@ -141,14 +141,11 @@ class Fits:
             "fit int, train_rows bigint, learned boolean, "
             "intercept double, month_weight double, year_weight double",
         )
-        levels = sum(moments.levels for moments in self.moments)
-        probability = _probability(
-            F.col("intercept"), [F.col("month_weight"), F.col("year_weight")]
-        )
+        on, levels = ["fit", "level"], sum(moments.levels for moments in self.moments)
+        weights = [F.col("month_weight"), F.col("year_weight")]
+        probability = _probability(F.col("intercept"), weights)
         return (
-            skew_join(
-                rows, self.effects, ["fit", "level"], spread_by=rows.columns, table_rows=levels
-            )
+            skew_join(rows, self.effects, on, spread_by=rows.columns, table_rows=levels)
             .join(F.broadcast(models), "fit")
             .select(*rows.columns, "train_rows", "learned", probability)
         )

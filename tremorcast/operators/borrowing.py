@@ -21,14 +21,9 @@ def completed_forecast(forecast: DataFrame, areas: DataFrame) -> DataFrame:
     area's `own`, those of its `neighbours` (sharing a corner), those of its `state`, or `all`.
     `donors` is the size of that group. Borrowed values are never passed on.
     """
+    alone = F.struct(F.col(PROB).alias("total"), F.lit(1).cast("long").alias("donors"))
     own, periods = checkpoint_with_totals(
-        forecast.select(
-            "area",
-            month_number().alias("period"),
-            F.struct(F.col(PROB).alias("total"), F.lit(1).cast("long").alias("donors")).alias(
-                "own"
-            ),
-        ),
+        forecast.select("area", month_number().alias("period"), alone.alias("own")),
         F.collect_set("period"),
     )
     by_state, state_months = checkpoint_with_totals(
@@ -58,10 +53,8 @@ def completed_forecast(forecast: DataFrame, areas: DataFrame) -> DataFrame:
         total, donors = (
             sum(F.zeroifnull(f"{p}.{part}") for p in pools) for part in ("total", "donors")
         )
-        mean = (total / donors).alias(PROB)
-        return F.when(
-            donors > 0, F.struct(mean, F.lit(basis).alias("basis"), donors.alias("donors"))
-        )
+        mean, named = (total / donors).alias(PROB), F.lit(basis).alias("basis")
+        return F.when(donors > 0, F.struct(mean, named, donors.alias("donors")))
 
     first = F.coalesce(
         group("own", "own"),

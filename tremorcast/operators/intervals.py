@@ -34,7 +34,7 @@ def in_force(moments: DataFrame, intervals: DataFrame) -> DataFrame:
         .groupBy("id", "key", "value")
         .agg(F.min(passed).alias("low"), F.max(passed).alias("high"))
     )
-    blocks, block_count = checkpoint_with_totals(
+    blocks, size = checkpoint_with_totals(
         _tiles(ranges)
         .groupBy("key", "level", "block")
         .agg(F.count("*").alias("count"), F.max("value").alias("largest")),
@@ -45,12 +45,9 @@ def in_force(moments: DataFrame, intervals: DataFrame) -> DataFrame:
         .select("id", "key", (passed - 1).alias("number"), _levels(F.col("total_moments")))
         .select("id", "key", "level", F.expr("shiftright(number, level) AS block"))
     )
-    return (
-        skew_join(
-            probes, blocks, ["key", "level", "block"], spread_by=["id"], table_rows=block_count
-        )
-        .groupBy("id", "key")
-        .agg(F.zeroifnull(F.sum("count")).alias("count"), F.max("largest").alias("largest"))
+    found = skew_join(probes, blocks, ["key", "level", "block"], spread_by=["id"], table_rows=size)
+    return found.groupBy("id", "key").agg(
+        F.zeroifnull(F.sum("count")).alias("count"), F.max("largest").alias("largest")
     )
 
 

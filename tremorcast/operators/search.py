@@ -88,10 +88,9 @@ def counts_as_of(requests: DataFrame, log: DataFrame, rules: SearchRules) -> Dat
     """
     counts = log.where(F.col("cell_name") == cell_name(COUNT))
     valid = partial(forms.valid_requests, rules=rules)
+    decoded = declared_count(F.col("cell_value")).alias(COUNT)
     writes = (
-        counts.select(
-            "rowkey", "written_at", "seq", declared_count(F.col("cell_value")).alias(COUNT)
-        )
+        counts.select("rowkey", "written_at", "seq", decoded)
         .groupBy("rowkey", F.col("written_at").alias("at"))
         .agg(F.max("seq").alias("seq"), F.max_by(COUNT, "seq").alias(COUNT))
         .select("rowkey", "at", F.struct("at", "seq", COUNT).alias("write"))
