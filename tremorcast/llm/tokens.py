@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tremorcast.llm.arrays import list_column, offsets_of, split_words, text_slices
 
@@ -44,13 +45,17 @@ def load_definition(path: str) -> str:
 def tokenise(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[Tokenised]:
-    """Encode rows `(doc_id, text)` a few megabytes at a time, ending each text in `end_id`."""
+    """Encode rows `(doc_id, text)` a slice at a time, ending each text in `end_id`."""
     encoder = _Encoder(definition)
     for batch in batches:
         for rows in text_slices(batch["text"]):
             ids, ends = encoder.encode(batch["text"][rows])
             lengths = np.diff(ends, prepend=0) + 1
             yield Tokenised(batch["doc_id"][rows], np.insert(ids, ends, end_id), lengths)
+    # The worker process outlives the task, and would keep the tokenizer's freed memory to itself.
+    del encoder
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 class _Encoder:
@@ -71,6 +76,9 @@ class _Encoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = _PROBE + " ".join(token.content for token in added)
         self._splits = self._whole(probe) == self._by_word(pa.array([probe]))[0].tolist()
+        if self._splits and isinstance(self._tokenizer.model, BPE):
+            # The model's own cache would never be hit, and is not freed along with the model.
+            self._tokenizer.model._resize_cache(0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's end."""
@@ -102,7 +110,9 @@ class _Encoder:
         """The list of ids of each distinct word."""
         if len(self._words) > _MOST_REMEMBERED_WORDS or self._ids.nbytes > _MOST_REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The few words at hand are hashed rather than the many remembered, to save memory.
+        matches, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
         unknown = places < 0
         new = words.filter(unknown)
         places[unknown] = len(self._words) + np.arange(len(new))
