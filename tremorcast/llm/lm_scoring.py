@@ -1,9 +1,9 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis 2010).
 
-A *target* model is counted from trusted documents and a *background* model from all of them. The two
-are matched: the same order, the same smoothing and one vocabulary, namely the words that recur in
-the target, with a single stand-in for all others. A document's score is the mean, over its tokens,
-of its target loss minus its background loss. Lower means more like the target.
+A *target* model is counted from trusted documents and a *background* model from all of them. The
+two are matched: the same order, the same smoothing and one vocabulary, namely the words that recur
+in the target, with a single stand-in for all others. A document's score is the mean, over its
+tokens, of its target loss minus its background loss. Lower means more like the target.
 
 Neither model is capped, broadcast or collected. Blocks of documents send each distinct n-gram once,
 with its counts, to the shard that its hash names, and get the corpus totals back. A frequent n-gram
@@ -20,11 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorcast.llm import parcels
-from tremorcast.llm.arrays import hash_strings, places_within, scramble, split_words, text_slices
+from tremorcast.llm.arrays import (
+    even_slices,
+    hash_strings,
+    offsets_of,
+    places_within,
+    scramble,
+    split_words,
+    text_slices,
+)
 from tremorcast.llm.documents import whole_text
 
 _BLOCK_BYTES = 8 << 20
 _ROW_BYTES = 16
+_TOKENS_AT_ONCE = 1 << 16
 _END, _UNKNOWN = scramble(np.arange(2))
 # N-grams are told apart by their shard together with this many bytes of their hash.
 _KEY_BYTES = 6
@@ -44,13 +53,19 @@ class _Block(NamedTuple):
     tokens: np.ndarray
     owner: np.ndarray
 
+    def part(self, documents: slice, tokens: slice) -> "_Block":
+        """Some consecutive documents, given where their tokens lie."""
+        owner = self.owner[tokens] - documents.start
+        return _Block(*(values[documents] for values in self[:3]), self.tokens[tokens], owner)
+
 
 class _Tally(NamedTuple):
-    """A block's distinct n-grams, in the order in which they are sent and answered."""
+    """A block's distinct n-grams in the order sent and answered, and each occurrence's place."""
 
     hashes: np.ndarray
     shards: np.ndarray
     counts: np.ndarray
+    places: list[np.ndarray]
 
 
 def cross_entropy_difference(
@@ -69,8 +84,9 @@ def cross_entropy_difference(
     Tokens are lower-cased words, their full stops and commas, and an end mark, so an empty or null
     text has one. Each order is smoothed by `prior_tokens` drawn from the next lower one, and the
     unigrams by the corpus's own frequencies. A row's own counts are left out of both models when it
-    is scored, so trusted documents gain nothing from being counted. Repeated rows count each time.
-    Without a target, all words are unknown and the scores say nothing.
+    is scored, so trusted documents gain nothing from being counted. Repeated rows count each time,
+    so copies vouch for one another and are best removed first. Without a target, all words are
+    unknown and the scores say nothing.
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
@@ -83,10 +99,8 @@ def cross_entropy_difference(
 
     def in_vocabulary(members: pa.Table, answers: pa.Table) -> _Block:
         block = _read_block(members)
-        words = _tally(block, [block.tokens], shards).hashes
-        known = pa.array(words[_answered(answers, "known", bool)])
-        is_known = pc.is_in(block.tokens, known).to_numpy(zero_copy_only=False)
-        is_known |= block.tokens == _END
+        (places,) = _tally(block, [block.tokens], shards).places
+        is_known = _answered(answers, "known", bool)[places] | (block.tokens == _END)
         return block._replace(tokens=np.where(is_known, block.tokens, _UNKNOWN))
 
     def count_words(members: pa.Table) -> pa.Table:
@@ -99,9 +113,14 @@ def cross_entropy_difference(
 
     def score(members: pa.Table, answers: pa.Table) -> pa.Table:
         block = in_vocabulary(members, answers)
-        hashes = _tally(block, _ngrams(block, order), shards).hashes
+        places = _tally(block, _ngrams(block, order), shards).places
         totals = _answered(answers, "totals", (np.int64, 2))
-        return _scores(block, hashes, totals, order, prior_tokens)
+        offsets, scored = offsets_of(block.lengths), []
+        for some in [*even_slices(block.lengths, _TOKENS_AT_ONCE)] or [slice(0, 0)]:
+            tokens = slice(offsets[some.start], offsets[some.stop])
+            own_places = [each[tokens] for each in places]
+            scored.append(_scores(block.part(some, tokens), own_places, totals, prior_tokens))
+        return pa.concat_tables(scored).combine_chunks()
 
     question = parcels.schema("key", "counts")
     words = rows.groupBy("block").applyInArrow(count_words, question)
@@ -118,9 +137,10 @@ def _read_block(members: pa.Table) -> _Block:
     texts = members["text"].drop_null()
 
     tokens, lengths = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for part in text_slices(texts):
+    for part in text_slices(texts, _BLOCK_BYTES // 4):
         lowered = pc.utf8_lower(texts[part].combine_chunks())
-        words = split_words(pc.replace_substring(pc.replace_substring(lowered, ".", " ."), ",", " ,"))
+        spaced = pc.replace_substring(pc.replace_substring(lowered, ".", " ."), ",", " ,")
+        words = split_words(spaced)
         hashes = hash_strings(words.distinct)[words.indices]
         tokens.append(np.insert(hashes, np.cumsum(words.per_text), _END))
         lengths.append(words.per_text + 1)
@@ -153,18 +173,30 @@ def _tally(block: _Block, ngrams: Iterator[np.ndarray], shards: int) -> _Tally:
     Equal counts lie together, which lets the shuffle compress them to almost nothing.
     """
     is_trusted = block.in_target[block.owner]
-    hashes, counts = [], []
+    hashes, counts, places = [], [], []
     for occurrences in ngrams:
-        distinct, everywhere = np.unique(occurrences, return_counts=True)
-        trusted, in_target = np.unique(occurrences[is_trusted], return_counts=True)
-        both = np.zeros((len(distinct), 2), np.int32)
-        both[np.searchsorted(distinct, trusted), 0], both[:, 1] = in_target, everywhere
+        distinct, place = _numbered(occurrences)
+        sides = (np.bincount(each, minlength=len(distinct)) for each in (place[is_trusted], place))
+        counts.append(np.column_stack([side.astype(np.int32) for side in sides]))
+        places.append(place + sum(map(len, hashes)))
         hashes.append(distinct)
-        counts.append(both)
     hashes, counts = np.concatenate(hashes), np.concatenate(counts)
     shard = (scramble(hashes) % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.lexsort((*np.minimum(counts, 255).astype(np.uint8).T, shard))
-    return _Tally(hashes[order], shard[order].astype(np.int64), counts[order])
+    moved_to = np.empty(len(order), np.int32)
+    moved_to[order] = np.arange(len(order), dtype=np.int32)
+    places = [moved_to[place] for place in places]
+    return _Tally(hashes[order], shard[order].astype(np.int64), counts.take(order, axis=0), places)
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order and each value's place among them; leaner than `np.unique`."""
+    order = np.argsort(values)
+    ordered, is_new = values[order], np.ones(len(values), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    places = np.empty(len(values), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], places
 
 
 def _ask(tally: _Tally, block: int) -> pa.Table:
@@ -172,16 +204,19 @@ def _ask(tally: _Tally, block: int) -> pa.Table:
     return parcels.send(tally.shards, block, key=keys, counts=tally.counts)
 
 
-def _answer(questions: DataFrame, name: str, reply: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _answer(
+    questions: DataFrame, name: str, reply: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
     """Add up each shard's counts, and send every asker `reply(totals)` for its n-grams."""
 
     def add_up(asked: pa.Table) -> pa.Table:
         keys = np.pad(parcels.read(asked, "key", _KEY), ((0, 0), (0, 8 - _KEY_BYTES)))
-        _, ngram = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+        _, ngram = _numbered(keys.view(np.uint64).ravel())
         counts = parcels.read(asked, "counts", (np.int32, 2))
         totals = np.column_stack([np.bincount(ngram, side).astype(np.int64) for side in counts.T])
         askers = parcels.senders(asked, "key", _KEY)
-        return parcels.send(askers, parcels.block_of(asked), **{name: reply(totals)[ngram]})
+        replies = {name: reply(totals).take(ngram, axis=0)}
+        return parcels.send(askers, parcels.block_of(asked), **replies)
 
     return questions.groupBy("block").applyInArrow(add_up, parcels.schema(name))
 
@@ -190,24 +225,20 @@ def _answered(answers: pa.Table, name: str, dtype: np.dtype) -> np.ndarray:
     return parcels.read(answers.select(["sender", name]).sort_by("sender"), name, dtype)
 
 
-def _scores(
-    block: _Block, hashes: np.ndarray, totals: np.ndarray, order: int, prior: float
-) -> pa.Table:
+def _scores(block: _Block, places: list[np.ndarray], totals: np.ndarray, prior: float) -> pa.Table:
     """Both models' mean loss per document, given the corpus totals of the block's n-grams."""
-    places, own_counts = [], []
-    for occurrences in _ngrams(block, order):
-        place = pc.index_in(occurrences, pa.array(hashes)).to_numpy()
-        in_document = pa.array(block.owner.astype(np.int64) * len(hashes) + place)
-        repeats = in_document.dictionary_encode().indices.to_numpy()
-        places.append(place)
-        own_counts.append(np.bincount(repeats).astype(np.int32)[repeats])
+    own_counts = []
+    for place in places:
+        _, repeats = _numbered(block.owner.astype(np.int64) * len(totals) + place)
+        own_counts.append(np.bincount(repeats)[repeats])
+    counts = [totals.take(place, axis=0).T for place in places]
     position = places_within(block.lengths)
 
     def entropy(side: int, counted: np.ndarray | bool) -> np.ndarray:
-        chance = totals[places[1], 1] / totals[places[0], 1]
-        shorter = totals[places[0], side] - own_counts[0] * counted
-        for length in range(1, order + 1):
-            seen = totals[places[length], side] - own_counts[length] * counted
+        chance = counts[1][1] / counts[0][1]
+        shorter = counts[0][side] - own_counts[0] * counted
+        for length in range(1, len(counts)):
+            seen = counts[length][side] - own_counts[length] * counted
             refined = (seen + prior * chance) / (_previous(block, shorter) + prior)
             chance, shorter = np.where(position >= length - 2, refined, chance), seen
         return np.bincount(block.owner, -np.log2(chance)) / block.lengths

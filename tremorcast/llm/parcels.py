@@ -23,7 +23,7 @@ def send(to: np.ndarray, sender: int, **arrays: np.ndarray) -> pa.Table:
     """Deal the rows of some arrays out to the blocks in `to`, keeping their order within each."""
     order = np.argsort(to, kind="stable")
     blocks, lengths = np.unique(to, return_counts=True)
-    columns = {name: binary_column(values[order], lengths) for name, values in arrays.items()}
+    columns = {name: binary_column(rows.take(order, 0), lengths) for name, rows in arrays.items()}
     return pa.table({"block": blocks, "sender": np.full(len(blocks), sender), **columns})
 
 
