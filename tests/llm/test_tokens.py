@@ -17,6 +17,7 @@ from tremorcast.llm import queries, simple8b, token_files
 from tremorcast.llm.tokens import _Encoder, load_definition
 
 TRICKY = [" ", "\n", "\xa0", "'s", "J̌", "İ", "ΟΔΟΣ", "<|endoftext|>", "e.", "..,", "Ab", "7"]
+TRICKY += ["'", "r", "é?!", "я)", "=\u0338", "|>", "$", "ß"]
 TEXTS = st.lists(st.one_of(st.sampled_from(TRICKY), st.text(max_size=4)), max_size=12).map("".join)
 
 

@@ -1,8 +1,10 @@
 """Token ids from a vocabulary file of the `tokenizers` library."""
 
 import os
+import string
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -12,7 +14,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from tremorcast.llm.arrays import list_column, offsets_of, split_words, text_slices
+from tremorcast.llm.arrays import binary_column, list_column, offsets_of, split_words, text_slices
 
 # The basic Latin, Greek and Cyrillic letters, none of which combines with a neighbour.
 _LETTERS = "".join(
@@ -20,8 +22,12 @@ _LETTERS = "".join(
     for first, last in ("AZ", "az", "ÀÖ", "Øö", "øÿ", "άώ", "Ая")
     for code in range(ord(first), ord(last) + 1)
 )
+# The bar is left out, as it follows the letters of special tokens such as `<|endoftext|>`.
+_CLOSING_MARKS = string.punctuation.replace("|", "")
 # Mixes all ASCII white space with letters, digits and punctuation on either side of it.
 _PROBE = f" It's  a\ttest, of,, e.g.\n\n12 3\x0b.\x0c. É\r\nThe {_LETTERS} end... "
+_PROBE += "".join(f"word{mark} é{mark}{mark} " for mark in _CLOSING_MARKS)
+_WORDS_AT_ONCE = 128
 _MOST_REMEMBERED_WORDS = 1_000_000
 _MOST_REMEMBERED_BYTES = 64 << 20
 
@@ -62,9 +68,9 @@ class _Encoder:
     """Encodes whole texts without added special tokens.
 
     Where a tokenizer discards white space and splits off punctuation, a text's ids are those of its
-    words in turn. Each distinct word is then encoded once, and one of plain letters goes straight
-    to the tokenizer's model, which together is some seven times as fast. A probe text decides
-    whether that gives the same ids; if not, texts are encoded whole.
+    words and their closing marks in turn. Each distinct one is then encoded once, and one of plain
+    letters goes straight to the tokenizer's model. A probe text decides whether that gives the
+    same ids; if not, texts are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -74,21 +80,20 @@ class _Encoder:
         self._symbols = {ord(letter): self._as_the_model_reads(letter) for letter in _LETTERS}
         self._forget()
         added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = _PROBE + " ".join(token.content for token in added)
-        self._splits = self._whole(probe) == self._by_word(pa.array([probe]))[0].tolist()
+        probe = pa.array([_PROBE + " ".join(token.content for token in added)])
+        self._splits = self._whole(probe) == self._by_word(probe)
         if self._splits and isinstance(self._tokenizer.model, BPE):
             # The model's own cache would never be hit, and is not freed along with the model.
             self._tokenizer.model._resize_cache(0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's end."""
-        if self._splits:
-            return self._by_word(texts)
-        encoded = _id_lists(map(self._whole, texts.to_pylist()))
+        encoded = self._by_word(texts) if self._splits else self._whole(texts)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[1:].astype(np.int64)
 
-    def _whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        return _id_lists(encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
 
     def _as_the_model_reads(self, letter: str) -> str:
         normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -96,15 +101,16 @@ class _Encoder:
         parts = [part for part, _ in splitter.pre_tokenize_str(letter)] if splitter else [letter]
         return "".join(parts)
 
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2"))
-        spelled = self._recall(words.distinct.cast(pa.string())).take(words.indices)
-        ends = spelled.offsets.to_numpy()[offsets_of(words.per_text)[1:]]
-        return spelled.flatten().to_numpy(), ends.astype(np.int64)
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        parts = _stems_and_marks(words.distinct.cast(pa.string())).dictionary_encode()
+        spelled = self._recall(parts.dictionary).take(parts.indices)
+        distinct = _joined(spelled, np.full(len(words.distinct), 2))
+        return _joined(distinct.take(words.indices), words.per_text)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._ids = _id_lists([])
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The list of ids of each distinct word."""
@@ -113,21 +119,41 @@ class _Encoder:
         # The few words at hand are hashed rather than the many remembered, to save memory.
         matches, places = pc.index_in(self._words, words), np.full(len(words), -1)
         places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
-        unknown = places < 0
-        new = words.filter(unknown)
-        places[unknown] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, _id_lists(self._spell(new))])
+        unknown = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(unknown), f"^[{_LETTERS}]+$"))
+        plain, others = unknown[is_plain], unknown[~is_plain]
+        places[np.append(plain, others)] = len(self._words) + np.arange(len(unknown))
+        plain, others = words.take(plain), words.take(others)
+        self._words = pa.concat_arrays([self._words, plain, others])
+        self._ids = pa.concat_arrays([self._ids, self._spell_plain(plain), self._whole(others)])
         return self._ids.take(places)
 
-    def _spell(self, words: pa.Array) -> Iterator[list[int]]:
-        tokens_of, symbols = self._tokenizer.model.tokenize, self._symbols
-        plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+$")
-        for word, is_plain in zip(np.asarray(words), np.asarray(plain)):
-            if is_plain:
-                yield [token.id for token in tokens_of(word.translate(symbols))]
-            else:
-                yield self._whole(word)
+    def _spell_plain(self, words: pa.Array) -> pa.Array:
+        ids, lengths = array("I"), array("q")
+        for some in batched(np.asarray(words), _WORDS_AT_ONCE):
+            symbols = " ".join(some).translate(self._symbols).split(" ")
+            tokens = list(map(self._tokenizer.model.tokenize, symbols))
+            lengths.extend(map(len, tokens))
+            ids.fromlist([token.id for token in chain.from_iterable(tokens)])
+        return list_column(np.asarray(ids), np.asarray(lengths))
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Each word as two parts in turn. The second is its closing marks, if they follow a letter."""
+    trimmed = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    sizes = pc.binary_length(words).to_numpy()
+    marks = sizes - pc.binary_length(trimmed).to_numpy()
+    marked = np.flatnonzero(marks)
+    last = pc.utf8_slice_codeunits(trimmed.take(marked), -1)
+    marks[marked] *= np.asarray(pc.is_in(last, pa.array(list(_LETTERS))))
+    content = pc.binary_join(list_column(words, np.array([len(words)])), "")[0].as_buffer()
+    lengths = np.column_stack([sizes - marks, marks]).ravel()
+    return binary_column(np.frombuffer(content, np.uint8), lengths).view(pa.string())
+
+
+def _joined(lists: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Join each run of so many consecutive lists into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets_of(counts)), lists.values)
 
 
 def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
