@@ -10,6 +10,8 @@ from tremorcast.llm.names import CLASS_OF_GIVEN_NAME, GENDERED_ENDINGS, GIVEN_NA
 
 # After so many collisions a format is taken to be crowded, and names and addresses may grow.
 _ATTEMPTS_PER_LENGTH = 3
+# Numbers hold on to their format for so many more lengths before it is taken to be exhausted.
+_PATIENCE_OF_NUMBERS = 2
 
 
 class _Dice:
@@ -46,8 +48,12 @@ def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
 
     Cards keep their network and accounts their country, both with valid check digits. Telephone
     numbers keep their leading digits, and addresses at one domain stay at one domain.
+
+    A large corpus may use up a format, as directories list every number of an exchange. Telephone
+    and social security numbers then gain digits, and IPv4 addresses give way to IPv6 ones.
     """
     dice, growth = _Dice(key, kind, value, attempt), attempt // _ATTEMPTS_PER_LENGTH
+    overflow = max(0, growth - _PATIENCE_OF_NUMBERS)
     match kind:
         case "given_name" if value in CLASS_OF_GIVEN_NAME:
             return _next_given_name(key, value)
@@ -65,7 +71,7 @@ def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
             other_host = _Dice(key, "domain", domain).like(host)
             return f"{dice.like(mailbox)}{dice.digits(growth)}@{other_host}.{top_level}"
         case "phone":
-            return value[:3] + dice.pick("23456789") + dice.digits(len(value) - 4)
+            return value[:3] + dice.pick("23456789") + dice.digits(len(value) - 4 + overflow)
         case "card":
             number = value[:2] + dice.digits(len(value) - 3)
             return f"{number}{-luhn_remainder(number + '0') % 10}"
@@ -74,17 +80,17 @@ def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
             return f"{country}{98 - iban_remainder(country + '00' + account):02}{account}"
         case "ssn":
             area, group, serial = (dice.pick(range(1, end)) for end in (666, 100, 10_000))
-            return f"{area:03}{group:02}{serial:04}"
-        case "ipv4":
+            return f"{area:03}{group:02}{serial:04}{dice.digits(overflow)}"
+        case "ipv4" if not overflow:
             by_length = {1: range(1, 10), 2: range(10, 100), 3: range(128, 224)}
             ranges = (
                 range(1, 255) if growth else by_length[len(part)] for part in value.split(".")
             )
             return ".".join(str(dice.pick(octets)) for octets in ranges)
-        case "ipv6":
+        case "ipv4" | "ipv6":
             groups = (f"{dice.pick(range(1, 1 << 16)):x}" for _ in range(6))
             return str(ipaddress.ip_address(f"2001:db8:{':'.join(groups)}"))
-        case "secret" if set(value) <= set(string.hexdigits.lower()):
+        case "secret" if set(value) <= set(string.hexdigits.lower()) and not value.isdigit():
             return "".join(dice.pick("0123456789abcdef") for _ in value)
         case "secret":
             return dice.like(value) + dice.digits(growth)
@@ -98,7 +104,8 @@ def render(mention: Mention, spelling: str, surrogate: str) -> str:
             return surrogate.title()
         case "phone" | "card" | "iban" | "ssn":
             symbols = iter(surrogate.upper())
-            return "".join(next(symbols) if old.isalnum() else old for old in spelling)
+            in_place = [next(symbols) if old.isalnum() else old for old in spelling]
+            return "".join([*in_place, *symbols])
         case "email" if len(spelling) == len(surrogate):
             pairs = zip(spelling, surrogate)
             return "".join(new.upper() if old.isupper() else new for old, new in pairs)
