@@ -5,6 +5,7 @@ from collections import Counter
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import assert_rows, plan_of, sql_rows
@@ -63,6 +64,17 @@ def test_scores_equal_brute_force_in_any_number_of_blocks(
     assert_rows(scored.drop("score"), plain_scores(odd_rows, trusted, order, 20))
 
 
+def test_tasks_multiply_with_the_blocks_and_get_equal_shares(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(lm_scoring, "_MOST_BLOCKS_PER_TASK", 2)
+    documents = spark.range(12_000).selectExpr("id AS doc_id", "'a bc' AS text")
+    scored = cross_entropy_difference(documents, documents.where("doc_id < 9"))
+    tasks = scored.select(F.spark_partition_id())
+    shares = Counter(task for (task,) in tasks.collect())
+    assert list(shares.values()) == [pytest.approx(1000, rel=0.15)] * 12
+    assert "hashpartitioning(block" not in plan_of(tasks)
+
+
 def test_without_a_target_every_row_still_gets_a_finite_score(corpus, table):
     scored = cross_entropy_difference(corpus(["a b.", None]), table([], "doc_id long")).collect()
     assert sorted(row.n_tokens for row in scored) == [1, 4]

@@ -7,7 +7,8 @@ tokens, of its target loss minus its background loss. Lower means more like the
 
 Neither model is capped, broadcast or collected. Blocks of documents send each distinct n-gram once,
 with its counts, to the shard that its hash names, and get the corpus totals back. A frequent n-gram
-thus weighs one entry per block on its shard, and the texts are shuffled a single time.
+thus weighs one entry per block on its shard, and the texts are shuffled a single time. Blocks and
+shards are dealt to the tasks in turn, so all tasks get an equal and bounded share.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,8 +31,10 @@ from tremorcast.llm.arrays import (
     text_slices,
 )
 from tremorcast.llm.documents import whole_text
+from tremorcast.session import shuffle_width
 
 _BLOCK_BYTES = 8 << 20
+_MOST_BLOCKS_PER_TASK = 16
 _ROW_BYTES = 16
 _TOKENS_AT_ONCE = 1 << 16
 _END, _UNKNOWN = scramble(np.arange(2))
@@ -91,11 +94,16 @@ def cross_entropy_difference(
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     shards = -(-size // _BLOCK_BYTES)
+    width = max(shuffle_width(documents.sparkSession), -(-shards // _MOST_BLOCKS_PER_TASK))
+
+    def dealt(frame: DataFrame) -> DataFrame:
+        return parcels.deal(frame, min(shards, width))
+
     # A trusted id goes to its document's block as a row without text.
     marks = target_ids.select(F.col("doc_id").cast("long")).dropna().distinct()
     place = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
     rows = texts.unionByName(marks, allowMissingColumns=True)
-    rows = rows.withColumn("block", F.pmod(place, F.lit(shards)))
+    rows = dealt(rows.withColumn("block", F.pmod(place, F.lit(shards))))
 
     def in_vocabulary(members: pa.Table, answers: pa.Table) -> _Block:
         block = _read_block(members)
@@ -123,11 +131,11 @@ def cross_entropy_difference(
         return pa.concat_tables(scored).combine_chunks()
 
     question = parcels.schema("key", "counts")
-    words = rows.groupBy("block").applyInArrow(count_words, question)
+    words = dealt(rows.groupBy("block").applyInArrow(count_words, question))
     vocabulary = _answer(words, "known", lambda totals: totals[:, 0] >= min_target_count)
-    ngrams = parcels.join(rows, vocabulary, count_ngrams, question)
+    ngrams = dealt(parcels.join(rows, dealt(vocabulary), count_ngrams, question))
     models = _answer(ngrams, "totals", lambda totals: totals)
-    return parcels.join(rows, vocabulary.unionByName(models, True), score, _SCORES)
+    return parcels.join(rows, dealt(vocabulary.unionByName(models, True)), score, _SCORES)
 
 
 def _read_block(members: pa.Table) -> _Block:

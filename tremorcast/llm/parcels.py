@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tremorcast.llm.arrays import binary_column
 
@@ -50,6 +51,14 @@ def senders(parcels: pa.Table, name: str, dtype: np.dtype) -> np.ndarray:
     return np.repeat(parcels["sender"].to_numpy(), lengths)
 
 
+def deal(rows: DataFrame, tasks: int) -> DataFrame:
+    """Hand the blocks to so many tasks in turn. By hash, some would get several shares.
+
+    Grouping or joining what was dealt to equally many tasks needs no further shuffle.
+    """
+    return rows.withColumn("block", F.col("block").cast("int")).repartitionById(tasks, "block")
+
+
 def join(
     blocks: DataFrame,
     parcels: DataFrame,
