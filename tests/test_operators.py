@@ -208,6 +208,18 @@ def test_outlines_of_any_size_hold_their_points(table):
     assert_rows(located, [*zip("abcd", "abcd"), ("beyond", None), ("unknown", None)])
 
 
+def test_outlines_piled_on_one_cell_are_all_tried(table, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(spatial, "_OUTLINES_PER_PILE", 4)
+    widths = {f"a{n:02}": 1.1 + n / 100 for n in range(60)}
+    rows = [(area, None, [(0, 0), (east, 0), (east, 1), (0, 1)]) for area, east in widths.items()]
+    areas = table([*rows, ("apart", None, [(9, 0), (10.5, 0), (9, 1.5)])], schema.AREAS)
+    points = [(area, east - 0.005, 0.5) for area, east in widths.items()]
+    points += [("apart", 9.1, 0.1), ("outside", 1.9, 0.5), ("unknown", None, 0.5)]
+    located = spatial.locate(table(points, "id string, longitude double, latitude double"), areas)
+    held = [(area, area) for area in (*widths, "apart")]
+    assert_rows(located, [*held, ("outside", None), ("unknown", None)])
+
+
 @pytest.mark.parametrize("data", ["odd_data", "medium_data"])
 def test_auc_estimates_are_close(spark, request, data):
     folder = request.getfixturevalue(data)

@@ -13,6 +13,8 @@ from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals
 # A grid of level n has square cells of 2**n degrees. Doubles allow no coarser one than this.
 _FINEST_LEVEL = -30
 _COARSEST_LEVEL = 1023
+_CELL = ["level", "column", "row"]
+_OUTLINES_PER_PILE = 256
 
 
 def locate(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -23,7 +25,8 @@ def locate(points: DataFrame, areas: DataFrame) -> DataFrame:
 
     It is an equi-join on grid cells. Each outline is filed in the grid whose cells are about half
     its size, so it covers nine at most however large or small it is, and a point is looked up
-    once in each grid that is in use.
+    once in each grid that is in use. A cell with many points is salted and one with many outlines
+    is split into piles, so that neither kind of crowd falls to one task.
     """
     identity = [name for name in points.columns if name not in ("longitude", "latitude")]
     lon, lat = F.col("longitude"), F.col("latitude")
@@ -36,7 +39,7 @@ def locate(points: DataFrame, areas: DataFrame) -> DataFrame:
     probes = points.withColumn("level", F.explode(F.lit(sorted(levels) or [0]))).withColumns(
         {"column": F.when(placed, _cell(lon)), "row": F.when(placed, _cell(lat))}
     )
-    candidates = skew_join(probes, filed, ["level", "column", "row"], spread_by=identity)
+    candidates = _sharing_a_cell(probes, filed, identity)
 
     in_box = lon.between(F.col("west"), F.col("east")) & lat.between(F.col("south"), F.col("north"))
     holder = F.when(in_box & contains(F.col("outline"), lon, lat), F.col("located_area"))
@@ -83,6 +86,25 @@ def regions(areas: DataFrame) -> DataFrame:
     return skew_join(members, named, ["component"], "inner", spread_by=["area"]).drop("component")
 
 
+def _sharing_a_cell(probes: DataFrame, filed: DataFrame, identity: list[str]) -> DataFrame:
+    """Left-join points with the outlines of their cell, a pile at a time where these are many."""
+    piles = F.ceil(F.count("*") / _OUTLINES_PER_PILE).alias("piles")
+    crowded = filed.groupBy(*_CELL).agg(piles).where(F.col("piles") > 1)
+    cells = crowded.count()
+    if not cells:
+        return skew_join(probes, filed, _CELL, spread_by=identity)
+
+    piles = F.coalesce("piles", F.lit(1))
+    filed = skew_join(filed, crowded, _CELL, spread_by=["located_area"], table_rows=cells)
+    probes = skew_join(probes, crowded, _CELL, spread_by=identity, table_rows=cells)
+    return skew_join(
+        probes.withColumn("pile", F.explode(F.sequence(F.lit(0), piles - 1))).drop("piles"),
+        filed.withColumn("pile", F.pmod(F.xxhash64("located_area"), piles)).drop("piles"),
+        [*_CELL, "pile"],
+        spread_by=identity,
+    )
+
+
 def _boxed_polygons(areas: DataFrame) -> DataFrame:
     """Each distinct usable outline with its lowest area, bounding box and grid level."""
     lons, lats = F.col("outline.lon"), F.col("outline.lat")
