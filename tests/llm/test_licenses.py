@@ -2,7 +2,9 @@
 
 import random
 import re
-from itertools import pairwise
+import textwrap
+from collections import Counter
+from itertools import chain, pairwise
 
 import pytest
 
@@ -12,23 +14,50 @@ from tremorcast.llm.license_templates import TEMPLATES
 from tremorcast.llm.licenses import scan_licenses
 
 
+def words(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
+    return set(pairwise(words(text)))
+
+
+def numbers_by_bigram(wordings):
+    numbers = {}
+    for number, (_, wording) in enumerate(wordings):
+        for bigram in wording:
+            numbers.setdefault(bigram, []).append(number)
+    return numbers
 
 
 WORDINGS = [(name, bigrams(text)) for name, texts in TEMPLATES.items() for text in texts]
+NUMBERS = numbers_by_bigram(WORDINGS)
+PROSE = "The harbour lay quiet that morning, and nobody had come down to see the boats go out."
+
+
+def all_matches(text, threshold):
+    """Every run of lines and sentences, against every wording with which it shares a bigram."""
+    pieces = [words(piece) for piece in re.split(r"[.!?]\s|\n", text)]
+    for first in range(len(pieces)):
+        passage, shared, tail = set(), Counter(), []
+        for length, piece in enumerate(pieces[first:], 1):
+            new = set(pairwise(tail + piece)) - passage
+            passage |= new
+            tail = (tail + piece)[-1:]
+            shared.update(chain.from_iterable(NUMBERS.get(bigram, ()) for bigram in new))
+            for number, count in shared.items():
+                name, wording = WORDINGS[number]
+                if (dice := 2 * count / (len(passage) + len(wording))) >= threshold:
+                    yield -dice, -count, name, length, first
 
 
 def unpruned_findings(text, threshold):
-    found = set()
-    for passage in map(bigrams, [*re.split(r"[.!?]\s|\n", text), *text.split("\n\n"), text]):
-        loss, name = min(
-            (-2 * len(passage & wording) / (len(passage) + len(wording)), name)
-            for name, wording in WORDINGS
-        )
-        if -loss >= threshold:
-            found.add((name, -loss))
-    return found
+    kept = []
+    for loss, lack, name, length, first in sorted(all_matches(text, threshold)):
+        rivals = (shared for *_, shared, a, b in kept if a < first + length and first < b)
+        if all(2 * shared < -lack for shared in rivals):
+            kept.append((name, -loss, -lack, first, first + length))
+    return {(name, dice) for name, dice, *_ in kept}
 
 
 def findings(documents, **options):
@@ -59,6 +88,36 @@ def test_layout_spelling_and_holders_do_not_matter(corpus):
     assert findings(corpus(texts)) == [[("MIT", 1.0)], [("MIT", 1.0)], []]
 
 
+@pytest.mark.parametrize("width, margin", [(72, ""), (30, "# "), (100_000, "")])
+def test_every_wording_is_found_inside_prose_without_blank_lines(corpus, width, margin):
+    texts = []
+    for wording in chain.from_iterable(TEMPLATES.values()):
+        lines = textwrap.wrap(" ".join(wording.split()), width, break_long_words=False)
+        texts.append("\n".join([PROSE, *(margin + line for line in lines), PROSE]))
+    assert findings(corpus(texts)) == [[(name, 1.0)] for name, _ in WORDINGS]
+
+
+def test_neighbouring_and_repeated_notices_are_each_reported_once(corpus):
+    text = "Released under\nthe MIT License\nLicensed under the\nISC License\n" * 300
+    (row,) = scan_licenses(corpus([text])).collect()
+    assert list(map(tuple, row.licenses)) == [
+        ("ISC", 1.0, "licensed under the\nisc license"),
+        ("MIT", 1.0, "released under\nthe mit license"),
+    ]
+
+
+def test_a_passage_may_span_any_number_of_lines(corpus):
+    text = TEMPLATES["MPL-2.0"][0].replace("2.0. ", "2.0.\n" + "gap\n" * 3000)
+    (((name, dice),),) = findings(corpus([f"{PROSE}{text}{PROSE}"]))
+    assert name == "MPL-2.0" and dice > 0.9
+
+
+def test_a_phrase_does_not_hide_the_text_around_it(corpus):
+    text = TEMPLATES["MPL-2.0"][0].replace("2.0. ", "2.0. All rights reserved. ")
+    (found,) = findings(corpus([text]))
+    assert [name for name, _ in found] == ["LicenseRef-All-Rights-Reserved", "MPL-2.0"]
+
+
 def test_own_templates_tie_by_name(corpus):
     templates = {"b": ["free for all"], "a": ["Free, for all", "word"]}
     assert findings(corpus(["free for all"]), templates=templates) == [[("a", 1.0)]]

@@ -1,18 +1,20 @@
 """Finding licence texts and notices by Dice similarity, in DataFrame operations only.
 
-Every sentence, every paragraph and the whole of a document is compared with the templates as a set
-of word bigrams: `dice = 2 |A & B| / (|A| + |B|)`. Reaching a threshold `t` needs both the overlap
-and the smaller set to be at least `t / (2 - t)` of the larger. That prunes twice, losing nothing:
+A document is cut into pieces at the end of every line and sentence. A passage is any run of
+consecutive pieces, and is compared with the templates as a set of word bigrams:
+`dice = 2 |A & B| / (|A| + |B|)`. Reaching a threshold `t` needs both the overlap and the smaller
+set to be at least `t / (2 - t)` of the larger. The search is pruned three times, losing nothing:
 
 * a template is a candidate only if the document as a whole holds enough of its bigrams, so most
   documents are read once and never split up;
-* a passage is compared only with the candidates of a fitting size.
+* a passage grows only while its size can still fit the candidate;
+* a passage is skipped if it shares as many bigrams without its first or its last piece.
 
 The templates are part of the plan, so a scan needs no join and no shuffle.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +27,13 @@ Templates = Mapping[str, Sequence[str]]
 
 _WORD = r"[\p{L}\p{N}]+"
 _COPYRIGHT_HOLDER = r"copyright (?:\(c\)|©|\d{4})[^.\n]*"
-_SENTENCE_BREAK = r"[.!?]\s|\n"
-_PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
+_PIECE_END = r"(?<=[.!?]\s|\n)"
 # Keeps rounding from pruning a pair that lies exactly on a bound.
 _SLACK = 1 - 1e-9
+# Matches sort best first. Each spans `length` pieces from the one numbered `first`.
+_MATCHES = (
+    "array<struct<minus_dice: double, minus_shared: int, license: string, length: int, first: int>>"
+)
 
 
 def scan_licenses(
@@ -39,10 +44,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Add to each row the array `output` of its findings `(license, dice, passage)`, best first.
 
-    `templates` maps a licence's name to its wordings. Each passage yields its best one if that
-    reaches `threshold`; ties go to the first name by code point. Case, punctuation, layout, the
-    spelling "licence" and copyright holders play no part. A text with fewer than two words has
-    no findings. An existing column named `output` is replaced.
+    `templates` maps a licence's name to its wordings. A passage matches those with which it reaches
+    `threshold`. Of overlapping matches the best is kept; ties go to the one that shares more
+    bigrams, then to the first name by code point. But no match hides one that shares over twice
+    as many, so a licence text is not lost to a phrase within it.
+
+    Case, punctuation, layout, the spelling "licence" and copyright holders play no part. A text
+    with fewer than two words has no findings. An existing column named `output` is replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -51,10 +59,12 @@ def scan_licenses(
 
     def findings(text: Column) -> Column:
         def among(candidates: Column) -> Column:
-            passages = F.when(F.size(candidates) > 0, _passages(text)).otherwise(F.array())
-            best = F.transform(passages, lambda part: _best_match(part, candidates, least_share))
-            found = F.sort_array(F.filter(best, lambda match: match["dice"] >= threshold))
-            return F.transform(found, lambda match: match.dropFields("distance"))
+            def within(pieces: Column) -> Column:
+                matches = _matches(pieces, candidates, threshold, least_share)
+                return _findings(_without_overlaps(matches), pieces)
+
+            found = let(F.split(text, _PIECE_END), within)
+            return F.when(F.size(candidates) > 0, found).otherwise(F.array())
 
         return let(_candidates(text, wordings, least_share), among)
 
@@ -70,20 +80,16 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _bigrams(words: Column) -> Column:
+def _pairwise(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
     def pairs(row: Column) -> Column:
         count = F.greatest(F.size(row) - 1, F.lit(0))
-        firsts, seconds = F.slice(row, 1, count), F.slice(row, 2, count)
-        return F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second))
+        return F.zip_with(F.slice(row, 1, count), F.slice(row, 2, count), combine)
 
-    return F.array_distinct(let(words, pairs))
+    return let(items, pairs)
 
 
-def _passages(text: Column) -> Column:
-    parts = F.split(text, _SENTENCE_BREAK), F.split(text, _PARAGRAPH_BREAK), F.array(text)
-    return F.array_distinct(
-        F.transform(F.concat(*parts), lambda part: F.btrim(part, F.lit(" \n.!?")))
-    )
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_pairwise(words, lambda first, second: F.concat_ws(" ", first, second)))
 
 
 def _wordings(spark: SparkSession, templates: Templates) -> list[dict]:
@@ -113,24 +119,156 @@ def _candidates(text: Column, wordings: list[dict], least_share: float) -> Colum
     return let(held, lambda bigrams: F.filter(catalog, lambda wording: enough(bigrams, wording)))
 
 
-def _best_match(passage: Column, candidates: Column, least_share: float) -> Column:
-    """The candidate of a fitting size that is nearest to the passage, or null."""
+def _links(pieces: Column) -> Column:
+    """Every `bigram` of the pieces in order, with the pieces of its `first` and its `last` word.
 
-    def nearest(bigrams: Column) -> Column:
-        def fits(wording: Column) -> Column:
-            sizes = F.size(bigrams), F.size(wording["bigrams"])
-            return F.least(*sizes) >= least_share * F.greatest(*sizes)
+    One that begins a piece `opens` as many links as that has words; one that ends a piece `closes`.
+    """
+
+    def placed(words: Column, piece: Column) -> Column:
+        return F.transform(
+            words,
+            lambda word, rank: F.struct(
+                word.alias("word"),
+                piece.alias("piece"),
+                F.when(rank == 0, F.size(words)).otherwise(0).alias("opens"),
+                (rank == F.size(words) - 1).alias("closes"),
+            ),
+        )
+
+    def link(first: Column, last: Column) -> Column:
+        return F.struct(
+            F.concat_ws(" ", first["word"], last["word"]).alias("bigram"),
+            first["piece"].alias("first"),
+            last["piece"].alias("last"),
+            first["opens"].alias("opens"),
+            last["closes"].alias("closes"),
+        )
+
+    return _pairwise(F.flatten(F.transform(F.transform(pieces, _words), placed)), link)
+
+
+def _chained(links: Column) -> Column:
+    """Each `link` with its `place` from 1, and the `previous` and the `next` place of its bigram.
+
+    Where there is none, these lie just outside. A passage's distinct bigrams are thus its links
+    whose previous place is before its start, and can be counted as it grows.
+    """
+
+    def keyed(link: Column, index: Column) -> Column:
+        return F.struct(link["bigram"].alias("key"), (index + 1).alias("place"), link.alias("link"))
+
+    def chain(ordered: Column) -> Column:
+        def with_neighbours(entry: Column, index: Column) -> Column:
+            def place(other: Column, outside: Column | int) -> Column:
+                return F.when(other["key"] == entry["key"], other["place"]).otherwise(outside)
 
-        def compared(wording: Column) -> Column:
-            shared = F.size(F.array_intersect(wording["bigrams"], bigrams))
-            dice = 2 * shared / (F.size(bigrams) + F.size(wording["bigrams"]))
             return F.struct(
-                (-dice).alias("distance"),
-                wording["license"].alias("license"),
-                dice.alias("dice"),
-                passage.alias("passage"),
+                entry["place"].alias("place"),
+                place(F.get(ordered, index - 1), 0).alias("previous"),
+                place(F.get(ordered, index + 1), F.size(ordered) + 1).alias("next"),
+                entry["link"].alias("link"),
             )
 
-        return F.array_min(F.transform(F.filter(candidates, fits), compared))
+        return F.sort_array(F.transform(ordered, with_neighbours))
+
+    return let(F.sort_array(F.transform(links, keyed)), chain)
 
-    return let(_bigrams(_words(passage)), nearest)
+
+def _matches(pieces: Column, candidates: Column, threshold: float, least_share: float) -> Column:
+    """The runs of pieces that reach the threshold with a candidate, in the form of `_MATCHES`."""
+
+    def of_wording(chain: Column, wording: Column) -> Column:
+        def starting_at(start: Column, recurrences: Column) -> Column:
+            # Once all the shared bigrams of the first piece have recurred, it adds nothing.
+            stop = F.array_max(F.slice(recurrences, start["place"], start["link"]["opens"]))
+            reach = F.slice(chain, start["place"], stop - start["place"])
+            grown = _grown(start, reach, recurrences, wording, threshold, least_share)
+            return F.when(start["link"]["opens"] > 0, grown)
+
+        def from_all_starts(recurrences: Column) -> Column:
+            by_start = F.transform(chain, lambda start: starting_at(start, recurrences))
+            return F.flatten(F.array_compact(by_start))
+
+        def recurrence(entry: Column) -> Column:
+            is_shared = F.array_contains(wording["bigrams"], entry["link"]["bigram"])
+            return F.when(is_shared, entry["next"])
+
+        return let(F.transform(chain, recurrence), from_all_starts)
+
+    return let(
+        _chained(_links(pieces)),
+        lambda chain: F.flatten(F.transform(candidates, lambda each: of_wording(chain, each))),
+    )
+
+
+def _grown(
+    start: Column,
+    reach: Column,
+    recurrences: Column,
+    wording: Column,
+    threshold: float,
+    least_share: float,
+) -> Column:
+    """The matches of a passage that grows from `start` along the links in `reach`.
+
+    `recurrences` has an entry for each link of the document, null unless the wording shares it.
+    """
+    wanted = F.size(wording["bigrams"])
+
+    def passage(size: Column, shared: Column, matches: Column) -> Column:
+        return F.struct(size.alias("size"), shared.alias("shared"), matches.alias("matches"))
+
+    def grow(so_far: Column, entry: Column) -> Column:
+        is_new = entry["previous"] < start["place"]
+        is_shared = F.isnotnull(F.get(recurrences, entry["place"] - 1))
+        size = so_far["size"] + is_new.cast("int")
+        shared = so_far["shared"] + (is_new & is_shared).cast("int")
+        dice = 2 * shared / (size + wanted)
+        match = F.struct(
+            (-dice).alias("minus_dice"),
+            (-shared).alias("minus_shared"),
+            wording["license"].alias("license"),
+            (entry["link"]["last"] - start["link"]["first"] + 1).alias("length"),
+            start["link"]["first"].alias("first"),
+        )
+        matches = so_far["matches"]
+        shares_more = ~F.get(matches, F.size(matches) - 1)["minus_shared"].eqNullSafe(-shared)
+        is_match = entry["link"]["closes"] & (dice >= threshold) & shares_more
+        extended = F.when(is_match, F.concat(matches, F.array(match))).otherwise(matches)
+        fits = least_share * so_far["size"] <= wanted
+        return F.when(fits, passage(size, shared, extended)).otherwise(so_far)
+
+    empty = passage(F.lit(0), F.lit(0), F.array().cast(_MATCHES))
+    return F.aggregate(reach, empty, grow)["matches"]
+
+
+def _without_overlaps(matches: Column) -> Column:
+    """Going from the best match to the worst, those that none kept before hides."""
+
+    def hides(better: Column, match: Column) -> Column:
+        return (
+            (match["first"] < better["first"] + better["length"])
+            & (better["first"] < match["first"] + match["length"])
+            & (2 * better["minus_shared"] <= match["minus_shared"])
+        )
+
+    def keep(kept: Column, match: Column) -> Column:
+        hidden = F.exists(kept, lambda better: hides(better, match))
+        return F.when(hidden, kept).otherwise(F.concat(kept, F.array(match)))
+
+    return F.aggregate(F.sort_array(matches), F.array().cast(_MATCHES), keep)
+
+
+def _findings(matches: Column, pieces: Column) -> Column:
+    def finding(match: Column) -> Column:
+        passage = F.array_join(F.slice(pieces, match["first"] + 1, match["length"]), "")
+        return F.struct(
+            match["minus_dice"].alias("distance"),
+            match["license"].alias("license"),
+            (-match["minus_dice"]).alias("dice"),
+            F.btrim(passage, F.lit(" \n.!?")).alias("passage"),
+        )
+
+    found = F.sort_array(F.array_distinct(F.transform(matches, finding)))
+    return F.transform(found, lambda match: match.dropFields("distance"))
