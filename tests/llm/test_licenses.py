@@ -3,9 +3,10 @@
 import random
 import re
 import textwrap
-from collections import Counter
+from importlib.resources import files
 from itertools import chain, pairwise
 
+import numpy as np
 import pytest
 
 from tests.helpers import plan_of, rows_of, sql_rows
@@ -13,42 +14,46 @@ from tremorcast.llm import queries
 from tremorcast.llm.license_templates import TEMPLATES
 from tremorcast.llm.licenses import scan_licenses
 
+STATEMENT = re.compile(r"(copyright (?:\(c\)|©|\d{4})[^.\n]*)", re.IGNORECASE)
+
 
 def words(text):
-    return re.findall(r"[^\W_]+", text.lower())
+    return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
 
 
 def bigrams(text):
-    return set(pairwise(words(text)))
+    return set(pairwise(words(STATEMENT.sub("", text))))
 
 
-def numbers_by_bigram(wordings):
-    numbers = {}
-    for number, (_, wording) in enumerate(wordings):
-        for bigram in wording:
-            numbers.setdefault(bigram, []).append(number)
-    return numbers
+def license_text(name):
+    return (files("tremorcast.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
 
 
 WORDINGS = [(name, bigrams(text)) for name, texts in TEMPLATES.items() for text in texts]
-NUMBERS = numbers_by_bigram(WORDINGS)
+SIZES = [len(wording) for _, wording in WORDINGS]
+# `HELD` says which wordings hold a bigram. Its row 0 stands for all unknown ones.
+ROWS = {bigram: row for row, bigram in enumerate(set().union(*(w for _, w in WORDINGS)), 1)}
+HELD = np.array([[bigram in wording for _, wording in WORDINGS] for bigram in [None, *ROWS]])
+WHOLE_TEXTS = """Apache-2.0 Artistic-1.0-Perl BSD-2-Clause BSD-3-Clause BSD-3-Clause-Regents CC0-1.0
+GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0 Unlicense
+""".split()
 PROSE = "The harbour lay quiet that morning, and nobody had come down to see the boats go out."
 
 
 def all_matches(text, threshold):
-    """Every run of lines and sentences, against every wording with which it shares a bigram."""
-    pieces = [words(piece) for piece in re.split(r"[.!?]\s|\n", text)]
+    """Every run of lines and sentences, against every wording."""
+    pieces = [words(piece) for piece in re.split(r"[.!?]\s|\n", STATEMENT.sub("", text))]
     for first in range(len(pieces)):
-        passage, shared, tail = set(), Counter(), []
-        for length, piece in enumerate(pieces[first:], 1):
-            new = set(pairwise(tail + piece)) - passage
-            passage |= new
+        passage, sizes, tail = {}, [], []
+        for piece in pieces[first:]:
+            passage.update(dict.fromkeys(pairwise(tail + piece)))
+            sizes.append(len(passage))
             tail = (tail + piece)[-1:]
-            shared.update(chain.from_iterable(NUMBERS.get(bigram, ()) for bigram in new))
-            for number, count in shared.items():
-                name, wording = WORDINGS[number]
-                if (dice := 2 * count / (len(passage) + len(wording))) >= threshold:
-                    yield -dice, -count, name, length, first
+        shared = HELD[[0, *(ROWS.get(bigram, 0) for bigram in passage)]].cumsum(0, np.int32)[sizes]
+        dice = 2 * shared / np.add.outer(sizes, SIZES)
+        for last, number in np.argwhere(dice >= threshold).tolist():
+            name, _ = WORDINGS[number]
+            yield -dice.item(last, number), -shared.item(last, number), name, last + 1, first
 
 
 def unpruned_findings(text, threshold):
@@ -118,6 +123,23 @@ def test_a_phrase_does_not_hide_the_text_around_it(corpus):
     assert [name for name, _ in found] == ["LicenseRef-All-Rights-Reserved", "MPL-2.0"]
 
 
+def test_each_whole_text_is_recognised_as_itself(corpus):
+    found = findings(corpus(list(map(license_text, WHOLE_TEXTS))))
+    assert found == [[(name.removesuffix("-Regents"), 1.0)] for name in WHOLE_TEXTS]
+
+
+def test_an_adapted_text_is_not_labelled_by_its_reserved_rights(spark, corpus, tmp_path):
+    names = ["BSD-2-Clause", "BSD-3-Clause"]
+    # The holder and the changes to the texts are made up for the test.
+    heading = "Copyright 2020 Acme.\nAll rights reserved.\n"
+    texts = [heading + license_text(name).replace("COPYRIGHT HOLDER", "AUTHOR") for name in names]
+    corpus(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.license_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.license, row.licenses) for row in result] == [
+        (name, f"{name},LicenseRef-All-Rights-Reserved") for name in names
+    ]
+
+
 def test_own_templates_tie_by_name(corpus):
     templates = {"b": ["free for all"], "a": ["Free, for all", "word"]}
     assert findings(corpus(["free for all"]), templates=templates) == [[("a", 1.0)]]

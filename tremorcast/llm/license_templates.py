@@ -1,5 +1,9 @@
 """The public texts and customary notices of common licences, by SPDX identifier."""
 
+from importlib.resources import files
+
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -70,6 +74,10 @@ _CONDITIONS = {
 }
 
 
+def _text(name: str) -> str:
+    return (files(__package__) / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
 def _notices(*titles: str) -> list[str]:
     return [f"{opening} {title}" for title in titles for opening in _OPENINGS]
 
@@ -93,26 +101,42 @@ TEMPLATES = {
     "Apache-2.0": [
         *_with_first_paragraph(_APACHE_HEADER),
         *_notices("the Apache License, Version 2.0", "the Apache 2.0 License"),
+        _text("Apache-2.0"),
+    ],
+    "Artistic-1.0-Perl": [_text("Artistic-1.0-Perl")],
+    "BSD-2-Clause": [*_notices("the BSD 2-Clause License"), _text("BSD-2-Clause")],
+    "BSD-3-Clause": [
+        _BSD_THIRD_CLAUSE,
+        *_notices("the BSD 3-Clause License"),
+        _text("BSD-3-Clause"),
+        _text("BSD-3-Clause-Regents"),
     ],
-    "BSD-2-Clause": _notices("the BSD 2-Clause License"),
-    "BSD-3-Clause": [_BSD_THIRD_CLAUSE, *_notices("the BSD 3-Clause License")],
     **{
         f"CC-{code}-4.0": _creative_commons(code)
         for code in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
     },
-    "CC0-1.0": _notices("CC0 1.0", "CC0 1.0 Universal"),
-    "GPL-2.0": _gnu("GNU General Public License", "2"),
-    "GPL-3.0": _gnu("GNU General Public License", "3"),
-    "ISC": [_ISC_GRANT, *_notices("the ISC License")],
-    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
-    "LicenseRef-All-Rights-Reserved": [
+    "CC0-1.0": [*_notices("CC0 1.0", "CC0 1.0 Universal"), _text("CC0-1.0")],
+    "GFDL-1.2": [_text("GFDL-1.2")],
+    "GFDL-1.3": [_text("GFDL-1.3")],
+    "GPL-1.0": [_text("GPL-1.0")],
+    "GPL-2.0": [*_gnu("GNU General Public License", "2"), _text("GPL-2.0")],
+    "GPL-3.0": [*_gnu("GNU General Public License", "3"), _text("GPL-3.0")],
+    "ISC": [_ISC_GRANT, *_notices("the ISC License"), _text("ISC")],
+    "LGPL-2.0": [_text("LGPL-2.0")],
+    "LGPL-2.1": [*_gnu("GNU Lesser General Public License", "2.1"), _text("LGPL-2.1")],
+    "LGPL-3.0": [*_gnu("GNU Lesser General Public License", "3"), _text("LGPL-3.0")],
+    RIGHTS_RESERVED: [
         "All rights reserved",
         "Alle Rechte vorbehalten",
         "Todos los derechos reservados",
         "Tous droits réservés",
     ],
     "MIT": [*_with_first_paragraph(_MIT), *_notices("the MIT License")],
-    "MPL-2.0": [_MPL_HEADER, *_notices("the Mozilla Public License, version 2.0")],
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "MPL-1.1": [_text("MPL-1.1")],
+    "MPL-2.0": [
+        _MPL_HEADER,
+        *_notices("the Mozilla Public License, version 2.0"),
+        _text("MPL-2.0"),
+    ],
+    "Unlicense": _with_first_paragraph(_text("Unlicense")),
 }

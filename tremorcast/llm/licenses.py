@@ -54,23 +54,26 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    least_share = threshold / (2 - threshold) * _SLACK
     wordings = _wordings(documents.sparkSession, templates)
 
     def findings(text: Column) -> Column:
         def among(candidates: Column) -> Column:
             def within(pieces: Column) -> Column:
-                matches = _matches(pieces, candidates, threshold, least_share)
+                matches = _matches(pieces, candidates, threshold)
                 return _findings(_without_overlaps(matches), pieces)
 
             found = let(F.split(text, _PIECE_END), within)
             return F.when(F.size(candidates) > 0, found).otherwise(F.array())
 
-        return let(_candidates(text, wordings, least_share), among)
+        return let(_candidates(text, wordings, _least_share(threshold)), among)
 
     return documents.withColumn(output, let(_normalised(whole_text()), findings))
 
 
+def _least_share(threshold: float) -> float:
+    return threshold / (2 - threshold) * _SLACK
+
+
 def _normalised(text: Column) -> Column:
     spelled_alike = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
     return F.regexp_replace(spelled_alike, _COPYRIGHT_HOLDER, "")
@@ -100,6 +103,13 @@ def _wordings(spark: SparkSession, templates: Templates) -> list[dict]:
     return [row.asDict() for row in prepared.collect() if row.bigrams]
 
 
+def _only(items: Column, known: list[str]) -> Column:
+    """The items that are among `known`, which hold nothing but letters, digits and spaces."""
+    # `isin` would call the JVM several times for each of many thousands of values.
+    listed = "', '".join(known)
+    return F.call_function("filter", items, F.expr(f"item -> item IN ('{listed}')"))
+
+
 def _candidates(text: Column, wordings: list[dict], least_share: float) -> Column:
     """The templates of which the text holds enough bigrams for some passage to match."""
     catalog = F.from_json(
@@ -108,8 +118,7 @@ def _candidates(text: Column, wordings: list[dict], least_share: float) -> Colum
     known_bigrams = sorted({bigram for wording in wordings for bigram in wording["bigrams"]})
     known_words = sorted({word for bigram in known_bigrams for word in bigram.split(" ")})
     # Leaving out unknown words can only add to the known bigrams, and saves forming most others.
-    words = F.filter(_words(text), lambda word: word.isin(known_words))
-    held = F.filter(_bigrams(words), lambda bigram: bigram.isin(known_bigrams))
+    held = _only(_bigrams(_only(_words(text), known_words)), known_bigrams)
 
     def enough(bigrams: Column, wording: Column) -> Column:
         needed = least_share * F.size(wording["bigrams"])
@@ -122,7 +131,8 @@ def _candidates(text: Column, wordings: list[dict], least_share: float) -> Colum
 def _links(pieces: Column) -> Column:
     """Every `bigram` of the pieces in order, with the pieces of its `first` and its `last` word.
 
-    One that begins a piece `opens` as many links as that has words; one that ends a piece `closes`.
+    One that begins a piece `opens` as many links as that has words. `left` counts the words that
+    follow it in its last piece.
     """
 
     def placed(words: Column, piece: Column) -> Column:
@@ -132,7 +142,7 @@ def _links(pieces: Column) -> Column:
                 word.alias("word"),
                 piece.alias("piece"),
                 F.when(rank == 0, F.size(words)).otherwise(0).alias("opens"),
-                (rank == F.size(words) - 1).alias("closes"),
+                (F.size(words) - 1 - rank).alias("left"),
             ),
         )
 
@@ -142,7 +152,7 @@ def _links(pieces: Column) -> Column:
             first["piece"].alias("first"),
             last["piece"].alias("last"),
             first["opens"].alias("opens"),
-            last["closes"].alias("closes"),
+            last["left"].alias("left"),
         )
 
     return _pairwise(F.flatten(F.transform(F.transform(pieces, _words), placed)), link)
@@ -175,16 +185,21 @@ def _chained(links: Column) -> Column:
     return let(F.sort_array(F.transform(links, keyed)), chain)
 
 
-def _matches(pieces: Column, candidates: Column, threshold: float, least_share: float) -> Column:
+def _matches(pieces: Column, candidates: Column, threshold: float) -> Column:
     """The runs of pieces that reach the threshold with a candidate, in the form of `_MATCHES`."""
 
     def of_wording(chain: Column, wording: Column) -> Column:
+        needed = F.size(wording["bigrams"]) * _least_share(threshold)
+        too_many = F.floor(F.size(wording["bigrams"]) / _least_share(threshold)) + 1
+
         def starting_at(start: Column, recurrences: Column) -> Column:
             # Once all the shared bigrams of the first piece have recurred, it adds nothing.
             stop = F.array_max(F.slice(recurrences, start["place"], start["link"]["opens"]))
             reach = F.slice(chain, start["place"], stop - start["place"])
-            grown = _grown(start, reach, recurrences, wording, threshold, least_share)
-            return F.when(start["link"]["opens"] > 0, grown)
+            distinct = F.filter(reach, lambda entry: entry["previous"] < start["place"])
+            fitting = F.slice(distinct, 1, F.least(too_many, F.size(chain)).cast("int"))
+            found = let(fitting, lambda run: _prefix_matches(run, recurrences, wording, threshold))
+            return F.when((start["link"]["opens"] > 0) & (stop - start["place"] >= needed), found)
 
         def from_all_starts(recurrences: Column) -> Column:
             by_start = F.transform(chain, lambda start: starting_at(start, recurrences))
@@ -202,45 +217,45 @@ def _matches(pieces: Column, candidates: Column, threshold: float, least_share:
     )
 
 
-def _grown(
-    start: Column,
-    reach: Column,
-    recurrences: Column,
-    wording: Column,
-    threshold: float,
-    least_share: float,
-) -> Column:
-    """The matches of a passage that grows from `start` along the links in `reach`.
+def _prefix_matches(run: Column, recurrences: Column, wording: Column, threshold: float) -> Column:
+    """The matches among the passages with one start, whose distinct bigrams are in order in `run`.
 
     `recurrences` has an entry for each link of the document, null unless the wording shares it.
+    The result is null if too few bigrams are shared.
     """
-    wanted = F.size(wording["bigrams"])
-
-    def passage(size: Column, shared: Column, matches: Column) -> Column:
-        return F.struct(size.alias("size"), shared.alias("shared"), matches.alias("matches"))
-
-    def grow(so_far: Column, entry: Column) -> Column:
-        is_new = entry["previous"] < start["place"]
-        is_shared = F.isnotnull(F.get(recurrences, entry["place"] - 1))
-        size = so_far["size"] + is_new.cast("int")
-        shared = so_far["shared"] + (is_new & is_shared).cast("int")
-        dice = 2 * shared / (size + wanted)
-        match = F.struct(
-            (-dice).alias("minus_dice"),
-            (-shared).alias("minus_shared"),
-            wording["license"].alias("license"),
-            (entry["link"]["last"] - start["link"]["first"] + 1).alias("length"),
-            start["link"]["first"].alias("first"),
-        )
-        matches = so_far["matches"]
-        shares_more = ~F.get(matches, F.size(matches) - 1)["minus_shared"].eqNullSafe(-shared)
-        is_match = entry["link"]["closes"] & (dice >= threshold) & shares_more
-        extended = F.when(is_match, F.concat(matches, F.array(match))).otherwise(matches)
-        fits = least_share * so_far["size"] <= wanted
-        return F.when(fits, passage(size, shared, extended)).otherwise(so_far)
-
-    empty = passage(F.lit(0), F.lit(0), F.array().cast(_MATCHES))
-    return F.aggregate(reach, empty, grow)["matches"]
+    wanted, first = F.size(wording["bigrams"]), run[0]["link"]["first"]
+    needed = F.ceil(wanted * _least_share(threshold)).cast("int")
+
+    def dice(shared: Column, size: Column) -> Column:
+        return 2 * shared / (size + wanted)
+
+    def among(hits: Column) -> Column:
+        def sharing(shared: Column) -> Column:
+            hit = hits[shared - 1]
+            link = run[hit]["link"]
+            rest_of_piece = F.filter(
+                F.slice(run, hit + 2, link["left"]),
+                lambda entry: entry["link"]["last"] == link["last"],
+            )
+            match = F.struct(
+                (-dice(shared, hit + 1 + F.size(rest_of_piece))).alias("minus_dice"),
+                (-shared).alias("minus_shared"),
+                wording["license"].alias("license"),
+                (link["last"] - first + 1).alias("length"),
+                first.alias("first"),
+            )
+            is_last_hit = ~F.get(run, F.get(hits, shared))["link"]["last"].eqNullSafe(link["last"])
+            return F.when((dice(shared, hit + 1) >= threshold) & is_last_hit, match)
+
+        passages = F.transform(F.sequence(needed, F.size(hits)), sharing)
+        found = F.filter(passages, lambda match: -match["minus_dice"] >= threshold)
+        return F.when(F.size(hits) >= needed, found)
+
+    def is_shared(index: Column) -> Column:
+        return F.isnotnull(recurrences[run[index]["place"] - 1])
+
+    hits = F.filter(F.sequence(F.lit(0), F.size(run) - 1), is_shared)
+    return F.when(F.size(run) >= needed, let(hits, among))
 
 
 def _without_overlaps(matches: Column) -> Column:

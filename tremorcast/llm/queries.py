@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tremorcast.llm import mixing, packing, quality, token_files
 from tremorcast.llm.exact_dedup import exact_duplicates
 from tremorcast.llm.graph_search import search
+from tremorcast.llm.license_templates import RIGHTS_RESERVED
 from tremorcast.llm.licenses import scan_licenses
 from tremorcast.llm.lm_scoring import cross_entropy_difference
 from tremorcast.llm.nn_descent import build_graph
@@ -88,12 +89,17 @@ FROM normalised WINDOW equals AS (PARTITION BY content)
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's best-matching licence, if any, and all the licences that it names."""
+    """Each document's best-matching licence, if any, and all the licences that it names.
+
+    "All rights reserved" heads many a licence text, so it is the best only if nothing is granted.
+    """
     found = F.col("licenses")
+    grants = F.filter(found, lambda finding: finding["license"] != RIGHTS_RESERVED)
+    best = F.coalesce(F.get(grants, 0), F.get(found, 0))
     return scan_licenses(read_table(spark, folder, "documents")).select(
         "doc_id",
-        F.get(found, 0)["license"].alias("license"),
-        F.get(found, 0)["dice"].alias("dice"),
+        best["license"].alias("license"),
+        best["dice"].alias("dice"),
         _listed(found["license"]).alias("licenses"),
     )
 
