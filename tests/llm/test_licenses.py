@@ -40,9 +40,20 @@ GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1
 PROSE = "The harbour lay quiet that morning, and nobody had come down to see the boats go out."
 
 
-def all_matches(text, threshold):
-    """Every run of lines and sentences, against every wording."""
-    pieces = [words(piece) for piece in re.split(r"[.!?]\s|\n", STATEMENT.sub("", text))]
+def readings(text):
+    """The words of each piece, with and without those of copyright statements."""
+    pieces = []
+    for number, part in enumerate(STATEMENT.split(text)):
+        if number % 2:
+            pieces += [([word], []) for word in words(part)]
+        else:
+            pieces += [(words(piece),) * 2 for piece in re.split(r"[.!?]\s|\n", part)]
+    whole, without = zip(*pieces)
+    return [whole] if whole == without else [whole, without]
+
+
+def all_matches(pieces, threshold):
+    """Every run of pieces, against every wording."""
     for first in range(len(pieces)):
         passage, sizes, tail = {}, [], []
         for piece in pieces[first:]:
@@ -57,8 +68,9 @@ def all_matches(text, threshold):
 
 
 def unpruned_findings(text, threshold):
+    matches = [match for pieces in readings(text) for match in all_matches(pieces, threshold)]
     kept = []
-    for loss, lack, name, length, first in sorted(all_matches(text, threshold)):
+    for loss, lack, name, length, first in sorted(matches):
         rivals = (shared for *_, shared, a, b in kept if a < first + length and first < b)
         if all(2 * shared < -lack for shared in rivals):
             kept.append((name, -loss, -lack, first, first + length))
@@ -140,6 +152,20 @@ def test_an_adapted_text_is_not_labelled_by_its_reserved_rights(spark, corpus, t
     ]
 
 
+def test_a_notice_in_a_copyright_statement_is_found(corpus):
+    # The holders are made up for the test.
+    texts = [
+        "Copyright (c) 2020 Acme, released under the MIT License.",
+        "Copyright 2020 Acme, all rights reserved.",
+        "Copyright © Acme and Sons all rights reserved licensed under CC BY-SA 4.0",
+        "Released under\nCopyright 2020 Acme and Sons\nthe MIT License",
+        "Copyright 2020 The MIT Press.",
+    ]
+    mit, reserved = ("MIT", 1.0), ("LicenseRef-All-Rights-Reserved", 1.0)
+    expected = [[mit], [reserved], [("CC-BY-SA-4.0", 1.0), reserved], [mit], []]
+    assert findings(corpus(texts)) == expected
+
+
 def test_own_templates_tie_by_name(corpus):
     templates = {"b": ["free for all"], "a": ["Free, for all", "word"]}
     assert findings(corpus(["free for all"]), templates=templates) == [[("a", 1.0)]]

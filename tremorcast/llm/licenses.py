@@ -10,6 +10,9 @@ set to be at least `t / (2 - t)` of the larger. The search is pruned three times
 * a passage grows only while its size can still fit the candidate;
 * a passage is skipped if it shares as many bigrams without its first or its last piece.
 
+Nothing marks where the holder in a copyright statement ends and a notice begins. So each of its
+words is a piece of its own, and a document is read both with and without these statements.
+
 The templates are part of the plan, so a scan needs no join and no shuffle.
 """
 
@@ -26,8 +29,9 @@ from tremorcast.sources.local import local_table
 Templates = Mapping[str, Sequence[str]]
 
 _WORD = r"[\p{L}\p{N}]+"
-_COPYRIGHT_HOLDER = r"copyright (?:\(c\)|©|\d{4})[^.\n]*"
-_PIECE_END = r"(?<=[.!?]\s|\n)"
+_COPYRIGHT = r"copyright (?:\(c\)|©|\d{4})"
+_STATEMENT = rf"{_COPYRIGHT}[^.\n]*"
+_SEGMENT = rf"(?s){_STATEMENT}|.+?(?:(?<=[.!?]\s|\n)|(?={_COPYRIGHT})|\z)"
 # Keeps rounding from pruning a pair that lies exactly on a bound.
 _SLACK = 1 - 1e-9
 # Matches sort best first. Each spans `length` pieces from the one numbered `first`.
@@ -58,14 +62,15 @@ def scan_licenses(
 
     def findings(text: Column) -> Column:
         def among(candidates: Column) -> Column:
-            def within(pieces: Column) -> Column:
-                matches = _matches(pieces, candidates, threshold)
-                return _findings(_without_overlaps(matches), pieces)
+            def within(readings: Column) -> Column:
+                matches = F.transform(readings, lambda each: _matches(each, candidates, threshold))
+                return _findings(_without_overlaps(F.flatten(matches)), readings[0])
 
-            found = let(F.split(text, _PIECE_END), within)
+            found = let(_readings(text), within)
             return F.when(F.size(candidates) > 0, found).otherwise(F.array())
 
-        return let(_candidates(text, wordings, _least_share(threshold)), among)
+        both = F.array_join(F.array_distinct(F.array(text, _without_statements(text))), " ")
+        return let(_candidates(both, wordings, _least_share(threshold)), among)
 
     return documents.withColumn(output, let(_normalised(whole_text()), findings))
 
@@ -75,8 +80,28 @@ def _least_share(threshold: float) -> float:
 
 
 def _normalised(text: Column) -> Column:
-    spelled_alike = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.regexp_replace(spelled_alike, _COPYRIGHT_HOLDER, "")
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+
+
+def _without_statements(text: Column) -> Column:
+    return F.regexp_replace(text, _STATEMENT, "")
+
+
+def _readings(text: Column) -> Column:
+    """The text's pieces and, if it has copyright statements, the same with theirs left empty."""
+
+    def of_segments(segments: Column) -> Column:
+        def reading(shown: Callable[[Column], Column]) -> Column:
+            def pieces(segment: Column) -> Column:
+                words = F.regexp_extract_all(segment, F.lit(rf"{_WORD}[^\p{{L}}\p{{N}}]*"), 0)
+                is_statement = segment.rlike(f"^{_COPYRIGHT}")
+                return F.when(is_statement, F.transform(words, shown)).otherwise(F.array(segment))
+
+            return F.flatten(F.transform(segments, pieces))
+
+        return F.array_distinct(F.array(reading(lambda word: word), reading(lambda _: F.lit(""))))
+
+    return let(F.regexp_extract_all(text, F.lit(_SEGMENT), 0), of_segments)
 
 
 def _words(text: Column) -> Column:
@@ -98,7 +123,7 @@ def _bigrams(words: Column) -> Column:
 def _wordings(spark: SparkSession, templates: Templates) -> list[dict]:
     """Each template's `license` and `bigrams`, made by the expressions that documents pass."""
     rows = [(name, text) for name, texts in templates.items() for text in texts]
-    bigrams = _bigrams(_words(_normalised(F.col("text")))).alias("bigrams")
+    bigrams = _bigrams(_words(_without_statements(_normalised(F.col("text"))))).alias("bigrams")
     prepared = local_table(spark, rows, "license string, text string").select("license", bigrams)
     return [row.asDict() for row in prepared.collect() if row.bigrams]
 
