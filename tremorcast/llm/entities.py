@@ -1,5 +1,6 @@
 """Detecting personal data and credentials in a text."""
 
+import hashlib
 import ipaddress
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -12,6 +13,9 @@ from tremorcast.llm.names import CLASS_OF_GIVEN_NAME, TITLES
 
 # Addresses that mean the same on every machine.
 _NOBODY = ("0.0.0.0", "127.0.0.1", "255.255.255.0", "255.255.255.255", "::", "::1")
+# A longer secret's value is its digest behind this mark. No secret holds a space, so none has it.
+_LONGEST_PLAIN_SECRET = 1024
+DIGEST_MARK = "sha256 "
 
 
 class Mention(NamedTuple):
@@ -59,12 +63,19 @@ def _address(text: str) -> str | None:
     return None if str(address) in _NOBODY else str(address)
 
 
+def _secret(text: str) -> str:
+    if len(text) <= _LONGEST_PLAIN_SECRET:
+        return text
+    return DIGEST_MARK + hashlib.sha256(text.encode()).hexdigest()
+
+
 def _credential(text: str) -> str | None:
-    return text if any(map(str.isdigit, text)) else None
+    return _secret(text) if any(map(str.isdigit, text)) else None
 
 
 _OPEN, _CLOSE = r"(?<![\w+]|\d[.-])", r"(?!\w|[.-]\d)"
 _CREDENTIAL = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?"
+_CREDENTIAL_VALUE = regex.compile(r"[^\s\"']{5,}[^\s\"'.,;]")
 _GROUPED_CARD = r"[2-6]\d{3}([ -])(?:\d{4}\2\d{4}\2|\d{6}\2\d)\d{4}"
 _NORTH_AMERICAN = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
 _INTERNATIONAL = r"[2-9]\d{0,2}(?:[ .-]?(?:\(\d{1,4}\)|\d)){5,13}"
@@ -76,8 +87,8 @@ _DETECTORS: list[tuple[str, regex.Pattern, Callable[[str], str | None]]] = [
     (kind, regex.compile(pattern.replace(r"\d", "[0-9]")), value_of)
     for kind, pattern, value_of in [
         ("email", r"(?<!\w)(\w[\w.+%-]{0,63}@(?:[\w-]{1,63}\.){1,8}\pL{2,24})(?!\w)", str.lower),
-        ("secret", rf"\b{_KEY_PREFIX}([A-Za-z0-9][A-Za-z0-9-]{{15,1023}})", str),
-        ("secret", rf"{_CREDENTIAL}([^\s\"']{{5,1023}}[^\s\"'.,;])", _credential),
+        ("secret", rf"\b{_KEY_PREFIX}([A-Za-z0-9][A-Za-z0-9-]{{15,}})", _secret),
+        ("secret", rf"{_CREDENTIAL}({_CREDENTIAL_VALUE.pattern})", _credential),
         ("iban", r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
         ("card", rf"{_OPEN}([2-6]\d{{12,18}}){_CLOSE}", _card),
         ("card", rf"{_OPEN}({_GROUPED_CARD}){_CLOSE}", _card),
@@ -112,7 +123,7 @@ def mentions_by_row(texts: pa.Array) -> Iterator[tuple[int, list[Mention]]]:
         text = texts[row].as_py()
         candidates = [*_structured(text), *(_names(text) if named[row].as_py() else ())]
         if candidates:
-            yield row, _without_overlaps(candidates, len(text))
+            yield row, _without_overlaps(candidates, text)
 
 
 def _structured(text: str) -> Iterator[Mention]:
@@ -138,10 +149,22 @@ def _names(text: str) -> Iterator[Mention]:
             yield Mention(*word.span(), *parts[word[0]])
 
 
-def _without_overlaps(by_precedence: list[Mention], length: int) -> list[Mention]:
-    covered, kept = bytearray(length), []
+def _without_overlaps(by_precedence: list[Mention], text: str) -> list[Mention]:
+    covered, kept = bytearray(len(text)), []
     for mention in by_precedence:
-        if not any(covered[mention.start : mention.stop]):
-            covered[mention.start : mention.stop] = [True] * (mention.stop - mention.start)
-            kept.append(mention)
+        for part in _free_parts(mention, bytes(covered[mention.start : mention.stop]), text):
+            covered[part.start : part.stop] = [True] * (part.stop - part.start)
+            kept.append(part)
     return sorted(kept)
+
+
+def _free_parts(mention: Mention, covered: bytes, text: str) -> Iterator[Mention]:
+    """The mention if it is all free. Of a secret that runs into other entities, what is left."""
+    if not any(covered):
+        yield mention
+    elif mention.kind == "secret":
+        for gap in regex.finditer(rb"\x00+", covered):
+            start, stop = (mention.start + offset for offset in gap.span())
+            rest = _CREDENTIAL_VALUE.match(text, start, stop)
+            if rest and (value := _credential(rest[0])):
+                yield Mention(*rest.span(), "secret", value)

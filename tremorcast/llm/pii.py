@@ -47,7 +47,7 @@ def pseudonymise(documents: DataFrame, key: bytes | None = None, spans: str = "s
     entities = checkpoint(mentions.groupBy("kind", "value").agg(F.min("gender").alias("gender")))
     surrogates = assign_surrogates(entities, key or _derived_key(entities))
 
-    # There are no more entities than mentions, and the patterns bound the length of each.
+    # There are no more entities than mentions, and a pattern or a digest bounds each one's length.
     replacements = (
         skew_join(mentions, surrogates, ["kind", "value"], spread_by=["text_key"], table_rows=count)
         .groupBy("text_key")

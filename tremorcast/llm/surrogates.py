@@ -5,13 +5,15 @@ import ipaddress
 import string
 from collections.abc import Sequence
 
-from tremorcast.llm.entities import Mention, iban_remainder, luhn_remainder
+from tremorcast.llm.entities import DIGEST_MARK, Mention, iban_remainder, luhn_remainder
 from tremorcast.llm.names import CLASS_OF_GIVEN_NAME, GENDERED_ENDINGS, GIVEN_NAMES, alphabet_of
 
 # After so many collisions a format is taken to be crowded, and names and addresses may grow.
 _ATTEMPTS_PER_LENGTH = 3
 # Numbers hold on to their format for so many more lengths before it is taken to be exhausted.
 _PATIENCE_OF_NUMBERS = 2
+# Secrets written from different seeds differ, as each has at least so many symbols drawn at random.
+_LEAST_DRAWN_SYMBOLS = 40
 
 
 class _Dice:
@@ -31,6 +33,11 @@ class _Dice:
         """Other digits for digits, and other letters of the same script and case for letters."""
         return "".join(map(self._like, text))
 
+    def secret(self, like: str, growth: int) -> str:
+        if set(like) <= set(string.hexdigits.lower()) and not like.isdigit():
+            return "".join(self.pick("0123456789abcdef") for _ in like)
+        return self.like(like) + self.digits(growth)
+
     def word(self, like: str, syllables: int) -> str:
         consonants, vowels = alphabet_of(like[0])
         opening = (self.pick(consonants) + self.pick(vowels) for _ in range(syllables))
@@ -51,6 +58,8 @@ def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
 
     A large corpus may use up a format, as directories list every number of an exchange. Telephone
     and social security numbers then gain digits, and IPv4 addresses give way to IPv6 ones.
+
+    A secret that is known by its digest gets a seed, which `render` writes out at full length.
     """
     dice, growth = _Dice(key, kind, value, attempt), attempt // _ATTEMPTS_PER_LENGTH
     overflow = max(0, growth - _PATIENCE_OF_NUMBERS)
@@ -90,10 +99,10 @@ def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
         case "ipv4" | "ipv6":
             groups = (f"{dice.pick(range(1, 1 << 16)):x}" for _ in range(6))
             return str(ipaddress.ip_address(f"2001:db8:{':'.join(groups)}"))
-        case "secret" if set(value) <= set(string.hexdigits.lower()) and not value.isdigit():
-            return "".join(dice.pick("0123456789abcdef") for _ in value)
+        case "secret" if value.startswith(DIGEST_MARK):
+            return DIGEST_MARK + dice.digits(_LEAST_DRAWN_SYMBOLS)
         case "secret":
-            return dice.like(value) + dice.digits(growth)
+            return dice.secret(value, growth)
     raise ValueError(f"unknown kind of entity {kind!r}")
 
 
@@ -111,6 +120,9 @@ def render(mention: Mention, spelling: str, surrogate: str) -> str:
             return "".join(new.upper() if old.isupper() else new for old, new in pairs)
         case "ipv6" if spelling.isupper():
             return surrogate.upper()
+        case "secret" if mention.value.startswith(DIGEST_MARK):
+            growth = max(0, _LEAST_DRAWN_SYMBOLS - sum(map(str.isalnum, spelling)))
+            return _Dice(surrogate.encode()).secret(spelling, growth)
     return surrogate
 
 
