@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from itertools import takewhile
@@ -86,6 +87,23 @@ def recording_plans(spark: SparkSession):
     plans += [each.physicalPlanDescription() for each in later]
 
 
+@contextmanager
+def recording_stages(spark: SparkSession):
+    """A list that gets the metrics of every stage that the block ran."""
+    context, tag, stages = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty(120_000)
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds()}
+    known = (number for number in numbers if tracker.getStageInfo(number).isDefined())
+    stages += map(context.statusStore().lastStageAttempt, known)
+
+
 @contextmanager
 def many_partitions(spark: SparkSession):
     """Keep small data in many partitions, and never broadcast it unasked."""

@@ -5,7 +5,7 @@ import logging
 import numpy as np
 import pytest
 
-from tests.helpers import assert_rows, rows_of, sql_rows
+from tests.helpers import assert_rows, recording_stages, rows_of, sql_rows
 from tremorcast.llm import graph_search, nn_descent, parcels, queries
 from tremorcast.llm.graph_search import search
 from tremorcast.llm.nn_descent import build_graph
@@ -63,6 +63,17 @@ def test_many_blocks_descend_to_the_true_graph_and_a_narrow_beam_widens(table, m
     assert recall_of(found, exact(enumerate(matrix), range(0, 2500, 25), 20)) >= 0.98
 
 
+def test_a_search_shuffles_far_less_than_the_vectors_it_scores(spark, table, monkeypatch):
+    monkeypatch.setattr(graph_search, "_FETCHED_VALUES", 1 << 16)
+    matrix = np.random.default_rng(5).normal(size=(1000, 128))
+    frame = table([(n, vector, "") for n, vector in enumerate(matrix.tolist())], VECTORS)
+    graph = build_graph(frame)
+    with recording_stages(spark) as stages:
+        found = rows_of(search(graph, asking(frame, "vec_id % 25 = 0"), 5, min_recall=0))
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 2 * matrix.nbytes
+    assert_rows(found, exact(enumerate(matrix), range(0, 1000, 25), 5))
+
+
 def test_copies_and_ties_go_to_the_smaller_id(table):
     dice = np.random.default_rng(1)
     rows = [(n, [3, 3, 3] if n % 3 == 0 else dice.integers(1, 4, 3).tolist()) for n in range(600)]

@@ -32,6 +32,20 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def sorted_distinct(numbers: np.ndarray) -> np.ndarray:
+    """As `np.unique`, which hashes integers and then takes many times as long as sorting them."""
+    ordered = np.sort(numbers, axis=None)
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of non-negative integers, by a faster plain sort if their bits allow it."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def even_slices(sizes: np.ndarray, about: int) -> Iterator[slice]:
     """Cut consecutive items into slices whose sizes add up to roughly `about`."""
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // about, prepend=-1))

@@ -4,10 +4,15 @@ Every query keeps a *beam* of the best nodes that it has seen. In each step it f
 the best ones that it has not yet followed, scores what they lead to, and keeps the best again,
 until none is left to follow. All queries step together, in blocks, by joins with the graph's
 blocks, so neither the queries nor the graph need fit on one machine.
+
+A walk scores thousands of nodes, so their vectors stay where they are. The query travels to each
+shard with a list of nodes, and only the scores that can enter its beam come back.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,19 +21,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorcast.llm import parcels
-from tremorcast.llm.arrays import scramble
+from tremorcast.llm.arrays import offsets_of, scramble, sorted_distinct, stable_order
 from tremorcast.llm.nn_descent import Layout, NeighbourGraph, is_usable, store
 from tremorcast.operators.joins import skew_join
 from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals
 
 _log = logging.getLogger(__name__)
 
-# The vector components that one block of queries may fetch in a step.
-_FETCHED_VALUES = 1 << 25
-_FOLLOWED_PER_STEP = 48
+# The links that one block of queries may fetch in a step, with the components that it sends out.
+_FETCHED_VALUES = 1 << 23
+_MOST_FOLLOWED = 256
+_QUERIES_WORTH_A_TASK = 32
 _RANDOM_ENTRIES = 32
 _RECALL_QUERIES = 256
 _BEAMS = parcels.schema("query_id", "query", "node", "score", "followed") + ", open long"
+_QUESTIONS = ("row", "count", "place", "query", "bar")
+_ANSWERS = ("row", "count", "node", "score")
 _NODE_SCORES = "query_id long, node long, score double"
 
 
@@ -52,8 +60,8 @@ class _Beams(NamedTuple):
         still_open = int((~self.followed).sum())
         return parcels.keep(block, **self._asdict()).append_column("open", [[still_open]])
 
-    def next_to_follow(self) -> np.ndarray:
-        return ~self.followed & (np.cumsum(~self.followed, axis=1) <= _FOLLOWED_PER_STEP)
+    def next_to_follow(self, most: int) -> np.ndarray:
+        return ~self.followed & (np.cumsum(~self.followed, axis=1) <= most)
 
 
 def search(
@@ -72,8 +80,11 @@ def search(
         raise ValueError(f"this graph serves from 1 to {graph.max_results} results per query")
     queries, count = checkpoint_with_totals(_usable(queries, graph), F.count("*"))
     layout = graph.layout
-    per_query = _FOLLOWED_PER_STEP * 2 * layout.degree * layout.dimensions
-    blocks = max(1, -(-count * per_query // _FETCHED_VALUES))
+    links = _MOST_FOLLOWED * 2 * layout.degree
+    per_query = links + min(links, layout.shards) * layout.dimensions
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    busy = min(cores, count // _QUERIES_WORTH_A_TASK)
+    blocks = max(1, busy, -(-count * per_query // _FETCHED_VALUES))
 
     beams, width = _enter(graph, queries, blocks), max(beam, k + 1)
     while True:
@@ -98,15 +109,23 @@ def recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int)
     sample = shuffled.limit(_RECALL_QUERIES).toArrow()
     query_id, query = sample["query_id"].to_numpy(), layout.matrix(sample["embedding"])
 
-    def best_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            scores = query @ layout.read(block, "vector")[0].T
-            best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-            nodes = layout.nodes_in(parcels.block_of(block))[best]
-            scores = np.take_along_axis(scores, best, 1)
-            yield from _node_scores(query_id, nodes, scores).to_batches()
-
-    exact = _ranked(graph, graph.blocks.mapInArrow(best_in_blocks, _NODE_SCORES), k)
+    def best_places(scores: np.ndarray) -> np.ndarray:
+        count = min(k + 1, len(scores))
+        places = np.flatnonzero(~(scores < np.partition(scores, -count)[-count]))
+        return places[_best_first(places, scores[places])[:count]]
+
+    def best_in_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            vector = layout.read(shard, "vector")[0].astype(np.float64)
+            first = parcels.block_of(shard) * layout.shard_size
+            for start in range(0, len(query), _QUERIES_WORTH_A_TASK):
+                some = slice(start, start + _QUERIES_WORTH_A_TASK)
+                scores = query[some] @ vector.T
+                best = np.array([best_places(row) for row in scores])
+                scores = np.take_along_axis(scores, best, 1)
+                yield from _node_scores(query_id[some], first + best, scores).to_batches()
+
+    exact = _ranked(graph, graph.shards.mapInArrow(best_in_shards, _NODE_SCORES), k)
     hits = found.where(F.col("query_id").isin(query_id.tolist())).withColumn("hit", F.lit(1))
     joined = exact.join(hits, ["query_id", "vec_id"], "left")
     hit_count, true_count = joined.agg(F.count("hit"), F.count("*")).first()
@@ -143,47 +162,132 @@ def _enter(graph: NeighbourGraph, queries: DataFrame, blocks: int) -> DataFrame:
 
 def _walk(graph: NeighbourGraph, beams: DataFrame, width: int, blocks: int) -> DataFrame:
     """Step until every beam has been followed to its end. Beams only improve, so this ends."""
+    # While a beam is empty or poor, most scores can enter it and are sent back. Doubling the pace
+    # from a slow start raises the bar as fast as the number of scores grows.
+    pace, fastest = _RANDOM_ENTRIES, min(_MOST_FOLLOWED, max(_RANDOM_ENTRIES, width // 2))
     while True:
         beams = store(beams).coalesce(blocks)
         if not beams.agg(F.sum("open")).first()[0]:
             return beams
-        beams = _step(graph.layout, graph.blocks, beams, width)
+        beams = _step(graph, beams, width, pace, blocks)
+        pace = min(2 * pace, fastest)
+
 
+def _step(graph: NeighbourGraph, beams: DataFrame, width: int, pace: int, blocks: int) -> DataFrame:
+    """Follow the best `pace` open nodes of every beam."""
+    layout = graph.layout
 
-def _step(layout: Layout, graph: DataFrame, beams: DataFrame, width: int) -> DataFrame:
     def ask_for_links(block: pa.Table) -> pa.Table:
         walks = _Beams.read(block)
-        return layout.ask(walks.node[walks.next_to_follow()], parcels.block_of(block))
-
-    def ask_for_vectors(answers: pa.Table) -> pa.Table:
-        origins, links = layout.fetched(answers, "origin", "links")
-        return layout.ask(np.append(origins, links), parcels.block_of(answers))
-
-    def advance(block: pa.Table, answers: pa.Table) -> pa.Table:
-        old = _Beams.read(block)
-        origins, links = layout.fetched(answers, "origin", "links")
-        nodes, vector = layout.fetched(answers, "reached", "vector")
-        shape = len(old.query_id), width
-        new = _Beams(*old[:2], np.full(shape, -1), np.full(shape, -np.inf), np.ones(shape, bool))
-        for row, following in enumerate(old.next_to_follow()):
-            held, sources = old.score[row] > -np.inf, old.node[row, following]
-            linked = np.append(sources, links[np.searchsorted(origins, sources)])
-            reached = np.setdiff1d(linked, old.node[row, held])
-            scores = np.einsum("nd,d->n", vector[np.searchsorted(nodes, reached)], old.query[row])
-            node = np.append(old.node[row, held], reached)
-            score = np.append(old.score[row, held], scores)
-            followed = np.isin(node, old.node[row, following | old.followed[row]])
-            best = np.lexsort((node, -score))[:width]
-            for table, values in zip(new[2:], (node, score, followed)):
-                table[row, : len(best)] = values[best]
-        return new.write(parcels.block_of(block))
-
-    request = parcels.schema("node")
-    origins = beams.groupBy("block").applyInArrow(ask_for_links, request)
-    links = layout.fetch(graph, origins, "origin", "links")
-    reached = links.groupBy("block").applyInArrow(ask_for_vectors, request)
-    vectors = layout.fetch(graph, reached, "reached", "vector")
-    return parcels.join(beams, links.unionByName(vectors, True), advance, _BEAMS)
+        return layout.ask(walks.node[walks.next_to_follow(pace)], parcels.block_of(block))
+
+    beams = parcels.spread(beams, blocks)
+    origins = beams.groupBy("block").applyInArrow(ask_for_links, parcels.schema("node"))
+    questions = parcels.join(
+        beams,
+        parcels.spread(layout.fetch(graph.blocks, origins, "origin", "links"), blocks),
+        lambda block, links: _ask_for_scores(layout, block, links, width, pace),
+        parcels.schema(*_QUESTIONS),
+    )
+    answers = parcels.join(
+        parcels.spread(graph.shards, layout.shards),
+        parcels.spread(questions, layout.shards),
+        lambda shard, asked: _score(layout, shard, asked),
+        parcels.schema(*_ANSWERS),
+    )
+    return parcels.join(
+        beams,
+        parcels.spread(answers, blocks),
+        lambda block, scored: _advance(layout, block, scored, width, pace),
+        _BEAMS,
+    )
+
+
+def _ask_for_scores(
+    layout: Layout, block: pa.Table, fetched: pa.Table, width: int, pace: int
+) -> pa.Table:
+    """One parcel for each shard that holds nodes which these walks have newly reached.
+
+    It has each asking beam's `row`, its `query`, the `bar` that a score must reach to enter it, and
+    its `count` of nodes, which are named by their `place` in the shard.
+    """
+    walks = _Beams.read(block)
+    origins, links = layout.fetched(fetched, "origin", "links")
+    following, asked = walks.next_to_follow(pace), defaultdict(list)
+    starts = np.arange(layout.shards + 1) * layout.shard_size
+    for row in np.flatnonzero(following.any(axis=1)):
+        sources = walks.node[row, following[row]].astype(layout.link_type)
+        linked = np.append(sources, links.take(np.searchsorted(origins, sources), 0))
+        linked, held = sorted_distinct(linked), walks.node[row, walks.score[row] > -np.inf]
+        known = np.searchsorted(linked, held) % len(linked)
+        reached = np.delete(linked, known[linked[known] == held])
+        cuts = np.searchsorted(reached, starts)
+        for shard in np.flatnonzero(cuts[1:] > cuts[:-1]).tolist():
+            asked[shard].append((row, reached[cuts[shard] : cuts[shard + 1]]))
+
+    bar, packed = walks.score[:, width - 1 :].max(axis=1, initial=-np.inf), []
+    for shard, entries in asked.items():
+        rows, nodes = zip(*entries)
+        row, count = np.array(rows, np.int32), np.array(list(map(len, nodes)), np.int32)
+        place = (np.concatenate(nodes) - shard * layout.shard_size).astype(_place_type(layout))
+        arrays = dict(zip(_QUESTIONS, (row, count, place, walks.query[row], bar[row])))
+        packed.append(parcels.pack(shard, parcels.block_of(block), **arrays))
+    return parcels.bundle(packed, *_QUESTIONS)
+
+
+def _score(layout: Layout, shard: pa.Table, questions: pa.Table) -> pa.Table:
+    """Answer each parcel of `_ask_for_scores` with the nodes that reach their bar."""
+    (vector,), number, packed = layout.read(shard, "vector"), parcels.block_of(shard), []
+    for asked in (questions[at : at + 1] for at in range(len(questions))):
+        row, count = (parcels.read(asked, name, np.int32) for name in ("row", "count"))
+        place, offsets = parcels.read(asked, "place", _place_type(layout)), offsets_of(count)
+        queries = parcels.read(asked, "query", float).reshape(len(row), -1)
+        score = np.empty(len(place))
+        for query, (start, stop) in zip(queries, pairwise(offsets.tolist())):
+            reached = vector.take(place[start:stop], 0).astype(np.float64, copy=False)
+            np.einsum("nd,d->n", reached, query, out=score[start:stop])
+        good = np.flatnonzero(~(score < np.repeat(parcels.read(asked, "bar", float), count)))
+        count = np.diff(np.searchsorted(good, offsets)).astype(np.int32)
+        node = place[good].astype(layout.link_type) + number * layout.shard_size
+        arrays = dict(zip(_ANSWERS, (row, count, node, score[good])))
+        packed.append(parcels.pack(asked["sender"][0].as_py(), number, **arrays))
+    return parcels.bundle(packed, *_ANSWERS)
+
+
+def _advance(layout: Layout, block: pa.Table, answers: pa.Table, width: int, pace: int) -> pa.Table:
+    """The beams with the best of what they held and what the shards sent back."""
+    old = _Beams.read(block)
+    owner = np.repeat(*(parcels.read(answers, name, np.int32) for name in ("row", "count")))
+    nodes = parcels.read(answers, "node", layout.link_type)
+    scores = parcels.read(answers, "score", float)
+    order, cuts = stable_order(owner), offsets_of(np.bincount(owner, minlength=len(old.query_id)))
+
+    shape = len(old.query_id), width
+    new = _Beams(*old[:2], np.full(shape, -1), np.full(shape, -np.inf), np.ones(shape, bool))
+    ended, visited = old.followed.all(axis=1), old.followed | old.next_to_follow(pace)
+    for table, values in zip(new[2:], old[2:]):
+        table[ended, : values.shape[1]] = values[ended, :width]
+    for row in np.flatnonzero(~ended):
+        held, own = old.score[row] > -np.inf, order[cuts[row] : cuts[row + 1]]
+        entries = old.node[row, visited[row] & ~held & (old.node[row] >= 0)]
+        node = np.append(old.node[row, held], nodes[own])
+        score = np.append(old.score[row, held], scores[own])
+        followed = np.append(visited[row, held], (entries[:, None] == nodes[own]).any(axis=0))
+        best = _best_first(node, score)[:width]
+        for table, values in zip(new[2:], (node, score, followed)):
+            table[row, : len(best)] = values[best]
+    return new.write(parcels.block_of(block))
+
+
+def _place_type(layout: Layout) -> np.dtype:
+    return np.min_scalar_type(layout.shard_size)
+
+
+def _best_first(node: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """The order of falling score, then rising node. Only ties need the slower sort by both."""
+    order = np.argsort(-score)
+    ordered = score[order]
+    return np.lexsort((node, -score)) if (ordered[1:] == ordered[:-1]).any() else order
 
 
 def _reopened(beams: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ to form every node's neighbourhood, joins that with the vectors, introduces the
 neighbourhood to one another, and joins the introductions back to the lists that they may improve.
 
 Nodes are handled in blocks, so that a vector travels once to each block that needs it rather than
-once per edge. Neighbourhoods have a fixed size and equal vectors share a node, so neither a hub nor
-a group of copies makes any task large.
+once per edge, rounded to 16 bits a component. That only guides the choice of links; searches score
+the original vectors. Neighbourhoods have a fixed size and equal vectors share a node, so neither a
+hub nor a group of copies makes any task large.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorcast.llm import parcels
-from tremorcast.llm.arrays import places_within
+from tremorcast.llm.arrays import places_within, sorted_distinct, stable_order
 from tremorcast.operators.running import with_place
 from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals, without_estimates
 
@@ -26,31 +28,50 @@ _log = logging.getLogger(__name__)
 
 # The vector components in one block: 4,096 nodes of 64 dimensions.
 _BLOCK_VALUES = 1 << 18
+_BLOCKS_PER_SHARD = 8
 _SEED_SHARE = 8
-_NEIGHBOURHOODS_AT_ONCE = 256
-_LISTS = parcels.schema("vector", "neighbour", "score", "fresh", "worst")
+_SEEDS_AT_ONCE = 128
+_NEIGHBOURHOODS_AT_ONCE = 16
+_LARGEST_CODE = np.iinfo(np.int16).max
+_LISTS = parcels.schema("code", "scale", "neighbour", "score", "fresh", "worst")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the nodes of a graph are: node `n` is row `n // blocks` of block `n % blocks`."""
+    """Where the nodes of a graph are: node `n` is row `n // blocks` of block `n % blocks`.
+
+    Its original vector is row `n % shard_size` of shard `n // shard_size`.
+    """
 
     nodes: int
     blocks: int
     dimensions: int
     precision: str
     degree: int
+    shard_size: int
+
+    @property
+    def shards(self) -> int:
+        """The number of shards."""
+        return max(1, -(-self.nodes // self.shard_size))
+
+    @property
+    def link_type(self) -> type:
+        """An integer type that holds every node."""
+        return np.int32 if self.nodes < 1 << 31 else np.int64
 
     @property
     def row_types(self) -> dict[str, np.dtype]:
         """The type of one node's entry in each array of a block."""
         return {
             "vector": np.dtype((self.precision, (self.dimensions,))),
+            "code": np.dtype((np.int16, (self.dimensions,))),
+            "scale": np.dtype(np.float64),
             "neighbour": np.dtype((np.int64, (self.degree,))),
             "score": np.dtype((np.float64, (self.degree,))),
             "fresh": np.dtype((bool, (self.degree,))),
             "worst": np.dtype(np.float64),
-            "links": np.dtype((np.int64, (2 * self.degree,))),
+            "links": np.dtype((self.link_type, (2 * self.degree,))),
             "untried": np.dtype((bool, (2 * self.degree,))),
         }
 
@@ -62,9 +83,18 @@ class Layout:
         """A block's nodes in the order of its rows."""
         return np.arange(block, self.nodes, self.blocks)
 
+    def each(self, blocks: DataFrame, work: Callable, result: str) -> DataFrame:
+        """Apply `work` to the rows of each block."""
+        return parcels.spread(blocks, self.blocks).groupBy("block").applyInArrow(work, result)
+
+    def join(self, blocks: DataFrame, sent: DataFrame, combine: Callable, result: str) -> DataFrame:
+        """`combine` each block with the parcels sent to it."""
+        sides = (parcels.spread(side, self.blocks) for side in (blocks, sent))
+        return parcels.join(*sides, combine, result)
+
     def ask(self, nodes: np.ndarray, asker: int) -> pa.Table:
         """Requests for `fetch`, naming each node once."""
-        wanted = np.unique(nodes)
+        wanted = sorted_distinct(nodes).astype(np.int64)
         return parcels.send(wanted % self.blocks, asker, node=wanted)
 
     def fetch(self, blocks: DataFrame, requests: DataFrame, key: str, *names: str) -> DataFrame:
@@ -77,7 +107,7 @@ class Layout:
             arrays = {key: nodes, **dict(zip(names, rows))}
             return parcels.send(askers, parcels.block_of(block), **arrays)
 
-        return parcels.join(
+        return self.join(
             blocks.select("block", *names), requests, answer, parcels.schema(key, *names)
         )
 
@@ -101,13 +131,14 @@ class NeighbourGraph:
     """A stored index.
 
     `members` has each `node` with its `vector` and its smallest `vec_ids`, enough for searches of
-    up to `max_results`. `blocks` has each node's vector and `links`: its neighbours, the best nodes
-    whose neighbour it is, and random nodes in any places left over.
+    up to `max_results`. `blocks` has each node's `links`: its neighbours, the best nodes whose
+    neighbour it is, and random nodes in any places left over. `shards` has its `vector`.
     """
 
     layout: Layout
     members: DataFrame
     blocks: DataFrame
+    shards: DataFrame
     max_results: int
 
 
@@ -144,11 +175,13 @@ def build_graph(
     dimensions = dimensions or 1
     precision = "float32" if dict(members.dtypes)["vector"] == "array<float>" else "float64"
     blocks = max(1, min(nodes, -(-nodes * dimensions // _BLOCK_VALUES)))
-    layout = Layout(nodes, blocks, dimensions, precision, degree)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards = min(blocks, cores * -(-blocks // (cores * _BLOCKS_PER_SHARD)))
+    layout = Layout(nodes, blocks, dimensions, precision, degree, max(1, -(-nodes // shards)))
 
-    lists = store(_seed(members, layout)).coalesce(blocks)
+    lists = store(_seed(members, layout))
     for number in range(max_passes):
-        improved = store(_descend(lists, layout, number)).coalesce(blocks)
+        improved = store(_descend(lists, layout, number))
         change = (improved.agg(F.sum("replaced")).first()[0] or 0) / max(1, nodes * degree)
         lists = improved.drop("replaced")
         _log.info("pass %d of NN-descent replaced %.1f%% of the edges", number + 1, 100 * change)
@@ -156,8 +189,8 @@ def build_graph(
             break
     else:
         _log.warning("NN-descent was still improving after %d passes", max_passes)
-    linked = store(_neighbourhoods(lists, layout, max_passes, "vector")).coalesce(blocks)
-    return NeighbourGraph(layout, members, linked, max_results)
+    linked = store(_neighbourhoods(lists, layout, max_passes).drop("untried"))
+    return NeighbourGraph(layout, members, linked, store(_shards(members, layout)), max_results)
 
 
 def _numbered_members(vectors: DataFrame, max_results: int) -> DataFrame:
@@ -178,17 +211,30 @@ def _numbered_members(vectors: DataFrame, max_results: int) -> DataFrame:
     return placed.select(F.col("place").alias("node"), "vector", "vec_ids")
 
 
+def _shards(members: DataFrame, layout: Layout) -> DataFrame:
+    def pack(rows: pa.Table) -> pa.Table:
+        vector = layout.matrix(rows.sort_by("node")["vector"])
+        return parcels.keep(parcels.block_of(rows), vector=vector)
+
+    rows = members.selectExpr(f"node div {layout.shard_size} AS block", "node", "vector")
+    shards = parcels.spread(rows, layout.shards).groupBy("block")
+    return shards.applyInArrow(pack, parcels.schema("vector"))
+
+
 def _best_each(
     owner: np.ndarray, other: np.ndarray, score: np.ndarray, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Which edges are among their owner's `most` best, and their ranks. Of repeats, the first."""
-    _, distinct = np.unique(owner * (other.max(initial=0) + 1) + other, return_index=True)
-    order = distinct[np.lexsort((-score[distinct], owner[distinct]))]
+    edge = owner * (other.max(initial=0) + 1) + other
+    order = stable_order(edge)
+    order = order[np.diff(edge[order], prepend=-1) != 0]
+    order = order[stable_order(np.unique(-score[order], return_inverse=True)[1])]
+    order = order[stable_order(owner[order])]
     rank = places_within(np.bincount(owner[order]))
     return order[rank < most], rank[rank < most]
 
 
-def _lists(layout: Layout, block: int, vector: np.ndarray, *edges: np.ndarray) -> pa.Table:
+def _lists(layout: Layout, block: int, *edges: np.ndarray, **carried: np.ndarray) -> pa.Table:
     """A block whose lists hold the best of `edges`: row, neighbour, score and whether it is fresh.
 
     A place that no edge fills points to the node itself with the lowest possible score.
@@ -200,7 +246,7 @@ def _lists(layout: Layout, block: int, vector: np.ndarray, *edges: np.ndarray) -
     for table, values in zip((neighbour, score, fresh), entries):
         table[row[chosen], rank] = values[chosen]
     return parcels.keep(
-        block, vector=vector, neighbour=neighbour, score=score, fresh=fresh, worst=score[:, -1]
+        block, **carried, neighbour=neighbour, score=score, fresh=fresh, worst=score[:, -1]
     )
 
 
@@ -210,23 +256,29 @@ def _seed(members: DataFrame, layout: Layout) -> DataFrame:
     def seed_block(rows: pa.Table) -> pa.Table:
         block = parcels.block_of(rows)
         vector = layout.matrix(rows.sort_by("node")["vector"])
+        largest = np.abs(vector).max(axis=1).astype(np.float64)
+        code = np.rint(vector / largest[:, None] * _LARGEST_CODE).astype(np.int16)
+        scale = largest / _LARGEST_CODE
         shuffled = np.random.default_rng(block).permutation(len(vector))
         edges = []
-        for group in np.array_split(shuffled, _SEED_SHARE):
-            scores = vector[group].astype(np.float64) @ vector[group].T
-            np.fill_diagonal(scores, -np.inf)
-            best = np.argsort(-scores, axis=1)[:, : min(layout.degree, len(group) - 1)]
-            owner = np.repeat(group, best.shape[1])
-            edges.append((owner, group[best].ravel(), np.take_along_axis(scores, best, 1).ravel()))
+        for group in np.array_split(shuffled, -(-_SEED_SHARE // layout.blocks)):
+            rounded, most = code[group] * scale[group, None], min(layout.degree, len(group) - 1)
+            for start in range(0, len(group), _SEEDS_AT_ONCE):
+                some = slice(start, start + _SEEDS_AT_ONCE)
+                losses = -rounded[some] @ rounded.T
+                np.fill_diagonal(losses[:, some], np.inf)
+                best = np.argpartition(losses, most, axis=1)[:, :most]
+                scores = -np.take_along_axis(losses, best, 1)
+                edges.append((np.repeat(group[some], most), group[best].ravel(), scores.ravel()))
         row, other, score = map(np.concatenate, zip(*edges))
-        fresh = np.ones(len(row), bool)
-        return _lists(layout, block, vector, row, layout.nodes_in(block)[other], score, fresh)
+        other, fresh = layout.nodes_in(block)[other], np.ones(len(row), bool)
+        return _lists(layout, block, row, other, score, fresh, code=code, scale=scale)
 
     rows = members.select((F.col("node") % layout.blocks).alias("block"), "node", "vector")
-    return rows.groupBy("block").applyInArrow(seed_block, _LISTS)
+    return layout.each(rows, seed_block, _LISTS)
 
 
-def _neighbourhoods(lists: DataFrame, layout: Layout, seed: int, *carried: str) -> DataFrame:
+def _neighbourhoods(lists: DataFrame, layout: Layout, seed: int) -> DataFrame:
     """Join the lists with their reverse: each node's `links`, and which of them are `untried`."""
     degree = layout.degree
 
@@ -255,14 +307,11 @@ def _neighbourhoods(lists: DataFrame, layout: Layout, seed: int, *carried: str)
         best = one_way[best]
         links[row[best], degree + rank] = source[best]
         untried[row[best], degree + rank] = parcels.read(incoming, "is_fresh", bool)[best]
-        others = dict(zip(carried, layout.read(block, *carried)))
-        return parcels.keep(number, links=links, untried=untried, **others)
+        return parcels.keep(number, links=links.astype(layout.link_type), untried=untried)
 
-    edges = lists.select("block", "neighbour", "score", "fresh", *carried)
-    reversed_edges = edges.groupBy("block").applyInArrow(
-        reverse, parcels.schema("node", "source", "weight", "is_fresh")
-    )
-    return parcels.join(edges, reversed_edges, gather, parcels.schema("links", "untried", *carried))
+    edges = lists.select("block", "neighbour", "score", "fresh")
+    incoming = layout.each(edges, reverse, parcels.schema("node", "source", "weight", "is_fresh"))
+    return layout.join(edges, incoming, gather, parcels.schema("links", "untried"))
 
 
 def _descend(lists: DataFrame, layout: Layout, seed: int) -> DataFrame:
@@ -273,12 +322,12 @@ def _descend(lists: DataFrame, layout: Layout, seed: int) -> DataFrame:
 
     def introduce(block: pa.Table, answers: pa.Table) -> pa.Table:
         links, untried = layout.read(block, "links", "untried")
-        nodes, vector, worst = layout.fetched(answers, "node", "vector", "worst")
+        nodes, *entries = layout.fetched(answers, "node", "code", "scale", "worst")
         offers = []
         for start in range(0, len(links), _NEIGHBOURHOODS_AT_ONCE):
             some = slice(start, start + _NEIGHBOURHOODS_AT_ONCE)
             members = np.searchsorted(nodes, links[some])
-            offers.append(_offers(members, untried[some], vector, worst, layout.degree))
+            offers.append(_offers(members, untried[some], *entries, layout.degree))
         to, other, score = map(np.concatenate, zip(*offers))
         best, _ = _best_each(to, other, score, layout.degree)
         to, other, score = nodes[to[best]], nodes[other[best]], score[best]
@@ -286,33 +335,45 @@ def _descend(lists: DataFrame, layout: Layout, seed: int) -> DataFrame:
         return parcels.send(to % layout.blocks, sender, node=to, other=other, weight=score)
 
     def improve(block: pa.Table, offers: pa.Table) -> pa.Table:
-        vector, neighbour, score = layout.read(block, "vector", "neighbour", "score")
+        code, scale, neighbour, score = layout.read(block, "code", "scale", "neighbour", "score")
         held = np.nonzero(score > -np.inf)
         row = np.append(held[0], parcels.read(offers, "node", np.int64) // layout.blocks)
         other = np.append(neighbour[held], parcels.read(offers, "other", np.int64))
         weight = np.append(score[held], parcels.read(offers, "weight", float))
         offered = np.arange(len(row)) >= len(held[0])
-        better = _lists(layout, parcels.block_of(block), vector, row, other, weight, offered)
+        number = parcels.block_of(block)
+        better = _lists(layout, number, row, other, weight, offered, code=code, scale=scale)
         return better.append_column("replaced", [[int(layout.read(better, "fresh")[0].sum())]])
 
-    neighbourhoods = store(_neighbourhoods(lists, layout, seed)).coalesce(layout.blocks)
-    requests = neighbourhoods.groupBy("block").applyInArrow(ask_for_members, parcels.schema("node"))
-    members = layout.fetch(lists, requests, "node", "vector", "worst")
-    offers = parcels.join(
+    neighbourhoods = store(_neighbourhoods(lists, layout, seed))
+    requests = layout.each(neighbourhoods, ask_for_members, parcels.schema("node"))
+    members = layout.fetch(lists, requests, "node", "code", "scale", "worst")
+    offers = layout.join(
         neighbourhoods, members, introduce, parcels.schema("node", "other", "weight")
     )
-    return parcels.join(lists, offers, improve, f"{_LISTS}, replaced long")
+    return layout.join(lists, offers, improve, f"{_LISTS}, replaced long")
 
 
 def _offers(
-    members: np.ndarray, untried: np.ndarray, vector: np.ndarray, worst: np.ndarray, most: int
+    members: np.ndarray,
+    untried: np.ndarray,
+    code: np.ndarray,
+    scale: np.ndarray,
+    worst: np.ndarray,
+    most: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs within neighbourhoods that have not met before and beat the worst of a list."""
-    gathered = vector[members].astype(np.float64)
+    gathered = code.take(members, 0).astype(np.float64)
+    gathered *= scale[members][:, :, None]
     scores = gathered @ gathered.transpose(0, 2, 1)
-    promising = (scores >= worst[members][:, :, None]) & (untried[:, :, None] | untried[:, None, :])
-    promising &= members[:, :, None] != members[:, None, :]
-    pivot, first, second = np.nonzero(promising)
-    to, other, score = members[pivot, first], members[pivot, second], scores[promising]
+    pair = np.flatnonzero(scores >= worst[members][:, :, None])
+    size = members.shape[1]
+    first, second = pair // size, pair // size**2 * size + pair % size
+    to, other = members.take(first), members.take(second)
+    new = np.flatnonzero((to != other) & (untried.take(first) | untried.take(second)))
+    to, other, score = to[new], other[new], scores.take(pair[new])
+    # Thinning out costs a sort, which pays only where offers would otherwise pile up.
+    if len(new) <= 4 * members.size:
+        return to, other, score
     best, _ = _best_each(to, other, score, most)
     return to[best], other[best], score[best]

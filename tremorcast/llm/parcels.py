@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tremorcast.llm.arrays import binary_column
 
+_BLOCKS_PER_TASK = 4
+
 
 def schema(*arrays: str) -> str:
     """The schema of parcels with these arrays."""
@@ -28,10 +30,21 @@ def send(to: np.ndarray, sender: int, **arrays: np.ndarray) -> pa.Table:
     return pa.table({"block": blocks, "sender": np.full(len(blocks), sender), **columns})
 
 
+def pack(to: int, sender: int, **arrays: np.ndarray) -> pa.Table:
+    """One parcel, whose arrays may differ in length."""
+    columns = {name: [values.tobytes()] for name, values in arrays.items()}
+    return pa.table({"block": [to], "sender": [sender], **columns})
+
+
+def bundle(packed: list[pa.Table], *arrays: str) -> pa.Table:
+    """Any number of parcels with these arrays as one table."""
+    none = pack(0, 0, **dict.fromkeys(arrays, np.empty(0))).schema.empty_table()
+    return pa.concat_tables(packed or [none])
+
+
 def keep(block: int, **arrays: np.ndarray) -> pa.Table:
     """A block's own arrays, as its one parcel to itself."""
-    columns = {name: [values.tobytes()] for name, values in arrays.items()}
-    return pa.table({"block": [block], "sender": [block], **columns})
+    return pack(block, block, **arrays)
 
 
 def block_of(parcels: pa.Table) -> int:
@@ -59,6 +72,12 @@ def deal(rows: DataFrame, tasks: int) -> DataFrame:
     return rows.withColumn("block", F.col("block").cast("int")).repartitionById(tasks, "block")
 
 
+def spread(rows: DataFrame, blocks: int) -> DataFrame:
+    """Deal so many blocks evenly to the cores, and only a few to each task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return deal(rows, min(blocks, cores * -(-blocks // (cores * _BLOCKS_PER_TASK))))
+
+
 def join(
     blocks: DataFrame,
     parcels: DataFrame,
