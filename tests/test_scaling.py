@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, many_partitions, plan_of
+from tests.helpers import assert_rows, many_partitions, plan_of, recording_plans
+from tremorcast import schema
 from tremorcast.operators.components import connected_components
 from tremorcast.operators.intervals import in_force
 from tremorcast.operators.joins import BROADCAST_ROWS, concerning, lookup_join, skew_join
@@ -14,7 +15,7 @@ from tremorcast.operators.running import running_maxima, running_sums, with_plac
 from tremorcast.operators.serving import fetch
 from tremorcast.plans.publishing import replace_serving_table
 from tremorcast.queries import cells, feeds, searches, serving
-from tremorcast.sources.catalog import replace_table
+from tremorcast.sources.catalog import bucket_count, replace_table
 from tremorcast.sources.dataset import read_table
 
 ROWS = 300_000
@@ -194,6 +195,31 @@ def test_a_fetch_from_a_reopened_workspace_still_reads_one_bucket(spark, workspa
     assert found.count() == found.rdd.getNumPartitions() == 1 < len(found.inputFiles())
 
 
+@pytest.mark.parametrize("hot_rows", [1, 1000])
+def test_a_larger_release_gets_more_buckets_and_is_screened_in_them(
+    spark, table, workspace, as_on_a_cluster, monkeypatch, hot_rows
+):
+    monkeypatch.setattr("tremorcast.session.ROWS_PER_TASK", 50)
+    monkeypatch.setattr("tremorcast.operators.serving.ROWS_PER_TASK", hot_rows)
+    sound = [(f"CA-{n // 12}", 2030, n % 12 + 1, n, 0.0, 0, 0.5) for n in range(1080)]
+    refused = [
+        ("NV", 2030, 1, 1, 0.0, 0, 0.5, "conflicting_rows"),
+        ("NV", 2030, 1, None, 0.0, 0, 0.5, "conflicting_rows"),
+        ("NV", 2030, 13, 1, 0.0, 0, 0.5, "bad_month"),
+        ("NV", 2030, None, 1, 0.0, 0, 0.5, "null_key"),
+        (None, 2030, 13, 1, 0.0, 0, 0.5, "null_key"),
+    ]
+    scored = table([*sound, sound[0], *(row[:-1] for row in refused)], schema.SCORED_MONTHS)
+    name, quarantine = workspace.table("serving"), workspace.table("refused")
+    with recording_plans(spark) as plans:
+        replace_serving_table(scored, name, quarantine)
+
+    assert bucket_count(spark, name) == len(spark.table(name).inputFiles()) == 24
+    assert any("SortMergeJoin" in plan for plan in plans) == (hot_rows == 1)
+    assert_rows(spark.table(name), [("{}#{}#{:02d}".format(*row), *row[3:]) for row in sound])
+    assert_rows(spark.table(quarantine), refused)
+
+
 def test_an_as_of_lookup_without_hot_keys_is_one_window(spark, small_data):
     plan = plan_of(searches.lookup_as_of(spark, small_data))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Window ")) == (2, 2, 1)

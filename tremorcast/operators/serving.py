@@ -1,13 +1,30 @@
 """From scored rows to the keyed rows that searches read."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorcast.functions.display import Ties, percent, two_decimals, yes_no
 from tremorcast.functions.keys import row_key
 from tremorcast.functions.text import strip
-from tremorcast.operators.joins import skew_join
+from tremorcast.operators import joins
 from tremorcast.schema import KEY, LABEL, MAX_MAG, MEASURES, PROB
+from tremorcast.session import ROWS_PER_TASK
+
+
+class KeyCensus(NamedTuple):
+    """How many area-months there are, and whether one key could fill a task by itself."""
+
+    rows: int
+    may_be_hot: bool
+
+
+def key_census(months: DataFrame) -> KeyCensus:
+    """Survey the keys in one scan, which groups by year to shuffle a twelfth of them."""
+    years = months.groupBy("area", "year").agg(F.count("*").alias("rows"))
+    rows, most = years.agg(F.sum("rows"), F.max("rows")).fillna(0).first()
+    return KeyCensus(rows, may_be_hot=most > ROWS_PER_TASK)
 
 
 def servable_months(scored: DataFrame) -> DataFrame:
@@ -16,7 +33,7 @@ def servable_months(scored: DataFrame) -> DataFrame:
     Identical rows count once. A month whose rows differ is left out, because nothing says which
     is right, and so are rows without a full key or with a month outside 1-12.
     """
-    return agreed_rows(_merge(scored, *KEY))
+    return agreed_rows(_merge(scored.where(_is_usable()), *KEY))
 
 
 def serving_rows(scored: DataFrame) -> DataFrame:
@@ -24,12 +41,15 @@ def serving_rows(scored: DataFrame) -> DataFrame:
     return agreed_rows(merge_by_key(scored))
 
 
-def merge_by_key(scored: DataFrame) -> DataFrame:
+def merge_by_key(scored: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per usable `rowkey`, with `agreed` telling whether all its rows are identical.
 
     The result is partitioned by key, so a join or a bucketed write needs no further shuffle.
+    Given a number of `tasks`, the rows are dealt to them first, which bounds the keys that each
+    holds. Otherwise every input task merges its own rows first, which shrinks a hot key.
     """
-    return _merge(scored.withColumn("rowkey", row_key()), "rowkey")
+    keyed = _keyed(scored).select("rowkey", *MEASURES)
+    return _merge(keyed.repartition(tasks, "rowkey") if tasks else keyed, "rowkey")
 
 
 def agreed_rows(merged: DataFrame) -> DataFrame:
@@ -37,20 +57,20 @@ def agreed_rows(merged: DataFrame) -> DataFrame:
     return merged.where("agreed").drop("agreed")
 
 
-def refused_rows(scored: DataFrame, merged: DataFrame) -> DataFrame:
+def refused_rows(scored: DataFrame, merged: DataFrame, tasks: int | None = None) -> DataFrame:
     """The scored rows that cannot be served, each with its `reason`, given their `merge_by_key`."""
-    conflicts = merged.where(~F.col("agreed")).select("rowkey", "agreed")
-    reason = (
-        F.when(~_has_key(), "null_key")
-        .when(~F.col("month").between(1, 12), "bad_month")
-        .when(~F.col("agreed"), "conflicting_rows")
-    )
-    keyed = scored.withColumn("rowkey", row_key())
-    return (
-        skew_join(keyed, conflicts, ["rowkey"], spread_by=MEASURES, table_rows=conflicts.count())
-        .select(*KEY, *MEASURES, reason.alias("reason"))
-        .where(F.isnotnull("reason"))
-    )
+    keyed, conflicts = _keyed(scored), merged.where(~F.col("agreed")).select("rowkey")
+    count = conflicts.count()
+    if tasks and count > joins.BROADCAST_ROWS:
+        conflicts = conflicts.repartition(tasks, "rowkey").hint("shuffle_hash")
+        conflicting = keyed.repartition(tasks, "rowkey").join(conflicts, "rowkey")
+    else:
+        conflicting = joins.skew_join(
+            keyed, conflicts, ["rowkey"], "inner", spread_by=MEASURES, table_rows=count
+        )
+    flaw = F.when(_has_key(), "bad_month").otherwise("null_key")
+    unusable = scored.where(~_is_usable()).select(*KEY, *MEASURES, flaw.alias("reason"))
+    return unusable.union(conflicting.select(*KEY, *MEASURES, F.lit("conflicting_rows")))
 
 
 def in_key_order(rows: DataFrame) -> DataFrame:
@@ -86,15 +106,20 @@ def _has_key() -> Column:
     return F.isnotnull("area") & F.isnotnull("year") & F.isnotnull("month")
 
 
-def _merge(scored: DataFrame, *key: str) -> DataFrame:
+def _is_usable() -> Column:
+    return _has_key() & F.col("month").between(1, 12)
+
+
+def _keyed(scored: DataFrame) -> DataFrame:
+    return scored.where(_is_usable()).withColumn("rowkey", row_key())
+
+
+def _merge(usable: DataFrame, *key: str) -> DataFrame:
     # Comparing extremes needs one shuffle and a fixed-size buffer per key, where counting distinct
     # rows would need two. Extremes ignore nulls, so the pattern of nulls is compared as well.
     nulls = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(MEASURES))
     agreed = F.min(nulls) == F.max(nulls)
     for name in MEASURES:
         agreed &= F.min(name).eqNullSafe(F.max(name))
-    return (
-        scored.where(_has_key() & F.col("month").between(1, 12))
-        .groupBy(*key)
-        .agg(*(F.max(name).alias(name) for name in MEASURES), agreed.alias("agreed"))
-    )
+    measures = (F.max(name).alias(name) for name in MEASURES)
+    return usable.groupBy(*key).agg(*measures, agreed.alias("agreed"))

@@ -10,11 +10,13 @@ from tremorcast.operators.cells import Decoding, decoded_rows, encoded_cells
 from tremorcast.operators.serving import (
     agreed_rows,
     in_key_order,
+    key_census,
     merge_by_key,
     refused_rows,
     serving_rows,
 )
 from tremorcast.schema import COUNT, EXPORTED_CELLS, KEY, LABEL, MAX_MAG, MEASURES, PROB, SERVING
+from tremorcast.session import tasks_for
 from tremorcast.sources.batched import KeyedTable
 from tremorcast.sources.catalog import (
     bucket_count,
@@ -53,7 +55,7 @@ def publish(
     target = spark.table(serving_table).schema
     check_columns(serving_rows(scored), target)
     buckets = bucket_count(spark, serving_table)
-    with _screened(scored, quarantine_table) as rows:
+    with _screened(scored, quarantine_table) as (rows, _):
         laid_out = rows.repartition(buckets, "rowkey") if buckets else in_key_order(rows)
         fitted = conform(laid_out, target)
         if current_version(spark, serving_table):
@@ -65,9 +67,12 @@ def publish(
 def replace_serving_table(
     scored: DataFrame, serving_table: str, quarantine_table: str | None = None
 ) -> None:
-    """Create or replace a Parquet serving table, switching readers over only when it is whole."""
-    with _screened(scored, quarantine_table) as rows:
-        replace_table(rows, serving_table, bucketed_by="rowkey")
+    """Create or replace a Parquet serving table, switching readers over only when it is whole.
+
+    The number of buckets grows with the rows, so that a task can always sort one in memory.
+    """
+    with _screened(scored, quarantine_table) as (rows, buckets):
+        replace_table(rows, serving_table, "rowkey", buckets)
 
 
 def write_cells(serving: DataFrame, folder: str) -> None:
@@ -144,11 +149,15 @@ class ReleaseStore:
 
 
 @contextmanager
-def _screened(scored: DataFrame, quarantine_table: str | None) -> Iterator[DataFrame]:
-    """The serving rows, after the refused ones have gone to the quarantine if there is one."""
+def _screened(scored: DataFrame, quarantine_table: str | None) -> Iterator[tuple[DataFrame, int]]:
+    """The serving rows and how many buckets suit them. Refused rows go to any quarantine first."""
+    census = key_census(scored)
+    buckets = tasks_for(scored.sparkSession, census.rows)
+    tasks = None if census.may_be_hot else buckets
+    merged = merge_by_key(scored, tasks)
     if quarantine_table is None:
-        yield serving_rows(scored)
+        yield agreed_rows(merged), buckets
         return
-    with cached(merge_by_key(scored)) as merged:
-        replace_table(refused_rows(scored, merged), quarantine_table)
-        yield agreed_rows(merged)
+    with cached(merged):
+        replace_table(refused_rows(scored, merged, tasks), quarantine_table)
+        yield agreed_rows(merged), buckets

@@ -26,6 +26,9 @@ from tremorcast.sources.scratch import checkpoint, checkpoint_with_totals
 
 log = logging.getLogger(__name__)
 
+# Spark divides a scan by bytes and files, and placeholder months compress to almost nothing.
+_SCORED_ROWS_PER_FILE = 250_000
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -168,5 +171,5 @@ def score_later_months(
 
 def write_scored(months: DataFrame, table: str) -> DataFrame:
     """Replace a table by the months that have a probability, and return it."""
-    replace_table(months.where(F.isnotnull(PROB)), table)
+    replace_table(months.where(F.isnotnull(PROB)), table, rows_per_file=_SCORED_ROWS_PER_FILE)
     return months.sparkSession.table(table)

@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# How many narrow rows one task should sort or group in memory.
+ROWS_PER_TASK = 500_000
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,3 +39,9 @@ def shuffle_width(spark: SparkSession) -> int:
     if configured and configured.isdigit():
         return int(configured)
     return spark.sparkContext.defaultParallelism
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The least multiple of `shuffle_width` that leaves a task at most `ROWS_PER_TASK` rows."""
+    width = shuffle_width(spark)
+    return width * max(1, -(-rows // (width * ROWS_PER_TASK)))

@@ -76,7 +76,11 @@ def current_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def replace_table(
-    rows: DataFrame, table: str, bucketed_by: str | None = None, buckets: int | None = None
+    rows: DataFrame,
+    table: str,
+    bucketed_by: str | None = None,
+    buckets: int | None = None,
+    rows_per_file: int | None = None,
 ) -> None:
     """Create or replace a Parquet table, optionally as one sorted file per bucket of a column.
 
@@ -89,6 +93,8 @@ def replace_table(
         buckets = buckets or shuffle_width(spark)
         writer = rows.repartition(buckets, bucketed_by).write
         writer = writer.bucketBy(buckets, bucketed_by).sortBy(bucketed_by)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     staged = f"{table}_staged_{uuid.uuid4().hex[:12]}"
     versions = _versions(spark, table)
 
