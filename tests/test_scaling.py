@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, many_partitions, plan_of, recording_plans
 from tremorcast import schema
 from tremorcast.operators.components import connected_components
+from tremorcast.operators.history import months_between
 from tremorcast.operators.intervals import in_force
 from tremorcast.operators.joins import BROADCAST_ROWS, concerning, lookup_join, skew_join
 from tremorcast.operators.running import running_maxima, running_sums, with_place
@@ -220,6 +221,12 @@ def test_a_larger_release_gets_more_buckets_and_is_screened_in_them(
     assert_rows(spark.table(quarantine), refused)
 
 
+def test_a_calendar_of_freshly_grouped_areas_is_generated_by_all_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    areas = spark.range(4000).select((F.col("id") % 400).cast("string").alias("area")).distinct()
+    assert largest_partition(months_between(areas, 24_000, 24_119).checkpoint()) < 400 * 120 / 4
+
+
 def test_an_as_of_lookup_without_hot_keys_is_one_window(spark, small_data):
     plan = plan_of(searches.lookup_as_of(spark, small_data))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Window ")) == (2, 2, 1)

@@ -8,7 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, recording_plans, rows_of, sql_rows, stop_at_commit
+from tests.helpers import (
+    assert_rows,
+    recording_plans,
+    recording_stages,
+    rows_of,
+    sql_rows,
+    stop_at_commit,
+)
 from tremorcast import schema
 from tremorcast.operators.cells import current_cells
 from tremorcast.operators.requests import SearchRules
@@ -229,6 +236,23 @@ def test_a_release_keeps_stragglers_fills_the_gap_and_ignores_a_wrong_clock(
     assert spark.table(workspace.table("refused_months")).isEmpty()
 
 
+@pytest.mark.parametrize("repeats", [0, 1])
+def test_a_release_shuffles_an_archive_only_into_its_buckets_unless_keys_repeat(
+    spark, table, workspace, reports, repeats
+):
+    months = [(f"CA-{n // 600}", 1975 + n // 12 % 50, n % 12 + 1) for n in range(6000)]
+    rows = [(*key, 1, 3.0 + n % 2, n % 2) for n, key in enumerate(months)]
+    archive = table(rows + rows[:repeats], schema.PANEL)
+    job = ContinuousRelease(workspace, archive, horizon=2025)
+    with recording_stages(spark) as stages, recording_plans(spark) as plans:
+        job.apply(reports((1, 1, "CA-0", datetime(2025, 1, 5), 5.0, None)), 0)
+
+    assert sum(stage.shuffleWriteRecords() >= len(rows) for stage in stages) == 1 + repeats
+    assert not any("InMemoryRelation" in plan and "agreed" in plan for plan in plans)
+    assert_rows(spark.table(workspace.table("history")), rows)
+    assert job.read().count() == len(rows) + 10 * 12
+
+
 def test_a_release_is_replaced_only_by_a_model_that_tests_as_well(
     workspace, archive, reports, monkeypatch
 ):

@@ -61,9 +61,10 @@ def zero_measures() -> dict[str, Column]:
 
 def month_grid(areas: DataFrame, first_year: Column, last_year: Column) -> DataFrame:
     """A zero-measure row for each of the distinct `areas` in every month of those years."""
-    # Spark sizes partitions by the few areas going in, not by the many rows coming out.
+    # Spark sizes partitions by the few areas going in, not by the many rows coming out. It would
+    # drop a repartition by `area` itself as redundant after the grouping that found the areas.
     return (
-        areas.repartition(shuffle_width(areas.sparkSession), "area")
+        areas.repartition(shuffle_width(areas.sparkSession), F.xxhash64("area"))
         .select("area", each_integer(first_year, last_year).alias("year"))
         .withColumn("month", each_integer(F.lit(1), F.lit(12)))
         .withColumns(zero_measures())

@@ -14,17 +14,22 @@ from tremorcast.session import ROWS_PER_TASK
 
 
 class KeyCensus(NamedTuple):
-    """How many area-months there are, and whether one key could fill a task by itself."""
+    """How many area-months there are, and whether a key could repeat or even fill a task."""
 
     rows: int
+    may_repeat: bool
     may_be_hot: bool
 
 
 def key_census(months: DataFrame) -> KeyCensus:
     """Survey the keys in one scan, which groups by year to shuffle a twelfth of them."""
-    years = months.groupBy("area", "year").agg(F.count("*").alias("rows"))
-    rows, most = years.agg(F.sum("rows"), F.max("rows")).fillna(0).first()
-    return KeyCensus(rows, may_be_hot=most > ROWS_PER_TASK)
+    # Each month sets a bit. A null or junk month may set none or another's: a false alarm at worst.
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("month").try_cast("int"))
+    years = months.groupBy("area", "year").agg(
+        F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("keys")
+    )
+    rows, keys, most = years.agg(F.sum("rows"), F.sum("keys"), F.max("rows")).fillna(0).first()
+    return KeyCensus(rows, may_repeat=rows > keys, may_be_hot=most > ROWS_PER_TASK)
 
 
 def servable_months(scored: DataFrame) -> DataFrame:
@@ -52,6 +57,11 @@ def merge_by_key(scored: DataFrame, tasks: int | None = None) -> DataFrame:
     return _merge(keyed.repartition(tasks, "rowkey") if tasks else keyed, "rowkey")
 
 
+def keyed_singly(scored: DataFrame) -> DataFrame:
+    """The rows of `merge_by_key` without a shuffle, if `key_census` has ruled out repeats."""
+    return _keyed(scored).select("rowkey", *MEASURES, F.lit(True).alias("agreed"))
+
+
 def agreed_rows(merged: DataFrame) -> DataFrame:
     """The merged rows that may be served."""
     return merged.where("agreed").drop("agreed")

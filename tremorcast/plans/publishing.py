@@ -1,7 +1,7 @@
 """Loading scored months into the serving table, and moving them to and from key-value cells."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tremorcast.operators.serving import (
     agreed_rows,
     in_key_order,
     key_census,
+    keyed_singly,
     merge_by_key,
     refused_rows,
     serving_rows,
@@ -154,10 +155,10 @@ def _screened(scored: DataFrame, quarantine_table: str | None) -> Iterator[tuple
     census = key_census(scored)
     buckets = tasks_for(scored.sparkSession, census.rows)
     tasks = None if census.may_be_hot else buckets
-    merged = merge_by_key(scored, tasks)
+    merged = merge_by_key(scored, tasks) if census.may_repeat else keyed_singly(scored)
     if quarantine_table is None:
         yield agreed_rows(merged), buckets
         return
-    with cached(merged):
+    with cached(merged) if census.may_repeat else nullcontext():
         replace_table(refused_rows(scored, merged, tasks), quarantine_table)
         yield agreed_rows(merged), buckets

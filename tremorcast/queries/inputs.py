@@ -8,7 +8,9 @@ from tremorcast.operators.reports import current_quakes
 from tremorcast.operators.requests import SearchRules, valid_requests
 from tremorcast.operators.serving import serving_rows
 from tremorcast.plans.publishing import replace_serving_table
-from tremorcast.sources.catalog import Workspace, register_table
+from tremorcast.schema import KEY
+from tremorcast.session import tasks_for
+from tremorcast.sources.catalog import Workspace, register_table, replace_table
 from tremorcast.sources.dataset import read_table, table_path
 
 # The run that produced `scored_months` knew the history through this year; the rest is forecast.
@@ -25,6 +27,15 @@ def panel(spark: SparkSession, folder: str) -> DataFrame:
     return history_panel(read_table(spark, folder, "area_months"))
 
 
+def stored_panel(workspace: Workspace, folder: str) -> DataFrame:
+    """As `panel`, stored area by area for a job that reads it again and again."""
+    spark, table = workspace.spark, workspace.table("archive")
+    history = read_table(spark, folder, "area_months")
+    by_area = history.repartition(tasks_for(spark, history.count()), "area")
+    replace_table(history_panel(by_area).sortWithinPartitions(*KEY), table)
+    return spark.table(table)
+
+
 def history_table(workspace: Workspace, folder: str) -> str:
     """The name under which the workspace's catalog now knows the raw history."""
     table = workspace.table("area_months")

@@ -8,7 +8,7 @@ from tremorcast.queries import shared_sql as sql
 from tremorcast.sources.catalog import Workspace
 from tremorcast.sources.dataset import read_table, table_path
 from tremorcast.sources.landing import StreamingJob, backfill, replay
-from tremorcast.sources.scratch import checkpoint, fresh_folder
+from tremorcast.sources.scratch import fresh_folder
 from tremorcast.streaming.quakes import DownloadedQuakes, LivePanel, ThresholdAlerts
 from tremorcast.streaming.releases import ContinuousRelease
 from tremorcast.streaming.replica import CellReplica
@@ -103,7 +103,8 @@ GROUP BY ALL
 
 def stream_retrain_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The serving table in force after retraining whenever the live feed closed further months."""
-    release = ContinuousRelease(Workspace.scratch(spark), checkpoint(inputs.panel(spark, folder)))
+    workspace = Workspace.scratch(spark)
+    release = ContinuousRelease(workspace, inputs.stored_panel(workspace, folder))
     replay(release, read_table(spark, folder, "quake_reports"), "received_at", fresh_folder(spark))
     return release.read()
 

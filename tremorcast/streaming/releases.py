@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from tremorcast.models.selection import held_out_auc
 from tremorcast.operators.history import months_between
 from tremorcast.operators.reports import CLAIM
 from tremorcast.operators.rows import latest
+from tremorcast.operators.serving import key_census
 from tremorcast.plans.publishing import replace_serving_table
 from tremorcast.plans.training import TrainingSettings, train, write_scored
 from tremorcast.schema import HORIZON, KEY, MEASURES, QUAKE_REPORTS, SERVING
@@ -21,6 +23,7 @@ from tremorcast.sources.batched import BatchedTable
 from tremorcast.sources.catalog import Workspace, replace_table
 from tremorcast.sources.landing import Landing
 from tremorcast.sources.local import local_table
+from tremorcast.sources.scratch import checkpoint_with_totals
 from tremorcast.streaming.quakes import LivePanel
 
 log = logging.getLogger(__name__)
@@ -101,6 +104,10 @@ class ContinuousRelease:
         """The `Decision` of every retraining so far."""
         return self._log().read()
 
+    @cached_property
+    def _archive_may_repeat(self) -> bool:
+        return key_census(self.archive).may_repeat
+
     def _log(self) -> BatchedTable:
         return BatchedTable(self.workspace.spark, self.workspace.path("decisions"), _DECISIONS)
 
@@ -158,12 +165,18 @@ class ContinuousRelease:
         # The feed has the last word on the months it was running, and there silence means no quake.
         # Of earlier months it knows only the stragglers, which count where the archive has nothing.
         closed = live.where(in_period() & (month_number() <= closed_through))
+        closed, reported = checkpoint_with_totals(closed, F.collect_set(month_number()))
         recorded = closed.withColumn("rank", F.when(month_number() >= live_from, 3).otherwise(1))
-        recorded = recorded.unionByName(self.archive.withColumn("rank", F.lit(2)))
-        silent = months_between(recorded.select("area").distinct(), live_from, closed_through)
-        merged = recorded.unionByName(silent.where(in_period()).withColumn("rank", F.lit(0)))
+        areas = closed.select("area").union(self.archive.select("area")).distinct()
+        silent = months_between(areas, live_from, closed_through).where(in_period())
+        # Only the archive's rows that can have a rival need to be shuffled.
+        is_contested = (month_number() >= live_from) | month_number().isin(sorted(reported))
+        is_contested = is_contested.eqNullSafe(True) | F.lit(self._archive_may_repeat)
+        rivals = recorded.unionByName(self.archive.where(is_contested).withColumn("rank", F.lit(2)))
+        rivals = rivals.unionByName(silent.withColumn("rank", F.lit(0)))
+        winners = latest(rivals, KEY, "rank").drop("rank")
         table = self.workspace.table("history")
-        replace_table(latest(merged, KEY, "rank").drop("rank"), table)
+        replace_table(winners.unionByName(self.archive.where(~is_contested)), table)
         return self.workspace.spark.table(table)
 
     def _publish(self, model: RiskModel, history: DataFrame, batch: int, live_from: int) -> None:
@@ -172,8 +185,10 @@ class ContinuousRelease:
         before_the_feed = self.archive.where(month_number() < live_from)
         first = before_the_feed.agg(F.max(month_number()) + 1).first()[0] or live_from
         calendar = months_between(history.select("area").distinct(), first, self.horizon * 12 + 11)
-        lacking = calendar.join(history.where(month_number() >= first), list(KEY), "left_anti")
-        months = model.score(history.unionByName(lacking))
+        recent = history.where(month_number().between(first, self.horizon * 12 + 11))
+        is_begun = month_number().isin(sorted(recent.agg(F.collect_set(month_number())).first()[0]))
+        gaps = calendar.where(is_begun).join(recent, list(KEY), "left_anti")
+        months = model.score(history.unionByName(gaps).unionByName(calendar.where(~is_begun)))
         table = self.workspace.table
         scored = write_scored(months.select(*KEY, *MEASURES), table("scored"))
         replace_serving_table(scored, table("serving"), table("refused_months"))
