@@ -12,6 +12,8 @@ set to be at least `t / (2 - t)` of the larger. The search is pruned three times
 
 Nothing marks where the holder in a copyright statement ends and a notice begins. So each of its
 words is a piece of its own, and a document is read both with and without these statements.
+Wrapping lines anew moves the end of a statement, so a word-for-word copy of a template is also
+recognised with the template's own statements left in.
 
 The templates are part of the plan, so a scan needs no join and no shuffle.
 """
@@ -121,11 +123,21 @@ def _bigrams(words: Column) -> Column:
 
 
 def _wordings(spark: SparkSession, templates: Templates) -> list[dict]:
-    """Each template's `license` and `bigrams`, made by the expressions that documents pass."""
+    """Each template's `license` and `bigrams`, made by the expressions that documents pass.
+
+    One with copyright statements is listed again with them, to be matched only `verbatim`.
+    """
     rows = [(name, text) for name, texts in templates.items() for text in texts]
-    bigrams = _bigrams(_words(_without_statements(_normalised(F.col("text"))))).alias("bigrams")
-    prepared = local_table(spark, rows, "license string, text string").select("license", bigrams)
-    return [row.asDict() for row in prepared.collect() if row.bigrams]
+    text = _normalised(F.col("text"))
+    readings = _bigrams(_words(_without_statements(text))), _bigrams(_words(text))
+    prepared = local_table(spark, rows, "license string, text string").select("license", *readings)
+    wordings = []
+    for name, bare, whole in prepared.collect():
+        if bare:
+            wordings.append({"license": name, "bigrams": bare, "verbatim": False})
+        if bare and whole != bare:
+            wordings.append({"license": name, "bigrams": whole, "verbatim": True})
+    return wordings
 
 
 def _only(items: Column, known: list[str]) -> Column:
@@ -138,7 +150,8 @@ def _only(items: Column, known: list[str]) -> Column:
 def _candidates(text: Column, wordings: list[dict], least_share: float) -> Column:
     """The templates of which the text holds enough bigrams for some passage to match."""
     catalog = F.from_json(
-        F.lit(json.dumps(wordings)), "array<struct<license: string, bigrams: array<string>>>"
+        F.lit(json.dumps(wordings)),
+        "array<struct<license: string, bigrams: array<string>, verbatim: boolean>>",
     )
     known_bigrams = sorted({bigram for wording in wordings for bigram in wording["bigrams"]})
     known_words = sorted({word for bigram in known_bigrams for word in bigram.split(" ")})
@@ -146,7 +159,7 @@ def _candidates(text: Column, wordings: list[dict], least_share: float) -> Colum
     held = _only(_bigrams(_only(_words(text), known_words)), known_bigrams)
 
     def enough(bigrams: Column, wording: Column) -> Column:
-        needed = least_share * F.size(wording["bigrams"])
+        needed = F.when(wording["verbatim"], 1).otherwise(least_share) * F.size(wording["bigrams"])
         shared = F.array_intersect(wording["bigrams"], bigrams)
         return (F.size(bigrams) >= needed) & (F.size(shared) >= needed)
 
@@ -273,7 +286,8 @@ def _prefix_matches(run: Column, recurrences: Column, wording: Column, threshold
             return F.when((dice(shared, hit + 1) >= threshold) & is_last_hit, match)
 
         passages = F.transform(F.sequence(needed, F.size(hits)), sharing)
-        found = F.filter(passages, lambda match: -match["minus_dice"] >= threshold)
+        least = F.when(wording["verbatim"], 1).otherwise(threshold)
+        found = F.filter(passages, lambda match: -match["minus_dice"] >= least)
         return F.when(F.size(hits) >= needed, found)
 
     def is_shared(index: Column) -> Column:
