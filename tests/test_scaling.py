@@ -1,18 +1,20 @@
 """The building blocks that keep work balanced, against their plain equivalents."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, many_partitions, plan_of, recording_plans
+from tests.helpers import assert_rows, many_partitions, plan_of, recording_plans, recording_stages
 from tremorcast import schema
 from tremorcast.operators.components import connected_components
 from tremorcast.operators.history import months_between
 from tremorcast.operators.intervals import in_force
 from tremorcast.operators.joins import BROADCAST_ROWS, concerning, lookup_join, skew_join
 from tremorcast.operators.running import running_maxima, running_sums, with_place
+from tremorcast.operators.search import answers_against_feed
 from tremorcast.operators.serving import fetch
 from tremorcast.plans.publishing import replace_serving_table
 from tremorcast.queries import cells, feeds, searches, serving
@@ -50,6 +52,10 @@ def largest_partition(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def shuffled_rows(stages):
+    return sum(stage.shuffleReadRecords() for stage in stages)
+
+
 def fingerprint(rows):
     hashes = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(38, 0)")
     return rows.columns, rows.agg(F.count("*"), F.sum(hashes)).first()
@@ -149,6 +155,35 @@ def test_moments_meet_the_intervals_that_hold_them(table):
     assert_rows(result, [(n, key, *held(key, at)) for n, key, at in moments])
 
 
+def test_moments_between_the_same_ends_share_one_lookup(spark, table, as_on_a_cluster):
+    moments = [(n, "a", n) for n in range(4000)]
+    intervals = [(0, "a", 1000, None, 2.0)]
+    with recording_stages(spark) as stages:
+        result = in_force(
+            table(moments, "id int, key string, at int"),
+            table(intervals, "id int, key string, start int, stop int, value double"),
+        )
+        assert_rows(result, [(n, "a", *((0, None) if n < 1000 else (1, 2.0))) for n in range(4000)])
+    assert shuffled_rows(stages) < 6 * len(moments)
+
+
+def test_an_audit_shuffles_no_report_that_came_after_the_last_search(spark, table):
+    early, asked, late = (datetime(2025, 1, day) for day in (1, 2, 3))
+    reports = [
+        (n, n, "CA", early, 4.0, 0.0, 0.0, 0.0, None, late if n else early, None)
+        for n in range(5000)
+    ]
+    valid = [(1, "CA#2025#01", asked)]
+    with recording_stages(spark) as stages:
+        audited = answers_against_feed(
+            table(valid, "request_id bigint, rowkey string, requested_at timestamp_ntz"),
+            table(reports, schema.QUAKE_REPORTS),
+            table([("CA#2025#01", 0, 0.0, 0, 0.5)], schema.SERVING),
+        )
+        assert_rows(audited, [(1, "CA#2025#01", 1, 4.0, "false_no")])
+    assert shuffled_rows(stages) < len(reports) / 10
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 @pytest.mark.parametrize("running, aggregate", [(running_sums, F.sum), (running_maxima, F.max)])
 def test_running_aggregates_equal_a_window_but_stay_balanced(skewed, by, running, aggregate):

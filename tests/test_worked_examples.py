@@ -256,6 +256,41 @@ def test_an_answer_is_judged_by_what_the_feed_knew_at_that_moment(run):
     )
 
 
+def test_an_audit_of_repeated_and_undated_searches_at_the_edges_of_the_log(run):
+    # Made up for this test: the last search is in the hour that the session's time zone skips.
+    first, last = day(3), datetime(2025, 3, 9, 2, 30)
+    reports = [
+        report(1, 1, 7.0, day(1)),
+        report(2, 1, 3.0, first),
+        report(3, 2, 4.5, last),
+        report(4, 2, None, day(1, month=4), status="deleted"),
+        report(5, 3, 8.0, day(1)),
+        report(6, 3, 8.0, day(2), at=datetime(2024, 12, 31)),
+        report(7, 4, 9.0, None),
+        report(8, 5, 9.0, day(1), area=None),
+        report(9, 6, 9.0, day(1), at=None),
+        report(10, 7, NAN, day(1)),
+    ]
+    asked = [(1, first, "1"), (2, last, "1"), (3, None, "1")]
+    asked += [(4, day(4), "1"), (4, day(5), "1"), (5, day(4), "2"), (5, day(4), "2")]
+    result = run(
+        searches.audit_answers_against_feed,
+        search_requests=[(number, at, None, "CA", "2025", month) for number, at, month in asked],
+        quake_reports=reports,
+        scored_months=[scored("CA", 2025, 1, 0.5)],
+    )
+    assert_rows(
+        result.drop("rowkey"),
+        [
+            (1, 1, 3.0, "no"),
+            (2, 2, 4.5, "false_no"),
+            (3, 0, None, "no"),
+            (4, 2, 3.0, "no"),
+            (5, 0, None, "missing"),
+        ],
+    )
+
+
 @pytest.mark.parametrize("crowded_above", [1, 2, 8])
 def test_an_area_borrows_from_each_neighbour_once(run, monkeypatch, crowded_above):
     monkeypatch.setattr(borrowing, "CROWDED_CORNER", crowded_above)

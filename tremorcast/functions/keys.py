audit_answers_against_feed: shuffle only rows that can meet

Symptom: On 77 MB of input the audit wrote 334 MB of shuffle and read 416 MB.
Evidence: All reports (82 MB, read twice) and all searches went into a timeline of 3.9 million rows that was shuffled twice (165 MB), although most of them could change no answer.
Fix: Keep out of the timeline reports outside the span of the searches, months that only one side has, and the empty end of a report that still stands. Searches between the same two reports share one lookup in the segment tree. No further table is marked for broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1378 -> 829 s, shuffle 4.20 -> 1.27 GB, spill 0.10 -> 0.00 GB, read 0.96 -> 0.93 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 806 -> 470 MB; at 6 GB of input CPU 5533 -> 2667 s, shuffle 26.64 -> 7.59 GB, spill 7.41 -> 0.05 GB, read 5.74 -> 5.55 GB, longest task 81 -> 28 s, peak JVM execution memory of a task 1477 -> 839 MB; with hot keys, at 1 GB of input CPU 1306 -> 944 s, shuffle 4.27 -> 1.22 GB, spill 0.15 -> 0.00 GB, read 0.95 -> 0.92 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 941 -> 470 MB.

@@ -29,5 +29,10 @@ def key_area(rowkey: Column | str = "rowkey") -> Column:
     return F.substring_index(rowkey, SEPARATOR, 1)
 
 
+def key_period(rowkey: Column | str = "rowkey") -> Column:
+    """The year and month that a row key ends with, as in `2015#03`."""
+    return F.substring_index(rowkey, SEPARATOR, -2)
+
+
 def _as_text(column: Column | str) -> Column:
     return (F.col(column) if isinstance(column, str) else column).cast("string")

@@ -1,9 +1,10 @@
 """What held at a moment: joining points in time to the intervals that contain them, unpaired.
 
 The moments of a key are numbered in order, which turns each interval into a range of numbers. A
-range is filed under the few aligned power-of-two blocks that tile it, as in a segment tree, and
-each moment looks up the one block of every size that contains it. A key with many moments and many
-intervals thus costs their sum times a logarithm, spread over all tasks.
+range is filed under the few aligned power-of-two blocks that tile it, as in a segment tree. Moments
+with no end of an interval between them form a stretch and share one answer, for which the first of
+them looks up the one block of every size that contains it. A key with many moments and many
+intervals thus costs its moments plus its intervals times a logarithm, spread over all tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,18 +22,28 @@ def in_force(moments: DataFrame, intervals: DataFrame) -> DataFrame:
     for ever if that is null. Ids are unique on each side. Gives the moment's `id` and `key` as
     well.
     """
-    ends = intervals.select("id", "key", "value", F.explode(F.array("start", "stop")).alias("at"))
-    timeline = ends.withColumn("moments", F.lit(0)).unionByName(
+    times = F.array_compact(F.array("start", "stop"))
+    ends = intervals.select(
+        "id", "key", "value", (F.size(times) == 1).alias("endless"), F.explode(times).alias("at")
+    )
+    timeline = ends.withColumns({"moments": F.lit(0), "ends": F.lit(1)}).unionByName(
         moments.withColumn("moments", F.lit(1)), allowMissingColumns=True
     )
     order = [F.asc_nulls_last("at"), "moments", "id"]
-    numbered = checkpoint(running_sums(timeline, ["moments"], order, by=["key"]))
-    passed = F.col("running_moments")
+    passed, total = F.col("running_moments"), F.col("total_moments")
+    stretch = F.when(F.isnotnull("at"), F.col("running_ends")).alias("stretch")
+    numbered = checkpoint(
+        running_sums(timeline, ["moments", "ends"], order, by=["key"])
+        .where(total > 0)
+        .select("id", "key", "value", "endless", "moments", passed, total, stretch)
+    )
 
+    # An endless interval needs no second row in the timeline: it reaches its key's last moment.
+    reach = F.when(F.col("endless"), total).otherwise(passed)
     ranges = (
         numbered.where(F.col("moments") == 0)
         .groupBy("id", "key", "value")
-        .agg(F.min(passed).alias("low"), F.max(passed).alias("high"))
+        .agg(F.min(passed).alias("low"), F.max(reach).alias("high"))
     )
     blocks, size = checkpoint_with_totals(
         _tiles(ranges)
@@ -40,15 +51,22 @@ def in_force(moments: DataFrame, intervals: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("count"), F.max("value").alias("largest")),
         F.count("*"),
     )
+    asked = numbered.where(F.col("moments") == 1)
     probes = (
-        numbered.where(F.col("moments") == 1)
-        .select("id", "key", (passed - 1).alias("number"), _levels(F.col("total_moments")))
-        .select("id", "key", "level", F.expr("shiftright(number, level) AS block"))
+        asked.where(F.isnotnull("stretch"))
+        .groupBy("key", "stretch", total)
+        .agg(F.min(passed - 1).alias("number"))
+        .select("key", "stretch", "number", _levels(total))
+        .select("key", "stretch", "level", F.expr("shiftright(number, level) AS block"))
     )
-    found = skew_join(probes, blocks, ["key", "level", "block"], spread_by=["id"], table_rows=size)
-    return found.groupBy("id", "key").agg(
-        F.zeroifnull(F.sum("count")).alias("count"), F.max("largest").alias("largest")
+    figures = F.zeroifnull(F.sum("count")).alias("count"), F.max("largest").alias("largest")
+    held = (
+        skew_join(probes, blocks, ["key", "level", "block"], spread_by=["stretch"], table_rows=size)
+        .groupBy("key", "stretch")
+        .agg(*figures)
     )
+    found = skew_join(asked, held, ["key", "stretch"], spread_by=["id"])
+    return found.groupBy("id", "key").agg(*figures)
 
 
 def _levels(length: Column) -> Column:

@@ -45,22 +45,27 @@ def current_quakes(reports: DataFrame) -> DataFrame:
 def standing_periods(reports: DataFrame) -> DataFrame:
     """The countable reports that were once their quake's newest: from `received_at` to `until`.
 
-    That is when the first newer report came in, and null if none has.
+    That is when the first newer report came in, and null if none has. Reports are judged before
+    the shuffle, so of their claims it carries only the columns that the caller goes on to use.
     """
-    claims = reports.select("event_id", "report_id", "received_at", *CLAIM)
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    claims = reports.withColumns(
+        {"countable": is_countable(), "earliness": epoch - F.col("received_at")}
+    )
     # A repeated report is superseded by its copy at the instant it arrives, so it counts once.
     newer = running_maxima(
-        claims.withColumn("earliness", epoch - F.col("received_at")),
+        claims,
         ["earliness"],
         [F.desc("report_id")],
         by=["event_id"],
         exclusive=True,
         hot=hot_values(reports, "event_id"),
     )
-    periods = newer.select(*claims.columns, (epoch - F.col("running_earliness")).alias("until"))
+    periods = newer.withColumns(
+        {"received_at": epoch - F.col("earliness"), "until": epoch - F.col("running_earliness")}
+    )
     lasted = F.isnull("until") | (F.col("received_at") < F.col("until"))
-    return periods.where(is_countable() & lasted)
+    return periods.where(F.col("countable") & lasted).select(*reports.columns, "until")
 
 
 def exceedances(quakes: DataFrame, thresholds: Sequence[float]) -> DataFrame:
