@@ -120,6 +120,42 @@ def test_a_revision_of_an_old_quake_reads_only_the_months_it_touches(spark, repo
     assert_rows(changed, [("CA", 2020, 1, 50, 5.0, 1), ("CA", 2020, 12, 51, 3.0, 0)])
 
 
+def test_a_batch_stores_its_claims_without_shuffling_them_again(spark, reports, output):
+    batch = reports(*((n, n, "CA", datetime(2025, 1, 1), n % 50 / 10, None) for n in range(5000)))
+    panel = LivePanel(spark, output)
+    with recording_stages(spark) as stages:
+        panel.apply(batch, 0)
+    assert sum(stage.shuffleReadRecords() for stage in stages) < 2.5 * 5000
+    assert_rows(panel.read(), [("CA", 2025, 1, 5000, 4.9, 1)])
+
+
+def test_a_busy_magnitude_is_summed_before_it_moves(spark, reports, output, as_on_a_cluster):
+    batch = reports(*((n, n, "CA", datetime(2025, 1, 1), 2.0, None) for n in range(5000)))
+    panel = LivePanel(spark, output)
+    with recording_stages(spark) as stages:
+        panel.apply(batch, 0)
+    assert sum(stage.shuffleReadRecords() for stage in stages) < 1.5 * 5000
+    assert_rows(panel.read(), [("CA", 2025, 1, 5000, 2.0, 0)])
+
+
+def test_the_live_panel_through_odd_reports_and_batches_that_change_nothing(spark, reports, output):
+    # Made up for this test: copies, a quake without an id, and claims that count for nothing.
+    at = datetime(2025, 1, 1)
+    unnamed = (2, None, "CA", at, 3.0, None)
+    first = [(1, 1, "CA", at, 4.0, None)] * 2
+    first += [(3, 3, None, at, 9.0, None), (4, 4, "CA", None, 9.0, None)]
+    first += [(5, 5, "CA", at, float("nan"), None), (6, 6, "CA", at, None, None)]
+    first += [(7, 7, "", at, 0.0, None), (8, 8, "", at, -0.0, None)]
+    confirmed, outdated = (20, 1, "CA", at, 4.0, "reviewed"), (10, 1, "NV", at, 9.0, None)
+    panel = LivePanel(spark, output)
+    for batch, claims in enumerate([[unnamed, *first], [confirmed], [], [outdated, *first]]):
+        panel.apply(reports(*claims), batch)
+        assert_rows(panel.read(), [("CA", 2025, 1, 2, 4.0, 1), ("", 2025, 1, 2, 0.0, 0)])
+    # Without an id, a report cannot be matched with its claim from an earlier batch.
+    panel.apply(reports(unnamed), 4)
+    assert_rows(panel.read(), [("CA", 2025, 1, 3, 4.0, 1), ("", 2025, 1, 2, 0.0, 0)])
+
+
 def test_threshold_alerts(spark, odd_data, feed_roughly, output):
     job = ThresholdAlerts(spark, output, inputs.serving_table(spark, odd_data))
     alerts = feed_roughly(job, "quake_reports")

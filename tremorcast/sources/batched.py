stream_monthly_panel: store a batch without shuffling it again

Symptom: On 48 MB of reports the live panel wrote 193 MB of shuffle and read 260 MB.
Evidence: Storing a batch merged it by key and then dealt it out by range. The claims were already one per quake, yet that cost them 75 MB written and 121 MB read; the counts per magnitude took another 30 and 46 MB.
Fix: A batched table now accepts rows that are already merged, and each task only sorts and writes its own. The counts are summed in the one range shuffle that their folders need, after a first sum if a count is hot. No further table is marked for broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1036 -> 806 s, shuffle 2.03 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.52 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 468 -> 306 MB; at 6 GB of input CPU 2850 -> 2292 s, shuffle 11.91 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.41 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 2198 -> 403 MB; with hot keys, at 1 GB of input CPU 913 -> 805 s, shuffle 1.87 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 414 -> 305 MB.

@@ -18,8 +18,8 @@ from tremorcast.sources.local import local_table
 class BatchedTable:
     """An append-only table. Every `compact_every` parts of equal span become one.
 
-    A filter on the column `sorted_by` skips row groups in every part, and one on `partitioned_by`
-    skips whole folders.
+    A filter on the column `sorted_by` skips row groups and pages in every part, and one on
+    `partitioned_by` skips whole folders.
     """
 
     def __init__(
@@ -38,7 +38,7 @@ class BatchedTable:
         self._folder = CommitFolder(spark, folder)
         self._schema = StructType.fromDDL(schema)
         self._compact_every = compact_every
-        self._sorted_by = sorted_by
+        self._order = [name for name in (partitioned_by, sorted_by) if name]
         self._partitioned_by = partitioned_by
 
     def has(self, batch: int) -> bool:
@@ -49,12 +49,17 @@ class BatchedTable:
         """The highest batch number written, or -1 before the first."""
         return max((span.stop for span in self._live_parts()), default=0) - 1
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch, numbered from 0. Writing the same number again changes nothing."""
+    def write(self, rows: DataFrame, batch: int, *, merged: bool = False) -> None:
+        """Add a batch, numbered from 0. Writing the same number again changes nothing.
+
+        Rows that the caller has already `merged` to one per key are stored without a shuffle:
+        each task sorts and writes those that it holds.
+        """
         if batch < 0:
             raise ValueError("batches are numbered from 0")
         if not self.has(batch):
-            self._commit(rows, range(batch, batch + 1))
+            part = rows.to(self._schema) if merged else self._arrange(rows)
+            self._commit(part, range(batch, batch + 1))
         self._compact_through(batch)
 
     def read(self) -> DataFrame:
@@ -88,11 +93,14 @@ class BatchedTable:
         # Spark discovers partitions under one root at a time.
         return reduce(DataFrame.union, map(reader.parquet, paths)).select(*self._schema.names)
 
-    def _commit(self, rows: DataFrame, span: range) -> None:
+    def _arrange(self, rows: DataFrame) -> DataFrame:
         merged = self._merge(rows.to(self._schema))
-        if order := [name for name in (self._partitioned_by, self._sorted_by) if name]:
-            merged = merged.repartitionByRange(*order).sortWithinPartitions(*order)
-        write = partial(merged.write.parquet, partitionBy=self._partitioned_by)
+        return merged.repartitionByRange(*self._order) if self._order else merged
+
+    def _commit(self, rows: DataFrame, span: range) -> None:
+        if self._order:
+            rows = rows.sortWithinPartitions(*self._order)
+        write = partial(rows.write.parquet, partitionBy=self._partitioned_by)
         self._folder.commit(f"batches-{span.start:010d}-{span.stop:010d}", write)
 
     def _live_parts(self) -> dict[range, str]:
@@ -117,7 +125,7 @@ class BatchedTable:
         parts = {span: path for span, path in self._live_parts().items() if span.start in run}
         # A run that still lacks a batch must stay open for it.
         if len(parts) > 1 and sum(map(len, parts)) == len(run):
-            self._commit(self._read_parts(list(parts.values())), run)
+            self._commit(self._arrange(self._read_parts(list(parts.values()))), run)
 
 
 class KeyedTable(BatchedTable):

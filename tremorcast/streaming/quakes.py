@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tremorcast.functions.keys import row_key
 from tremorcast.functions.months import month_number_at, year_and_month, year_and_month_at
 from tremorcast.operators import feed
-from tremorcast.operators.joins import concerning, lookup_join
+from tremorcast.operators.joins import concerning, hot_values, lookup_join
 from tremorcast.operators.reports import CLAIM, is_countable
 from tremorcast.operators.rows import earliest, latest
 from tremorcast.schema import (
@@ -111,11 +111,12 @@ class LivePanel:
         if self._claims.has(batch):
             return
         entries = checkpoint(self._entries(reports))
-        counted = entries.where(F.isnotnull("area"))
-        self._magnitudes.write(counted, batch)
-        self._months.write(self._restated_months(counted).withColumn("batch", F.lit(batch)), batch)
+        changes = checkpoint(self._net_changes(entries.where(F.isnotnull("area"))))
+        self._magnitudes.write(changes, batch, merged=True)
+        restated = self._restated_months(changes).withColumn("batch", F.lit(batch))
+        self._months.write(restated, batch, merged=True)
         # The claims go last: until then a repeated batch finds the very same entries again.
-        self._claims.write(entries.where(F.col("quakes") == 1), batch)
+        self._claims.write(entries.where(F.col("quakes") == 1), batch, merged=True)
 
     def read(self) -> DataFrame:
         """The six-column panel of the months that have a quake."""
@@ -149,6 +150,17 @@ class LivePanel:
             .select("event_id", "claim.*", "quakes")
         )
 
+    def _net_changes(self, entries: DataFrame) -> DataFrame:
+        """The entries summed per magnitude, in ranges of months and areas.
+
+        One shuffle serves the sum and the folders per month, and keeps an area-month together for
+        the later steps. Only a count too busy for one task is worth summing before it as well.
+        """
+        key = ["month_number", "area", "mag"]
+        if hot_values(entries.select(F.xxhash64(*key).alias("key")), "key"):
+            entries = self._still_standing(entries)
+        return self._still_standing(entries.repartitionByRange(*key))
+
     def _restated_months(self, entries: DataFrame) -> DataFrame:
         """The figures of every area-month with an entry, emptied ones included."""
         month = ["month_number", "area"]
