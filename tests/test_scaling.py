@@ -267,6 +267,29 @@ def test_an_as_of_lookup_without_hot_keys_is_one_window(spark, small_data):
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Window ")) == (2, 2, 1)
 
 
+@pytest.mark.parametrize("hot_rows", [0, 6000])
+def test_missing_keys_take_each_served_month_through_one_shuffle(
+    spark, table, tmp_path, as_on_a_cluster, hot_rows
+):
+    months = [
+        (f"CA-{n // 24}", 2030 + n % 24 // 12, n % 12 + 1, 0, 0.0, 0, 0.5) for n in range(12_000)
+    ]
+    conflicting = [("CA-0", 2030, 6, n, 0.0, 1, 0.5) for n in range(hot_rows)]
+    asked = [(n, datetime(2025, 1, 1), 1, "CA-0", str(2029 + n), "6") for n in range(3)]
+    tables = {
+        "us_states": table([("CA", "California", True)], schema.US_STATES),
+        "scored_months": table(months + conflicting, schema.SCORED_MONTHS),
+        "search_requests": table(asked, schema.SEARCH_REQUESTS),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = [("CA-0#2029#06", 1, 1, "too_early"), ("CA-0#2030#06", 1, 1, "gap")]
+    with recording_stages(spark) as stages:
+        missing = searches.missing_keys_report(spark, str(tmp_path))
+        assert_rows(missing, expected if hot_rows else expected[:1])
+    assert shuffled_rows(stages) < 1.3 * len(months)
+
+
 def test_folding_reads_the_values_once_and_the_keys_twice(spark, small_data):
     scans = [
         step for step in plan_of(cells.fold_cells(spark, small_data)).split("\n") if "Scan" in step

@@ -291,6 +291,35 @@ def test_an_audit_of_repeated_and_undated_searches_at_the_edges_of_the_log(run):
     )
 
 
+def test_a_missing_key_is_explained_by_the_months_that_are_really_served(run):
+    months = [scored("CA", 2025, month, 0.5) for month in (1, 2, 3, 3, 4, 7, 8, 9, 10, 13, None)]
+    months += [scored("CA", 2025, month, None) for month in (1, 8, 10)]
+    months += [scored("NV", 2025, 1, 0.1), scored("NV", 2025, 1, NAN), scored(None, 2025, 5, 0.5)]
+    months += [scored("CA-1", 2024, 12, NAN)] * 2 + [scored("CA-1", 2025, 2, 0.5)]
+    asked = [(None, "CA", "2025", str(month)) for month in range(1, 12)]
+    asked += [(visitor, " ca", "2025", "05") for visitor in (1, 1, 2)]
+    asked += [(1, "NV", "2025", "1"), (1, "CA-1", "2024", "12"), (1, "CA-1", "2025", "1")]
+    asked += [(1, None, "2025", "5"), (1, "CA", "", "5"), (1, "CA", "2025", "13")]
+    result = run(
+        searches.missing_keys_report,
+        search_requests=[(0, day(1), *fields) for fields in asked],
+        scored_months=months,
+    )
+    assert_rows(
+        result,
+        [
+            ("CA#2025#01", 1, 0, "too_early"),
+            ("CA#2025#05", 4, 2, "gap"),
+            ("CA#2025#06", 1, 0, "gap"),
+            ("CA#2025#08", 1, 0, "gap"),
+            ("CA#2025#10", 1, 0, "too_late"),
+            ("CA#2025#11", 1, 0, "too_late"),
+            ("CA-1#2025#01", 1, 1, "gap"),
+            ("NV#2025#01", 1, 1, "unknown_area"),
+        ],
+    )
+
+
 @pytest.mark.parametrize("crowded_above", [1, 2, 8])
 def test_an_area_borrows_from_each_neighbour_once(run, monkeypatch, crowded_above):
     monkeypatch.setattr(borrowing, "CROWDED_CORNER", crowded_above)

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorcast.functions.keys import row_key, state_of
-from tremorcast.functions.months import month_number, month_number_at
+from tremorcast.functions.months import month_number, month_number_at, year_and_month
 from tremorcast.operators.requests import SearchRules, validate
 from tremorcast.operators.search import MISSING, OK, look_up
-from tremorcast.schema import KEY
 
 # Sketches of 2**14 registers have a relative standard error below 1%.
 _SKETCH_BITS = 14
@@ -68,24 +67,40 @@ def visits(
 
 
 def missing_keys(valid: DataFrame, months: DataFrame) -> DataFrame:
-    """The keys that valid requests ask for but the served `months` lack, and why they do."""
-    demand = valid.groupBy(*KEY).agg(
+    """The keys that valid requests ask for but the served `months` lack, and why they do.
+
+    An area's first month and each month after which its service breaks off say all there is to
+    know, so the months are read once and only those edges meet the demand.
+    """
+    number, in_time = F.col("number"), Window.partitionBy("area").orderBy("number")
+    demand = valid.groupBy("area", month_number().alias("number")).agg(
         F.count("*").alias("requests"), F.count_distinct("visitor_id").alias("visitors")
     )
-    spans = months.groupBy("area").agg(
-        F.min(month_number()).alias("first"), F.max(month_number()).alias("last")
+    edges = (
+        months.select("area", month_number().alias("number"))
+        .withColumns({"prior": F.lag(number).over(in_time), "next": F.lead(number).over(in_time)})
+        .where(F.isnull("prior") | ~F.col("next").eqNullSafe(number + 1))
+        .select("area", "number", number.alias("served"), "next")
+    )
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    whole = in_time.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Demand is summed up before the window, so the calendar bounds the rows of any one area.
+    placed = demand.unionByName(edges, allowMissingColumns=True).withColumns(
+        {
+            "first": F.min("served").over(whole),
+            "last": F.max("served").over(whole),
+            "resumes": F.max("next").over(earlier),
+        }
     )
     reason = (
         F.when(F.isnull("first"), "unknown_area")
-        .when(month_number() < F.col("first"), "too_early")
-        .when(month_number() > F.col("last"), "too_late")
-        .otherwise("gap")
+        .when(number < F.col("first"), "too_early")
+        .when(number > F.col("last"), "too_late")
+        .when(number < F.col("resumes"), "gap")
     )
-    # Demand is summed up before either join, so the calendar bounds the rows of any one area.
-    return (
-        demand.join(months, list(KEY), "left_anti")
-        .join(spans, "area", "left")
-        .select(row_key().alias("rowkey"), "requests", "visitors", reason.alias("reason"))
+    rowkey = row_key("area", *year_and_month(number))
+    return placed.where(reason.isNotNull()).select(
+        rowkey.alias("rowkey"), "requests", "visitors", reason.alias("reason")
     )
 
 

@@ -10,7 +10,7 @@ from tremorcast.functions.keys import row_key
 from tremorcast.functions.text import strip
 from tremorcast.operators import joins
 from tremorcast.schema import KEY, LABEL, MAX_MAG, MEASURES, PROB
-from tremorcast.session import ROWS_PER_TASK
+from tremorcast.session import ROWS_PER_TASK, tasks_for
 
 
 class KeyCensus(NamedTuple):
@@ -32,13 +32,16 @@ def key_census(months: DataFrame) -> KeyCensus:
     return KeyCensus(rows, may_repeat=rows > keys, may_be_hot=most > ROWS_PER_TASK)
 
 
-def servable_months(scored: DataFrame) -> DataFrame:
+def servable_months(scored: DataFrame, *, by_area: bool = False) -> DataFrame:
     """One scored row per area and calendar month.
 
     Identical rows count once. A month whose rows differ is left out, because nothing says which
     is right, and so are rows without a full key or with a month outside 1-12.
+
+    `by_area` leaves each area's months in one task, so a window over them needs no further shuffle.
     """
-    return agreed_rows(_merge(scored.where(_is_usable()), *KEY))
+    rows = _dealt_by_area(scored) if by_area else scored
+    return agreed_rows(_merge(rows.where(_is_usable()), *KEY))
 
 
 def serving_rows(scored: DataFrame) -> DataFrame:
@@ -124,6 +127,16 @@ def _keyed(scored: DataFrame) -> DataFrame:
     return scored.where(_is_usable()).withColumn("rowkey", row_key())
 
 
+def _dealt_by_area(scored: DataFrame) -> DataFrame:
+    """The rows partitioned by area. Hot areas are merged first, down to a row per month."""
+    rows = scored.select(*KEY, *MEASURES)
+    if hot := joins.hot_values(scored, "area"):
+        is_hot = F.col("area").isin(hot)
+        rows = rows.where(~is_hot).unionByName(servable_months(rows.where(is_hot)))
+    # The partial and the final step of the merge then share a task, so it gets half as many rows.
+    return rows.repartition(2 * tasks_for(scored.sparkSession, scored.count()), "area")
+
+
 def _merge(usable: DataFrame, *key: str) -> DataFrame:
     # Comparing extremes needs one shuffle and a fixed-size buffer per key, where counting distinct
     # rows would need two. Extremes ignore nulls, so the pattern of nulls is compared as well.

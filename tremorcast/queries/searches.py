@@ -182,7 +182,7 @@ GROUP BY request_id
 
 def missing_keys_report(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that people validly search for but that are not published, and the true cause."""
-    months = servable_months(read_table(spark, folder, "scored_months"))
+    months = servable_months(read_table(spark, folder, "scored_months"), by_area=True)
     return demand.missing_keys(inputs.valid_searches(spark, folder), months)
 
 
