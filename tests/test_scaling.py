@@ -121,6 +121,13 @@ def test_a_batch_of_any_size_narrows_a_table_to_its_keys(spark):
     assert concerning(stored, spark.range(0), ["id"]).isEmpty()
 
 
+def test_a_large_batch_can_keep_its_join_in_small_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    batch = spark.range(ROWS).select((F.col("id") % 1000).alias("id"))
+    narrowed = concerning(spark.range(ROWS), batch, ["id"], small_tasks=True).checkpoint()
+    assert narrowed.count() == 1000 and largest_partition(narrowed) < 1000 / 8
+
+
 @pytest.mark.parametrize("hot", [None, [], [0]])
 def test_exclusive_running_maxima_do_not_depend_on_which_keys_count_as_hot(skewed, hot):
     rows = skewed.dropna().withColumn("x", F.hash("id"))

stream_monthly_panel: restate months in tasks sized by the batch

Symptom: On 16.5 million reports the largest task took 508 MB once batches were stored without a second shuffle, up from 376 MB.
Evidence: With fewer keys to shuffle, adaptive execution packed 2.2 million rows into one task of the join that restates the touched months.
Fix: For a large batch, that join now runs in a number of tasks that follows the batch's rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1036 -> 806 s, shuffle 2.03 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.52 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 468 -> 306 MB; at 6 GB of input CPU 2850 -> 2292 s, shuffle 11.91 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.41 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 2198 -> 403 MB; with hot keys, at 1 GB of input CPU 913 -> 805 s, shuffle 1.87 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 414 -> 305 MB.

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorcast.session import shuffle_width
+from tremorcast.session import shuffle_width, tasks_for
 from tremorcast.sources.local import local_table
 
 # A table known to have at most this many rows is broadcast.
@@ -121,12 +121,17 @@ def hot_values(
     return list(_hot_keys(prepare(_sample(rows)).where(F.isnotnull(key)), F.col(key)))
 
 
-def concerning(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+def concerning(
+    stored: DataFrame, batch: DataFrame, on: Sequence[str], *, small_tasks: bool = False
+) -> DataFrame:
     """The rows of a large table that share their `on` columns with a stored batch.
 
     The first column must be an integer by which the table is sorted or partitioned. The stretches
     of it that the batch occupies are pushed into the scan, so one old key in a batch of new ones
     costs a look at its own place, and not at everything in between.
+
+    Adaptive execution sizes a join's tasks by compressed bytes. A caller that goes on to group
+    narrow rows in those tasks asks for `small_tasks`, whose number follows the batch's rows.
     """
     number = F.col(on[0])
     size, lowest, highest = batch.agg(F.count(number), F.min(number), F.max(number)).first()
@@ -141,6 +146,8 @@ def concerning(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFr
         stretches.append((first, last))
     occupied = reduce(or_, (number.between(*stretch) for stretch in stretches))
     keys = batch.select(*on).distinct()
+    if small_tasks and size > BROADCAST_ROWS:
+        keys = keys.repartition(2 * tasks_for(batch.sparkSession, size), *on)
     return skew_join(
         stored.where(occupied), keys, on, "left_semi", spread_by=stored.columns, table_rows=size
     )

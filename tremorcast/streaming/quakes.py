@@ -164,7 +164,8 @@ class LivePanel:
     def _restated_months(self, entries: DataFrame) -> DataFrame:
         """The figures of every area-month with an entry, emptied ones included."""
         month = ["month_number", "area"]
-        standing = self._still_standing(concerning(self._magnitudes.stored_rows(), entries, month))
+        counts = concerning(self._magnitudes.stored_rows(), entries, month, small_tasks=True)
+        standing = self._still_standing(counts)
         return (
             standing.unionByName(entries.select(*month), allowMissingColumns=True)
             .groupBy("area", *year_and_month(F.col("month_number")))
